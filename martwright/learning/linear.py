@@ -1,0 +1,70 @@
+"""Generalized linear models that are stored as a table of weights and scored as an expression."""
+
+import operator
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from typing import Literal
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from martwright.operators.frames import literal_frame, union_all
+
+# A category keeps its own weight only among this many most frequent ones; the rest share one.
+MAX_LEVELS = 16
+
+_RIDGE = 1e-4
+_MAX_LINEAR_SCORE = 40.0
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Predicts a chance (``binomial``) or a non-negative amount (``poisson``) from columns."""
+
+    family: Literal["binomial", "poisson"]
+    numeric: Sequence[str]
+    categorical: Sequence[str] = ()
+
+    def fit(self, examples: DataFrame, label: Column) -> DataFrame:
+        """Return one ``weight`` per ``feature`` and ``level``; the intercept has neither.
+
+        ``examples`` is read once per iteration, so it should be a stored table.
+        """
+        spark = examples.sparkSession
+        terms = [(name, None) for name in self.numeric] + self._levels(examples)
+        inputs = [f"x{number}" for number in range(len(terms))]
+        observed = examples.select(label.cast("double"), *[_term(*term) for term in terms])
+        # One prior success and one prior failure keep the fit defined on empty or one-sided data.
+        prior = literal_frame(spark, [(0.0,), (1.0,)], "label double")
+        training = union_all([observed.toDF("label", *inputs), prior]).fillna(0.0)
+
+        fitted = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE, tol=1e-3).fit(
+            VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
+        )
+        weights = [(*term, float(weight)) for term, weight in zip(terms, fitted.coefficients)]
+        weights.append((None, None, fitted.intercept))
+        return literal_frame(spark, weights, "feature string, level string, weight double")
+
+    def prediction(self, weights: DataFrame) -> Column:
+        """Return the expression that scores a row with the weights that :meth:`fit` gave."""
+        products = [_term(row.feature, row.level) * row.weight for row in weights.collect()]
+        odds = F.exp(F.least(reduce(operator.add, products), F.lit(_MAX_LINEAR_SCORE)))
+        return odds / (1 + odds) if self.family == "binomial" else odds
+
+    def _levels(self, examples: DataFrame) -> list[tuple[str, str]]:
+        if not self.categorical:
+            return []
+        values = examples.unpivot([], list(self.categorical), "feature", "level").dropna()
+        place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "level"))
+        ranked = values.groupBy("feature", "level").count().withColumn("place", place)
+        common = ranked.where(F.col("place") <= MAX_LEVELS).collect()
+        return sorted((row.feature, row.level) for row in common)
+
+
+def _term(feature: str | None, level: str | None) -> Column:
+    if feature is None:
+        return F.lit(1.0)
+    return (F.col(feature) if level is None else F.col(feature).eqNullSafe(level)).cast("double")
