@@ -14,6 +14,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     They inherit the caller's job group, so cancelling it cancels them. If one fails, the others
     finish first and the error is then raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -2,7 +2,7 @@
 
 These functions take and return SQL text, not columns, because the staging views that use them
 are stored in the catalog as SQL. None depends on the session's locale or time zone, and none
-fails on dirty input.
+fails on dirty input. Every job pays for them on every row, so each tries the usual case first.
 """
 
 # The characters with the Unicode White_Space property, as a SQL literal.
@@ -13,14 +13,17 @@ _WHITE_SPACE = (
 )
 
 # Spark's casts also accept '2024-1' or a padded value, so the shape is checked first.
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_LOCAL_TIME = _DAY + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_DAY = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_WHOLE_SECOND = _DAY + r"[T ]\d\d:\d\d:\d\d"
+_LOCAL_TIME = _WHOLE_SECOND + r"(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
 def trim_white_space(text: str) -> str:
     """Remove leading and trailing white space of every kind; ``trim`` removes only spaces."""
-    return f"btrim({text}, {_WHITE_SPACE})"
+    ends = [f"substr(CAST({text} AS BINARY), {position}, 1)" for position in (1, -1)]
+    both_visible = " AND ".join(f"{byte} > X'20' AND {byte} < X'7F'" for byte in ends)
+    return f"IF({text} = '' OR {both_visible}, {text}, btrim({text}, {_WHITE_SPACE}))"
 
 
 def normalize_email(text: str) -> str:
@@ -35,8 +38,11 @@ def parse_date(text: str) -> str:
 
 def parse_timestamp(text: str) -> str:
     """Read an ISO 8601 time, as UTC unless it names an offset; anything else gives null."""
+    since_epoch = f"try_cast({text} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
     return (
-        rf"CASE WHEN {text} RLIKE r'\A{_LOCAL_TIME}\z'"
+        rf"CASE WHEN {text} RLIKE r'\A{_WHOLE_SECOND}\z'"
+        f" THEN timestamp_seconds(CAST({since_epoch} AS BIGINT))"
+        rf" WHEN {text} RLIKE r'\A{_LOCAL_TIME}\z'"
         f" THEN try_cast({text} || 'Z' AS TIMESTAMP_LTZ)"
         rf" WHEN {text} RLIKE r'\A{_LOCAL_TIME}{_ZONE}\z'"
         f" THEN try_cast({text} AS TIMESTAMP_LTZ) END"

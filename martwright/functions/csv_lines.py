@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+# Why a line is rejected: its quoting or its number of fields, or an amount that is no number.
+BAD_SHAPE = "bad_shape"
+BAD_AMOUNT = "bad_amount"
+
 DECIMAL_NUMBER = r"-?\d++(?:\.\d++)?"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -33,12 +37,12 @@ def field_value(field: Column) -> Column:
 
 
 def reject_reason(line: Column, schema: StructType) -> Column:
-    """Return why a line is no record of the schema (``bad_shape``, ``bad_amount``), or null."""
+    """Return why a line is no record of the schema, or null if it is one."""
     typed = [_AMOUNT_FIELD if field.dataType == DoubleType() else _FIELD for field in schema]
     return (
         F.when(line.rlike(_record(typed)), None)
-        .when(line.rlike(_record([_FIELD] * len(schema))), "bad_amount")
-        .otherwise("bad_shape")
+        .when(line.rlike(_record([_FIELD] * len(schema))), BAD_AMOUNT)
+        .otherwise(BAD_SHAPE)
     )
 
 

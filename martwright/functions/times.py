@@ -61,6 +61,11 @@ def date_key(day: ColumnOrName) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
+def day_of_key(key: str) -> Column:
+    """Return the day that a :func:`date_key` stands for."""
+    return F.expr(f"make_date({key} DIV 10000, {key} DIV 100 % 100, {key} % 100)")
+
+
 def sunday_week(day: ColumnOrName) -> Column:
     """Return the week of the year, 0 to 53, where week 1 begins on the year's first Sunday."""
     return F.floor((F.dayofyear(day) + 7 - F.dayofweek(day)) / 7)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martwright.models.star import open_star
 from martwright.operators.components import connected_components
 from martwright.operators.frames import union_all
+from martwright.operators.skew import left_join_salted
 from martwright.registry import job
 from martwright.storage.scratch import materialize
 
@@ -34,12 +35,14 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
         )
     )
     is_email = F.col("id_kind") == "email"
-    clusters = members.groupBy("component").agg(
+    clusters = members.groupBy(F.col("component").alias("cluster")).agg(
         F.min("node").alias("cluster_id"),
         F.count_if(is_email).alias("email_count"),
         F.count_if(~is_email).alias("device_count"),
     )
-    return members.join(materialize(clusters), "component").drop("component", "node")
+    # A default browser id ties many people into one huge cluster.
+    sized = left_join_salted(members, clusters, ("component", "cluster"), F.hash("id_value"))
+    return sized.drop("node", "component", "cluster")
 
 
 @job

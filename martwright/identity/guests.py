@@ -7,6 +7,7 @@ from martwright.functions.money import total_amount
 from martwright.functions.times import utc_date
 from martwright.models.orders import is_sale
 from martwright.models.star import open_star
+from martwright.operators.frames import union_all
 from martwright.operators.typos import one_edit_apart
 from martwright.registry import job
 from martwright.storage.scratch import materialize
@@ -14,18 +15,20 @@ from martwright.storage.scratch import materialize
 
 def guest_totals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Sum up the staged orders of each address that no staged CRM record has."""
+    both = union_all([orders.withColumnRenamed("customer_email", "email"), customers])
     sold_at = F.when(is_sale(), F.col("order_timestamp"))
     return (
-        orders.where(F.col("customer_email").isNotNull())
-        .groupBy(F.col("customer_email").alias("email"))
+        both.groupBy("email")
         .agg(
+            F.count("crm_id").alias("records"),
             F.count_if(is_sale()).alias("order_count"),
             F.count_if(~is_sale()).alias("refund_count"),
             total_amount("net_amount", where=is_sale()).alias("net_revenue"),
             utc_date(F.min(sold_at)).alias("first_order_date"),
             utc_date(F.max(sold_at)).alias("last_order_date"),
         )
-        .join(customers.select("email").distinct(), "email", "left_anti")
+        .where("records = 0 AND email IS NOT NULL")
+        .drop("records")
     )
 
 
@@ -40,7 +43,7 @@ def guest_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 def guest_typo_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suggest merges: every guest address and CRM record whose addresses are one edit apart."""
     star = open_star(spark, source_dir)
-    guests = (
+    guests = materialize(
         guest_totals(star.stg_orders, star.stg_customers)
         .where(F.col("email") != "")
         .selectExpr("email AS guest_email", "order_count + refund_count AS order_count")

@@ -7,7 +7,7 @@ from martwright.functions.times import utc_instant
 from martwright.incremental.sources import DELETE
 from martwright.models import staging
 from martwright.operators.frames import union_all
-from martwright.operators.ordered import Following, Previous, RunningSum, scan
+from martwright.operators.ordered import Following, Measure, Previous, RunningSum, scan
 from martwright.registry import job
 from martwright.sources.parquet import read_source
 from martwright.storage.scratch import materialize
@@ -17,28 +17,30 @@ TRACKED_ATTRIBUTES = ("email", "region", "acquisition_channel")
 # The snapshot's place in the log: before every change.
 _SNAPSHOT_POSITION = -(2**63)
 
+_CHANGES_PER_SLICE = 16_384
+
 
 def attribute_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Return a version for each unbroken run of a CRM record's tracked attributes."""
     states = union_all(
         [
             staging.CUSTOMERS.apply(snapshot).withColumn("change_id", F.lit(_SNAPSHOT_POSITION)),
-            staging.CUSTOMERS.apply(changes, "change_id", "op", "changed_at")
-            .select("crm_id", "change_id", "op", "changed_at", *TRACKED_ATTRIBUTES)
-            .distinct(),
+            staging.CUSTOMERS.apply(changes, "change_id", "op", "changed_at"),
         ]
     )
     exists = ~F.col("op").eqNullSafe(DELETE)
     state = F.struct(F.when(exists, F.struct(*TRACKED_ATTRIBUTES)).alias("values"))
-    turns = _in_log_order(
-        states.withColumn("state", state), "crm_id", previous=Previous("state")
-    ).where("state IS DISTINCT FROM previous")
-    turns = turns.select(
-        "crm_id",
-        "change_id",
-        "state.values",
-        utc_instant("changed_at").alias("valid_from"),
-        exists.cast("int").alias("opens_version"),
+    states = states.select("crm_id", "change_id", "changed_at", state.alias("state"))
+    turns = (
+        _in_log_order(states, "crm_id", previous=Previous("state"))
+        .where("state IS DISTINCT FROM previous")
+        .select(
+            "crm_id",
+            "change_id",
+            "state.values",
+            utc_instant("changed_at").alias("valid_from"),
+            F.col("state.values").isNotNull().cast("int").alias("opens_version"),
+        )
     )
     versions = _in_log_order(
         materialize(turns),
@@ -46,8 +48,10 @@ def attribute_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         version_no=RunningSum("opens_version"),
         valid_to=Following("valid_from"),
     )
-    return versions.where("opens_version = 1").selectExpr(
-        "crm_id", "version_no", "values.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
+    return (
+        versions.where("opens_version = 1")
+        .select("crm_id", "version_no", "values.*", "valid_from", "valid_to")
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 
@@ -89,7 +93,7 @@ def cdc_feed_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _in_log_order(
-    changes: DataFrame, key: str, **measures: RunningSum | Previous | Following
-) -> DataFrame:
-    return scan(changes, key, ["change_id"], F.shiftright("change_id", 16), **measures)
+def _in_log_order(changes: DataFrame, key: str, **measures: Measure) -> DataFrame:
+    """Add the measures along each key's changes, counting redelivered ones once."""
+    stretch_of_log = F.floor(F.col("change_id") / _CHANGES_PER_SLICE)
+    return scan(changes, key, ["change_id"], stretch_of_log, measures, drop_copies=True)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from martwright.incremental.marts import DAILY, DIMENSION, FACT, LIFETIME
 from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS
 from martwright.incremental.upkeep import Upkeep
+from martwright.models.star import CORE_MARTS
 from martwright.registry import job
 from martwright.storage.warehouse import Snapshot, Warehouse
 
 # The incremental marts work off a backlog of changes in this many runs.
 RUNS = 2
 
-_STAR = ("dim_customer", "fct_orders")
-
 
 @job
 def cdc_apply_orders(
@@ -55,7 +54,7 @@ def fct_orders_incremental(
 ) -> DataFrame:
     """Maintain the order fact from the order feed, keying only the orders that changed."""
     warehouse = Warehouse(spark, warehouse_dir)
-    Upkeep(warehouse, source_dir, [ORDERS], _STAR).follow_feeds(RUNS)
+    Upkeep(warehouse, source_dir, [ORDERS], ["fct_orders"]).follow_feeds(RUNS)
     return warehouse.read(FACT)
 
 
@@ -65,7 +64,7 @@ def agg_customer_lifetime_incremental(
 ) -> DataFrame:
     """Maintain the lifetime table from the order feed, totalling only the customers it touches."""
     warehouse = Warehouse(spark, warehouse_dir)
-    Upkeep(warehouse, source_dir, [ORDERS], [*_STAR, "agg_customer_lifetime"]).follow_feeds(RUNS)
+    Upkeep(warehouse, source_dir, [ORDERS], ["agg_customer_lifetime"]).follow_feeds(RUNS)
     return warehouse.read(LIFETIME)
 
 
@@ -95,9 +94,9 @@ def late_dim_rekey(
 ) -> DataFrame:
     """Repoint facts after late or withdrawn tier entries, and list the orders that moved."""
     warehouse = Warehouse(spark, warehouse_dir)
-    upkeep = Upkeep(warehouse, source_dir, [TIERS], _STAR)
+    upkeep = Upkeep(warehouse, source_dir, [TIERS], CORE_MARTS)
     upkeep.merge_feeds()
-    crm_ids = warehouse.read(TIERS.applied_name).select("crm_id")
+    crm_ids = warehouse.read(TIERS.log_name).select("crm_id").distinct()
 
     def links(tables: Snapshot, when: str) -> DataFrame:
         return (
@@ -130,6 +129,5 @@ def stream_cdc_revenue_daily(
     A batch is committed only if the daily total still equals the fact's.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    sources = [ORDERS, CUSTOMERS, TIERS]
-    Upkeep(warehouse, source_dir, sources, [*_STAR, "agg_revenue_daily"]).follow_feeds()
+    Upkeep(warehouse, source_dir, [ORDERS, CUSTOMERS, TIERS], ["agg_revenue_daily"]).follow_feeds()
     return warehouse.read(DAILY)

@@ -1,21 +1,25 @@
 """Bringing stored marts in line with one batch of source changes.
 
-Each step feeds the rows that the batch can affect to the same model functions that a full build
-uses, and merges the outcome. What is computed and written therefore grows with the batch, and the
-tables end up as a rebuild would leave them.
+The batch is first reduced to the customers that it touches, and their versions are built afresh.
+Each mart then feeds just the affected rows to the model functions of a full build and merges the
+outcome. What is computed and written therefore grows with the batch, and the tables end up as a
+rebuild would leave them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
+from martwright.functions.times import utc_date
 from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, ChangingSource, surviving
 from martwright.models import aggregates, customers, staging
-from martwright.models.orders import FACT_COLUMNS, key_orders, widen
+from martwright.models.orders import key_orders, stored_fact
 from martwright.models.star import fresh_star, published_name
 from martwright.operators.frames import union_all
 from martwright.quality import checks, suite
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import Materializer, workspace
 from martwright.storage.warehouse import Snapshot, Transaction
 
 DIMENSION = published_name("dim_customer")
@@ -24,126 +28,174 @@ DAILY = published_name("agg_revenue_daily")
 LIFETIME = published_name("agg_customer_lifetime")
 DAILY_TALLIES = "state.daily_tallies"
 
+# A day number before all real ones, which also stands for the day of an order without a time.
+_BEGINNING = -(2**31)
+
+Changes = dict[ChangingSource, DataFrame]
+
+
+def refresh_marts(before: Snapshot, after: Transaction, accepted: Changes) -> None:
+    """Carry changes that the raw tables of ``after`` have taken in through to all its marts."""
+    if after.has(DIMENSION) or after.has(FACT):
+        with workspace(after.spark) as keep:
+            _Refresh(before, after, accepted, keep).run()
+
 
-class MartRefresh:
-    """One batch's effect on whichever marts the warehouse has."""
+class _Refresh:
+    """One batch's effect on the marts."""
 
     def __init__(
-        self, before: Snapshot, after: Transaction, accepted: dict[ChangingSource, DataFrame]
+        self, before: Snapshot, after: Transaction, accepted: Changes, keep: Materializer
     ) -> None:
-        """Prepare for a batch whose ``accepted`` changes are in the raw tables of ``after``."""
-        self._before, self._after = before, after
-        self._star = fresh_star(after)
-        self._changed_orders = accepted.get(ORDERS)
-        records = [accepted[source] for source in (CUSTOMERS, TIERS) if source in accepted]
-        self._crm_ids = union_all(rows.select("crm_id") for rows in records) if records else None
-        self._addresses = materialize(self._touched_addresses())
+        self._before, self._after, self._star = before, after, fresh_star(after)
+        self._order_changes = accepted.get(ORDERS)
+        self._record_changes = _record_changes(accepted)
+        self._touched = keep(self._find_touched())
+        self._addresses = self._touched.select("email")
+        self._crm_ids = self._touched.select("crm_id").dropna()
+        self._book = keep(self._build_address_book())
 
     def run(self) -> None:
-        """Refresh the marts, each after those that it reads."""
-        after = self._after
-        self._refresh_dimension()
-        if after.has(FACT):
-            steps = {DAILY: self._refresh_daily, LIFETIME: self._refresh_lifetime}
-            self._new_facts = self._refresh_fact()
-            in_parallel(after.spark, *[step for table, step in steps.items() if after.has(table)])
-
-    def _touched_addresses(self) -> DataFrame:
-        """Return the old and new ``email`` of all changed rows, and whether it is ``via_crm``."""
+        """Refresh the dimension and the fact, and then the aggregates that read them."""
+        spark, has = self._after.spark, self._after.has
+        versions, facts = in_parallel(
+            spark,
+            lambda: self._refresh_dimension() if has(DIMENSION) else None,
+            lambda: self._refresh_fact() if has(FACT) else None,
+        )
+        steps = {
+            LIFETIME: partial(self._refresh_lifetime, versions),
+            DAILY: partial(self._refresh_daily, facts),
+        }
+        in_parallel(spark, *[step for table, step in steps.items() if has(table)])
+
+    def _find_touched(self) -> DataFrame:
+        """Return the old and the new ``email`` of everything that changed.
+
+        Rows for records have their ``crm_id`` and, as ``rekey_from``, the first day whose orders
+        the change can affect. Rows for orders have their ``date_key``.
+        """
         found = []
-        for tables in (self._before, self._after):
-            if self._crm_ids is not None:
-                records = staging.CUSTOMERS.apply(tables.read(CUSTOMERS.stored_name, self._crm_ids))
-                found.append(records.select("email", F.lit(True).alias("via_crm")))
-        if self._changed_orders is not None:
-            old = self._before.read(ORDERS.stored_name, self._changed_orders.select("order_id"))
-            orders = staging.ORDERS.apply(old.unionByName(surviving(self._changed_orders)))
-            found.append(orders.selectExpr("customer_email AS email", "false AS via_crm"))
-        return union_all(found).groupBy("email").agg(F.max("via_crm").alias("via_crm"))
-
-    def _refresh_dimension(self) -> None:
-        """Rebuild the versions of changed records, and decide again who of the touched is a guest."""
-        star, addresses = self._star, self._addresses.select("email")
-        guests = customers.guest_emails(
-            _of_buyers(star.stg_orders, addresses),
-            star.stg_customers.join(addresses, "email", "left_semi"),
+        if self._record_changes is not None:
+            found.append(self._touched_records().selectExpr("*", "bigint(NULL) AS date_key"))
+        if self._order_changes is not None:
+            no_record = ("string(NULL) AS crm_id", "int(NULL) AS rekey_from")
+            found.append(self._touched_order_days().selectExpr("*", *no_record))
+        return union_all(found)
+
+    def _touched_records(self) -> DataFrame:
+        crm_ids = self._record_changes.select("crm_id")
+        states = union_all(
+            staging.CUSTOMERS.apply(tables.read(CUSTOMERS.stored_name, crm_ids))
+            for tables in (self._before, self._after)
+        )
+        # What a record says both before and after, as with a new name, moves none of its orders.
+        differs = F.col("count") == 1
+        rekey_from = F.when(differs, _BEGINNING).otherwise(F.col("first_tier_day"))
+        return (
+            states.groupBy("crm_id", "email", *aggregates.BUYER_GRAIN)
+            .count()
+            .join(self._record_changes, "crm_id")
+            .select("crm_id", "email", rekey_from.alias("rekey_from"))
         )
-        outdated = self._before.read(DIMENSION, addresses).where("is_guest")
-        members = outdated.limit(0)
-        if self._crm_ids is not None:
-            records = self._after.read(CUSTOMERS.stored_name, self._crm_ids)
-            tier_log = star.stg_tier_history.join(self._crm_ids, "crm_id", "left_semi")
-            periods = customers.tier_periods(customers.tier_entries(tier_log))
-            members = customers.member_versions(staging.CUSTOMERS.apply(records), periods)
-            outdated = outdated.unionByName(self._before.read(DIMENSION, self._crm_ids))
-        rows = customers.customer_dimension(members, guests)
-        self._after.merge(DIMENSION, ["customer_key"], rows, delete=outdated)
 
-    def _refresh_fact(self) -> DataFrame:
-        """Key the changed orders and those of changed CRM records again; return their new rows."""
-        star, changed, parts = self._star, self._changed_orders, []
-        if changed is not None:
-            parts.append(staging.ORDERS.apply(surviving(changed)))
-        if self._crm_ids is not None:
-            others = _of_buyers(star.stg_orders, self._addresses.where("via_crm"))
-            parts.append(others if changed is None else others.join(changed, "order_id", "left_anti"))
-
-        addresses = self._addresses.select("email")
-        book = customers.address_book(
-            star.stg_customers.join(addresses, "email", "left_semi"),
-            self._after.read(DIMENSION, addresses).where("NOT is_guest"),
+    def _touched_order_days(self) -> DataFrame:
+        old = self._before.read(ORDERS.stored_name, self._order_changes.select("order_id"))
+        date_key = self._star.calendar.key(utc_date("order_timestamp"))
+        return (
+            staging.ORDERS.apply(old.unionByName(surviving(self._order_changes)))
+            .select(F.col("customer_email").alias("email"), date_key.alias("date_key"))
+            .distinct()
+        )
+
+    def _build_address_book(self) -> DataFrame:
+        """Version all records that have a touched address, changed or not."""
+        records = self._star.stg_customers.join(
+            self._addresses.toDF("touched"), F.expr("email <=> touched"), "left_semi"
         )
-        facts = key_orders(union_all(parts), book, star.calendar).select(*FACT_COLUMNS)
-        return self._after.merge(FACT, ["order_id"], facts, delete=changed)
+        tier_log = self._star.stg_tier_history.join(records, "crm_id", "left_semi")
+        periods = customers.tier_periods(customers.tier_entries(tier_log))
+        return customers.address_book(records, customers.member_versions(records, periods))
+
+    def _refresh_dimension(self) -> DataFrame:
+        """Replace the versions of changed records, and settle which touched address is a guest."""
+        orders = self._star.stg_orders.join(
+            self._addresses, F.expr("customer_email = email"), "left_semi"
+        )
+        versions = customers.customer_dimension(
+            customers.members_of(self._book).join(self._crm_ids, "crm_id", "left_semi"),
+            customers.guest_emails(orders, self._book),
+        )
+        records = self._touched.where(F.col("crm_id").isNotNull())
+        outdated = union_all([records, self._addresses])
+        return self._after.merge(DIMENSION, ["crm_id", "email"], versions, delete=outdated)
 
-    def _refresh_lifetime(self) -> None:
-        """Total the touched addresses again. A first or last order cannot be taken back otherwise."""
-        addresses = self._addresses.select("email")
+    def _refresh_fact(self) -> DataFrame:
+        """Key the changed orders, and again those that a changed record can affect."""
+        changes, orders = self._order_changes, []
+        if changes is not None:
+            orders.append(staging.ORDERS.apply(surviving(changes)))
+        if self._record_changes is not None:
+            day = F.coalesce(F.unix_date(utc_date("order_timestamp")), F.lit(_BEGINNING))
+            affected = self._star.stg_orders.join(
+                self._touched,
+                (F.col("customer_email") == F.col("email")) & (day >= F.col("rekey_from")),
+                "left_semi",
+            )
+            if changes is not None:
+                affected = affected.join(changes, "order_id", "left_anti")
+            orders.append(affected)
+        facts = stored_fact(key_orders(union_all(orders), self._book, self._star.calendar))
+        return self._after.merge(FACT, ["order_id"], facts, delete=changes)
+
+    def _refresh_lifetime(self, new_versions: DataFrame) -> None:
+        """Total the touched addresses again, since a first or last order cannot be subtracted."""
         rows = aggregates.customer_lifetime(
-            self._after.read(DIMENSION, addresses),
-            self._after.read(FACT, addresses.toDF("customer_email")),
+            customers.members_of(self._book).unionByName(new_versions.where("is_guest")),
+            self._after.read(FACT, self._addresses.dropna().toDF("customer_email")),
             self._star.settings.today,
         )
-        outdated = self._before.read(DIMENSION, addresses).where("is_current")
+        outdated = self._addresses.select(customers.guest_key("email").alias("customer_key"))
+        if self._record_changes is not None:
+            members = self._before.read(LIFETIME, self._crm_ids)
+            outdated = outdated.union(members.select("customer_key"))
         self._after.merge(LIFETIME, ["customer_key"], rows, delete=outdated)
 
-    def _refresh_daily(self) -> None:
+    def _refresh_daily(self, new_facts: DataFrame) -> None:
         """Take back what each touched address contributed on a day, and add what it does now.
 
         A customer key belongs to one address, so even the distinct customer count can be corrected
         in this way, and no day has to be counted again as a whole.
         """
-        touched = self._new_facts
-        if self._changed_orders is not None:
-            order_ids = self._changed_orders.select("order_id")
-            touched = touched.unionByName(self._before.read(FACT, order_ids))
-        cells = materialize(touched.select("customer_email", "date_key").distinct())
-
-        def contribution(tables: Snapshot, sign: int) -> DataFrame:
-            versions = tables.read(DIMENSION, self._addresses.select("email"))
-            facts = widen(tables.read(FACT, cells), versions, self._star.calendar)
-            return aggregates.daily_tallies(facts).withColumn("sign", F.lit(sign))
-
-        stored = self._before.read(DAILY_TALLIES)
-        counters = [name for name in stored.columns if name not in aggregates.DAILY_GRAIN]
-        terms = [
-            stored.withColumn("sign", F.lit(1)),
-            contribution(self._before, -1),
-            contribution(self._after, 1),
-        ]
-        tallies = (
-            union_all(terms)
-            .groupBy(*aggregates.DAILY_GRAIN)
-            .agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in counters])
-            .where("order_count > 0")
+        before, after = self._before, self._after
+        cells = (
+            new_facts.select("customer_email", "date_key")
+            .union(self._touched.select("email", "date_key"))
+            .distinct()
+        )
+        tallies = aggregates.correct_tallies(
+            before.read(DAILY_TALLIES),
+            minus=aggregates.stored_daily_tallies(
+                before.read(FACT, cells), before.read(DIMENSION, self._addresses)
+            ),
+            plus=aggregates.stored_daily_tallies(after.read(FACT, cells), self._book),
         )
-        daily = aggregates.present_daily(self._after.replace(DAILY_TALLIES, tallies))
+        daily = aggregates.present_daily(after.replace(DAILY_TALLIES, tallies))
         in_parallel(
-            self._after.spark,
-            lambda: self._after.replace(DAILY, daily),
-            lambda: checks.require(**suite.daily_total_test(daily, self._after.read(FACT))),
+            after.spark,
+            lambda: after.replace(DAILY, daily),
+            lambda: checks.require(**suite.daily_total_test(daily, after.read(FACT))),
         )
 
 
-def _of_buyers(orders: DataFrame, addresses: DataFrame) -> DataFrame:
-    return orders.join(addresses, F.col("customer_email") == F.col("email"), "left_semi")
+def _record_changes(accepted: Changes) -> DataFrame | None:
+    """Return each changed ``crm_id`` with the ``first_tier_day`` on which its tier log changed."""
+    days = {CUSTOMERS: "int(NULL)", TIERS: "unix_date(date(valid_from))"}
+    changes = [
+        accepted[source].selectExpr("crm_id", f"{day} AS day")
+        for source, day in days.items()
+        if source in accepted
+    ]
+    if not changes:
+        return None
+    return union_all(changes).groupBy("crm_id").agg(F.min("day").alias("first_tier_day"))

@@ -44,45 +44,49 @@ class ChangingSource:
         return f"raw.{self.table}"
 
     @property
-    def applied_name(self) -> str:
-        """The table with the deciding change of every key that has had one."""
+    def log_name(self) -> str:
+        """The table with every change that has been applied."""
         return f"state.{self.feed}"
 
+    @property
+    def load_mark(self) -> str:
+        """The name under which a warehouse records the commit that loaded the snapshot."""
+        return f"load-{self.table}"
+
     def is_loaded(self, warehouse: Snapshot) -> bool:
         """Tell whether the raw table is ready for changes; a full refresh undoes that."""
         name = self.stored_name
         return warehouse.has(name) and "last_change_id" in warehouse.read(name).columns
 
-    def load(self, transaction: Transaction, snapshot: DataFrame) -> None:
-        """Start the raw table afresh from a snapshot."""
-        rows = self.clean_snapshot(snapshot).withColumn("last_change_id", F.lit(None).cast("bigint"))
+    def load(self, transaction: Transaction) -> None:
+        """Take the raw table as it stands as the snapshot to which changes will be applied."""
+        snapshot = self.clean_snapshot(transaction.read(self.stored_name))
+        rows = snapshot.withColumn("last_change_id", F.lit(None).cast("bigint"))
         stored = transaction.replace(self.stored_name, rows)
-        transaction.clear(self.applied_name, stored.withColumn("op", F.lit("")).schema)
+        transaction.clear(self.log_name, stored.withColumn("op", F.lit("")).schema)
+
+    def apply(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
+        """Merge each key's latest change unless a newer one is in, and return those merged."""
+        applied = transaction.read(self.log_name).alias("applied")
+        same_key = [f"latest.{column} = applied.{column}" for column in self.key]
+        outdone = " AND ".join([*same_key, "latest.last_change_id <= applied.last_change_id"])
+        newer = self._latest(changes).alias("latest").join(applied, F.expr(outdone), "left_anti")
+
+        accepted = transaction.append(self.log_name, newer)
+        deleted = accepted.where(F.col("op") == DELETE)
+        transaction.merge(self.stored_name, self.key, surviving(accepted), delete=deleted)
+        return accepted
 
-    def accept(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
-        """Record and return each key's latest change, if it is newer than all seen before."""
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        """Reduce changes to one per key. Unlike a window, this begins before the shuffle."""
         values = [name for name in RAW_SCHEMAS[self.table].names if name not in self.key]
         change = F.struct(*values, F.col("change_id").alias("last_change_id"), "op")
-        latest = (
+        return (
             self.clean_changes(changes)
             .groupBy(*self.key)
             .agg(F.max_by(change, "change_id").alias("change"))
             .select(*self.key, "change.*")
         )
-        seen = transaction.read(self.applied_name).select(
-            *self.key, F.col("last_change_id").alias("seen_change_id")
-        )
-        newer = (
-            latest.join(seen, list(self.key), "left")
-            .where("seen_change_id IS NULL OR last_change_id > seen_change_id")
-            .drop("seen_change_id")
-        )
-        return transaction.merge(self.applied_name, self.key, newer)
-
-    def apply(self, transaction: Transaction, accepted: DataFrame) -> None:
-        """Merge accepted changes into the raw table."""
-        deleted = accepted.where(F.col("op") == DELETE)
-        transaction.merge(self.stored_name, self.key, surviving(accepted), delete=deleted)
 
 
 def surviving(accepted: DataFrame) -> DataFrame:

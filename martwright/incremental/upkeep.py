@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.concurrency import in_parallel
-from martwright.incremental.marts import DAILY, DAILY_TALLIES, DIMENSION, MartRefresh
+from martwright.incremental.marts import DAILY, DAILY_TALLIES, refresh_marts
 from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, ChangingSource
 from martwright.models import aggregates
-from martwright.models.star import published_name, stored_star
+from martwright.models.star import AGGREGATES, CORE_MARTS, published_name, stored_star
 from martwright.plans.build import store_model
 from martwright.plans.publish import link_sources
 from martwright.sources.feeds import BATCHES, interleave, open_feed, rows_of
@@ -19,7 +19,7 @@ from martwright.streaming.runner import follow
 
 
 class Upkeep:
-    """Applies the feeds of some sources to a warehouse's raw tables and to all marts that it has."""
+    """Applies the feeds of some sources to a warehouse's raw tables and to all of its marts."""
 
     def __init__(
         self,
@@ -28,69 +28,83 @@ class Upkeep:
         sources: Sequence[ChangingSource],
         marts: Sequence[str] = (),
     ) -> None:
-        """Name the ``marts`` to build first where they are missing, each after those it reads."""
+        """Name the ``marts`` that are to be built first if the warehouse lacks them."""
         self._warehouse, self._spark = warehouse, warehouse.spark
         self._source_dir, self._sources, self._marts = source_dir, sources, marts
-        self._name = "-".join(source.feed for source in sources)
-        self._start_mark = "-".join(["start", self._name, *marts])
+        self._feeds = [source.feed for source in sources]
+        self._start_mark = "-".join(["start", *self._feeds, *marts])
 
     def follow_feeds(self, batches: int = BATCHES) -> None:
         """Read the feeds as streams, going on from where an earlier call stopped."""
-        feeds = [source.feed for source in self._sources]
+        as_stream = partial(open_feed, self._warehouse, self._source_dir, batches=batches)
         _, *streams = in_parallel(
-            self._spark,
-            self._start,
-            *[partial(open_feed, self._warehouse, self._source_dir, feed, batches) for feed in feeds],
+            self._spark, self._start, *[partial(as_stream, feed) for feed in self._feeds]
         )
 
         def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-            self.apply(transaction, [rows_of(batch, feed) for feed in feeds])
+            self.apply(transaction, [rows_of(batch, feed) for feed in self._feeds])
 
-        follow(self._warehouse, self._name, interleave(dict(zip(feeds, streams))), apply_batch)
+        all_feeds = interleave(dict(zip(self._feeds, streams)))
+        follow(self._warehouse, self._stream_name(), all_feeds, apply_batch)
 
     def merge_feeds(self) -> None:
         """Apply the whole feeds in one transaction. Changes that are already in are skipped."""
         self._start()
-        feeds = [read_source(self._spark, self._source_dir, s.feed) for s in self._sources]
+        feeds = [read_source(self._spark, self._source_dir, feed) for feed in self._feeds]
         with self._warehouse.transaction() as transaction:
             self.apply(transaction, feeds)
 
     def apply(self, transaction: Transaction, changes: Sequence[DataFrame]) -> None:
         """Apply one batch of changes per source."""
-
-        def apply_to_raw(source: ChangingSource, batch: DataFrame) -> DataFrame:
-            accepted = source.accept(transaction, batch)
-            source.apply(transaction, accepted)
-            return accepted
-
-        steps = [partial(apply_to_raw, *pair) for pair in zip(self._sources, changes)]
+        steps = [
+            partial(source.apply, transaction, batch)
+            for source, batch in zip(self._sources, changes)
+        ]
         accepted = dict(zip(self._sources, in_parallel(self._spark, *steps)))
-        if transaction.has(DIMENSION):
-            MartRefresh(self._warehouse, transaction, accepted).run()
+        refresh_marts(self._warehouse, transaction, accepted)
 
     def initial_tables(self) -> Snapshot:
-        """Return the tables as they stood before the first changes were applied."""
+        """Return the tables as they stood before this upkeep first applied changes."""
         return self._warehouse.as_of(self._warehouse.progress[self._start_mark])
 
+    def _stream_name(self) -> str:
+        """Name the stream after its snapshots, so that a full refresh replays the feeds."""
+        progress = self._warehouse.progress
+        return "-".join(f"{source.feed}.{progress[source.load_mark]}" for source in self._sources)
+
     def _start(self) -> None:
         """Store whatever is missing of the raw tables and the marts."""
+        this_commit = self._warehouse.commit_no + 1
         with self._warehouse.transaction() as transaction:
-            needed = (CUSTOMERS, TIERS, ORDERS) if self._marts else self._sources
+            marts = self._marts_to_keep(transaction)
+            needed = (CUSTOMERS, TIERS, ORDERS) if marts else self._sources
             missing = [source.table for source in needed if not transaction.has(source.stored_name)]
             link_sources(transaction, self._source_dir, missing)
+
             unloaded = [source for source in self._sources if not source.is_loaded(transaction)]
             in_parallel(
                 self._spark,
-                partial(self._build_marts, transaction, recount=bool(unloaded)),
-                *[partial(s.load, transaction, transaction.read(s.stored_name)) for s in unloaded],
+                partial(_build_missing, transaction, marts, recount=bool(unloaded)),
+                *[partial(source.load, transaction) for source in unloaded],
             )
+            transaction.progress |= {source.load_mark: this_commit for source in unloaded}
             if transaction.changed or self._start_mark not in self._warehouse.progress:
-                transaction.progress[self._start_mark] = self._warehouse.commit_no + 1
-
-    def _build_marts(self, transaction: Transaction, recount: bool) -> None:
-        star = stored_star(transaction)
-        for model in self._marts:
-            if not transaction.has(published_name(model)):
-                store_model(transaction, star, model)
-        if transaction.has(DAILY) and (recount or not transaction.has(DAILY_TALLIES)):
-            transaction.replace(DAILY_TALLIES, aggregates.daily_tallies(star.wide_fact))
+                transaction.progress[self._start_mark] = this_commit
+
+    def _marts_to_keep(self, tables: Snapshot) -> list[str]:
+        """Return the wanted and the stored marts along with those they read, in build order."""
+        every_mart = (*CORE_MARTS, *AGGREGATES)
+        marts = {*self._marts, *[mart for mart in every_mart if tables.has(published_name(mart))]}
+        if marts & set(AGGREGATES):
+            marts |= set(CORE_MARTS)
+        return [mart for mart in every_mart if mart in marts]
+
+
+def _build_missing(transaction: Transaction, marts: Sequence[str], recount: bool) -> None:
+    star = stored_star(transaction)
+    for mart in marts:
+        if not transaction.has(published_name(mart)):
+            store_model(transaction, star, mart)
+    if transaction.has(DAILY) and (recount or not transaction.has(DAILY_TALLIES)):
+        tallies = aggregates.stored_daily_tallies(star.fct_orders, star.dim_customer)
+        transaction.replace(DAILY_TALLIES, tallies)

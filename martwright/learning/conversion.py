@@ -12,8 +12,7 @@ from martwright.models.star import open_star
 from martwright.registry import job
 from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse
-from martwright.web.events import BY_BROWSER, event_position, is_purchase, is_tracked
-from martwright.web.sessions import SESSION_KEY
+from martwright.web.events import BY_BROWSER, SESSION_KEY, event_position, is_purchase
 
 CUTOFF = date(2026, 1, 1)
 
@@ -36,7 +35,7 @@ def session_examples(staged: DataFrame) -> DataFrame:
         logged_in.alias("logged_in"),
     )
     cells = BY_BROWSER.cells(
-        staged.where(is_tracked()),
+        staged,
         F.min_by(opening, event_position()).alias("opening"),
         F.min(F.when(is_purchase(), F.col("event_timestamp"))).alias("bought_at"),
         F.max(logged_in).alias("has_login"),
@@ -46,6 +45,7 @@ def session_examples(staged: DataFrame) -> DataFrame:
         F.min("bought_at").alias("bought_at"),
         F.max("has_login").alias("has_login"),
     )
+    # Sessions are more than the gap apart, which bounds this window for any browser id.
     earlier = (
         Window.partitionBy("anonymous_id")
         .orderBy("session_start")

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import from_cents, to_cents, total_cents
-from martwright.functions.times import literal_date, utc_date
+from martwright.functions.times import day_of_key, literal_date, utc_date
 from martwright.models.orders import is_sale
+from martwright.operators.frames import union_all
 
-DAILY_GRAIN = ("date_day", "acquisition_channel", "region")
+BUYER_GRAIN = ("acquisition_channel", "region")
+DAILY_GRAIN = ("date_day", *BUYER_GRAIN)
+
+# The whole numbers behind a row of daily revenue. Those of different buyers can be added.
+_TALLIES = ("cents", "amount_count", "order_count", "customer_count")
 
 
 def daily_revenue(wide_fact: DataFrame) -> DataFrame:
@@ -17,23 +22,27 @@ def daily_revenue(wide_fact: DataFrame) -> DataFrame:
 
     Guests and unmatched orders share the groups whose channel and region are null.
     """
-    return present_daily(daily_tallies(wide_fact))
+    return present_daily(_add_up(_tallies_per_buyer(wide_fact, *DAILY_GRAIN)))
 
 
-def daily_tallies(wide_fact: DataFrame) -> DataFrame:
-    """Return the whole numbers behind daily revenue. Tallies of different buyers can be added."""
-    return (
-        wide_fact.where(is_sale())
-        .groupBy(*DAILY_GRAIN)
-        .agg(
-            total_cents("net_amount").alias("cents"),
-            F.count("net_amount").alias("amount_count"),
-            F.count("*").alias("order_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-        )
+def stored_daily_tallies(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Return the tallies behind :func:`daily_revenue`, from a stored fact and dimension.
+
+    The dimension is joined to one row per buyer and day, so no account can skew the join.
+    """
+    return _add_up(
+        _tallies_per_buyer(fact, "date_key")
+        .withColumn("date_day", day_of_key("date_key"))
+        .join(dimension.select("customer_key", *BUYER_GRAIN), "customer_key", "left")
     )
 
 
+def correct_tallies(tallies: DataFrame, minus: DataFrame, plus: DataFrame) -> DataFrame:
+    """Exchange some buyers' old tallies for their new ones; a group left without orders goes."""
+    taken_back = minus.withColumns({name: -F.col(name) for name in _TALLIES})
+    return _add_up(union_all([tallies, taken_back, plus])).where("order_count > 0")
+
+
 def present_daily(tallies: DataFrame) -> DataFrame:
     """Turn tallies into daily revenue, which is null where no order has an amount."""
     revenue = F.when(F.col("amount_count") > 0, from_cents("cents")).alias("net_revenue")
@@ -75,3 +84,20 @@ def customer_lifetime(dimension: DataFrame, fact: DataFrame, today: date) -> Dat
             (F.col("revenue") / F.col("orders")).alias("average_order_value"),
         )
     )
+
+
+def _tallies_per_buyer(fact: DataFrame, *grain: str) -> DataFrame:
+    return (
+        fact.where(is_sale())
+        .groupBy("customer_key", *grain)
+        .agg(
+            total_cents("net_amount").alias("cents"),
+            F.count("net_amount").alias("amount_count"),
+            F.count("*").alias("order_count"),
+        )
+        .withColumn("customer_count", F.col("customer_key").isNotNull().cast("int"))
+    )
+
+
+def _add_up(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*DAILY_GRAIN).agg(*[F.sum(name).alias(name) for name in _TALLIES])

@@ -26,6 +26,10 @@ class Calendar:
         """Tell whether a day is in the calendar. It has no gaps, so this replaces a join."""
         return day.between(*self.bounds())
 
+    def key(self, day: Column) -> Column:
+        """Return a day's key in the date dimension, or null if it is not in the calendar."""
+        return F.when(self.holds(day), date_key(day))
+
 
 def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """Return one row per calendar day. Weeks start on Sunday, which is day 1 of the week."""

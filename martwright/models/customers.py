@@ -4,11 +4,12 @@ A member has one version per tier period. A guest, who ordered under an address
 not know, has one version that is always valid.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import surrogate_key
-from martwright.operators.frames import union_all
+from martwright.operators.frames import missing_values, union_all
+from martwright.operators.ordered import following_value
 from martwright.operators.periods import Periods
 
 TIER_PERIODS = Periods("crm_id", "valid_from", "valid_to")
@@ -46,11 +47,10 @@ def member_versions(customers: DataFrame, periods: DataFrame) -> DataFrame:
 def guest_emails(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Return each ``email`` that placed a staged order and has no CRM record.
 
-    An anti-join is used because ``NOT IN`` would broadcast the whole CRM and would find no guests
-    at all once one record lacked an address.
+    ``NOT IN`` would broadcast the whole CRM, and would find no guests at all once one record
+    lacked an address.
     """
-    buyers = orders.select(F.col("customer_email").alias("email")).dropna().distinct()
-    return buyers.join(customers.select("email").distinct(), "email", "left_anti")
+    return missing_values("email", orders.withColumnRenamed("customer_email", "email"), customers)
 
 
 def guest_key(email: str) -> Column:
@@ -79,10 +79,25 @@ def address_book(customers: DataFrame, members: DataFrame) -> DataFrame:
     The padding row of an address has no key and covers the time before its first version. An
     order that finds no row at all is therefore a guest's, and one join keys members, guests and
     orphans without a pass over the orders to list the guests first.
+
+    The window shares its shuffle with that join, which has to gather an address's versions anyway.
     """
-    before_first_version = (
-        union_all([members.select("email", "tier_valid_from"), customers.select("email")])
-        .groupBy("email")
-        .agg(F.date_sub(F.min("tier_valid_from"), 1).alias("tier_valid_to"))
+    is_padding = F.col("tier_valid_from").isNull()
+    padding_first = Window.partitionBy("email").orderBy(F.asc_nulls_first("tier_valid_from"))
+    eve_of_first = F.date_sub(following_value("tier_valid_from", padding_first), 1)
+    return (
+        union_all([members, customers.select("email")])
+        .withColumns(
+            {
+                "tier_valid_to": F.when(is_padding, eve_of_first).otherwise(F.col("tier_valid_to")),
+                "_is_surplus": is_padding & (F.row_number().over(padding_first) > 1),
+            }
+        )
+        .where("NOT _is_surplus")
+        .drop("_is_surplus")
     )
-    return union_all([members, before_first_version])
+
+
+def members_of(book: DataFrame) -> DataFrame:
+    """Return the member versions of an :func:`address_book`."""
+    return book.where(F.col("customer_key").isNotNull())

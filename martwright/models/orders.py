@@ -7,6 +7,7 @@ from martwright.functions.times import date_key, utc_date
 from martwright.models.calendar import Calendar
 from martwright.models.customers import VERSIONS, guest_key
 from martwright.models.domains import REFUNDED
+from martwright.operators.skew import left_join_salted
 from martwright.sources.schemas import RAW_SCHEMAS
 
 FACT_COLUMNS = ("order_id", "customer_key", "date_key", *RAW_SCHEMAS["raw_orders"].names[1:])
@@ -47,17 +48,19 @@ def key_orders(orders: DataFrame, book: DataFrame, calendar: Calendar, *extra: s
 
 def widen(fact: DataFrame, dimension: DataFrame, calendar: Calendar) -> DataFrame:
     """Return the wide fact of :func:`key_orders` from a stored fact and dimension."""
-    buyers = dimension.select("customer_key", *BUYER_COLUMNS)
-    return _with_days(fact, calendar).join(buyers, "customer_key", "left")
+    return left_join_salted(
+        _with_days(fact, calendar),
+        dimension.select(F.col("customer_key").alias("version_key"), *BUYER_COLUMNS),
+        keys=("customer_key", "version_key"),
+        spread_by=F.xxhash64("order_timestamp"),
+    ).drop("version_key")
 
 
-def calendar_day(calendar: Calendar) -> Column:
-    """Return the day on which an order is reported: null outside the calendar."""
-    day = utc_date("order_timestamp")
-    return F.when(calendar.holds(day), day)
+def stored_fact(wide_fact: DataFrame) -> DataFrame:
+    """Return the fact as it is written: each file in order of day, so readers can skip by date."""
+    return wide_fact.select(*FACT_COLUMNS).sortWithinPartitions("date_key")
 
 
 def _with_days(orders: DataFrame, calendar: Calendar) -> DataFrame:
-    return orders.withColumns(
-        {"order_date": utc_date("order_timestamp"), "date_day": calendar_day(calendar)}
-    )
+    day = utc_date("order_timestamp")
+    return orders.withColumns({"order_date": day, "date_day": F.when(calendar.holds(day), day)})

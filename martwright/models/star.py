@@ -25,6 +25,12 @@ LAYERS = {
     "agg_customer_lifetime": "marts",
 }
 
+CORE_MARTS = ("dim_customer", "fct_orders")
+AGGREGATES = ("agg_revenue_daily", "agg_customer_lifetime")
+
+# Unpublished models that can be read off a stored mart.
+_SUPPLIED_BY = {"members": "dim_customer", "wide_fact": "fct_orders"}
+
 
 def published_name(model: str) -> str:
     """Return a model's name in the warehouse and the catalog."""
@@ -34,7 +40,8 @@ def published_name(model: str) -> str:
 class Star:
     """Each model as a lazy DataFrame over the raw tables.
 
-    Nothing is computed until a result is used, and then only the columns that it needs.
+    A model is computed when its rows are used, and then only the columns that are needed. The one
+    thing that runs sooner is a count of orders per buyer, by which the fact's join is planned.
     """
 
     def __init__(self, spark: SparkSession, raw: Callable[[str], DataFrame]) -> None:
@@ -72,6 +79,8 @@ class Star:
     @cached_property
     def members(self) -> DataFrame:
         """The rows of ``dim_customer`` that are not guests."""
+        if "dim_customer" in self._stored:
+            return self.dim_customer.where("NOT is_guest")
         return customers.member_versions(self.stg_customers, self.tier_periods)
 
     @cached_property
@@ -86,9 +95,11 @@ class Star:
     @cached_property
     def wide_fact(self) -> DataFrame:
         """The rows of ``fct_orders`` with their day and their buyer's attributes."""
+        if "fct_orders" in self._stored:
+            return orders.widen(self.fct_orders, self.dim_customer, self.calendar)
         return orders.key_orders(self.stg_orders, self.address_book, self.calendar)
 
-    @cached_property
+    @property
     def sales(self) -> DataFrame:
         """The wide fact without refunds."""
         return self.wide_fact.where(orders.is_sale())
@@ -99,6 +110,9 @@ class Star:
 
     @cached_property
     def agg_revenue_daily(self) -> DataFrame:
+        if "fct_orders" in self._stored:
+            tallies = aggregates.stored_daily_tallies(self.fct_orders, self.dim_customer)
+            return aggregates.present_daily(tallies)
         return aggregates.daily_revenue(self.wide_fact)
 
     @cached_property
@@ -109,16 +123,15 @@ class Star:
         """Take a model from its stored rows; models that are asked for later build on them."""
         setattr(self, model, rows)
         self._stored.add(model)
-        if model == "dim_customer":
-            self.use_stored("members", rows.where("NOT is_guest"))
-        if model == "fct_orders":
-            self.use_stored("wide_fact", orders.widen(rows, self.dim_customer, self.calendar))
-
-    def keep(self, model: str) -> None:
-        """Compute a model now, because it will be read several times, unless it is stored."""
-        if model not in self._stored:
-            setattr(self, model, materialize(getattr(self, model)))
-            self._stored.add(model)
+        for derived, mart in _SUPPLIED_BY.items():
+            if mart == model and derived not in self._stored:
+                vars(self).pop(derived, None)
+
+    def keep(self, *models: str) -> None:
+        """Compute models now that will be read several times, unless stored tables supply them."""
+        for model in models:
+            if not self._stored & {model, _SUPPLIED_BY.get(model)}:
+                self.use_stored(model, materialize(getattr(self, model)))
 
     def _stage(self, model: staging.StagingModel) -> DataFrame:
         return model.apply(self.raw(model.source))

@@ -23,6 +23,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def missing_values(column: str, wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Return the distinct non-null values of a column that ``wanted`` has and ``known`` lacks.
+
+    This is one aggregation, so a frequent value crosses the shuffle once per task. An anti-join of
+    distinct values gives no such promise, since the optimizer may move it before the aggregation.
+    """
+    both = union_all([wanted.select(column), known.select(column, F.lit(True).alias("_known"))])
+    values = both.groupBy(column).agg(F.count("_known").alias("_known"))
+    return values.where("_known = 0").select(column).dropna()
+
+
+def compute_once(rows: DataFrame, column: str) -> DataFrame:
+    """Keep a later filter on a costly column from computing that column a second time.
+
+    The optimizer copies an expression into each filter that it pushes down, but not past a
+    generator. Filters on other columns still reach the scan.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return a frame without rows that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

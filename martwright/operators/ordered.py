@@ -1,20 +1,39 @@
-"""Window functions over a key's whole history that never put that history into one task.
+"""Window functions over a key's whole history that never put a long history into one task.
 
-``Window.partitionBy(key)`` sends all rows of a key to one task, which a trade account or a
-default browser id turns into the whole job's running time. :func:`scan` cuts each history into
-slices and works in three steps: it windows inside each slice, windows over one summary row per
-slice, and hands each slice what the others contribute. The result is exact.
+``Window.partitionBy(key)`` sends all rows of a key to one task. That is the best plan for ordinary
+keys, and :func:`scan` uses it for them. A hot key's history is instead cut into slices: one window
+runs inside each slice, another over one summary row per slice, and each slice is then handed what
+the others contribute. Both ways give the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import HotKeys
+
 _SLICE = "_slice"
 
 
+class Measure(Protocol):
+    """A window function that can be computed slice by slice."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        """Return the function over the rows of one slice, or of a history that is not sliced."""
+
+    def summary(self, position: Column) -> Column:
+        """Aggregate a slice to what it contributes to the others."""
+
+    def across(self, summary: str, slices: WindowSpec) -> Column:
+        """Return what the other slices contribute, from their summaries."""
+
+    def combine(self, within: Column, across: Column) -> Column:
+        """Put both contributions together."""
+
+
 @dataclass(frozen=True)
 class RunningSum:
     """The sum of a column over this row and all before it, nulls counting as 0."""
@@ -22,20 +41,16 @@ class RunningSum:
     column: str
 
     def within(self, rows: WindowSpec) -> Column:
-        """Return what the row's own slice contributes."""
-        return F.sum(self.column).over(rows.rowsBetween(Window.unboundedPreceding, 0))
+        return F.zeroifnull(F.sum(self.column).over(rows.rowsBetween(Window.unboundedPreceding, 0)))
 
     def summary(self, position: Column) -> Column:
-        """Aggregate a slice to what it contributes to the others."""
         return F.sum(self.column)
 
     def across(self, summary: str, slices: WindowSpec) -> Column:
-        """Return what the other slices contribute."""
         return F.sum(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, within: Column, across: Column) -> Column:
-        """Put both contributions together."""
-        return F.coalesce(within, F.lit(0)) + F.coalesce(across, F.lit(0))
+        return within + F.zeroifnull(across)
 
 
 @dataclass(frozen=True)
@@ -81,39 +96,87 @@ def scan(
     key: str,
     order: Sequence[str],
     slice_by: Column,
-    **measures: RunningSum | Previous | Following,
+    measures: Mapping[str, Measure],
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add one column per measure, computed along each key's rows in the given order.
 
     Args:
-        rows: the input; neither ``key`` nor ``slice_by`` may be null in it.
+        rows: the input. Its keys are counted first, so it should be cheap to compute.
         key: the column whose values each have a history.
         order: the columns that order a key's rows.
-        slice_by: a coarse form of that order, such as the hour of a timestamp. It must never
-            decrease along the order. A task holds one slice of a key, or one row per slice.
+        slice_by: a coarse form of that order, such as the hour of a timestamp. It must not be null
+            and must never decrease along the order.
         measures: the columns to add, by name.
+        drop_copies: count repeated rows once. Rows that are equal in the last column of ``order``
+            must then be equal in all.
     """
-    sliced = rows.withColumn(_SLICE, slice_by)
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(*order)
+    hot = HotKeys.of(rows, key)
+    history = Window.partitionBy(key).orderBy(*order)
+    ordinary = rows.where(~hot.include(key))
+    if drop_copies:
+        ordinary = drop_adjacent_copies(ordinary, order[-1], history)
+    ordinary = with_measures(ordinary, history, measures)
+    if not hot:
+        return ordinary
+
+    sliced = rows.where(hot.include(key))
+    if drop_copies:
+        sliced = sliced.distinct()
+    sliced = sliced.withColumn(_SLICE, slice_by)
+    slices = sliced.groupBy(key, _SLICE).agg(*summaries(order, measures))
     over_slices = Window.partitionBy(key).orderBy(_SLICE)
-    position = F.struct(*order)
-    outside = {f"_outside_{name}": measure for name, measure in measures.items()}
+    sliced = scan_slices(sliced, slices, [key, _SLICE], order, over_slices, measures)
+    return ordinary.unionByName(sliced.drop(_SLICE))
 
-    contributions = (
-        sliced.groupBy(key, _SLICE)
-        .agg(*[measure.summary(position).alias(name) for name, measure in outside.items()])
-        .withColumns({name: measure.across(name, over_slices) for name, measure in outside.items()})
-    )
-    combined = {
-        name: measure.combine(F.col(name), F.col(f"_outside_{name}"))
-        for name, measure in measures.items()
-    }
-    return (
-        sliced.withColumns({name: measure.within(in_slice) for name, measure in measures.items()})
-        .join(contributions, [key, _SLICE], "left")
-        .withColumns(combined)
-        .drop(_SLICE, *outside)
+
+def drop_adjacent_copies(rows: DataFrame, row_id: str, window: WindowSpec) -> DataFrame:
+    """Keep one row per id, using a sort that is needed anyway and in which copies are adjacent."""
+    is_copy = F.lag(row_id).over(window).eqNullSafe(F.col(row_id))
+    return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+
+
+def with_measures(
+    rows: DataFrame, window: WindowSpec, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Add the measures as plain window functions."""
+    return rows.select("*", *[each.within(window).alias(name) for name, each in measures.items()])
+
+
+def summaries(order: Sequence[str], measures: Mapping[str, Measure]) -> list[Column]:
+    """Return the aggregates of a slice that :func:`scan_slices` needs."""
+    return [each.summary(F.struct(*order)).alias(_outside(name)) for name, each in measures.items()]
+
+
+def scan_slices(
+    rows: DataFrame,
+    slices: DataFrame,
+    place: Sequence[str],
+    order: Sequence[str],
+    over_slices: WindowSpec,
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    """Add the measures to sliced rows, along with the other columns of their slice.
+
+    Args:
+        rows: the sliced rows.
+        slices: one row per slice, with its :func:`summaries`.
+        place: the columns that identify a slice in both.
+        order: the columns that order the rows of a slice.
+        over_slices: the window that orders the slices of one history.
+        measures: the columns to add, by name.
+    """
+    # Joining on one struct makes null keys equal, and lets the join reuse the window's shuffle.
+    slice_id = F.struct(*place)
+    rows = with_measures(
+        rows.withColumn("_place", slice_id), Window.partitionBy("_place").orderBy(*order), measures
     )
+    for name, measure in measures.items():
+        slices = slices.withColumn(_outside(name), measure.across(_outside(name), over_slices))
+    rows = rows.join(slices.withColumn("_place", slice_id).drop(*place), "_place", "left")
+    for name, measure in measures.items():
+        rows = rows.withColumn(name, measure.combine(F.col(name), F.col(_outside(name))))
+    return rows.drop("_place", *map(_outside, measures))
 
 
 def previous_value(column: str, rows: WindowSpec) -> Column:
@@ -137,3 +200,7 @@ def first_value(column: str, position: Column) -> Column:
 def last_value(column: str, position: Column) -> Column:
     """Aggregate to the non-null value with the highest position."""
     return F.max_by(column, F.when(F.col(column).isNotNull(), position))
+
+
+def _outside(name: str) -> str:
+    return f"_outside_{name}"

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.skew import left_join_salted
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -35,10 +37,17 @@ class Periods:
     def look_up(self, facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
         """Join each fact to the versions of its key that hold its day, keeping unmatched facts.
 
-        This is an equi-join with the period as a residual filter, and a fact meets only its own
-        key's versions. Adaptive execution spreads the facts of a hot or null key over many tasks.
+        This is an equi-join with the period as a residual filter. A hot key is cut up by day, which
+        spreads its facts and also spares each of them a comparison with the key's whole history.
         """
-        return facts.join(versions, (F.col(key) == F.col(self.key)) & self.hold(F.col(day)), "left")
+        return left_join_salted(
+            facts,
+            versions,
+            keys=(key, self.key),
+            spread_by=F.unix_date(day),
+            reach=(F.unix_date(self.valid_from), F.unix_date(self.valid_to)),
+            where=self.hold(F.col(day)),
+        )
 
     def valid_at_starts(self, versions: DataFrame, day: str) -> DataFrame:
         """List, for each day on which a version of a key starts, the versions valid on it.
@@ -50,3 +59,32 @@ class Periods:
         ).distinct()
         condition = (F.col("_start_key") == F.col(self.key)) & self.hold(F.col(day))
         return versions.join(starts, condition).drop("_start_key")
+
+    def lowest_per_day(self, versions: DataFrame, value: str) -> DataFrame:
+        """Reduce overlapping versions to one timeline per key, on which the lowest value wins.
+
+        Every version that ends must be followed by one that starts on the next day.
+
+        A version cannot win once an open one with a lower value has begun. Setting those aside
+        first leaves a handful, even of a key under which a great many histories overlap.
+        """
+        lowest_open = F.min(F.when(F.col(self.valid_to).isNull(), F.col(value))).over(
+            Window.partitionBy(self.key).orderBy(self.valid_from)
+        )
+        contenders = (
+            versions.groupBy(self.key, self.valid_from, self.valid_to)
+            .agg(F.min(value).alias(value))
+            .withColumn("_can_win", F.coalesce(F.col(value) <= lowest_open, F.lit(True)))
+            .where("_can_win")
+        )
+        start, day_after = F.col(self.valid_from), F.date_add(self.valid_to, 1)
+        edges = F.when(day_after.isNull(), F.array(start)).otherwise(F.array(start, day_after))
+        turns = contenders.select(
+            F.col(self.key).alias("_turn_key"), F.explode(edges).alias("_turn")
+        ).distinct()
+        valid = (F.col("_turn_key") == F.col(self.key)) & self.hold(F.col("_turn"))
+        return self.close(
+            contenders.join(turns, valid)
+            .groupBy(self.key, F.col("_turn").alias(self.valid_from))
+            .agg(F.min(value).alias(value))
+        )

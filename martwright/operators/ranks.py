@@ -13,7 +13,7 @@ def with_rank_bands(rows: DataFrame, bands: int, **measures: Column) -> DataFram
 
     The band is 1 plus the whole part of ``bands`` times the share of rows with a smaller value, so
     equal values share one. Rows are never ranked: a histogram gives the value at which each band
-    starts, and only these few values are fetched. ``rows`` is read three times.
+    starts, and only these few values are fetched. ``rows`` is read several times.
     """
     row_count = rows.count()
     values = F.array(*[measure.cast("bigint") for measure in measures.values()])
@@ -27,7 +27,7 @@ def with_rank_bands(rows: DataFrame, bands: int, **measures: Column) -> DataFram
         key="measure",
         order=["value"],
         slice_by=F.floor(F.col("value") / _VALUES_PER_SLICE),
-        rows_so_far=RunningSum("rows"),
+        measures={"rows_so_far": RunningSum("rows")},
     )
     band = F.expr(f"1 + {bands} * (rows_so_far - rows) DIV {max(row_count, 1)}")
     starts = cumulated.groupBy("measure", band.alias("band")).agg(F.min("value").alias("start"))

@@ -1,11 +1,15 @@
-"""Sessions by inactivity gap, without ever sorting a key's events in one task.
+"""Sessions by inactivity gap, without ever sorting a hot key's events in one task.
 
 Time is cut into cells as wide as the gap. No session can end inside a cell, so a key's events in
 one cell reduce to a single row by plain aggregation. Only these rows are then put in order, and
 there are at most 48 a day for a 30-minute gap, however many events the key has.
+
+Jobs that need only minima and maxima of a session work on such cells alone and shuffle no events.
+Jobs that need single events use :meth:`Sessionizer.assign` or :meth:`Sessionizer.summarize`, which
+shuffle the events of ordinary keys once and go by cells for the hot ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,49 +17,51 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.functions.times import shift, time_bucket
+from martwright.operators import ordered
+from martwright.operators.frames import compute_once, union_all
+from martwright.operators.ordered import Measure
+from martwright.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
 class Sessionizer:
-    """Splits each key's events wherever more than ``gap`` passes between two of them."""
+    """Splits each key's events wherever more than ``gap`` passes between two of them.
+
+    Events without a key or a time belong to no session. ``event_id`` orders events of equal time,
+    and rows with equal ids must be copies of one event.
+    """
 
     key: str
     time: str
+    event_id: str
     gap: timedelta
 
-    def with_cell(self, events: DataFrame) -> DataFrame:
-        """Add the ``cell`` of each event, unless it is there."""
-        if "cell" in events.columns:
-            return events
-        return events.withColumn("cell", time_bucket(self.time, self.gap))
+    def assign(self, events: DataFrame, **measures: Measure) -> DataFrame:
+        """Return each event once, with ``session_start``, ``session_no`` and the measures.
 
-    def spans(self, events: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
-        """Aggregate events per key, cell and ``by``, adding ``first_at`` and ``last_at``."""
-        return (
-            self.with_cell(events)
-            .groupBy(self.key, "cell", *by)
-            .agg(F.min(self.time).alias("first_at"), F.max(self.time).alias("last_at"), *aggregates)
+        The measures run along the events of a session and start afresh in the next.
+        """
+        return union_all(self._assign_in_parts(events, measures))
+
+    def summarize(self, events: DataFrame, *aggregates: Column, **measures: Measure) -> DataFrame:
+        """Aggregate the rows of :meth:`assign` per session, in the shuffle that formed them."""
+        return union_all(
+            part.groupBy(self.key, "session_start").agg(*aggregates)
+            for part in self._assign_in_parts(events, measures)
         )
 
+    def spans(self, events: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
+        """Aggregate events per key, ``cell`` and ``by``, adding ``first_at`` and ``last_at``."""
+        return self._spans(self._with_cell(self._placed(events)), aggregates, by)
+
     def link(self, spans: DataFrame) -> DataFrame:
         """Add ``session_start`` and ``session_no`` to unbroken spans of activity.
 
         Spans may overlap, so stored sessions can be linked with the cells of late events.
         """
-        in_time = self.over_key()
-        so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+        in_time = Window.partitionBy(self.key).orderBy("first_at", "last_at")
         active_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(F.col("first_at") > shift(active_until, self.gap), F.lit(True))
-        return (
-            spans.withColumn("_opened_at", F.when(opens, F.col("first_at")))
-            .withColumns(
-                {
-                    "session_start": F.max("_opened_at").over(so_far),
-                    "session_no": F.count("_opened_at").over(so_far),
-                }
-            )
-            .drop("_opened_at")
-        )
+        return self._number(spans.withColumn("_active_until", active_until), "first_at", in_time)
 
     def cells(self, events: DataFrame, *aggregates: Column) -> DataFrame:
         """Return one row per key and cell, with the aggregates and the cell's session."""
@@ -63,24 +69,67 @@ class Sessionizer:
 
     def label(self, spans: DataFrame) -> DataFrame:
         """Add ``session_start`` to spans of which one cell may have any number."""
-        cells = spans.groupBy(self.key, "cell").agg(
+        place = [self.key, "cell"]
+        cells = spans.groupBy(*place).agg(
             F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
         )
-        return self.join_cells(spans, self.link(cells), "session_start")
-
-    def join_cells(self, events: DataFrame, cells: DataFrame, *columns: Column | str) -> DataFrame:
-        """Give events the chosen columns of their cell."""
-        place = [self.key, "cell"]
-        return self.with_cell(events).join(cells.select(*place, *columns), place, "left")
-
-    def over_key(self) -> WindowSpec:
-        """Return the window over a key's cells in time order."""
-        return Window.partitionBy(self.key).orderBy("first_at", "last_at")
+        return spans.join(self.link(cells).select(*place, "session_start"), place, "left")
+
+    def _assign_in_parts(
+        self, events: DataFrame, measures: Mapping[str, Measure]
+    ) -> list[DataFrame]:
+        hot = HotKeys.of(events.where(F.col(self.key).isNotNull()), self.key)
+        is_hot, events = hot.include(self.key), self._placed(events)
+        parts = [self._assign_by_key(events.where(~is_hot), measures)]
+        if hot:
+            parts.append(self._assign_by_cell(events.where(is_hot), measures))
+        return parts
+
+    def _assign_by_key(self, events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        in_time = Window.partitionBy(self.key).orderBy(self.time, self.event_id)
+        in_session = Window.partitionBy(self.key, "session_start").orderBy(self.time, self.event_id)
+        before = events.withColumns(
+            {
+                "_active_until": F.lag(self.time).over(in_time),
+                "_previous_id": F.lag(self.event_id).over(in_time),
+            }
+        )
+        once = before.where(~F.col("_previous_id").eqNullSafe(F.col(self.event_id)))
+        numbered = self._number(once.drop("_previous_id"), self.time, in_time)
+        return ordered.with_measures(numbered, in_session, measures)
+
+    def _assign_by_cell(self, events: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        # A key may be hot because one event was delivered over and over, so copies go first.
+        events, order = self._with_cell(events.distinct()), [self.time, self.event_id]
+        cells = self.link(self._spans(events, ordered.summaries(order, measures)))
+        over_cells = Window.partitionBy(self.key, "session_start").orderBy("cell")
+        scanned = ordered.scan_slices(
+            events, cells, [self.key, "cell"], order, over_cells, measures
+        )
+        return scanned.drop("cell", "first_at", "last_at")
 
-    def over_session(self) -> WindowSpec:
-        """Return the window over a session's cells in time order."""
-        return Window.partitionBy(self.key, "session_start").orderBy("first_at")
+    def _number(self, rows: DataFrame, start: str, in_time: WindowSpec) -> DataFrame:
+        """Open a session at each row that starts more than the gap after ``_active_until``."""
+        opens = F.coalesce(F.col(start) > shift("_active_until", self.gap), F.lit(True))
+        opened_at = F.when(opens, F.col(start))
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns(
+            {
+                "session_start": F.max(opened_at).over(so_far),
+                "session_no": F.count(opened_at).over(so_far),
+            }
+        ).drop("_active_until")
+
+    def _placed(self, events: DataFrame) -> DataFrame:
+        has_place = F.col(self.key).isNotNull() & F.col(self.time).isNotNull()
+        return compute_once(events, self.time).where(has_place)
+
+    def _with_cell(self, events: DataFrame) -> DataFrame:
+        return events.withColumn("cell", time_bucket(self.time, self.gap))
 
-    def in_cell(self, tie_breaker: str) -> WindowSpec:
-        """Return the window over the events of one cell in time order."""
-        return Window.partitionBy(self.key, "cell").orderBy(self.time, tie_breaker)
+    def _spans(
+        self, events: DataFrame, aggregates: Sequence[Column], by: Sequence[str] = ()
+    ) -> DataFrame:
+        return events.groupBy(self.key, "cell", *by).agg(
+            F.min(self.time).alias("first_at"), F.max(self.time).alias("last_at"), *aggregates
+        )

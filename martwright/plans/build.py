@@ -4,6 +4,7 @@ Each build is one transaction, so a stop at any point leaves the earlier tables
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from martwright.concurrency import in_parallel
 from martwright.functions.money import from_cents, to_cents
 from martwright.models.domains import TIERS
+from martwright.models.orders import stored_fact
 from martwright.models.staging import STAGING_MODELS
-from martwright.models.star import LAYERS, Star, fresh_star, published_name
+from martwright.models.star import AGGREGATES, CORE_MARTS, LAYERS, Star, fresh_star, published_name
 from martwright.operators.frames import count_rows, literal_frame, union_all
 from martwright.plans.publish import define_staging_view, link_sources
 from martwright.quality import suite
@@ -23,7 +25,7 @@ from martwright.storage.warehouse import Transaction, Warehouse
 STATUS_TABLE = "audit.build_status"
 
 # The marts that derive from the tier log, and so must not be built from a faulty one.
-GATED_MARTS = ("dim_customer", "fct_orders", "agg_revenue_daily", "agg_customer_lifetime")
+GATED_MARTS = (*CORE_MARTS, *AGGREGATES)
 
 _NET_COLUMNS = {
     "stg_orders": "net_amount",
@@ -85,38 +87,45 @@ def build_warehouse_resume(
             lambda: transaction.replace("quarantine.tier_history", offending),
         )
         star.use_stored("stg_tier_history", tier_log)
-        build_marts(transaction, star)
-        failures = suite.run_tests(transaction, suite.staging_tests(star) | suite.mart_tests(star))
-        return _record(transaction, kept + _built(star, rebuilt), failures)
+        staging_failures, mart_failures = in_parallel(
+            spark,
+            lambda: suite.run_tests(transaction, suite.staging_tests(star)),
+            lambda: build_marts(transaction, star),
+        )
+        return _record(transaction, kept + _built(star, rebuilt), staging_failures | mart_failures)
 
 
 def rebuild(transaction: Transaction) -> Star:
     """Build every model from the warehouse's raw tables, and store the results of all tests."""
     star = fresh_star(transaction)
-    failures, _ = in_parallel(
+    staging_failures, mart_failures = in_parallel(
         transaction.spark,
         lambda: _build_ungated(transaction, star),
         lambda: build_marts(transaction, star),
     )
-    failures |= suite.run_tests(transaction, suite.mart_tests(star))
-    suite.store_results(transaction, failures)
+    suite.store_results(transaction, staging_failures | mart_failures)
     return star
 
 
-def build_marts(transaction: Transaction, star: Star) -> None:
-    """Store the customer dimension, the fact and both aggregates, each built on those before."""
-    store_model(transaction, star, "dim_customer")
-    store_model(transaction, star, "fct_orders")
-    in_parallel(
-        transaction.spark,
-        lambda: store_model(transaction, star, "agg_revenue_daily"),
-        lambda: store_model(transaction, star, "agg_customer_lifetime"),
+def build_marts(transaction: Transaction, star: Star) -> dict[str, int]:
+    """Store the dimension, the fact and both aggregates, and return the failures of their tests."""
+
+    def store_and_test(aggregate: str) -> dict[str, int]:
+        store_model(transaction, star, aggregate)
+        return suite.run_tests(transaction, suite.aggregate_tests(star, aggregate))
+
+    for mart in CORE_MARTS:
+        store_model(transaction, star, mart)
+    daily, lifetime = in_parallel(
+        transaction.spark, *[partial(store_and_test, aggregate) for aggregate in AGGREGATES]
     )
+    return daily | lifetime
 
 
 def store_model(transaction: Transaction, star: Star, model: str) -> None:
     """Replace a model's table, and let later models read that table."""
-    star.use_stored(model, transaction.replace(published_name(model), getattr(star, model)))
+    rows = stored_fact(star.fct_orders) if model == "fct_orders" else getattr(star, model)
+    star.use_stored(model, transaction.replace(published_name(model), rows))
 
 
 def split_tier_log(tier_log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -165,8 +174,7 @@ def _build_gated(warehouse: Warehouse, source_dir: str) -> DataFrame:
             statuses += [(model, "model", "skipped", None) for model in GATED_MARTS]
             statuses += [(test, "test", "skipped", None) for test in suite.MART_TESTS]
         else:
-            build_marts(transaction, star)
-            failures |= suite.run_tests(transaction, suite.mart_tests(star))
+            failures |= build_marts(transaction, star)
             statuses = _built(star, LAYERS)
         return _record(transaction, statuses, failures)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
+from martwright.functions.csv_lines import BAD_SHAPE
 from martwright.models.star import Star
 from martwright.operators.frames import literal_frame, union_all
 from martwright.plans.build import rebuild
@@ -18,7 +19,7 @@ from martwright.sources import csv_files
 from martwright.sources.csv_detection import detect_columns
 from martwright.sources.parquet import read_source
 from martwright.sources.schemas import RAW_SCHEMAS
-from martwright.storage.scratch import scratch_folder
+from martwright.storage.scratch import temporary_folder
 from martwright.storage.warehouse import Transaction, Warehouse
 
 REJECTED_LINES = "quarantine.csv_lines"
@@ -104,8 +105,14 @@ def load_csv_folder(
         return stored.select(F.lit(table).alias("source_table"), F.lit(True).alias("loaded"))
 
     def quarantine() -> DataFrame:
-        rejected = union_all(csv_files.rejected_lines(parsed[table], table) for table in parsed)
-        return transaction.replace(REJECTED_LINES, rejected)
+        rejected = [csv_files.rejected_lines(parsed[table], table) for table in parsed]
+        blank = [
+            csv_files.read_blank_lines(spark, csv_dir, table).withColumns(
+                {"reject_reason": F.lit(BAD_SHAPE), "source_table": F.lit(table)}
+            )
+            for table in parsed
+        ]
+        return transaction.replace(REJECTED_LINES, union_all(rejected + blank))
 
     stored = in_parallel(spark, quarantine, *[partial(load, table) for table in parsed])
     every_table = literal_frame(spark, [(table,) for table in parsed], "source_table string")
@@ -136,6 +143,9 @@ def _load_keyed(transaction: Transaction, table: str, rows: DataFrame) -> DataFr
 
 
 def _unpack(export_lines: DataFrame) -> str:
-    csv_dir = str(scratch_folder(export_lines.sparkSession, "csv"))
-    csv_files.unpack_exports(export_lines, csv_dir)
-    return csv_dir
+    """Lay the exports of a line table out as a folder of CSV files, and return its path."""
+    spark = export_lines.sparkSession
+    folder = temporary_folder(spark, "csv")
+    unpack = partial(csv_files.unpack_exports, export_lines)
+    in_parallel(spark, *[partial(unpack, table, folder / table) for table in RAW_SCHEMAS])
+    return str(folder)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.concurrency import in_parallel
 from martwright.models import aggregates, staging
+from martwright.models.orders import stored_fact
 from martwright.models.staging import StagingModel
 from martwright.models.star import open_star, published_name
 from martwright.quality import checks, suite
@@ -78,7 +79,7 @@ def dim_customer(
 @job
 def fct_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the order fact, keyed to the calendar and to the customer version of each day."""
-    fact = open_star(spark, source_dir).fct_orders
+    fact = stored_fact(open_star(spark, source_dir).fct_orders)
     return Warehouse(spark, warehouse_dir).replace(published_name("fct_orders"), fact)
 
 
@@ -107,6 +108,7 @@ def agg_customer_lifetime(
     hold the table back.
     """
     star = open_star(spark, source_dir)
+    star.keep("members")
     columns = ("customer_email", "order_timestamp", "net_amount", "status")
     sales = materialize(star.sales.select(*columns))
     with Warehouse(spark, warehouse_dir).transaction() as transaction:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import from_cents, to_cents
-from martwright.operators.frames import count_rows, union_all
+from martwright.operators.frames import count_rows, missing_values, union_all
 
 # Two totals agree if they differ by at most this much.
 TOLERANCE_CENTS = 1
@@ -42,8 +42,7 @@ def accepted_values(rows: DataFrame, column: str, allowed: Sequence[str]) -> Dat
 
 def relationship(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """Return the child's non-null values of a column that the parent lacks."""
-    values = child.select(column).dropna().distinct()
-    return values.join(parent.select(column).distinct(), column, "left_anti")
+    return missing_values(column, child, parent)
 
 
 def compare_totals(aggregates: dict[str, DataFrame], sales: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.concurrency import in_parallel
 from martwright.models.domains import TIERS
 from martwright.models.orders import is_sale
-from martwright.models.star import Star, open_star
+from martwright.models.star import AGGREGATES, Star, open_star
 from martwright.operators.frames import count_rows, literal_frame
 from martwright.quality import checks
 from martwright.registry import job
@@ -47,20 +47,13 @@ def daily_total_test(daily: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
     return {"daily_revenue_matches": failures}
 
 
-def lifetime_total_test(lifetime: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
-    """Return the failing row of the test that lifetime revenue adds up to the fact's."""
-    amounts = lifetime.select("lifetime_net_revenue")
-    failures = checks.totals_match("agg_customer_lifetime", amounts, fact.where(is_sale()))
-    return {"lifetime_revenue_matches": failures}
-
-
-def mart_tests(star: Star) -> dict[str, DataFrame]:
-    """Return the failing rows of the tests on the two aggregates."""
-    return (
-        lifetime_key_tests(star.agg_customer_lifetime)
-        | daily_total_test(star.agg_revenue_daily, star.fct_orders)
-        | lifetime_total_test(star.agg_customer_lifetime, star.fct_orders)
-    )
+def aggregate_tests(star: Star, aggregate: str) -> dict[str, DataFrame]:
+    """Return the failing rows of the tests on one of the two aggregates."""
+    if aggregate == "agg_revenue_daily":
+        return daily_total_test(star.agg_revenue_daily, star.fct_orders)
+    lifetime, sales = star.agg_customer_lifetime, star.fct_orders.where(is_sale())
+    mismatch = checks.totals_match(aggregate, lifetime.select("lifetime_net_revenue"), sales)
+    return lifetime_key_tests(lifetime) | {"lifetime_revenue_matches": mismatch}
 
 
 def run_tests(transaction: Transaction, tests: dict[str, DataFrame]) -> dict[str, int]:
@@ -85,8 +78,16 @@ def run_warehouse_tests(
 ) -> DataFrame:
     """Run all six warehouse tests, keep their failing rows and report the failures of each."""
     star = open_star(spark, source_dir)
-    star.keep("wide_fact")
-    star.keep("agg_customer_lifetime")
+
+    def test_aggregates(transaction: Transaction) -> dict[str, int]:
+        star.keep("members", "wide_fact", "agg_customer_lifetime")
+        daily, lifetime = (aggregate_tests(star, aggregate) for aggregate in AGGREGATES)
+        return run_tests(transaction, daily | lifetime)
+
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        failures = run_tests(transaction, staging_tests(star) | mart_tests(star))
-        return store_results(transaction, failures)
+        staging_failures, mart_failures = in_parallel(
+            spark,
+            lambda: run_tests(transaction, staging_tests(star)),
+            lambda: test_aggregates(transaction),
+        )
+        return store_results(transaction, staging_failures | mart_failures)

@@ -62,9 +62,11 @@ def order_sequence(spark: SparkSession, source_dir: str) -> DataFrame:
         key="customer_email",
         order=["order_timestamp", "order_id"],
         slice_by=time_bucket("order_timestamp", HOUR),
-        order_no=RunningSum("one"),
-        previous_day=Previous("day"),
-        cents_to_date=RunningSum("cents"),
+        measures={
+            "order_no": RunningSum("one"),
+            "previous_day": Previous("day"),
+            "cents_to_date": RunningSum("cents"),
+        },
     ).select(
         "order_id",
         "customer_email",

@@ -1,17 +1,24 @@
 """A Spark session with the options that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these. Adaptive execution is what splits a join's hot key
-# over many tasks, so it should stay on.
+# Results depend on none of these, and the jobs also run in a session that was made elsewhere.
 OPTIONS = {
+    # Adaptive execution sizes shuffles, picks broadcasts by measured size and splits the oversized
+    # partitions of a join, even where that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream runs the same plans in every batch, and they are more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default encoding, this one has statistics by which readers skip rows.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    # Keeps streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,6 +26,8 @@ OPTIONS = {
     "spark.ui.enabled": "false",
 }
 
+_OPTIONS_LOCK = threading.RLock()
+
 
 def create_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -28,3 +37,17 @@ def create_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options of Spark for the length of a block, and then put back the caller's values."""
+    with _OPTIONS_LOCK:
+        before = {option: spark.conf.get(option) for option in options}
+        try:
+            for option, value in options.items():
+                spark.conf.set(option, value)
+            yield
+        finally:
+            for option, value in before.items():
+                spark.conf.set(option, value)

@@ -20,23 +20,29 @@ class Settings:
             a rebuild gives the same tables.
         trigger_interval: how often streaming jobs look for new input, such as ``"1 minute"``.
             Without it they work through what has arrived and stop.
+        max_files_per_batch: the most files that a stream takes from one source in one batch.
     """
 
     calendar: Calendar = Calendar(date(2024, 1, 1), date(2026, 12, 31))
     today: date = date(2026, 6, 1)
     trigger_interval: str | None = None
+    max_files_per_batch: int = 10_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":
         """Return the defaults, overridden by the session's ``spark.martwright.*`` options."""
 
+        def text(option: str) -> str | None:
+            return spark.conf.get(PREFIX + option, None)
+
         def day(option: str, default: date) -> date:
-            return date.fromisoformat(spark.conf.get(PREFIX + option, default.isoformat()))
+            return date.fromisoformat(text(option) or default.isoformat())
 
         return cls(
             calendar=Calendar(
                 day("calendarStart", cls.calendar.start), day("calendarEnd", cls.calendar.end)
             ),
             today=day("today", cls.today),
-            trigger_interval=spark.conf.get(PREFIX + "triggerInterval", None),
+            trigger_interval=text("triggerInterval"),
+            max_files_per_batch=int(text("maxFilesPerBatch") or cls.max_files_per_batch),
         )

@@ -2,51 +2,59 @@
 
 In a folder of exports, a table's files are those whose name, or whose top folder's name, contains
 the table's name: ``raw_orders.csv``, ``raw_orders_00017.csv`` or ``raw_orders/monday.csv``. Each
-file starts with a header line, and no record spans lines.
+file starts with a header line, and no record spans lines, so many tasks can share one large file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.functions import csv_lines
-from martwright.operators.frames import empty_frame, union_all
+from martwright.operators.frames import compute_once, empty_frame
 from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.paths import SharedPath
 
-# An export with more lines is unpacked as several files, since one task reads each file.
-MAX_LINES_PER_FILE = 500_000
+_LINE = StructType([StructField("line_text", StringType())])
+_LINE_OF_FILE = StructType([StructField("file_name", StringType()), *_LINE])
 
-_LINE = StructField("line_text", StringType())
-_FILE = StructField("file_name", StringType())
-
-# These make the CSV reader skip each file's header and hand over all other lines untouched: the
-# separator never occurs, and only the multi-line mode keeps lines that are all white space.
+# These make the CSV reader skip each file's header and hand over the other lines unsplit, since
+# that separator never occurs.
 _WHOLE_LINES = {
     "header": True,
     "sep": "\x1f\x1e\x1d\x1c",
     "quote": "",
     "lineSep": "\n",
-    "multiLine": True,
     "recursiveFileLookup": True,
 }
 
+# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROW_IN_TASK = 2**33 - 1
+
 
 def read_lines(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
-    """Return ``file_name`` and ``line_text`` of every record line in a table's files."""
-    folder, pattern = SharedPath(spark, csv_dir), f"*{table}*"
-    if not folder.count(pattern):
-        return empty_frame(spark, StructType([_FILE, _LINE]))
-    reader = spark.read.schema(StructType([_LINE])).options(**_WHOLE_LINES)
-    return _record_lines(reader.csv(str(folder / pattern)))
+    """Return ``file_name`` and ``line_text`` of the lines after the header in a table's files."""
+    if not (files := _files_of(spark, csv_dir, table)):
+        return empty_frame(spark, _LINE_OF_FILE)
+    return _with_file_name(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(files))
+
+
+def read_blank_lines(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
+    """Return the lines of nothing but blanks, which :func:`read_lines` skips as if empty."""
+    if not (files := _files_of(spark, csv_dir, table)):
+        return empty_frame(spark, _LINE_OF_FILE)
+    lines = spark.read.schema(_LINE).text(files, lineSep="\n", recursiveFileLookup=True)
+    return _with_file_name(lines.where(r"line_text < '!' AND line_text RLIKE r'\A[\x00- ]+\z'"))
+
 
+def stream_lines(reader: DataStreamReader, watched_dir: str) -> DataFrame:
+    """Like :func:`read_lines`, for the files of one table as they land in a folder.
 
-def stream_lines(spark: SparkSession, watched_dir: str, files_per_batch: int | None) -> DataFrame:
-    """Like :func:`read_lines`, for the files of one table as they land in a folder."""
-    reader = spark.readStream.schema(StructType([_LINE])).options(**_WHOLE_LINES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _record_lines(reader.csv(watched_dir))
+    Deliveries are small, so each file is read whole by one task, which also keeps blank lines.
+    """
+    return _with_file_name(
+        reader.schema(_LINE).options(**_WHOLE_LINES, multiLine=True).csv(watched_dir)
+    )
 
 
 def parse_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -57,8 +65,9 @@ def parse_lines(lines: DataFrame, table: str) -> DataFrame:
         csv_lines.field_value(F.get("fields", position)).cast(field.dataType).alias(field.name)
         for position, field in enumerate(schema)
     ]
+    judged = lines.withColumn("reject_reason", csv_lines.reject_reason(line, schema))
     return (
-        lines.withColumn("reject_reason", csv_lines.reject_reason(line, schema))
+        compute_once(judged, "reject_reason")
         .withColumn("fields", F.when(accepted, csv_lines.split_fields(line)))
         .select(*lines.columns, *values, "reject_reason")
     )
@@ -80,29 +89,29 @@ def export_records(export_lines: DataFrame) -> DataFrame:
     return export_lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
 
-def unpack_exports(export_lines: DataFrame, csv_dir: str) -> None:
-    """Write the exports that a line table holds as CSV files into a new folder.
+def unpack_exports(export_lines: DataFrame, table: str, folder: SharedPath) -> None:
+    """Write one table's records from a line table as CSV files into a new folder.
 
-    Every file gets its export's header, or a stand-in where that is missing, so that no record is
-    ever taken for a header.
+    Neither the order of records nor their grouping into files affects a load. Each task therefore
+    writes the lines that it has under a header of its own, and nothing is shuffled.
     """
-    file = ["source_table", "file_name", "part"]
-    lines = export_lines.where(F.col("source_table").isin(*RAW_SCHEMAS)).withColumn(
-        "part", F.floor(F.col("line_no") / MAX_LINES_PER_FILE)
-    )
-    own_header = F.max(F.when(F.col("line_no") == 1, F.nullif(F.col("line_text"), F.lit(""))))
-    headers = lines.groupBy(*file).agg(F.coalesce(own_header, F.lit("header")).alias("line_text"))
+    header = ",".join(RAW_SCHEMAS[table].names) + "\n"
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     (
-        union_all([headers, export_records(lines)])
-        .repartition(*file)
-        .sortWithinPartitions(*file, F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy(*file)
-        .text(csv_dir)
+        export_records(export_lines)
+        .where(F.col("source_table") == table)
+        .select(F.concat(F.when(opens_file, header).otherwise(""), "line_text"))
+        .write.option("maxRecordsPerFile", 0)
+        .text(str(folder))
     )
 
 
-def _record_lines(lines: DataFrame) -> DataFrame:
+def _files_of(spark: SparkSession, csv_dir: str, table: str) -> str | None:
+    folder, pattern = SharedPath(spark, csv_dir), f"*{table}*"
+    return str(folder / pattern) if folder.count(pattern) else None
+
+
+def _with_file_name(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.select(

@@ -5,18 +5,22 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from martwright.operators.frames import union_all
+from martwright.settings import Settings
 from martwright.sources.parquet import read_source, source_path
 from martwright.sources.schemas import SCHEMAS
 from martwright.storage.paths import SharedPath
 from martwright.storage.warehouse import Warehouse
 
-# A backlog is worked off in this many batches, unless a job asks for another number.
+# A backlog is worked off in at least this many batches, unless a job asks for another number, so
+# that a stop costs only part of the work.
 BATCHES = 3
 
+# Each batch of a file that is replayed gets this many pieces, so that several tasks read it.
 _PIECES_PER_BATCH = 4
 
 
@@ -35,12 +39,14 @@ class LandingZone:
             draft.move_to(self.folder / name)
 
 
-def open_feed(warehouse: Warehouse, source_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
+def open_feed(
+    warehouse: Warehouse, source_dir: str, table: str, batches: int = BATCHES
+) -> DataFrame:
     """Return a source table as a stream with its declared schema.
 
     A table that is a folder is watched where it lies, and files added later are picked up. A table
-    that is one file is first cut into pieces, in the order of its rows, since a file cannot be
-    spread over batches.
+    that is one file is replayed: it is first cut into pieces, in the order of its rows, since a
+    file cannot be spread over batches.
     """
     spark = warehouse.spark
     watched, rows = source_path(spark, source_dir, table), read_source(spark, source_dir, table)
@@ -50,15 +56,19 @@ def open_feed(warehouse: Warehouse, source_dir: str, table: str, batches: int =
         watched, files = zone.folder, (zone.folder / delivery).count("*.parquet")
     else:
         files = len(rows.inputFiles())
-    reader = spark.readStream.schema(SCHEMAS[table]).options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch(files, batches)
+    return file_stream(spark, files, batches).schema(SCHEMAS[table]).parquet(str(watched))
+
+
+def file_stream(spark: SparkSession, backlog: int, batches: int = BATCHES) -> DataStreamReader:
+    """Return a reader for the files below a folder, of which ``backlog`` are there already."""
+    settings = Settings.of(spark)
+    limit = settings.max_files_per_batch
+    if not settings.trigger_interval:
+        limit = min(limit, max(1, math.ceil(backlog / batches)))
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=limit, maxFileAge="36500d"
     )
-    return reader.parquet(str(watched))
-
-
-def files_per_batch(files: int, batches: int) -> int:
-    """Return how many files a batch may take, so that a backlog gives about that many batches."""
-    return max(1, math.ceil(files / batches))
 
 
 def interleave(streams: dict[str, DataFrame]) -> DataFrame:

@@ -6,11 +6,20 @@ touches data. Entries that this library did not make are never replaced.
 
 import hashlib
 import threading
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
+from martwright.concurrency import in_parallel
+from martwright.storage.paths import SharedPath
+from martwright.storage.tables import TableFiles
+
+# Tables in this namespace are the jobs' own working memory and get no catalog name.
+PRIVATE_NAMESPACE = "state"
+
 _OWNER_NOTE = "Published by martwright"
 _LOCK = threading.Lock()
 
@@ -19,38 +28,64 @@ class NameTakenError(RuntimeError):
     """The catalog already has someone else's table or view of that name."""
 
 
-def publish_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    """Create a namespace unless it exists."""
+def publish(
+    spark: SparkSession,
+    root: SharedPath,
+    tables: Mapping[str, TableFiles],
+    views: Mapping[str, str],
+) -> None:
+    """Give tables, and then views over them, their ``namespace.name`` in the catalog."""
+    public = {
+        name: files
+        for name, files in tables.items()
+        if _namespace(name) != PRIVATE_NAMESPACE and files.table.folders
+    }
     with _LOCK:
-        if not spark.catalog.databaseExists(namespace):
-            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
-
-
-def publish_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+        for namespace in {_namespace(name) for name in (*public, *views)}:
+            if not spark.catalog.databaseExists(namespace):
+                location = _quoted(str(root / namespace))
+                spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
+        in_parallel(spark, *[partial(_publish_rows, spark, *table) for table in public.items()])
+        in_parallel(spark, *[partial(_publish_view, spark, *view) for view in views.items()])
+
+
+def _publish_rows(spark: SparkSession, name: str, files: TableFiles) -> None:
+    """Publish a table; one with change sets becomes a view of its current rows."""
+    table = files.table
+    if not table.change_sets:
+        _publish_table(spark, name, table.schema, files.pattern())
+        return
+    log = f"{name}_with_changes"
+    _publish_table(spark, log, table.change_schema, files.pattern())
+    _publish_view(
+        spark,
+        name,
+        f"SELECT {', '.join(table.schema.names)} FROM {log} AS row"
+        f" ANTI JOIN {log} AS later ON {table.superseded} WHERE row._deleted IS NOT TRUE",
+    )
+
+
+def _publish_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Point a table name at Parquet files, in one step if its columns stay the same."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     note = f"{_OWNER_NOTE}, layout {hashlib.sha256(columns.encode()).hexdigest()[:12]}"
-    with _LOCK:
-        entry = _own_entry(spark, name)
-        if entry and entry.description == note:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-            return
-        if entry:
-            spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet"
-            " OPTIONS (ignoreInvalidPartitionPaths true)"
-            f" COMMENT '{note}' LOCATION {_quoted(location)}"
-        )
-
-
-def publish_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace a view."""
-    with _LOCK:
-        entry = _own_entry(spark, name)
-        if entry and entry.tableType != "VIEW":
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_OWNER_NOTE}' AS {query}")
+    entry = _own_entry(spark, name)
+    if entry and entry.description == note:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        return
+    if entry:
+        spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (ignoreInvalidPartitionPaths true)"
+        f" COMMENT '{note}' LOCATION {_quoted(location)}"
+    )
+
+
+def _publish_view(spark: SparkSession, name: str, query: str) -> None:
+    entry = _own_entry(spark, name)
+    if entry and entry.tableType != "VIEW":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_OWNER_NOTE}' AS {query}")
 
 
 def _own_entry(spark: SparkSession, name: str) -> Table | None:
@@ -62,5 +97,9 @@ def _own_entry(spark: SparkSession, name: str) -> Table | None:
     return entry
 
 
+def _namespace(name: str) -> str:
+    return name.partition(".")[0]
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,10 @@ class SharedPath:
         matches = self._matches(pattern)
         return self._path_of(matches[-1]) if matches else None
 
+    def size(self) -> int:
+        """Return the number of bytes in the file, or in all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """Return the content of a small file."""
         stream = self._files.open(self._path)
@@ -68,6 +73,21 @@ class SharedPath:
             stream.close()
         draft.move_to(self)
 
+    def make_temporary(self) -> Callable[[], None]:
+        """Make a new folder that goes when the application ends, or when the result is called.
+
+        This is the only way in which the library removes anything.
+        """
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise FileExistsError(str(self))
+        self._files.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename a file or folder to a path that must not exist yet."""
         self._files.mkdirs(target._path.getParent())

@@ -1,12 +1,20 @@
-"""Intermediate results, kept in shared storage so that they outlive any executor."""
+"""Intermediate results, kept in shared storage so that they outlive any executor.
+
+A written table, unlike a cache or an RDD checkpoint, lets later steps prune columns and tells Spark
+its true size, so that it is broadcast only when it is really small.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.storage.paths import SharedPath
 
+Materializer = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     """Name a new folder below ``spark.checkpoint.dir``.
@@ -23,13 +31,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, root) / f"martwright-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    """Make a :func:`scratch_folder` that is removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    folder.make_temporary()
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, for a result that is read several times or whose lineage must be cut.
+    """Compute rows once, for a result that is read several times or whose lineage must be cut."""
+    return _write_below(temporary_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Materializer]:
+    """Offer a :func:`materialize` whose results last only as long as the block.
 
-    A written table, unlike a cache or an RDD checkpoint, lets later steps prune columns and tells
-    Spark its true size, so that it is broadcast only when it is really small.
+    The batches of a stream use it, since their application may never end.
     """
-    spark = rows.sparkSession
-    folder = str(scratch_folder(spark, "step"))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark, "batch")
+    remove = folder.make_temporary()
+    try:
+        yield lambda rows: _write_below(folder, rows)
+    finally:
+        remove()
+
+
+def _write_below(folder: SharedPath, rows: DataFrame) -> DataFrame:
+    path = str(folder / uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,11 +13,11 @@ from martwright.operators.frames import union_all
 from martwright.operators.ordered import Following, Previous, scan
 from martwright.registry import job
 from martwright.sources.feeds import open_feed
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import workspace
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.history import Days, History
 from martwright.streaming.runner import follow
-from martwright.web.events import EVENT_ORDER, is_purchase, is_tracked, login
+from martwright.web.events import EVENT_ORDER, is_purchase, login, tracked_events
 
 ABANDONED_CARTS = "live.abandoned_carts"
 PATIENCE = timedelta(minutes=60)
@@ -28,17 +28,12 @@ _DAILY_LOGINS = "state.cart_daily_logins"
 
 def cart_events(staged: DataFrame) -> DataFrame:
     """Return the events that can raise, withdraw or address a flag."""
-    return (
-        staged.where(is_tracked())
-        .select(
-            "anonymous_id",
-            *EVENT_ORDER,
-            "customer_email",
-            F.col("event_type").eqNullSafe(ADD_TO_CART).alias("is_cart"),
-            is_purchase().alias("is_purchase"),
-        )
-        .where("is_cart OR is_purchase OR customer_email IS NOT NULL")
-    )
+    return tracked_events(
+        staged,
+        "customer_email",
+        F.col("event_type").eqNullSafe(ADD_TO_CART).alias("is_cart"),
+        is_purchase().alias("is_purchase"),
+    ).where("is_cart OR is_purchase OR customer_email IS NOT NULL")
 
 
 def abandoned_carts(events: DataFrame) -> DataFrame:
@@ -52,8 +47,10 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
         key="anonymous_id",
         order=EVENT_ORDER,
         slice_by=time_bucket("event_timestamp", HOUR),
-        carried_on_at=Following("carries_on_at"),
-        known_email=Previous("customer_email"),
+        measures={
+            "carried_on_at": Following("carries_on_at"),
+            "known_email": Previous("customer_email"),
+        },
     )
     too_late = F.col("carried_on_at") > shift("event_timestamp", PATIENCE)
     return history.where(F.col("is_cart") & F.coalesce(too_late, F.lit(True))).select(
@@ -64,49 +61,58 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     )
 
 
-def update_flags(transaction: Transaction, staged: DataFrame) -> None:
-    """Judge each touched browser's carts again, from the first day that its new events can affect.
-
-    All that matters of earlier days is the last login, which a much smaller table holds.
-    """
-    days = Days.of(staged, "event_timestamp")
-    new = _EVENTS.add(transaction, cart_events(staged), days)
-    first_day = utc_date(shift(F.min("event_timestamp"), -PATIENCE)).alias("since")
+def update_flags(transaction: Transaction, events: DataFrame) -> None:
+    """Store new :func:`cart_events`, and judge again the carts that they can affect."""
+    days = Days.of(events, "event_timestamp")
+    new = _EVENTS.add(transaction, events, days)
     daily_logins = (
         new.where(F.col("customer_email").isNotNull())
         .groupBy("anonymous_id", "event_date")
         .agg(F.max(login()).alias("login"))
     )
-    browsers, _ = in_parallel(
-        transaction.spark,
-        lambda: materialize(new.groupBy("anonymous_id").agg(first_day)),
-        lambda: transaction.append(_DAILY_LOGINS, daily_logins),
-    )
+    transaction.declare(_DAILY_LOGINS, daily_logins.schema)
+    affected = _affected_history(transaction, new, days)
+
+    def judge() -> None:
+        with workspace(transaction.spark) as keep:
+            history = keep(affected)
+            flags = abandoned_carts(history)
+            transaction.merge(ABANDONED_CARTS, ["event_id"], flags, delete=history.where("is_cart"))
+
+    in_parallel(transaction.spark, judge, lambda: transaction.append(_DAILY_LOGINS, daily_logins))
+
 
+@job
+def stream_abandoned_carts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Flag cart additions that no other and no purchase follow in an hour, and whom to remind."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
+    follow(warehouse, "abandoned_carts", cart_events(events), update_flags)
+    return warehouse.read(ABANDONED_CARTS)
+
+
+def _affected_history(tables: Transaction, new: DataFrame, days: Days) -> DataFrame:
+    """Return each touched browser's events from the first day that its new ones can affect.
+
+    All that matters of earlier days is the last login, which a much smaller table supplies.
+    """
+    first_day = utc_date(shift(F.min("event_timestamp"), -PATIENCE))
+    browsers = new.groupBy("anonymous_id").agg(first_day.alias("since"))
     recent = (
-        transaction.read(_EVENTS.table)
+        tables.read(_EVENTS.table)
         .where(days.with_neighbours().begin_by("event_date"))
         .join(browsers, "anonymous_id")
         .where("event_date >= since")
+        .drop("event_date", "since")
     )
     earlier_login = (
-        transaction.read(_DAILY_LOGINS)
+        tables.read(_DAILY_LOGINS)
         .join(browsers, "anonymous_id")
         .where("event_date < since")
         .groupBy("anonymous_id")
         .agg(F.max("login").alias("login"))
         .select("anonymous_id", "login.*")
     )
-    flags = abandoned_carts(union_all([recent, earlier_login]))
-    transaction.merge(ABANDONED_CARTS, ["event_id"], flags, delete=recent.where("is_cart"))
-
-
-@job
-def stream_abandoned_carts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Flag cart additions followed by no other and no purchase within an hour, and whom to remind."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
-    follow(warehouse, "abandoned_carts", events, update_flags)
-    return warehouse.read(ABANDONED_CARTS)
+    return union_all([recent, earlier_login])

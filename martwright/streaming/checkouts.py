@@ -11,7 +11,7 @@ from martwright.functions.times import shift, time_bucket
 from martwright.models import staging
 from martwright.registry import job
 from martwright.sources.feeds import interleave, open_feed, rows_of
-from martwright.storage.scratch import materialize
+from martwright.storage.scratch import workspace
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.history import Days, History
 from martwright.streaming.runner import follow
@@ -52,12 +52,10 @@ def match_checkouts(checkouts: DataFrame, orders: DataFrame, how: str) -> DataFr
     )
 
 
-def update_matches(transaction: Transaction, batch: DataFrame) -> None:
+def update_matches(transaction: Transaction, checkouts: DataFrame, orders: DataFrame) -> None:
     """Match new checkouts with all orders, and new orders with the checkouts that were waiting."""
-    batch = materialize(batch)
-    checkouts, orders = rows_of(batch, "checkouts"), rows_of(batch, "orders")
-    times = F.coalesce("checkouts.event_timestamp", "orders.order_timestamp")
-    days = Days.of(batch.select(times.alias("time")), "time")
+    times = checkouts.select("event_timestamp").union(orders.select("order_timestamp"))
+    days = Days.of(times, "event_timestamp")
     nearby = days.with_neighbours()
 
     waiting = _CHECKOUTS.stored(transaction, checkouts).where(nearby.hold(_CHECKOUTS.day))
@@ -98,5 +96,12 @@ def stream_checkout_order_match(
         .select("order_id", "customer_email", "order_timestamp", "net_amount")
     )
     both = interleave({"checkouts": checkouts, "orders": orders})
-    follow(warehouse, "checkout_orders", both, update_matches)
+    follow(warehouse, "checkout_orders", both, _apply_batch)
     return warehouse.read(MATCHES)
+
+
+def _apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+    # Checkouts are a small part of the clickstream, which should be read only once to find them.
+    with workspace(transaction.spark) as keep:
+        batch = keep(batch)
+        update_matches(transaction, rows_of(batch, "checkouts"), rows_of(batch, "orders"))

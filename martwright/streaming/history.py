@@ -22,7 +22,7 @@ class Days:
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "Days":
-        """Fetch the UTC days on which the rows fall."""
+        """Fetch the UTC days on which the rows fall; there are as few as a calendar has."""
         days = rows.select(F.unix_date(utc_date(time))).distinct().collect()
         return cls(frozenset(number for (number,) in days if number is not None))
 
@@ -64,7 +64,7 @@ class History:
         Rows with equal ids must be copies, so an earlier delivery can only lie on the same day.
         """
         seen = self.stored(transaction, rows).where(days.hold(self.day))
-        new = self._dated(rows.distinct()).join(seen, self.id, "left_anti")
+        new = self._dated(rows.dropDuplicates([self.id])).join(seen, self.id, "left_anti")
         return transaction.append(self.table, new.sortWithinPartitions(self.day))
 
     def _dated(self, rows: DataFrame) -> DataFrame:

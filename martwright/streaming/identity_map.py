@@ -8,7 +8,7 @@ from martwright.registry import job
 from martwright.sources.feeds import open_feed
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.runner import follow
-from martwright.web.events import is_tracked, login
+from martwright.web.events import login, tracked_events
 
 IDENTITY_MAP = "live.identity_map"
 
@@ -21,7 +21,7 @@ def browser_identities(staged: DataFrame) -> DataFrame:
     """
     first_login, last_login = F.min(login()), F.max(login())
     return (
-        staged.where(is_tracked())
+        tracked_events(staged, "customer_email")
         .groupBy("anonymous_id")
         .agg(
             F.min("event_timestamp").alias("first_seen_at"),

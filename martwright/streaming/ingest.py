@@ -9,7 +9,7 @@ from martwright.concurrency import in_parallel
 from martwright.models import staging
 from martwright.registry import job
 from martwright.sources import csv_files
-from martwright.sources.feeds import BATCHES, LandingZone, files_per_batch, open_feed
+from martwright.sources.feeds import BATCHES, LandingZone, file_stream, open_feed
 from martwright.sources.parquet import read_source, source_path
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.history import Days, History
@@ -33,6 +33,15 @@ def load_event_lines(transaction: Transaction, lines: DataFrame) -> None:
     )
 
 
+def follow_event_files(warehouse: Warehouse, watched_dir: str) -> DataFrame:
+    """Load the CSV files below a folder that are not loaded yet, and return all raw events."""
+    spark = warehouse.spark
+    backlog = len(spark.read.text(watched_dir, recursiveFileLookup=True).inputFiles())
+    lines = csv_files.stream_lines(file_stream(spark, backlog), watched_dir)
+    follow(warehouse, "csv_events", lines, load_event_lines)
+    return warehouse.read(RAW_EVENTS)
+
+
 def ingest_events(transaction: Transaction, raw: DataFrame) -> None:
     """Stage raw events and store each once. Those without a time are quarantined with its text."""
     staged = staging.WEB_EVENTS.apply(raw, "event_timestamp AS timestamp_text")
@@ -51,13 +60,13 @@ def ingest_events(transaction: Transaction, raw: DataFrame) -> None:
 def stream_csv_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load clickstream CSV files as they land in a watched folder, each file exactly once."""
+    """Load clickstream CSV files as they land in a watched folder, each file exactly once.
+
+    The files come from the line table of exports. For a folder that another system fills, call
+    :func:`follow_event_files`.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    zone = _land_exports(warehouse, source_dir)
-    limit = files_per_batch(zone.folder.count("*/*/*/*/*.txt"), BATCHES)
-    lines = csv_files.stream_lines(spark, str(zone.folder), limit)
-    follow(warehouse, "csv_events", lines, load_event_lines)
-    return warehouse.read(RAW_EVENTS)
+    return follow_event_files(warehouse, str(_land_exports(warehouse, source_dir).folder))
 
 
 @job
@@ -74,12 +83,12 @@ def _land_exports(warehouse: Warehouse, source_dir: str) -> LandingZone:
     """Unpack all clickstream exports of the line table, dealt over several deliveries."""
     spark, zone = warehouse.spark, LandingZone(warehouse, "event_files")
     origin = source_path(spark, source_dir, "csv_export_lines").fingerprint()
-    lines = read_source(spark, source_dir, "csv_export_lines").where(F.col("source_table") == _SOURCE)
+    lines = read_source(spark, source_dir, "csv_export_lines")
     delivery_of_line = F.pmod(F.xxhash64("file_name", F.shiftright("line_no", 6)), F.lit(BATCHES))
 
     def deliver(number: int) -> None:
         share = lines.where(delivery_of_line == number)
-        zone.deliver(f"{origin}-{number}", lambda to: csv_files.unpack_exports(share, str(to)))
+        zone.deliver(f"{origin}-{number}", partial(csv_files.unpack_exports, share, _SOURCE))
 
     in_parallel(spark, *[partial(deliver, number) for number in range(BATCHES)])
     return zone

@@ -23,13 +23,13 @@ _BUYER = ("is_guest", "tier", "region")
 def append_orders(transaction: Transaction, staged: DataFrame) -> None:
     """Append orders to the fact, and to the dimension the guests who order for the first time."""
     calendar = Settings.of(transaction.spark).calendar
-    facts = key_orders(staged, transaction.read(_ADDRESS_BOOK), calendar)
-    added = transaction.append(FACT, facts.select(*FACT_COLUMNS, *_BUYER))
+    book = transaction.read(_ADDRESS_BOOK, matching=_addresses(staged))
+    facts = key_orders(staged, book, calendar)
+    by_guests = transaction.append(FACT, facts.select(*FACT_COLUMNS, *_BUYER)).where("is_guest")
 
-    dimension = transaction.read(DIMENSION)
-    guests = added.where("is_guest").select(F.col("customer_email").alias("email")).distinct()
-    new_guests = guests.join(dimension.where("is_guest"), "email", "left_anti")
-    transaction.append(DIMENSION, customers.customer_dimension(dimension.limit(0), new_guests))
+    known = transaction.read(DIMENSION, matching=_addresses(by_guests)).where("is_guest")
+    new_guests = customers.guest_emails(by_guests, known)
+    transaction.append(DIMENSION, customers.customer_dimension(known.where("false"), new_guests))
 
 
 @job
@@ -54,3 +54,7 @@ def _store_members(warehouse: Warehouse, star: Star) -> None:
         with warehouse.transaction() as transaction:
             star.use_stored("members", transaction.replace(DIMENSION, star.members))
             transaction.replace(_ADDRESS_BOOK, star.address_book)
+
+
+def _addresses(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("customer_email").alias("email")).distinct()

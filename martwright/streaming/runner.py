@@ -1,11 +1,11 @@
 """Running a stream into the warehouse so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from martwright.operators.frames import empty_frame
+from martwright.session import session_options
 from martwright.settings import Settings
 from martwright.storage.warehouse import Transaction, Warehouse
 
@@ -32,7 +32,10 @@ def follow(
         output_mode: the mode of a stream that aggregates.
         options: Spark options that apply to this stream alone.
     """
-    spark = warehouse.spark
+    spark, checkpoint = warehouse.spark, warehouse.root / "checkpoints" / name
+    if name in warehouse.progress and not checkpoint.exists():
+        # Spark would number its batches from 0 again, and they would all be skipped.
+        raise FileNotFoundError(f"stream {name} has run before, but {checkpoint} is gone")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > warehouse.progress.get(name, -1):
@@ -47,10 +50,11 @@ def follow(
     writer = (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode(output_mode)
-        .option("checkpointLocation", str(warehouse.root / "checkpoints" / name))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _session_options(spark, options or {}):
+    # A stream keeps a copy of the options that are in force when it starts.
+    with session_options(spark, options or {}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -61,16 +65,3 @@ def follow(
         # Nothing has arrived yet, but readers should find empty tables and not missing ones.
         with warehouse.transaction() as transaction:
             apply_batch(transaction, empty_frame(spark, stream.schema))
-
-
-@contextmanager
-def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for a moment; a stream keeps a copy of those in force when it starts."""
-    before = {option: spark.conf.get(option) for option in options}
-    try:
-        for option, value in options.items():
-            spark.conf.set(option, value)
-        yield
-    finally:
-        for option, value in before.items():
-            spark.conf.set(option, value)

@@ -15,11 +15,11 @@ from martwright.web.events import (
     BY_BROWSER,
     EVENT_ORDER,
     SESSION_GAP,
+    SESSION_KEY,
     is_purchase,
-    is_tracked,
     login,
+    tracked_events,
 )
-from martwright.web.sessions import SESSION_KEY
 
 SESSIONS = "live.web_sessions"
 CLOSED_SESSIONS = "live.closed_sessions"
@@ -33,21 +33,30 @@ _MERGE_BEFORE_SHUFFLE = {
 }
 
 
-def update_sessions(transaction: Transaction, staged: DataFrame) -> None:
-    """Link a batch's new events with the stored sessions that they extend, fill or join up.
+def session_events(raw: DataFrame) -> DataFrame:
+    """Stage raw events and keep what their sessions need to know."""
+    staged = staging.WEB_EVENTS.apply(raw)
+    return tracked_events(staged, "customer_email", is_purchase().alias("is_purchase"))
+
+
+def update_sessions(transaction: Transaction, events: DataFrame) -> None:
+    """Link new :func:`session_events` with the stored sessions that they extend, fill or join up.
 
     Stored sessions take part as single rows, so their events are never read again.
     """
-    days = Days.of(staged, "event_timestamp")
-    new = BY_BROWSER.spans(_EVENTS.add(transaction, _session_events(staged), days), *_measures())
+    days = Days.of(events, "event_timestamp")
+    new = BY_BROWSER.spans(_EVENTS.add(transaction, events, days), *_measures())
     spans, reopened = [new], None
     if transaction.has(SESSIONS):
-        reach = new.groupBy("anonymous_id").agg(shift(F.min("first_at"), -SESSION_GAP).alias("since"))
+        reach = new.groupBy("anonymous_id").agg(
+            shift(F.min("first_at"), -SESSION_GAP).alias("since"),
+            shift(F.max("last_at"), SESSION_GAP).alias("until"),
+        )
         reopened = (
             transaction.read(SESSIONS)
             .where(days.with_neighbours().begin_by("end_date"))
             .join(reach, "anonymous_id")
-            .where("session_end >= since")
+            .where("session_end >= since AND session_start <= until")
         )
         as_span = {"session_start": "first_at", "session_end": "last_at"}
         spans.append(reopened.withColumnsRenamed(as_span))
@@ -64,15 +73,15 @@ def update_sessions(transaction: Transaction, staged: DataFrame) -> None:
             utc_date(F.max("last_at")).alias("end_date"),
         )
     )
-    transaction.merge(SESSIONS, SESSION_KEY, sessions, delete=reopened)
+    in_day_order = sessions.sortWithinPartitions("end_date")
+    transaction.merge(SESSIONS, SESSION_KEY, in_day_order, delete=reopened)
 
 
-def closed_sessions(staged: DataFrame, lateness: str) -> DataFrame:
-    """Return a stream of the sessions that no event within the allowed lateness can still change."""
+def closed_sessions(events: DataFrame, lateness: str) -> DataFrame:
+    """Turn a stream of :func:`session_events` into sessions that no timely event can change."""
     window = F.session_window("event_timestamp", f"{SESSION_GAP.total_seconds():.0f} seconds")
     return (
-        _session_events(staged)
-        .withWatermark("event_timestamp", lateness)
+        events.withWatermark("event_timestamp", lateness)
         .dropDuplicates(list(EVENT_ORDER))
         .groupBy("anonymous_id", window)
         .agg(F.max("event_timestamp").alias("session_end"), *_measures())
@@ -93,7 +102,7 @@ def stream_web_sessions(
 ) -> DataFrame:
     """Keep all sessions, open ones included, and correct them however late an event arrives."""
     warehouse = Warehouse(spark, warehouse_dir)
-    events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
+    events = session_events(open_feed(warehouse, source_dir, "raw_web_events"))
     follow(warehouse, "web_sessions", events, update_sessions)
     return warehouse.read(SESSIONS).drop("last_login", "end_date")
 
@@ -102,9 +111,13 @@ def stream_web_sessions(
 def stream_closed_sessions(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, lateness: str = "3 days"
 ) -> DataFrame:
-    """Append each session once, when it has closed; events later than ``lateness`` are discarded."""
+    """Append each session once, when it has closed, so that the stream's state stays small.
+
+    Events that arrive more than ``lateness`` behind the newest one may be discarded. Sessions that
+    are still open when the input ends wait in the checkpoint for the next run.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
+    events = session_events(open_feed(warehouse, source_dir, "raw_web_events"))
     follow(
         warehouse,
         "closed_sessions",
@@ -115,12 +128,6 @@ def stream_closed_sessions(
     return warehouse.read(CLOSED_SESSIONS)
 
 
-def _session_events(staged: DataFrame) -> DataFrame:
-    return staged.where(is_tracked()).select(
-        "anonymous_id", *EVENT_ORDER, "customer_email", is_purchase().alias("is_purchase")
-    )
-
-
 def _measures() -> list[Column]:
     return [
         F.count("*").alias("event_count"),

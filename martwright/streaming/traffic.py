@@ -5,19 +5,29 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import utc_hour
 from martwright.models import staging
+from martwright.operators.frames import compute_once
 from martwright.registry import job
 from martwright.sources.feeds import open_feed
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.history import Days, History
 from martwright.streaming.runner import follow
+from martwright.web.events import narrow_events
 
 HOURLY_TRAFFIC = "live.traffic_hourly"
 
 _EVENTS = History("state.traffic_events")
 
 
+def traffic_events(staged: DataFrame) -> DataFrame:
+    """Return the events that have a time, with what the counts need to know of them."""
+    events = narrow_events(
+        staged, "event_type", F.col("customer_email").isNotNull().alias("identified")
+    )
+    return compute_once(events, "event_timestamp").where(F.col("event_timestamp").isNotNull())
+
+
 def hourly_traffic(events: DataFrame) -> DataFrame:
-    """Count distinct events, identified events and browsers per hour and event type."""
+    """Count distinct :func:`traffic_events`, identified ones and browsers per hour and type."""
     return events.groupBy(utc_hour("event_timestamp").alias("hour_start"), "event_type").agg(
         F.count("*").alias("event_count"),
         F.count_if("identified").alias("identified_count"),
@@ -25,16 +35,9 @@ def hourly_traffic(events: DataFrame) -> DataFrame:
     )
 
 
-def update_traffic(transaction: Transaction, staged: DataFrame) -> None:
+def update_traffic(transaction: Transaction, events: DataFrame) -> None:
     """Count the days that a batch touches again, since distinct browsers cannot be added up."""
-    days = Days.of(staged, "event_timestamp")
-    events = staged.where(F.col("event_timestamp").isNotNull()).select(
-        "event_id",
-        "event_timestamp",
-        "event_type",
-        "anonymous_id",
-        F.col("customer_email").isNotNull().alias("identified"),
-    )
+    days = Days.of(events, "event_timestamp")
     _EVENTS.add(transaction, events, days)
     touched = transaction.read(_EVENTS.table).where(days.hold(_EVENTS.day))
     transaction.merge(HOURLY_TRAFFIC, ["hour_start", "event_type"], hourly_traffic(touched))
@@ -47,5 +50,5 @@ def stream_traffic_hourly(
     """Keep exact hourly counts of events and visitors, with late events in their own hour."""
     warehouse = Warehouse(spark, warehouse_dir)
     events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
-    follow(warehouse, "traffic_hourly", events, update_traffic)
+    follow(warehouse, "traffic_hourly", traffic_events(events), update_traffic)
     return warehouse.read(HOURLY_TRAFFIC)

@@ -49,8 +49,7 @@ def attribute_orders(
         key="customer_email",
         order=["at", "mark"],
         slice_by=time_bucket("at", HOUR),
-        sessions_so_far=RunningSum("sessions"),
-        last_touch=Previous("touch"),
+        measures={"sessions_so_far": RunningSum("sessions"), "last_touch": Previous("touch")},
     )
 
     placed = F.col("mark") == _ORDER_PLACED

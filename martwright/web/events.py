@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import ColumnOrName
 from martwright.models.domains import CHECKOUT_COMPLETE
+from martwright.operators.frames import compute_once
 from martwright.operators.sessions import Sessionizer
 
-SESSION_GAP = timedelta(minutes=30)
-BY_BROWSER = Sessionizer("anonymous_id", "event_timestamp", SESSION_GAP)
-
 # Times are whole seconds, so the id breaks ties.
 EVENT_ORDER = ("event_timestamp", "event_id")
 
+SESSION_GAP = timedelta(minutes=30)
+SESSION_KEY = ("anonymous_id", "session_start")
+BY_BROWSER = Sessionizer("anonymous_id", *EVENT_ORDER, SESSION_GAP)
+
 
 def event_position() -> Column:
     """Return a value that sorts like a browser's events."""
@@ -36,10 +38,11 @@ def login() -> Column:
     return F.when(F.col("customer_email").isNotNull(), F.struct(*EVENT_ORDER, "customer_email"))
 
 
-def tracked_events(staged: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """Return each tracked event once, with its id, browser, time and the given columns.
+def narrow_events(staged: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Keep each event's browser, time and id and the given columns, so that no more is shuffled."""
+    return staged.select("anonymous_id", *EVENT_ORDER, *columns)
+
 
-    Redeliveries are exact copies, so they are dropped before they are shuffled, and no later step
-    has to take in a flood of them.
-    """
-    return staged.where(is_tracked()).select("anonymous_id", *EVENT_ORDER, *columns).distinct()
+def tracked_events(staged: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Return the :func:`narrow_events` that have a browser id and a time, copies included."""
+    return compute_once(narrow_events(staged, *columns), "event_timestamp").where(is_tracked())

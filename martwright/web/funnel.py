@@ -1,13 +1,14 @@
-"""The purchase funnel: how far sessions get through a fixed order of steps."""
+"""The purchase funnel: how far sessions get from a page view through cart and checkout."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.times import utc_date
 from martwright.models.domains import ADD_TO_CART, CHECKOUT_COMPLETE, CHECKOUT_START, PAGE_VIEW
 from martwright.models.star import open_star
+from martwright.operators.ordered import Following, Previous, RunningSum
 from martwright.registry import job
-from martwright.web.events import BY_BROWSER, tracked_events
+from martwright.web.events import BY_BROWSER, narrow_events
 
 # The funnel's columns and the event type of each, in order.
 STEPS = {
@@ -18,31 +19,30 @@ STEPS = {
 }
 
 
-def session_depths(staged: DataFrame) -> DataFrame:
-    """Return each session's ``depth``: how many steps it took in order, starting with the first.
+def session_funnels(staged: DataFrame) -> DataFrame:
+    """Tell for each session and step whether the session took all steps up to it, in order.
 
-    So that a session of any length stays parallel, each cell of it is first reduced to one number
-    per step: the lowest step from which the cell's events lead up to that step. A session that
-    enters a cell at some depth can then be advanced through it without looking at its events.
+    The funnel is matched from both ends in one pass: it is complete if the first cart that follows
+    a view comes before the last checkout that leads to a purchase.
     """
-    step_no = F.array_position(F.lit(list(STEPS.values())), F.col("event_type"))
-    events = BY_BROWSER.with_cell(tracked_events(staged, step_no.alias("step")))
-    so_far = BY_BROWSER.in_cell("event_id").rowsBetween(Window.unboundedPreceding, 0)
-
-    chains: list[str] = []
-    for step, name in enumerate(STEPS, start=1):
-        lowest = F.least(F.min(chains[-1]).over(so_far), F.lit(step)) if chains else F.lit(step)
-        chains.append(f"{name}_from")
-        events = events.withColumn(chains[-1], F.when(F.col("step") == step, lowest))
-
-    def advance(depth: Column, cell: Column) -> Column:
-        reached = [F.when(cell[chain] <= depth + 1, step) for step, chain in enumerate(chains, 1)]
-        return F.greatest(depth, *reached)
-
-    cells = BY_BROWSER.cells(events, *[F.min(chain).alias(chain) for chain in chains])
-    in_order = F.sort_array(F.collect_list(F.struct("cell", *chains)))
-    return cells.groupBy("anonymous_id", "session_start").agg(
-        F.aggregate(in_order, F.lit(0), advance).alias("depth")
+    marks = [F.when(F.col("event_type") == kind, True).alias(kind) for kind in STEPS.values()]
+
+    def position_of(kind: str, *conditions: str) -> Column:
+        return F.when(F.expr(" AND ".join([kind, *conditions])), F.col("position"))
+
+    first_cart = F.min(position_of(ADD_TO_CART, "after_view"))
+    reached = [
+        F.max(PAGE_VIEW),
+        first_cart.isNotNull(),
+        first_cart < F.max(position_of(CHECKOUT_START)),
+        first_cart < F.max(position_of(CHECKOUT_START, "before_purchase")),
+    ]
+    return BY_BROWSER.summarize(
+        narrow_events(staged, F.lit(1).alias("one"), *marks),
+        *[F.coalesce(flag, F.lit(False)).alias(step) for step, flag in zip(STEPS, reached)],
+        position=RunningSum("one"),
+        after_view=Previous(PAGE_VIEW),
+        before_purchase=Following(CHECKOUT_COMPLETE),
     )
 
 
@@ -50,10 +50,7 @@ def session_depths(staged: DataFrame) -> DataFrame:
 def web_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each day's sessions, and those that went on to view, cart, check out and buy."""
     return (
-        session_depths(open_star(spark, source_dir).stg_web_events)
+        session_funnels(open_star(spark, source_dir).stg_web_events)
         .groupBy(utc_date("session_start").alias("session_date"))
-        .agg(
-            F.count("*").alias("session_count"),
-            *[F.count_if(F.col("depth") >= step).alias(name) for step, name in enumerate(STEPS, 1)],
-        )
+        .agg(F.count("*").alias("session_count"), *[F.count_if(step).alias(step) for step in STEPS])
     )

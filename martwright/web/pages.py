@@ -1,15 +1,15 @@
 """How visitors move between pages, and what each page is worth."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import url_path
 from martwright.models.star import open_star
 from martwright.operators.markov import absorption_probabilities
-from martwright.operators.ordered import first_value, following_value
+from martwright.operators.ordered import Following, RunningSum
 from martwright.registry import job
 from martwright.storage.scratch import materialize
-from martwright.web.events import BY_BROWSER, event_position, is_purchase, tracked_events
+from martwright.web.events import BY_BROWSER, is_purchase, narrow_events
 
 # Stands for a completed checkout among pages. No real path holds a question mark.
 PURCHASE = "?purchase"
@@ -21,29 +21,13 @@ def count_moves(staged: DataFrame, page: Column) -> DataFrame:
     Both are values of ``page``, and the target is null where the session ends. Events without a
     page keep a session alive but make no move. A session's moves stop at the page ``PURCHASE``.
     """
-    events = BY_BROWSER.with_cell(tracked_events(staged, page.alias("state")))
-    buys = F.col("state").eqNullSafe(PURCHASE)
-    in_cell, over_cells = BY_BROWSER.in_cell("event_id"), BY_BROWSER.over_session()
-
-    cells = BY_BROWSER.cells(
-        events, first_value("state", event_position()).alias("entry"), F.max(buys).alias("buys")
-    )
-    earlier_cells = over_cells.rowsBetween(Window.unboundedPreceding, -1)
-    local = events.withColumns(
-        {
-            "next_in_cell": following_value("state", in_cell),
-            "bought_in_cell": F.max(buys).over(in_cell.rowsBetween(Window.unboundedPreceding, 0)),
-        }
+    events = narrow_events(staged, page.alias("state")).withColumn(
+        "buys", (F.col("state") == PURCHASE).cast("int")
     )
     return (
-        BY_BROWSER.join_cells(
-            local,
-            cells,
-            following_value("entry", over_cells).alias("next_after_cell"),
-            F.max("buys").over(earlier_cells).alias("bought_before_cell"),
-        )
-        .where(F.col("state").isNotNull() & ~F.greatest("bought_in_cell", "bought_before_cell"))
-        .groupBy("state", F.coalesce("next_in_cell", "next_after_cell").alias("target"))
+        BY_BROWSER.assign(events, target=Following("state"), purchases=RunningSum("buys"))
+        .where("state IS NOT NULL AND purchases = 0")
+        .groupBy("state", "target")
         .agg(F.count("*").alias("weight"))
     )
 

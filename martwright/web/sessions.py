@@ -1,92 +1,96 @@
 """Web sessions: runs of events with no more than 30 minutes between them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import dataclasses
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.times import date_key, utc_date
+from martwright.concurrency import in_parallel
+from martwright.functions.times import utc_date
 from martwright.models.calendar import Calendar
 from martwright.models.customers import VERSIONS
 from martwright.models.star import open_star
-from martwright.operators.ordered import first_value, following_value, last_value, previous_value
-from martwright.operators.sessions import Sessionizer
+from martwright.operators.ordered import (
+    RunningSum,
+    first_value,
+    following_value,
+    last_value,
+    previous_value,
+)
 from martwright.registry import job
 from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Warehouse
 from martwright.web.events import (
     BY_BROWSER,
     SESSION_GAP,
+    SESSION_KEY,
     event_position,
     is_purchase,
-    is_tracked,
-    tracked_events,
+    narrow_events,
 )
 from martwright.web.stitching import stitch
 
-BY_PERSON = Sessionizer("resolved_email", "event_timestamp", SESSION_GAP)
+BY_PERSON = dataclasses.replace(BY_BROWSER, key="resolved_email")
 
-SESSION_KEY = ["anonymous_id", "session_start"]
 
-
-def number_events(staged: DataFrame, sessionizer: Sessionizer = BY_BROWSER) -> DataFrame:
+def number_events(staged: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Return each tracked event with its session's number and start, and its place in it."""
-    events = sessionizer.with_cell(tracked_events(staged))
-    cells = sessionizer.cells(events, F.count("*").alias("events"))
-    before_cell = F.sum("events").over(sessionizer.over_session()) - F.col("events")
-    numbered = events.withColumn("in_cell", F.row_number().over(sessionizer.in_cell("event_id")))
-    return sessionizer.join_cells(
-        numbered, cells, "session_no", "session_start", before_cell.alias("before_cell")
-    ).select(
-        "event_id",
-        "anonymous_id",
-        "event_timestamp",
-        "session_no",
-        "session_start",
-        (F.col("before_cell") + F.col("in_cell")).alias("event_no"),
+    sessionizer = dataclasses.replace(BY_BROWSER, gap=gap)
+    events = narrow_events(staged, F.lit(1).alias("one"))
+    return sessionizer.assign(events, event_no=RunningSum("one")).select(
+        "event_id", "anonymous_id", "event_timestamp", "session_no", "session_start", "event_no"
     )
 
 
 def visits(staged: DataFrame) -> DataFrame:
     """Return one row per browser session, with its times, customer, landing page and outcome.
 
-    The customer is the one to whom stitching gives the session's last event. That follows from the
-    first and last login of each cell, so single events are neither stitched nor shuffled.
+    None of these changes when an event is repeated, so each task reduces its events to cells and
+    no single event is shuffled.
     """
-    position, history = event_position(), BY_BROWSER.over_key()
-    cells = BY_BROWSER.cells(
-        staged.where(is_tracked()),
-        first_value("customer_email", position).alias("first_login"),
-        last_value("customer_email", position).alias("last_login"),
-        F.min_by("page_url", position).alias("first_url"),
-        F.max(is_purchase()).alias("converted"),
-    )
-    known_at_end = F.coalesce(
-        "last_login", previous_value("last_login", history), following_value("first_login", history)
-    )
-    return (
-        cells.withColumn("known_at_end", known_at_end)
+    sessions = (
+        BY_BROWSER.cells(staged, *_visit_aggregates())
         .groupBy(*SESSION_KEY)
         .agg(
             F.max("last_at").alias("session_end"),
-            F.max_by("known_at_end", "cell").alias("customer_email"),
-            F.min_by("first_url", "cell").alias("landing_url"),
+            first_value("first_login", F.col("cell")).alias("first_login"),
+            last_value("last_login", F.col("cell")).alias("last_login"),
+            F.min_by("landing_url", "cell").alias("landing_url"),
             F.max("converted").alias("converted"),
         )
     )
+    return _with_customer(sessions)
+
+
+def sized_visits(staged: DataFrame) -> DataFrame:
+    """Return :func:`visits` with their numbers of events and pages, which need single events."""
+    events = narrow_events(staged, "customer_email", "page_url", "event_type")
+    sessions = BY_BROWSER.summarize(
+        events,
+        F.max("event_timestamp").alias("session_end"),
+        F.count("*").alias("event_count"),
+        F.count_distinct("page_url").alias("page_count"),
+        *_visit_aggregates(),
+    )
+    return _with_customer(sessions)
 
 
 def session_fact(staged: DataFrame, dimension: DataFrame, calendar: Calendar) -> DataFrame:
-    """Return :func:`visits` with their sizes and their keys to the customer and date dimensions."""
-    day = F.col("session_date")
-    sessions = visits(staged).join(_session_sizes(staged), SESSION_KEY, "left")
-    return VERSIONS.look_up(
-        sessions.withColumn("session_date", utc_date("session_start")),
-        _one_version_per_day(dimension),
-        "customer_email",
-        "session_date",
-    ).select(
+    """Return :func:`sized_visits` with their keys to the customer and date dimensions.
+
+    Where CRM records share the session's address, the smallest of their valid keys is taken.
+    """
+    sessions, versions = in_parallel(
+        staged.sparkSession,
+        lambda: materialize(sized_visits(staged)),
+        lambda: materialize(VERSIONS.lowest_per_day(dimension, "customer_key")),
+    )
+    dated = sessions.withColumn("session_date", utc_date("session_start"))
+    return VERSIONS.look_up(dated, versions, "customer_email", "session_date").select(
         *SESSION_KEY,
         "session_end",
-        F.when(calendar.holds(day), date_key(day)).alias("date_key"),
+        calendar.key(F.col("session_date")).alias("date_key"),
         "customer_email",
         "customer_key",
         "event_count",
@@ -98,11 +102,8 @@ def session_fact(staged: DataFrame, dimension: DataFrame, calendar: Calendar) ->
 
 def person_sessions(staged: DataFrame) -> DataFrame:
     """Return one row per session of a stitched customer, across all of their browsers."""
-    events = stitch(staged, is_purchase().alias("converted")).dropna(
-        subset=["resolved_email", "event_timestamp"]
-    )
     spans = BY_PERSON.spans(
-        events,
+        stitch(staged, is_purchase().alias("converted")),
         F.count("*").alias("events"),
         F.count_if(F.col("resolution") != "own").alias("stitched"),
         F.max("converted").alias("converted"),
@@ -122,9 +123,12 @@ def person_sessions(staged: DataFrame) -> DataFrame:
 
 
 @job
-def web_sessionize(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Assign every web event to its browser's session."""
-    return number_events(open_star(spark, source_dir).stg_web_events)
+def web_sessionize(
+    spark: SparkSession, source_dir: str, gap_minutes: int = SESSION_GAP // timedelta(minutes=1)
+) -> DataFrame:
+    """Assign every web event to its browser's session, which a longer pause than the gap ends."""
+    staged = open_star(spark, source_dir).stg_web_events
+    return number_events(staged, timedelta(minutes=gap_minutes))
 
 
 @job
@@ -143,20 +147,23 @@ def cross_device_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return person_sessions(open_star(spark, source_dir).stg_web_events)
 
 
-def _session_sizes(staged: DataFrame) -> DataFrame:
-    cells = BY_BROWSER.cells(staged.where(is_tracked()))
-    return (
-        BY_BROWSER.join_cells(tracked_events(staged, "page_url"), cells, "session_start")
-        .groupBy(*SESSION_KEY)
-        .agg(F.count("*").alias("event_count"), F.count_distinct("page_url").alias("page_count"))
-    )
+def _visit_aggregates() -> list[Column]:
+    position = event_position()
+    return [
+        first_value("customer_email", position).alias("first_login"),
+        last_value("customer_email", position).alias("last_login"),
+        F.min_by("page_url", position).alias("landing_url"),
+        F.max(is_purchase()).alias("converted"),
+    ]
 
 
-def _one_version_per_day(dimension: DataFrame) -> DataFrame:
-    """Reduce each address's versions to a timeline without overlaps; the smallest key wins."""
-    valid = VERSIONS.valid_at_starts(dimension, "start_day")
-    return VERSIONS.close(
-        valid.groupBy("email", F.col("start_day").alias("tier_valid_from")).agg(
-            F.min("customer_key").alias("customer_key")
-        )
+def _with_customer(sessions: DataFrame) -> DataFrame:
+    """Name the customer to whom stitching gives each session's last event.
+
+    Sessions are more than the gap apart, which bounds this window for even the busiest browser id.
+    """
+    history = Window.partitionBy("anonymous_id").orderBy("session_start")
+    customer = F.coalesce(
+        "last_login", previous_value("last_login", history), following_value("first_login", history)
     )
+    return sessions.withColumn("customer_email", customer).drop("first_login", "last_login")

@@ -6,40 +6,43 @@ from pyspark.sql import functions as F
 from martwright.functions.columns import ColumnOrName
 from martwright.functions.times import HOUR, time_bucket
 from martwright.models.star import open_star
-from martwright.operators.frames import union_all
 from martwright.operators.ordered import Following, Previous, scan
+from martwright.operators.skew import SALTS
 from martwright.registry import job
-from martwright.web.events import EVENT_ORDER, is_tracked, tracked_events
+from martwright.web.events import EVENT_ORDER, is_tracked, narrow_events
 
 
 def stitch(staged: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Return each event once, with the given columns, a ``resolved_email`` and its ``resolution``.
 
     An event keeps its ``own`` address. Without one it takes that of the browser's nearest
-    ``earlier`` login, else that of the nearest ``later`` one, else it has ``none``.
+    ``earlier`` login, else that of the nearest ``later`` one, else it has ``none``. Events without
+    a browser id or a time neither give nor take an address.
     """
-    tracked = scan(
-        tracked_events(staged, "customer_email", *columns),
+    # An event without a time affects no other, so any slice will do for it.
+    any_slice = F.pmod(F.hash("event_id"), F.lit(SALTS))
+    events = scan(
+        narrow_events(staged, F.col("customer_email").alias("own"), *columns).withColumn(
+            "given", F.when(is_tracked(), F.col("own"))
+        ),
         key="anonymous_id",
         order=EVENT_ORDER,
-        slice_by=time_bucket("event_timestamp", HOUR),
-        earlier=Previous("customer_email"),
-        later=Following("customer_email"),
-    )
-    untracked = (
-        staged.where(~is_tracked())
-        .select("anonymous_id", *EVENT_ORDER, "customer_email", *columns)
-        .distinct()
-    )
-    origins = ("own", "earlier", "later")
-    found_in = [F.when(F.col(origin).isNotNull(), origin) for origin in origins]
-    return (
-        union_all([tracked, untracked])
-        .withColumnRenamed("customer_email", "own")
-        .withColumn("resolved_email", F.coalesce(*origins))
-        .withColumn("resolution", F.coalesce(*found_in, F.lit("none")))
-        .drop(*origins)
+        slice_by=F.coalesce(time_bucket("event_timestamp", HOUR), any_slice),
+        measures={"earlier": Previous("given"), "later": Following("given")},
+        drop_copies=True,
     )
+    origins = {
+        "own": F.col("own"),
+        "earlier": F.when(is_tracked(), F.col("earlier")),
+        "later": F.when(is_tracked(), F.col("later")),
+    }
+    found_in = [F.when(address.isNotNull(), origin) for origin, address in origins.items()]
+    return events.withColumns(
+        {
+            "resolved_email": F.coalesce(*origins.values()),
+            "resolution": F.coalesce(*found_in, F.lit("none")),
+        }
+    ).drop("given", *origins)
 
 
 @job
