@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, build from CSV files or query a warehouse."""
+"""The command line: list and run jobs, load CSV files, and query or compact a warehouse."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from martwright.quality.suite import RESULTS_TABLE
 from martwright.registry import Job, all_jobs
 from martwright.session import create_session
 from martwright.storage.warehouse import Warehouse
+from martwright.streaming.ingest import follow_event_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -66,6 +67,17 @@ def _build_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return warehouse.read(RESULTS_TABLE)
 
 
+def _watch_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return follow_event_files(Warehouse(spark, arguments.warehouse), arguments.source)
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    warehouse.compact()
+    folders = [(folder,) for folder in warehouse.unused_folders()]
+    return spark.createDataFrame(folders, "unused_folder string")
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     Warehouse(spark, arguments.warehouse).attach()
     return spark.sql(arguments.query)
@@ -99,6 +111,17 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--warehouse", required=True)
     build.set_defaults(action=_build_csv)
 
+    watch = commands.add_parser("watch-csv", parents=[shared], help="load new clickstream files")
+    watch.add_argument("--source", required=True, help="folder in which the files land")
+    watch.add_argument("--warehouse", required=True)
+    watch.set_defaults(action=_watch_csv)
+
+    compact = commands.add_parser(
+        "compact", parents=[shared], help="rewrite merged tables and list unused folders"
+    )
+    compact.add_argument("--warehouse", required=True)
+    compact.set_defaults(action=_compact)
+
     sql = commands.add_parser("sql", parents=[shared], help="query a warehouse's tables")
     sql.add_argument("query")
     sql.add_argument("--warehouse", required=True)

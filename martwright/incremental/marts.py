@@ -48,6 +48,7 @@ class _Refresh:
         self, before: Snapshot, after: Transaction, accepted: Changes, keep: Materializer
     ) -> None:
         self._before, self._after, self._star = before, after, fresh_star(after)
+        self._keep = keep
         self._order_changes = accepted.get(ORDERS)
         self._record_changes = _record_changes(accepted)
         self._touched = keep(self._find_touched())
@@ -144,7 +145,7 @@ class _Refresh:
             )
             if changes is not None:
                 affected = affected.join(changes, "order_id", "left_anti")
-            orders.append(affected)
+            orders.append(self._keep(affected))
         facts = stored_fact(key_orders(union_all(orders), self._book, self._star.calendar))
         return self._after.merge(FACT, ["order_id"], facts, delete=changes)
 

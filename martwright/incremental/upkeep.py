@@ -103,8 +103,10 @@ class Upkeep:
 def _build_missing(transaction: Transaction, marts: Sequence[str], recount: bool) -> None:
     star = stored_star(transaction)
     for mart in marts:
-        if not transaction.has(published_name(mart)):
-            store_model(transaction, star, mart)
-    if transaction.has(DAILY) and (recount or not transaction.has(DAILY_TALLIES)):
-        tallies = aggregates.stored_daily_tallies(star.fct_orders, star.dim_customer)
-        transaction.replace(DAILY_TALLIES, tallies)
+        if published_name(mart) != DAILY:
+            if not transaction.has(published_name(mart)):
+                store_model(transaction, star, mart)
+        elif recount or not transaction.has(DAILY_TALLIES):
+            tallies = aggregates.stored_daily_tallies(star.fct_orders, star.dim_customer)
+            tallies = transaction.replace(DAILY_TALLIES, tallies)
+            transaction.replace(DAILY, aggregates.present_daily(tallies))

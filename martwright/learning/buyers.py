@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import total_amount
 from martwright.functions.times import literal_date, utc_date
-from martwright.learning.linear import LinearModel
+from martwright.learning.logistic import LogisticModel
+from martwright.learning.value import fit_value_model, predicted_value
 from martwright.models.orders import purchases
 from martwright.models.star import open_star
 from martwright.registry import job
@@ -20,16 +21,19 @@ HORIZON_DAYS = 90
 # Training looks back over a year of horizons, so that no single season sets the level.
 TRAINING_HORIZONS = 4
 
-_FEATURES = ("recency", "tenure", "orders", "orders_90d", "orders_365d", "order_value", "is_repeat")
-REPURCHASE = LinearModel("binomial", _FEATURES)
-CUSTOMER_VALUE = LinearModel("poisson", _FEATURES)
+# An order's weight in a buyer's pace halves in this many days.
+PACE_HALF_LIFE_DAYS = 180
+
+REPURCHASE = LogisticModel(
+    numeric=("recency", "tenure", "orders", "orders_90d", "orders_365d", "order_value", "is_repeat")
+)
 
 
 def buyer_examples(orders: DataFrame, cutoff: date) -> DataFrame:
     """Describe each buyer at the cutoff and at whole horizons before it, with what followed.
 
     Rows with ``horizons_back`` above 0 end by the cutoff and are for training. Those with 0 are for
-    scoring, and only their two outcome columns know anything of later orders.
+    scoring, and only their last three columns, the outcome, know anything of later orders.
     """
     looked_back = F.explode(F.lit(list(range(TRAINING_HORIZONS + 1))))
     days_to_cutoff = F.datediff(literal_date(cutoff), utc_date("order_timestamp"))
@@ -51,7 +55,10 @@ def buyer_examples(orders: DataFrame, cutoff: date) -> DataFrame:
             F.log1p(F.count_if(age.between(1, 365))).alias("orders_365d"),
             F.log1p(F.greatest(mean_value, F.lit(0.0))).alias("order_value"),
             (count > 1).alias("is_repeat"),
+            count.alias("order_count"),
+            F.sum(F.when(past, F.pow(0.5, age / PACE_HALF_LIFE_DAYS))).alias("pace"),
             F.max(~past).alias("bought_again"),
+            F.count_if(~past).alias("next_orders"),
             total_amount("net_amount", where=~past).alias("actual_revenue"),
         )
         .where(F.col("recency").isNotNull())
@@ -77,8 +84,7 @@ def learn_customer_value(
 ) -> DataFrame:
     """Give each buyer's expected revenue in the 90 days from the cutoff, and the actual one."""
     examples = materialize(buyer_examples(open_star(spark, source_dir).stg_orders, cutoff))
-    revenue = F.greatest("actual_revenue", F.lit(0.0))
-    weights = CUSTOMER_VALUE.fit(examples.where("horizons_back > 0"), revenue)
-    stored = Warehouse(spark, warehouse_dir).replace("learned.customer_value", weights)
-    predicted = CUSTOMER_VALUE.prediction(stored).alias("predicted_revenue")
+    model = fit_value_model(examples.where("horizons_back > 0"))
+    stored = Warehouse(spark, warehouse_dir).replace("learned.customer_value", model)
+    predicted = predicted_value(stored).alias("predicted_revenue")
     return examples.where("horizons_back = 0").select("customer_email", predicted, "actual_revenue")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.columns import url_path
 from martwright.functions.times import utc_midnight
-from martwright.learning.linear import LinearModel
+from martwright.learning.logistic import LogisticModel
 from martwright.models.star import open_star
 from martwright.registry import job
 from martwright.storage.scratch import materialize
@@ -16,8 +16,7 @@ from martwright.web.events import BY_BROWSER, SESSION_KEY, event_position, is_pu
 
 CUTOFF = date(2026, 1, 1)
 
-CONVERSION = LinearModel(
-    "binomial",
+CONVERSION = LogisticModel(
     numeric=("logged_in", "known_browser", "earlier_sessions", "earlier_conversion"),
     categorical=("section", "event_type"),
 )

@@ -1,10 +1,9 @@
-"""Generalized linear models that are stored as a table of weights and scored as an expression."""
+"""Logistic regressions that are stored as a table of weights and scored as an expression."""
 
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -21,10 +20,9 @@ _MAX_LINEAR_SCORE = 40.0
 
 
 @dataclass(frozen=True)
-class LinearModel:
-    """Predicts a chance (``binomial``) or a non-negative amount (``poisson``) from columns."""
+class LogisticModel:
+    """Predicts the chance of an outcome from numeric and categorical columns."""
 
-    family: Literal["binomial", "poisson"]
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
 
@@ -41,7 +39,8 @@ class LinearModel:
         prior = literal_frame(spark, [(0.0,), (1.0,)], "label double")
         training = union_all([observed.toDF("label", *inputs), prior]).fillna(0.0)
 
-        fitted = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE, tol=1e-3).fit(
+        # With so few features, this solver needs far fewer passes than ``LogisticRegression``'s.
+        fitted = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3).fit(
             VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
         )
         weights = [(*term, float(weight)) for term, weight in zip(terms, fitted.coefficients)]
@@ -52,7 +51,7 @@ class LinearModel:
         """Return the expression that scores a row with the weights that :meth:`fit` gave."""
         products = [_term(row.feature, row.level) * row.weight for row in weights.collect()]
         odds = F.exp(F.least(reduce(operator.add, products), F.lit(_MAX_LINEAR_SCORE)))
-        return odds / (1 + odds) if self.family == "binomial" else odds
+        return odds / (1 + odds)
 
     def _levels(self, examples: DataFrame) -> list[tuple[str, str]]:
         if not self.categorical:

@@ -6,7 +6,7 @@ Each build is one transaction, so a stop at any point leaves the earlier tables
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
@@ -20,6 +20,7 @@ from martwright.plans.publish import define_staging_view, link_sources
 from martwright.quality import suite
 from martwright.registry import job
 from martwright.sources.schemas import RAW_SCHEMAS
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Transaction, Warehouse
 
 STATUS_TABLE = "audit.build_status"
@@ -131,25 +132,21 @@ def store_model(transaction: Transaction, star: Star, model: str) -> None:
 def split_tier_log(tier_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the staged tier log into rows that pass both tier tests and all others.
 
-    Of a customer's entries for one day, the greatest known tier stays. Equal rows among the others
-    are returned once, with a ``reason`` and their ``row_count``.
+    Of a customer's entries for one day, one with the greatest known tier stays. Every other row is
+    returned with a ``reason``. Rows get a stored number, by which one of several copies is chosen
+    without sorting them all in one task.
     """
+    numbered = materialize(tier_log.withColumn("row_no", F.monotonically_increasing_id()))
     known = F.coalesce(F.col("tier").isin(*TIERS), F.lit(True))
-    counted = tier_log.groupBy(*tier_log.columns).agg(F.count("*").alias("row_count"))
-    best_first = Window.partitionBy("crm_id", "valid_from").orderBy(F.desc_nulls_last("tier"))
-    ranked = counted.where(known).withColumn("stays", F.row_number().over(best_first) == 1)
-    surplus = (
-        ranked.withColumn("row_count", F.col("row_count") - F.col("stays").cast("int"))
-        .where("row_count > 0")
-        .drop("stays")
+    kept = (
+        numbered.where(known)
+        .groupBy("crm_id", "valid_from")
+        .agg(F.max(F.struct("tier", "row_no")).alias("best"))
+        .select("crm_id", "best.*", "valid_from")
     )
-    offending = union_all(
-        [
-            counted.where(~known).withColumn("reason", F.lit("unknown_tier")),
-            surplus.withColumn("reason", F.lit("repeated_day")),
-        ]
-    )
-    return ranked.where("stays").select(*tier_log.columns), offending
+    reason = F.when(known, "repeated_day").otherwise("unknown_tier")
+    offending = numbered.join(kept, "row_no", "left_anti").withColumn("reason", reason)
+    return kept.drop("row_no"), offending.drop("row_no")
 
 
 def _build_ungated(transaction: Transaction, star: Star) -> dict[str, int]:

@@ -69,6 +69,24 @@ def totals_match(model: str, amounts: DataFrame, sales: DataFrame) -> DataFrame:
     return compare_totals({model: amounts}, sales).where("NOT passed")
 
 
+def compare_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """Return one row with the ``row_count`` of a table and its missing and surplus rows."""
+    excess = F.col("_actual") - F.col("_expected")
+    sides = [actual.selectExpr("*", "1 AS _actual"), expected.selectExpr("*", "1 AS _expected")]
+    return (
+        union_all(sides)
+        .groupBy(*actual.columns)
+        .agg(F.count("_actual").alias("_actual"), F.count("_expected").alias("_expected"))
+        .agg(
+            F.sum("_actual").alias("row_count"),
+            F.sum(F.greatest(-excess, F.lit(0))).alias("missing_rows"),
+            F.sum(F.greatest(excess, F.lit(0))).alias("surplus_rows"),
+        )
+        .fillna(0)
+        .selectExpr("*", "missing_rows + surplus_rows = 0 AS passed")
+    )
+
+
 def require(**tests: DataFrame) -> None:
     """Raise if any of the named tests has failing rows."""
     failed = {name: failures for name, failures in count_rows(tests).items() if failures}

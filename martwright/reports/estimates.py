@@ -26,6 +26,8 @@ HEAVY_SHARE = 0.0045
 ACTIVE_SPANS_DAYS = (1, 7, 30)
 GRAINS = ("month", "quarter", "year")
 
+_MERGE_GROUPS = 512
+
 
 @job
 def approx_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,12 +112,18 @@ def approx_heavy_hitters(spark: SparkSession, source_dir: str) -> DataFrame:
         .unpivot([], list(kinds), "item_kind", "item")
         .dropna()
     )
-    enough_places = 2 * int(1 / HEAVY_SHARE)
+    # Sketches are merged in two steps, or one task would receive those of all others.
+    items = items.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketches = items.groupBy("item_kind", "merge_group").agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(item, {TRACKED_ITEMS})").alias("sketch"),
+    )
+    merged, enough_places = f"approx_top_k_combine(sketch, {TRACKED_ITEMS})", int(2 / HEAVY_SHARE)
     return (
-        items.groupBy("item_kind")
+        sketches.groupBy("item_kind")
         .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k(item, {enough_places}, {TRACKED_ITEMS})").alias("top"),
+            F.sum("rows").alias("rows"),
+            F.expr(f"approx_top_k_estimate({merged}, {enough_places})").alias("top"),
         )
         .select("item_kind", "rows", F.inline("top").alias("item_value", "row_estimate"))
         .where(F.col("row_estimate") >= F.col("rows") * HEAVY_SHARE)

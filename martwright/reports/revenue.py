@@ -42,23 +42,33 @@ def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 @job
-def revenue_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report orders and revenue for every calendar week, and the weekend's part of them."""
+def revenue_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every day of the date dimension its orders and revenue, for charts by any date part."""
     star = open_star(spark, source_dir)
     daily = star.sales.groupBy("date_key").agg(
         F.count("*").alias("orders"), total_amount("net_amount").alias("revenue")
     )
+    return star.dim_date.join(daily, "date_key", "left").select(
+        *star.dim_date.columns,
+        F.zeroifnull("orders").alias("order_count"),
+        F.zeroifnull("revenue").alias("net_revenue"),
+    )
+
+
+@job
+def revenue_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report orders and revenue for every calendar week, and the weekend's part of them."""
     weekend = F.col("is_weekend")
     return (
-        star.dim_date.join(daily, "date_key", "left")
+        revenue_calendar(spark, source_dir)
         .groupBy("year", "week_of_year")
         .agg(
             F.min("date_day").alias("first_day"),
             F.count("*").alias("day_count"),
-            F.zeroifnull(F.sum("orders")).alias("order_count"),
-            total_amount("revenue").alias("net_revenue"),
-            F.zeroifnull(F.sum(F.when(weekend, F.col("orders")))).alias("weekend_orders"),
-            total_amount("revenue", where=weekend).alias("weekend_revenue"),
+            F.sum("order_count").alias("order_count"),
+            total_amount("net_revenue").alias("net_revenue"),
+            F.zeroifnull(F.sum(F.when(weekend, F.col("order_count")))).alias("weekend_orders"),
+            total_amount("net_revenue", where=weekend).alias("weekend_revenue"),
         )
     )
 
@@ -107,7 +117,7 @@ def revenue_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def channel_refunds_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report what the revenue tables leave out: discounts and refunds per month and order channel."""
+    """Report discounts and refunds, which revenue tables leave out, per month and order channel."""
     sale = is_sale()
     return (
         open_star(spark, source_dir)

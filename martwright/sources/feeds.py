@@ -20,8 +20,8 @@ from martwright.storage.warehouse import Warehouse
 # that a stop costs only part of the work.
 BATCHES = 3
 
-# Each batch of a file that is replayed gets this many pieces, so that several tasks read it.
-_PIECES_PER_BATCH = 4
+# A batch of a replayed file is cut into a piece per core, as far as each gets this many rows.
+_MIN_PIECE_ROWS = 20_000
 
 
 class LandingZone:
@@ -52,7 +52,7 @@ def open_feed(
     watched, rows = source_path(spark, source_dir, table), read_source(spark, source_dir, table)
     if watched.is_file():
         zone, delivery = LandingZone(warehouse, table), watched.fingerprint()
-        zone.deliver(delivery, lambda folder: _cut(rows, folder, batches * _PIECES_PER_BATCH))
+        zone.deliver(delivery, lambda folder: _cut(rows, folder, batches))
         watched, files = zone.folder, (zone.folder / delivery).count("*.parquet")
     else:
         files = len(rows.inputFiles())
@@ -81,8 +81,10 @@ def rows_of(batch: DataFrame, stream: str) -> DataFrame:
     return batch.where(F.col(stream).isNotNull()).select(f"{stream}.*")
 
 
-def _cut(rows: DataFrame, folder: SharedPath, pieces: int) -> None:
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(str(folder))
+def _cut(rows: DataFrame, folder: SharedPath, batches: int) -> None:
+    batch_rows, cores = rows.count() / batches, rows.sparkSession.sparkContext.defaultParallelism
+    pieces = max(1, min(cores, batch_rows // _MIN_PIECE_ROWS))
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(str(folder))
     files = folder.glob("*.parquet")
     for second, file in enumerate(files, start=int(time.time()) - len(files)):
         file.set_modified(second * 1000)

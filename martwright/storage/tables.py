@@ -6,6 +6,7 @@ its key, so a merge costs what it changes and not what the table holds.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,12 @@ from martwright.session import session_options
 
 _CHANGE_FIELDS = [StructField("_change_no", IntegerType()), StructField("_deleted", BooleanType())]
 
-# Left alone, Spark starts one task per partition folder just to list a table's files.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files with one task per core; left alone, Spark starts one per partition folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_options(spark, {option: cores})
 
 
 @dataclass(frozen=True)
@@ -99,8 +104,7 @@ class TableFiles:
         reader = self.spark.read.schema(schema)
         if not self.table.partition_by:
             return reader.parquet(*paths)
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with session_options(self.spark, {_LISTING_TASKS: cores}):
+        with few_listing_tasks(self.spark):
             rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
         return rows.select(*schema.names)
 

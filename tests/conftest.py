@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from martwright.operators.skew import HOT_KEY_ROWS_OPTION
 from martwright.session import create_session
+from martwright.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.shop import write_sources
 
@@ -17,6 +19,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # The tables are tiny, so optimizing the JVM's code takes longer than running it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -33,15 +37,33 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def set_option(spark):
     """Set session options for one test."""
-    changed = []
+    before, changed = spark.conf.getAll, set()
 
     def set_for_test(option: str, value: str) -> None:
-        changed.append(option)
+        changed.add(option)
         spark.conf.set(option, value)
 
     yield set_for_test
     for option in changed:
         spark.conf.unset(option)
+        if option in before:
+            spark.conf.set(option, before[option])
+
+
+@pytest.fixture(params=[1_000_000, 10, 1], ids=["no_hot_keys", "some_hot_keys", "all_keys_hot"])
+def any_plan(request, set_option):
+    """Run a test with the plan for ordinary keys, with both plans, and with that for hot keys."""
+    set_option(HOT_KEY_ROWS_OPTION, str(request.param))
+
+
+@pytest.fixture
+def warehouse_dir(tmp_path) -> str:
+    return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def warehouse(spark, warehouse_dir) -> Warehouse:
+    return Warehouse(spark, warehouse_dir)
 
 
 @pytest.fixture(scope="session")

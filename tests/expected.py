@@ -34,7 +34,7 @@ def assert_as_defined(result: DataFrame, name: str, source_dir: str | Path) -> N
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Assert equal columns, types and rows in any order; fractions may differ in the last digits."""
+    """Assert equal columns, types and rows in any order; a fraction's last digits may differ."""
     assert _layout(actual) == _layout(expected)
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
