@@ -11,20 +11,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``a`` and ``b``. A component is named after one of its nodes.
 
-    In each step every node joins its neighbour, or itself, with the lowest hash, and the next step
-    works on the graph of these groups. The graph shrinks by a constant factor per step whatever
-    its shape, so a chain of n nodes takes about log n steps. Neighbours are only ever aggregated,
-    never listed, so a hub needs no more memory than any other node.
+    In each step every node joins the group of the nearby node with the lowest hash, and the next
+    step works on the graph of these groups. The graph shrinks by a constant factor whatever its
+    shape, so a chain of n nodes takes about log n steps. Neighbours are only ever aggregated, never
+    listed, so a hub needs no more memory than any other node.
     """
     edges = materialize(_simplify(edges))
     steps = []
     while not edges.isEmpty():
-        groups = materialize(_choose_groups(edges, seed=len(steps)))
+        groups = materialize(_choose_groups(edges, step=len(steps)))
         edges = materialize(_simplify(_rename(_rename(edges, "a", groups), "b", groups)))
         steps.append(groups)
 
     # Going from the last step to the first keeps all joins but the last small.
-    components = steps.pop() if steps else _choose_groups(edges, seed=0)
+    components = steps.pop() if steps else _choose_groups(edges, step=0)
     for groups in reversed(steps):
         components = _rename(groups, "component", components)
     return components
@@ -35,14 +35,18 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(*ends).distinct()
 
 
-def _choose_groups(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),
-        F.least(hash_a, hash_b).alias("hash"),
-    )
-    return offers.groupBy("node").agg(F.min_by("candidate", "hash").alias("component"))
+def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
+    """Name each node's group after a neighbour or, in every second step, possibly after itself.
+
+    The first kind of step gathers all spokes of a hub at once; the second closes single edges.
+    """
+    if step % 2 == 0:
+        offers = edges.selectExpr("stack(2, a, b, b, a) AS (node, candidate)")
+    else:
+        lower_end = f"if(xxhash64(a, {step}) <= xxhash64(b, {step}), a, b)"
+        offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
+    lowest = F.min_by("candidate", F.xxhash64("candidate", F.lit(step)))
+    return offers.groupBy("node").agg(lowest.alias("component"))
 
 
 def _rename(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:

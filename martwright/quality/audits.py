@@ -61,6 +61,7 @@ def dq_tier_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_unique_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the nulls and duplicates in the key columns of every layer."""
     star = open_star(spark, source_dir)
+    star.keep("dim_customer")
     values = [
         getattr(star, model).select(
             F.lit(model).alias("model"),
@@ -103,6 +104,7 @@ def dq_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, for each relation between two models, the child rows that have no parent."""
     star = open_star(spark, source_dir)
+    star.keep("dim_customer")
     values = [
         getattr(star, model).select(
             F.lit(relation).alias("relation"),

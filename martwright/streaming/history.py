@@ -6,6 +6,7 @@ stored in order of their day, so Parquet's statistics let Spark skip the rest.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +14,50 @@ from pyspark.sql import functions as F
 from martwright.functions.times import utc_date
 from martwright.storage.warehouse import Transaction
 
+# Keeps a filter on days short enough to be pushed into the Parquet reader as it is.
+MAX_SPANS = 16
+
 
 @dataclass(frozen=True)
 class Days:
-    """A set of days, each given by its distance from 1970-01-01."""
+    """A few spans of days, each given by its first and last day as distances from 1970-01-01."""
 
-    numbers: frozenset[int]
+    spans: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> "Days":
-        """Fetch the UTC days on which the rows fall; there are as few as a calendar has."""
+        """Return spans that cover the UTC days of the rows. Only the distinct days are fetched."""
         days = rows.select(F.unix_date(utc_date(time))).distinct().collect()
-        return cls(frozenset(number for (number,) in days if number is not None))
+        return cls.covering(sorted(number for (number,) in days if number is not None))
+
+    @classmethod
+    def covering(cls, days: list[int]) -> "Days":
+        """Return spans that cover days in ascending order and leave out the widest gaps."""
+        gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1])
+        firsts = days[:1] + [after for _, after in widest]
+        lasts = [before for before, _ in widest] + days[-1:]
+        return cls(tuple(zip(firsts, lasts)))
 
     def with_neighbours(self) -> "Days":
-        """Add the day before and the day after each."""
-        return Days(frozenset(number + step for number in self.numbers for step in (-1, 0, 1)))
+        """Add the day before and the day after each span."""
+        return Days(tuple((first - 1, last + 1) for first, last in self.spans))
 
     def hold(self, day: str) -> Column:
-        """Tell whether a date column is one of the days."""
-        listed = ", ".join(f"date_from_unix_date({number})" for number in sorted(self.numbers))
-        return F.expr(f"{day} IN ({listed})") if listed else F.lit(False)
+        """Tell whether a date column lies in one of the spans."""
+        return self.meet(day, day)
+
+    def meet(self, first_day: str, last_day: str) -> Column:
+        """Tell whether the days from one date column to another overlap one of the spans."""
+        overlaps = [
+            f"{last_day} >= {_date(first)} AND {first_day} <= {_date(last)}"
+            for first, last in self.spans
+        ]
+        return F.expr(" OR ".join(overlaps) or "false")
 
     def begin_by(self, day: str) -> Column:
         """Tell whether a date column is the first of the days or later."""
-        if not self.numbers:
-            return F.lit(False)
-        return F.col(day) >= F.date_from_unix_date(F.lit(min(self.numbers)))
+        return F.expr(f"{day} >= {_date(self.spans[0][0])}" if self.spans else "false")
 
 
 @dataclass(frozen=True)
@@ -69,3 +87,7 @@ class History:
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.day, utc_date(self.time))
+
+
+def _date(number: int) -> str:
+    return f"date_from_unix_date({number})"

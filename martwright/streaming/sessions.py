@@ -54,7 +54,7 @@ def update_sessions(transaction: Transaction, events: DataFrame) -> None:
         )
         reopened = (
             transaction.read(SESSIONS)
-            .where(days.with_neighbours().begin_by("end_date"))
+            .where(days.with_neighbours().meet("start_date", "end_date"))
             .join(reach, "anonymous_id")
             .where("session_end >= since AND session_start <= until")
         )
@@ -70,6 +70,7 @@ def update_sessions(transaction: Transaction, events: DataFrame) -> None:
             F.max("converted").alias("converted"),
             F.max("last_login")["customer_email"].alias("customer_email"),
             F.max("last_login").alias("last_login"),
+            utc_date("session_start").alias("start_date"),
             utc_date(F.max("last_at")).alias("end_date"),
         )
     )
@@ -104,7 +105,7 @@ def stream_web_sessions(
     warehouse = Warehouse(spark, warehouse_dir)
     events = session_events(open_feed(warehouse, source_dir, "raw_web_events"))
     follow(warehouse, "web_sessions", events, update_sessions)
-    return warehouse.read(SESSIONS).drop("last_login", "end_date")
+    return warehouse.read(SESSIONS).drop("last_login", "start_date", "end_date")
 
 
 @job

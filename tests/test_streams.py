@@ -10,6 +10,7 @@ from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import ingest, orders
+from martwright.streaming.history import MAX_SPANS, Days
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
 from tests.shop import at, deliver, event, order, rows
@@ -103,6 +104,16 @@ def test_a_session_is_appended_once_it_has_closed_and_then_stays_as_it_is(run_on
     assert run(too_late, event("E6", "b", at(days=6))) == [("a", 30, 2), ("b", 0, 1)]
 
 
+def test_a_wrong_clock_adds_one_day_to_a_look_up_and_not_all_since():
+    assert Days.covering([]).spans == ()
+    assert Days.covering([0, 20_000, 20_001]).spans == ((0, 0), (20_000, 20_001))
+
+    scattered = [0, *range(20_000, 20_100, 2)]
+    spans = Days.covering(scattered).spans
+    assert len(spans) == MAX_SPANS and spans[0] == (0, 0)
+    assert all(any(first <= day <= last for first, last in spans) for day in scattered)
+
+
 def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(awkward, warehouse):
     with warehouse.transaction() as transaction:
         transaction.progress["orders"] = 7
