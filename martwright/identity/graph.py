@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.models.star import open_star
 from martwright.operators.components import connected_components
 from martwright.operators.frames import union_all
-from martwright.operators.skew import left_join_salted
+from martwright.operators.skew import HotKeys
 from martwright.registry import job
 from martwright.storage.scratch import materialize
 
@@ -18,7 +18,8 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
     so the graph that is left to search is a small fraction of the logins.
     """
     logins = materialize(staged.select("anonymous_id", "customer_email").dropna().distinct())
-    browsers = materialize(logins.groupBy("anonymous_id").agg(F.min("customer_email").alias("node")))
+    smallest_address = F.min("customer_email").alias("node")
+    browsers = materialize(logins.groupBy("anonymous_id").agg(smallest_address))
     shared = logins.join(browsers, "anonymous_id").selectExpr("customer_email AS a", "node AS b")
 
     identifiers = union_all(
@@ -41,7 +42,8 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
         F.count_if(~is_email).alias("device_count"),
     )
     # A default browser id ties many people into one huge cluster.
-    sized = left_join_salted(members, clusters, ("component", "cluster"), F.hash("id_value"))
+    hot = HotKeys.of(members, "component")
+    sized = hot.left_join(members, clusters, ("component", "cluster"), F.hash("id_value"))
     return sized.drop("node", "component", "cluster")
 
 

@@ -94,18 +94,18 @@ def surviving(accepted: DataFrame) -> DataFrame:
     return accepted.where(F.col("op") != DELETE).drop("op")
 
 
+def as_raw_tiers(entries: DataFrame) -> DataFrame:
+    """Give staged tier entries the raw table's types, so that staging can read them again."""
+    return entries.withColumn("valid_from", F.col("valid_from").cast("string"))
+
+
 def _tier_snapshot(raw: DataFrame) -> DataFrame:
-    return _with_date_as_text(tier_entries(staging.TIER_HISTORY.apply(raw)))
+    return as_raw_tiers(tier_entries(staging.TIER_HISTORY.apply(raw)))
 
 
 def _tier_changes(changes: DataFrame) -> DataFrame:
     staged = staging.TIER_HISTORY.apply(changes, "change_id", "op")
-    return _with_date_as_text(staged.where(F.col("valid_from").isNotNull()))
-
-
-def _with_date_as_text(entries: DataFrame) -> DataFrame:
-    """Keep the raw table's types, so that staging reads it as before."""
-    return entries.withColumn("valid_from", F.col("valid_from").cast("string"))
+    return as_raw_tiers(staged.where(F.col("valid_from").isNotNull()))
 
 
 ORDERS = ChangingSource("raw_orders", "cdc_orders", ("order_id",))

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 
 from martwright.concurrency import in_parallel
 from martwright.incremental.marts import DAILY, DAILY_TALLIES, refresh_marts
-from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, ChangingSource
-from martwright.models import aggregates
+from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, ChangingSource, as_raw_tiers
+from martwright.models import aggregates, staging
 from martwright.models.star import AGGREGATES, CORE_MARTS, published_name, stored_star
 from martwright.plans.build import store_model
-from martwright.plans.publish import link_sources
+from martwright.plans.publish import define_staging_view, link_sources
 from martwright.sources.feeds import BATCHES, interleave, open_feed, rows_of
 from martwright.sources.parquet import read_source
 from martwright.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -80,6 +80,7 @@ class Upkeep:
             needed = (CUSTOMERS, TIERS, ORDERS) if marts else self._sources
             missing = [source.table for source in needed if not transaction.has(source.stored_name)]
             link_sources(transaction, self._source_dir, missing)
+            _adopt_cleaned_tier_log(transaction)
 
             unloaded = [source for source in self._sources if not source.is_loaded(transaction)]
             in_parallel(
@@ -100,13 +101,21 @@ class Upkeep:
         return [mart for mart in every_mart if mart in marts]
 
 
+def _adopt_cleaned_tier_log(transaction: Transaction) -> None:
+    """After a build that quarantined tier rows, go on from the log that its marts stand on."""
+    cleaned = published_name("stg_tier_history")
+    if transaction.has(cleaned):
+        transaction.replace(TIERS.stored_name, as_raw_tiers(transaction.read(cleaned)))
+        define_staging_view(transaction, staging.TIER_HISTORY)
+
+
 def _build_missing(transaction: Transaction, marts: Sequence[str], recount: bool) -> None:
+    """Build the marts that are not there. Daily revenue also needs its tallies to be current."""
     star = stored_star(transaction)
     for mart in marts:
-        if published_name(mart) != DAILY:
-            if not transaction.has(published_name(mart)):
-                store_model(transaction, star, mart)
-        elif recount or not transaction.has(DAILY_TALLIES):
-            tallies = aggregates.stored_daily_tallies(star.fct_orders, star.dim_customer)
-            tallies = transaction.replace(DAILY_TALLIES, tallies)
-            transaction.replace(DAILY, aggregates.present_daily(tallies))
+        if mart != "agg_revenue_daily" and not transaction.has(published_name(mart)):
+            store_model(transaction, star, mart)
+    if "agg_revenue_daily" in marts and (recount or not transaction.has(DAILY_TALLIES)):
+        tallies = aggregates.stored_daily_tallies(star.fct_orders, star.dim_customer)
+        tallies = transaction.replace(DAILY_TALLIES, tallies)
+        transaction.replace(DAILY, aggregates.present_daily(tallies))

@@ -31,9 +31,8 @@ def forecast_regions(series: DataFrame, cutoff: date) -> DataFrame:
         {"ahead": F.datediff("date_day", literal_date(cutoff)), "weekday": F.dayofweek("date_day")}
     )
     ahead = F.col("ahead")
-    weekdays = days.groupBy("weekday").agg(
-        F.avg(F.when(ahead.between(-PATTERN_DAYS, -1), F.greatest("cents", F.lit(0)))).alias("weight")
-    )
+    past_revenue = F.when(ahead.between(-PATTERN_DAYS, -1), F.greatest("cents", F.lit(0)))
+    weekdays = days.groupBy("weekday").agg(F.avg(past_revenue).alias("weight"))
     coming = F.struct("date_day", "weight", "cents")
     regions = (
         days.join(F.broadcast(weekdays), "weekday")

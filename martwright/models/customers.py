@@ -4,12 +4,11 @@ A member has one version per tier period. A guest, who ordered under an address
 not know, has one version that is always valid.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.columns import surrogate_key
 from martwright.operators.frames import missing_values, union_all
-from martwright.operators.ordered import following_value
 from martwright.operators.periods import Periods
 
 TIER_PERIODS = Periods("crm_id", "valid_from", "valid_to")
@@ -74,30 +73,19 @@ def customer_dimension(members: DataFrame, guests: DataFrame) -> DataFrame:
 
 
 def address_book(customers: DataFrame, members: DataFrame) -> DataFrame:
-    """Return the member versions, padded so that every CRM address has a row for every day.
+    """Return all that is needed to key orders: the member versions, and a row per CRM address.
 
-    The padding row of an address has no key and covers the time before its first version. An
-    order that finds no row at all is therefore a guest's, and one join keys members, guests and
-    orphans without a pass over the orders to list the guests first.
-
-    The window shares its shuffle with that join, which has to gather an address's versions anyway.
+    An order whose address is not in the book is a guest's, so guests need not be listed first.
     """
-    is_padding = F.col("tier_valid_from").isNull()
-    padding_first = Window.partitionBy("email").orderBy(F.asc_nulls_first("tier_valid_from"))
-    eve_of_first = F.date_sub(following_value("tier_valid_from", padding_first), 1)
-    return (
-        union_all([members, customers.select("email")])
-        .withColumns(
-            {
-                "tier_valid_to": F.when(is_padding, eve_of_first).otherwise(F.col("tier_valid_to")),
-                "_is_surplus": is_padding & (F.row_number().over(padding_first) > 1),
-            }
-        )
-        .where("NOT _is_surplus")
-        .drop("_is_surplus")
-    )
+    addresses = customers.select("email").distinct()
+    return union_all([members.withColumn("is_version", F.lit(True)), addresses])
 
 
 def members_of(book: DataFrame) -> DataFrame:
     """Return the member versions of an :func:`address_book`."""
-    return book.where(F.col("customer_key").isNotNull())
+    return book.where("is_version").drop("is_version")
+
+
+def addresses_of(book: DataFrame) -> DataFrame:
+    """Return each ``email`` of an :func:`address_book` once, also those that have no version."""
+    return book.where("is_version IS NULL").select("email")

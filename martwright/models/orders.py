@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions.times import date_key, utc_date
 from martwright.models.calendar import Calendar
-from martwright.models.customers import VERSIONS, guest_key
+from martwright.models.customers import VERSIONS, addresses_of, guest_key, members_of
 from martwright.models.domains import REFUNDED
-from martwright.operators.skew import left_join_salted
+from martwright.operators.skew import HotKeys
 from martwright.sources.schemas import RAW_SCHEMAS
 
 FACT_COLUMNS = ("order_id", "customer_key", "date_key", *RAW_SCHEMAS["raw_orders"].names[1:])
@@ -34,8 +34,15 @@ def key_orders(orders: DataFrame, book: DataFrame, calendar: Calendar, *extra: s
     order without a version stays with a null key; one whose address several CRM records share has
     a row for each.
     """
-    matched = VERSIONS.look_up(_with_days(orders, calendar), book, "customer_email", "order_date")
-    by_guest = F.col("email").isNull() & F.col("customer_email").isNotNull()
+    hot = HotKeys.of(orders, "customer_email")
+    checked = hot.left_join(
+        _with_days(orders, calendar),
+        addresses_of(book).toDF("crm_email"),
+        keys=("customer_email", "crm_email"),
+        spread_by=F.unix_date("order_date"),
+    )
+    matched = VERSIONS.look_up(checked, members_of(book), "customer_email", "order_date", hot)
+    by_guest = F.col("crm_email").isNull() & F.col("customer_email").isNotNull()
     keys = {
         "customer_key": F.coalesce("customer_key", F.when(by_guest, guest_key("customer_email"))),
         "is_guest": F.coalesce("is_guest", F.when(by_guest, True)),
@@ -48,7 +55,7 @@ def key_orders(orders: DataFrame, book: DataFrame, calendar: Calendar, *extra: s
 
 def widen(fact: DataFrame, dimension: DataFrame, calendar: Calendar) -> DataFrame:
     """Return the wide fact of :func:`key_orders` from a stored fact and dimension."""
-    return left_join_salted(
+    return HotKeys.of(fact, "customer_key").left_join(
         _with_days(fact, calendar),
         dimension.select(F.col("customer_key").alias("version_key"), *BUYER_COLUMNS),
         keys=("customer_key", "version_key"),

@@ -99,15 +99,20 @@ class Star:
             return orders.widen(self.fct_orders, self.dim_customer, self.calendar)
         return orders.key_orders(self.stg_orders, self.address_book, self.calendar)
 
+    @cached_property
+    def fct_orders(self) -> DataFrame:
+        return self.wide_fact.select(*orders.FACT_COLUMNS)
+
     @property
     def sales(self) -> DataFrame:
+        """The fact without refunds."""
+        return self.fct_orders.where(orders.is_sale())
+
+    @property
+    def wide_sales(self) -> DataFrame:
         """The wide fact without refunds."""
         return self.wide_fact.where(orders.is_sale())
 
-    @cached_property
-    def fct_orders(self) -> DataFrame:
-        return self.wide_fact.select(*orders.FACT_COLUMNS)
-
     @cached_property
     def agg_revenue_daily(self) -> DataFrame:
         if "fct_orders" in self._stored:

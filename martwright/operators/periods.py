@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import left_join_salted
+from martwright.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
@@ -34,13 +34,18 @@ class Periods:
         begun = F.col(self.valid_from).isNull() | (F.col(self.valid_from) <= day)
         return begun & F.coalesce(day <= F.col(self.valid_to), F.lit(True))
 
-    def look_up(self, facts: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    def look_up(
+        self, facts: DataFrame, versions: DataFrame, key: str, day: str, hot: HotKeys | None = None
+    ) -> DataFrame:
         """Join each fact to the versions of its key that hold its day, keeping unmatched facts.
 
         This is an equi-join with the period as a residual filter. A hot key is cut up by day, which
         spreads its facts and also spares each of them a comparison with the key's whole history.
+        The keys of the facts are counted first, unless the ``hot`` ones are given.
         """
-        return left_join_salted(
+        if hot is None:
+            hot = HotKeys.of(facts, key)
+        return hot.left_join(
             facts,
             versions,
             keys=(key, self.key),

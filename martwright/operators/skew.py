@@ -44,42 +44,41 @@ class HotKeys:
         listed = ", ".join(map(str, self.hashes))
         return F.expr(f"xxhash64(`{key}`) IN ({listed})") if listed else F.lit(False)
 
-
-def left_join_salted(
-    facts: DataFrame,
-    table: DataFrame,
-    keys: tuple[str, str],
-    spread_by: Column,
-    reach: tuple[Column, Column] | None = None,
-    where: Column | None = None,
-) -> DataFrame:
-    """Left-join facts to a table, spreading the facts of each hot key over many tasks.
-
-    The table's rows of a hot key are copied to every piece that they can match. Without hot keys
-    this is a plain join.
-
-    Args:
-        facts: the side that may be skewed. It is read twice, so it should be cheap to compute.
-        table: the side to look up.
-        keys: the differently named columns of ``facts`` and ``table`` that must be equal.
-        spread_by: a whole number that varies among the facts of one key.
-        reach: the lowest and highest ``spread_by`` that a table row can match. If either is null,
-            the row is copied to all pieces.
-        where: a further join condition.
-    """
-    fact_key, table_key = keys
-    condition = [F.col(fact_key) == F.col(table_key), *([] if where is None else [where])]
-    hot = HotKeys.of(facts, fact_key)
-    if not hot:
-        return facts.join(table, condition, "left")
-
-    pieces = F.sequence(F.lit(1), F.lit(SALTS))
-    if reach:
-        lowest, highest = reach
-        pieces = F.when(highest - lowest < SALTS, F.sequence(lowest, highest)).otherwise(pieces)
-    copies = table.withColumn("_piece", F.explode_outer(F.when(hot.include(table_key), pieces)))
-    same_piece = _salt(F.when(hot.include(fact_key), spread_by)) == _salt(F.col("_piece"))
-    return facts.join(copies, [*condition, same_piece], "left").drop("_piece")
+    def left_join(
+        self,
+        facts: DataFrame,
+        table: DataFrame,
+        keys: tuple[str, str],
+        spread_by: Column,
+        reach: tuple[Column, Column] | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Left-join facts to a table, spreading the facts of each hot key over many tasks.
+
+        The table's rows of a hot key are copied to every piece that they can match. Without hot
+        keys this is a plain join. Joins with the same key and ``spread_by`` share one shuffle.
+
+        Args:
+            facts: the side that has the hot keys.
+            table: the side to look up.
+            keys: the differently named columns of ``facts`` and ``table`` that must be equal.
+            spread_by: a whole number that varies among the facts of one key.
+            reach: the lowest and highest ``spread_by`` that a table row can match. If either is
+                null, the row is copied to all pieces.
+            where: a further join condition.
+        """
+        fact_key, table_key = keys
+        condition = [F.col(fact_key) == F.col(table_key), *([] if where is None else [where])]
+        if not self:
+            return facts.join(table, condition, "left")
+
+        pieces = F.sequence(F.lit(1), F.lit(SALTS))
+        if reach:
+            lowest, highest = reach
+            pieces = F.when(highest - lowest < SALTS, F.sequence(lowest, highest)).otherwise(pieces)
+        piece = F.explode_outer(F.when(self.include(table_key), pieces))
+        condition.append(_salt(F.when(self.include(fact_key), spread_by)) == _salt(F.col("_piece")))
+        return facts.join(table.withColumn("_piece", piece), condition, "left").drop("_piece")
 
 
 def _salt(number: Column) -> Column:

@@ -181,7 +181,9 @@ def _built(star: Star, models: Iterable[str]) -> list[Status]:
     return [(model, "model", "built", count) for model, count in counts.items()]
 
 
-def _record(transaction: Transaction, statuses: list[Status], failures: dict[str, int]) -> DataFrame:
+def _record(
+    transaction: Transaction, statuses: list[Status], failures: dict[str, int]
+) -> DataFrame:
     """Store the test results and the status of every node, and return the latter."""
     spark = transaction.spark
     tests = [(test, "test", "failed" if n else "passed", n) for test, n in failures.items()]

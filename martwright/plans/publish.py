@@ -89,7 +89,7 @@ def agg_revenue_daily(
 ) -> DataFrame:
     """Publish revenue by day, acquisition channel and region, if it adds up to the fact's."""
     columns = (*aggregates.DAILY_GRAIN, "customer_key", "net_amount", "status")
-    sales = materialize(open_star(spark, source_dir).sales.select(*columns))
+    sales = materialize(open_star(spark, source_dir).wide_sales.select(*columns))
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         daily = aggregates.daily_revenue(sales)
         daily = transaction.replace(published_name("agg_revenue_daily"), daily)

@@ -31,7 +31,7 @@ def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the orders that have no customer version, by month and cause."""
     star = open_star(spark, source_dir)
     orphans = (
-        star.wide_fact.where(F.col("customer_key").isNull())
+        star.fct_orders.where(F.col("customer_key").isNull())
         .groupBy(
             F.col("customer_email").alias("email"),
             utc_month("order_timestamp").alias("month_start"),
@@ -75,7 +75,7 @@ def recon_lifetime_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         "email": F.col("email"),
     }
     under_each_key = F.explode(F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values())))
-    sales = star.sales.withColumnRenamed("customer_email", "email").select(
+    sales = star.wide_sales.withColumnRenamed("customer_email", "email").select(
         under_each_key.alias("method", "key"), "net_amount"
     )
     customers = star.dim_customer.where("is_current").select(

@@ -3,7 +3,8 @@ credited(method, amount) AS (
     SELECT 'surrogate_key', total(net_amount) FROM present JOIN sales USING (customer_key)
     UNION ALL SELECT 'natural_key', total(net_amount) FROM present p
     JOIN sales s ON coalesce(p.crm_id, p.customer_key) = coalesce(s.crm_id, s.customer_key)
-    UNION ALL SELECT 'email', total(net_amount) FROM present p JOIN sales ON p.email = customer_email
+    UNION ALL SELECT 'email', total(net_amount) FROM present p
+              JOIN sales ON p.email = customer_email
 )
 SELECT method, amount AS lifetime_total, sold AS fact_total,
        (exact(sold) - exact(amount))::DOUBLE AS gap,

@@ -75,7 +75,7 @@ def approx_buyer_rollup(
     """Store a buyer sketch per day and region, and estimate distinct buyers of longer periods."""
     daily = (
         open_star(spark, source_dir)
-        .sales.dropna(subset=["date_day", "customer_email"])
+        .wide_sales.dropna(subset=["date_day", "customer_email"])
         .groupBy("date_day", "region")
         .agg(F.count("*").alias("order_count"), _distinct_sketch("customer_email").alias("buyers"))
     )
@@ -89,7 +89,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     quantiles = F.percentile_approx("net_amount", list(levels.values()), QUANTILE_ACCURACY)
     return (
         open_star(spark, source_dir)
-        .sales.dropna(subset=["date_day", "net_amount"])
+        .wide_sales.dropna(subset=["date_day", "net_amount"])
         .groupBy(F.trunc("date_day", "month").alias("month_start"), "tier")
         .agg(
             F.count("*").alias("order_count"),

@@ -25,7 +25,7 @@ def revenue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     # The cube copies its input eight times, so sales are first reduced to one row per buyer.
     per_buyer = (
         open_star(spark, source_dir)
-        .sales.withColumn("month_start", F.trunc("date_day", "month"))
+        .wide_sales.withColumn("month_start", F.trunc("date_day", "month"))
         .groupBy(*flags, "customer_email")
         .agg(F.count("*").alias("orders"), total_cents("net_amount").alias("cents"))
     )
@@ -117,7 +117,7 @@ def revenue_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @job
 def channel_refunds_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report discounts and refunds, which revenue tables leave out, per month and order channel."""
+    """Report gross sales, discounts and refunds per month and order channel."""
     sale = is_sale()
     return (
         open_star(spark, source_dir)

@@ -23,9 +23,11 @@ def revenue_by_tier_at_order(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(F.col("is_guest"), "guest")
         .otherwise("member")
     )
-    per_buyer = star.sales.groupBy(
-        kind.alias("customer_kind"), F.col("tier").alias("tier_at_order"), "crm_id", "customer_email"
-    ).agg(F.count("*").alias("orders"), total_cents("net_amount").alias("cents"))
+    per_buyer = (
+        star.wide_sales.withColumns({"customer_kind": kind, "tier_at_order": F.col("tier")})
+        .groupBy("customer_kind", "tier_at_order", "crm_id", "customer_email")
+        .agg(F.count("*").alias("orders"), total_cents("net_amount").alias("cents"))
+    )
     current = star.members.where("is_current").select("crm_id", F.col("tier").alias("current_tier"))
     return (
         per_buyer.join(current, "crm_id", "left")

@@ -45,6 +45,8 @@ def follow(
         else:
             # A stateful stream saves its state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
+            # The stop may have come between the batch's commit and its entry in the catalog.
+            warehouse.attach()
 
     interval = Settings.of(spark).trigger_interval
     writer = (

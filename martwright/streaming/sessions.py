@@ -13,7 +13,6 @@ from martwright.streaming.history import Days, History
 from martwright.streaming.runner import follow
 from martwright.web.events import (
     BY_BROWSER,
-    EVENT_ORDER,
     SESSION_GAP,
     SESSION_KEY,
     is_purchase,
@@ -83,7 +82,9 @@ def closed_sessions(events: DataFrame, lateness: str) -> DataFrame:
     window = F.session_window("event_timestamp", f"{SESSION_GAP.total_seconds():.0f} seconds")
     return (
         events.withWatermark("event_timestamp", lateness)
-        .dropDuplicates(list(EVENT_ORDER))
+        # Unlike ``dropDuplicates``, an aggregation drops a task's copies before it shuffles them.
+        .groupBy(*events.columns)
+        .count()
         .groupBy("anonymous_id", window)
         .agg(F.max("event_timestamp").alias("session_end"), *_measures())
         .select(

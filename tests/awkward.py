@@ -49,7 +49,7 @@ class _Dice(Random):
 
     def email(self, *missing: str | None) -> str | None:
         address = f"{self.mostly(self.choice(NAMES), f'guest{self.randrange(30)}')}@example.com"
-        return self.mostly(address, address.upper(), f"\t{address.title()} ", *missing)
+        return self.mostly(address, address.upper(), f"\t{address.title()}\u00a0", *missing)
 
     def customer(self, number: int) -> dict:
         return customer(
@@ -124,7 +124,7 @@ class _Dice(Random):
         header = ",".join(names)
         return [
             *export(f"{table} a=1.csv", table, header, *lines[::2]),
-            *export(f"{table}[2].csv", table, "﻿" + header, *lines[1::2]),
+            *export(f"{table}[2].csv", table, "\ufeff" + header, *lines[1::2]),
             *export(f"{table}_empty.csv", table, header),
         ]
 

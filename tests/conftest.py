@@ -19,9 +19,13 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tables are tiny, so optimizing the JVM's code takes longer than running it.
+            # The tables are tiny, so optimizing compilers and large buffers only cost time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from martwright.definitions import definition
 from martwright.sources.schemas import SCHEMAS
+from tests.shop import in_order
 
 
 def query(source_dir: str | Path, sql: str) -> pa.Table:
@@ -53,8 +54,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(value):
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    rows = zip(*[map(plain, column.to_pylist()) for column in table.columns])
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    return in_order(zip(*[map(plain, column.to_pylist()) for column in table.columns]))
 
 
 def _close(found, wanted) -> bool:

@@ -1,6 +1,6 @@
 """Building source tables from a few rows. All names and addresses are made up for the tests."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,9 +69,13 @@ def deliver(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """Return the given columns, or all, as tuples in ascending order with nulls last."""
-    found = (frame.select(*columns) if columns else frame).collect()
-    return sorted(map(tuple, found), key=lambda row: [(value is None, value) for value in row])
+    """Return the given columns, or all, as sorted tuples."""
+    return in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+
+
+def in_order(records: Iterable[tuple]) -> list[tuple]:
+    """Sort tuples in ascending order with nulls last."""
+    return sorted(records, key=lambda row: [(value is None, value) for value in row])
 
 
 def _write(table: str, records: Sequence[dict], file: Path) -> None:

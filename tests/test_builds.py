@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from martwright.incremental.jobs import fct_orders_incremental
 from martwright.models import aggregates
 from martwright.models.star import LAYERS, published_name
 from martwright.plans import build, publish
@@ -13,7 +14,7 @@ from martwright.registry import all_jobs
 from martwright.sources.schemas import SchemaMismatchError
 from martwright.storage.warehouse import Warehouse
 from tests.expected import assert_as_defined
-from tests.shop import customer, order, rows, tier, write_sources
+from tests.shop import change, customer, order, rows, tier, write_sources
 
 SOUND = {
     "raw_customers": [customer("C1", "ann@example.com")],
@@ -26,6 +27,7 @@ FAULTY = SOUND | {
         tier("C1", "gold", "2025-02-01"),
     ],
     "raw_orders": [order("O1", "ann@example.com"), order("O2", "ann@example.com")],
+    "cdc_orders": [change(1, "insert", order("O3", "ann@example.com"))],
 }
 
 
@@ -95,6 +97,10 @@ def test_a_faulty_tier_log_holds_the_marts_back_until_the_build_is_resumed(
     ]
     assert spark.table("marts.dim_date").inputFiles() == calendar_files
 
+    # Later orders must not be keyed to a period that only a quarantined row would open.
+    fact = fct_orders_incremental(spark, faulty, warehouse_dir)
+    assert rows(fact.groupBy("customer_key").count(), "count") == [(3,)]
+
 
 def test_a_source_with_other_columns_stops_the_build(spark, tmp_path, warehouse_dir):
     source = write_sources(tmp_path / "source", **SOUND)

@@ -6,7 +6,7 @@ from random import Random
 
 from martwright.plans import load
 from martwright.sources import csv_files
-from tests.shop import export, rows, write_sources
+from tests.shop import export, in_order, rows, write_sources
 
 TIER_HEADER = "crm_id,tier,valid_from"
 
@@ -38,7 +38,7 @@ def test_what_a_csv_writer_wrote_is_read_back_exactly_from_a_split_file(
     assert csv_files.read_lines(spark, folder, "raw_tier_history").rdd.getNumPartitions() > 3
     with warehouse.transaction() as transaction:
         load.load_csv_folder(transaction, folder)
-    assert sorted(rows(warehouse.read("raw.raw_tier_history")), key=repr) == sorted(records, key=repr)
+    assert rows(warehouse.read("raw.raw_tier_history")) == in_order(records)
     assert warehouse.read(load.REJECTED_LINES).isEmpty()
 
 

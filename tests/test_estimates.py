@@ -62,7 +62,8 @@ def test_buyers_from_daily_sketches_are_close_and_orders_exact(spark, source):
 
 
 def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, source):
-    found = {row[:2]: row[2:] for row in rows(estimates.approx_order_value_quantiles(spark, source))}
+    result = estimates.approx_order_value_quantiles(spark, source)
+    found = {row[:2]: row[2:] for row in rows(result)}
     groups = exact(
         source,
         "sales",

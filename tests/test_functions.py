@@ -22,12 +22,12 @@ def applied(spark, expression, texts) -> dict:
 def test_addresses_lose_outer_white_space_and_case_and_nothing_else(spark):
     expected = {
         "Ann@Example.COM": "ann@example.com",
-        " \t\r\nann@example.com 　": "ann@example.com",
+        " \t\r\nann@example.com\u00a0\u3000": "ann@example.com",
         "ann@example.com\u0085": "ann@example.com",
         "ÉMILE@EXAMPLE.CÀ": "émile@example.cà",
         "a n.n@example.com": "a n.n@example.com",
-        "​ann@example.com": "​ann@example.com",
-        "  ": "",
+        "\u200bann@example.com": "\u200bann@example.com",
+        " \u00a0": "",
         "": "",
         None: None,
     }

@@ -76,7 +76,7 @@ def test_segments_are_tight_and_the_stored_model_assigns_the_same(spark, large,
     ],
     ids=["repurchase", "value", "conversion", "forecast"],
 )
-def test_predictions_are_the_same_without_the_future(spark, samples, tmp_path, job, cutoff, predicted):
+def test_predictions_do_not_use_the_future(spark, samples, tmp_path, job, cutoff, predicted):
     whole = str(samples / "sf0.01")
     with_future = job(spark, whole).toPandas()
     without = job(spark, without_future(whole, tmp_path, cutoff)).toPandas()
@@ -87,9 +87,10 @@ def test_predictions_are_the_same_without_the_future(spark, samples, tmp_path, j
 
 
 def without_future(source: str, folder: Path, cutoff) -> str:
-    """Copy the raw tables up to the cutoff, and of the time after each browser's first event."""
-    first_afterwards = f"""row_number() OVER (PARTITION BY anonymous_id, event_timestamp < '{cutoff}'
-                                              ORDER BY event_timestamp, event_id) = 1"""
+    """Copy the raw tables up to the cutoff, and each browser's first event after it."""
+    first_afterwards = f"""1 = row_number() OVER (
+        PARTITION BY anonymous_id, event_timestamp < '{cutoff}'
+        ORDER BY event_timestamp, event_id)"""
     conditions = {
         "raw_orders": f"""order_id IN (SELECT order_id FROM ({definition("stg_orders")})
                                        WHERE order_timestamp < '{cutoff}')""",

@@ -19,7 +19,7 @@ from martwright.operators.periods import Periods
 from martwright.operators.ranks import with_rank_bands
 from martwright.operators.sessions import Sessionizer
 from martwright.operators.typos import one_edit_apart
-from tests.shop import rows
+from tests.shop import in_order, rows
 
 PERIODS = Periods("key", "first", "last")
 SKEWED_KEYS = ["hot"] * 25 + [None] * 5 + [f"k{number}" for number in range(40)]
@@ -29,10 +29,6 @@ def day(number: int | None) -> date | None:
     return None if number is None else date(1970, 1, 1) + timedelta(number)
 
 
-def in_order(found: list[tuple]) -> list[tuple]:
-    return sorted(found, key=lambda row: [(value is None, value) for value in row])
-
-
 def test_hot_keys_are_the_most_frequent_ones_and_their_number_is_bounded(
     spark, set_option, monkeypatch
 ):
@@ -50,9 +46,9 @@ def test_hot_keys_are_the_most_frequent_ones_and_their_number_is_bounded(
 
 
 def test_scan_equals_a_walk_through_each_history(spark, any_plan):
-    dice = Random(1)
+    dice, values = Random(1), (None, None, -2, 5)
     records = [
-        (dice.choice(SKEWED_KEYS), dice.randrange(-30, 30), number, dice.choice((None, None, -2, 5)))
+        (dice.choice(SKEWED_KEYS), dice.randrange(-30, 30), number, dice.choice(values))
         for number in range(300)
     ]
     expected = []
@@ -136,7 +132,9 @@ def test_a_look_up_finds_every_version_that_holds_the_day(spark, any_plan):
     )
     found = PERIODS.look_up(frame, versions_frame(spark, versions), "owner", "day")
     assert rows(found, "id", "value") == in_order(
-        [(number, value) for number, *place in facts for value in values_on(versions, *place) or [None]]
+        (number, value)
+        for number, key, on in facts
+        for value in values_on(versions, key, on) or [None]
     )
 
 
@@ -145,7 +143,8 @@ def test_the_lowest_value_wins_each_day_among_overlapping_histories(spark):
     places = list(product(["crowded", "shared", "single"], [-2000, *range(-7, 22), 1030, 3000]))
     facts = spark.createDataFrame([(key, day(on)) for key, on in places], "owner string, day date")
     timeline = PERIODS.lowest_per_day(versions_frame(spark, versions), "value")
-    assert rows(PERIODS.look_up(facts, timeline, "owner", "day"), "owner", "day", "value") == sorted(
+    found = PERIODS.look_up(facts, timeline, "owner", "day")
+    assert rows(found, "owner", "day", "value") == sorted(
         (key, day(on), min(values_on(versions, key, on), default=None)) for key, on in places
     )
 
@@ -168,7 +167,8 @@ def test_rank_bands_follow_the_share_of_smaller_values(spark, values):
 def test_components_join_a_long_chain_and_a_hub_but_nothing_else(spark):
     chain = [(node, node + 1) for node in range(200)]
     hub = [(spoke, 1000) for spoke in range(1001, 1100)]
-    edges = spark.createDataFrame([*chain, *hub, (2000, 2001), (2001, 2000), (7, 7)], "a int, b int")
+    pair_and_loop = [(2000, 2001), (2001, 2000), (7, 7)]
+    edges = spark.createDataFrame(chain + hub + pair_and_loop, "a int, b int")
     groups = connected_components(edges).groupBy("component")
     assert rows(groups.agg(F.min("node"), F.max("node"), F.count("*")).drop("component")) == [
         (0, 200, 201),

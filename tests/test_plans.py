@@ -56,13 +56,18 @@ def test_the_fact_reads_orders_once_and_joins_on_equal_keys(spark, awkward, like
     assert not re.search("Broadcast|Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_the_fact_shuffles_orders_once(spark, awkward, like_a_large_table, any_plan):
+    plan = plan_of(open_star(spark, awkward).fct_orders)
+    assert plan.count("Exchange hashpartitioning(customer_email") == 1
+
+
 @pytest.mark.parametrize("name", ["web_sessionize", "web_identity_stitch", "order_sequence"])
 def test_histories_without_hot_keys_take_one_shuffle(spark, awkward, name):
     assert plan_of(all_jobs()[name](spark, awkward)).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("transform", [number_events, stitch])
-def test_a_browser_with_a_third_of_all_events_is_spread_evenly(spark, like_a_large_table, transform):
+def test_a_browser_with_a_third_of_all_events_is_spread(spark, like_a_large_table, transform):
     events = spark.range(30_000).selectExpr(
         "string(id) AS event_id",
         "if(id % 3 = 0, 'hot', string(id % 2000)) AS anonymous_id",
@@ -75,7 +80,7 @@ def test_a_browser_with_a_third_of_all_events_is_spread_evenly(spark, like_a_lar
 
 
 @pytest.mark.parametrize("hot", ["'0'", "NULL"], ids=["trade_account", "no_address"])
-def test_a_buyer_with_a_third_of_all_orders_is_spread_evenly(spark, like_a_large_table, hot):
+def test_a_buyer_with_a_third_of_all_orders_is_spread(spark, like_a_large_table, hot):
     orders = spark.range(30_000).selectExpr(
         f"if(id % 3 = 0, {hot}, string(id % 2000)) AS buyer", "date_from_unix_date(id % 701) AS day"
     )

@@ -82,7 +82,7 @@ def test_many_merges_keep_few_folders_and_the_right_rows(warehouse, items, monke
     assert (folders_read(loaded) <= folders_read(stored)) == (share > 0)
 
 
-def test_many_appends_keep_few_folders_and_leave_the_large_one(spark, warehouse, items, monkeypatch):
+def test_many_appends_are_combined_and_a_large_one_is_left(spark, warehouse, items, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 3)
     with warehouse.transaction() as transaction:
         bulk = spark.range(50_000).selectExpr("-1 AS key", "hash(id) AS value")
