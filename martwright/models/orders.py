@@ -7,6 +7,7 @@ from martwright.functions.times import date_key, utc_date
 from martwright.models.calendar import Calendar
 from martwright.models.customers import VERSIONS, addresses_of, guest_key, members_of
 from martwright.models.domains import REFUNDED
+from martwright.operators.frames import compute_once
 from martwright.operators.skew import HotKeys
 from martwright.sources.schemas import RAW_SCHEMAS
 
@@ -21,7 +22,7 @@ def is_sale() -> Column:
 
 def purchases(orders: DataFrame) -> DataFrame:
     """Return the staged sales that have a place in a buyer's history: an address and a time."""
-    return orders.where(
+    return compute_once(orders, "customer_email", "order_timestamp").where(
         is_sale() & (F.col("customer_email") != "") & F.col("order_timestamp").isNotNull()
     )
 
@@ -55,7 +56,8 @@ def key_orders(orders: DataFrame, book: DataFrame, calendar: Calendar, *extra: s
 
 def widen(fact: DataFrame, dimension: DataFrame, calendar: Calendar) -> DataFrame:
     """Return the wide fact of :func:`key_orders` from a stored fact and dimension."""
-    return HotKeys.of(fact, "customer_key").left_join(
+    hot = HotKeys.of(fact, "customer_key")
+    return hot.left_join(
         _with_days(fact, calendar),
         dimension.select(F.col("customer_key").alias("version_key"), *BUYER_COLUMNS),
         keys=("customer_key", "version_key"),

@@ -34,13 +34,15 @@ def missing_values(column: str, wanted: DataFrame, known: DataFrame) -> DataFram
     return values.where("_known = 0").select(column).dropna()
 
 
-def compute_once(rows: DataFrame, column: str) -> DataFrame:
-    """Keep a later filter on a costly column from computing that column a second time.
+def compute_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep a later filter on costly columns from computing them a second time.
 
     The optimizer copies an expression into each filter that it pushes down, but not past a
     generator. Filters on other columns still reach the scan.
     """
-    return rows.withColumn(column, F.explode(F.array(column)))
+    for column in columns:
+        rows = rows.withColumn(column, F.explode(F.array(column)))
+    return rows
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

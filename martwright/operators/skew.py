@@ -21,6 +21,10 @@ MAX_HOT_KEYS = 10_000
 # The number of pieces into which a join cuts a hot key.
 SALTS = 1024
 
+# Roughly what a row takes in compressed files. An input no larger than one hot key is a single
+# task's work in any case, as many batches of a stream are, so its keys are not counted.
+_BYTES_PER_ROW = 32
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,6 +36,8 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count the rows per key now. Only that column is read, and only counts are shuffled."""
         limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+        if _estimated_bytes(rows) < limit * _BYTES_PER_ROW:
+            return cls(())
         counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") >= limit)
         hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         return cls(tuple(sorted(hashed for hashed, _ in hottest)))
@@ -81,5 +87,10 @@ class HotKeys:
         return facts.join(table.withColumn("_piece", piece), condition, "left").drop("_piece")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimizer's estimate, which is the one by which Spark picks broadcasts."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _salt(number: Column) -> Column:
     return F.coalesce(F.pmod(number, F.lit(SALTS)), F.lit(0))

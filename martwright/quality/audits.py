@@ -11,7 +11,7 @@ from martwright.models.customers import VERSIONS
 from martwright.models.domains import EVENT_TYPES, ORDER_STATUSES, TIERS
 from martwright.models.orders import is_sale
 from martwright.models.star import open_star
-from martwright.operators.frames import count_rows, literal_frame, union_all
+from martwright.operators.frames import compute_once, count_rows, literal_frame, union_all
 from martwright.quality import checks
 from martwright.registry import job
 from martwright.storage.scratch import materialize
@@ -207,7 +207,8 @@ def dq_order_quarantine(
 ) -> DataFrame:
     """Split staged orders into an accepted and a quarantined table, and list every fault found."""
     star = open_star(spark, source_dir)
-    checked = star.stg_orders.withColumn("reasons", order_faults(star.calendar))
+    orders = compute_once(star.stg_orders, "customer_email", "order_timestamp")
+    checked = orders.withColumn("reasons", order_faults(star.calendar))
     sound = checked.where(F.size("reasons") == 0).drop("reasons")
     faulty = checked.where(F.size("reasons") > 0)
     with Warehouse(spark, warehouse_dir).transaction() as transaction:

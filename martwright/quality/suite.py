@@ -51,8 +51,8 @@ def aggregate_tests(star: Star, aggregate: str) -> dict[str, DataFrame]:
     """Return the failing rows of the tests on one of the two aggregates."""
     if aggregate == "agg_revenue_daily":
         return daily_total_test(star.agg_revenue_daily, star.fct_orders)
-    lifetime, sales = star.agg_customer_lifetime, star.fct_orders.where(is_sale())
-    mismatch = checks.totals_match(aggregate, lifetime.select("lifetime_net_revenue"), sales)
+    lifetime = star.agg_customer_lifetime
+    mismatch = checks.totals_match(aggregate, lifetime.select("lifetime_net_revenue"), star.sales)
     return lifetime_key_tests(lifetime) | {"lifetime_revenue_matches": mismatch}
 
 

@@ -8,7 +8,7 @@ from martwright.functions.times import utc_date
 from martwright.models.star import open_star
 from martwright.registry import job
 from martwright.storage.warehouse import Warehouse
-from martwright.web.events import is_tracked
+from martwright.web.events import tracked_events
 
 # HyperLogLog with 2**14 registers: at most 16 KB a sketch, and a standard error below 1%.
 HLL_PRECISION = 14
@@ -33,8 +33,7 @@ _MERGE_GROUPS = 512
 def approx_active_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate, for every day, the browsers seen on it and in the 7 and 30 days up to it."""
     daily = (
-        open_star(spark, source_dir)
-        .stg_web_events.where(is_tracked())
+        tracked_events(open_star(spark, source_dir).stg_web_events)
         .groupBy(utc_date("event_timestamp").alias("day"))
         .agg(_distinct_sketch("anonymous_id").alias("sketch"))
     )

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +51,19 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
         finally:
             for option, value in before.items():
                 spark.conf.set(option, value)
+
+
+def plain_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List files cheaply within a block that opens folders which no file sink has written.
+
+    Left alone, Spark starts one task per subfolder, and logs a stack trace for each path pattern
+    in which it fails to find a sink's metadata.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return session_options(
+        spark,
+        {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+        },
+    )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from martwright.functions import csv_lines
 from martwright.operators.frames import compute_once, empty_frame
+from martwright.session import plain_listing
 from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.paths import SharedPath
 
@@ -36,14 +37,16 @@ def read_lines(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
     """Return ``file_name`` and ``line_text`` of the lines after the header in a table's files."""
     if not (files := _files_of(spark, csv_dir, table)):
         return empty_frame(spark, _LINE_OF_FILE)
-    return _with_file_name(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(files))
+    with plain_listing(spark):
+        return _with_file_name(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(files))
 
 
 def read_blank_lines(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
     """Return the lines of nothing but blanks, which :func:`read_lines` skips as if empty."""
     if not (files := _files_of(spark, csv_dir, table)):
         return empty_frame(spark, _LINE_OF_FILE)
-    lines = spark.read.schema(_LINE).text(files, lineSep="\n", recursiveFileLookup=True)
+    with plain_listing(spark):
+        lines = spark.read.schema(_LINE).text(files, lineSep="\n", recursiveFileLookup=True)
     return _with_file_name(lines.where(r"line_text < '!' AND line_text RLIKE r'\A[\x00- ]+\z'"))
 
 

@@ -16,7 +16,7 @@ from martwright.sources.schemas import SCHEMAS
 from martwright.storage.paths import SharedPath
 from martwright.storage.warehouse import Warehouse
 
-# A backlog is worked off in at least this many batches, unless a job asks for another number, so
+# A backlog is worked off in about this many batches, unless a job asks for another number, so
 # that a stop costs only part of the work.
 BATCHES = 3
 

@@ -14,8 +14,9 @@ from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
 from martwright.concurrency import in_parallel
+from martwright.session import plain_listing
 from martwright.storage.paths import SharedPath
-from martwright.storage.tables import TableFiles, few_listing_tasks
+from martwright.storage.tables import TableFiles
 
 # Tables in this namespace are the jobs' own working memory and get no catalog name.
 PRIVATE_NAMESPACE = "state"
@@ -40,7 +41,7 @@ def publish(
         for name, files in tables.items()
         if _namespace(name) != PRIVATE_NAMESPACE and files.table.folders
     }
-    with _LOCK, few_listing_tasks(spark):
+    with _LOCK, plain_listing(spark):
         for namespace in {_namespace(name) for name in (*public, *views)}:
             if not spark.catalog.databaseExists(namespace):
                 location = _quoted(str(root / namespace))

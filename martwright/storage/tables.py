@@ -6,7 +6,6 @@ its key, so a merge costs what it changes and not what the table holds.
 """
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from martwright.operators.frames import empty_frame, join_null_safe, union_all
-from martwright.session import session_options
+from martwright.session import plain_listing
 
 _CHANGE_FIELDS = [StructField("_change_no", IntegerType()), StructField("_deleted", BooleanType())]
 
 
-def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """List files with one task per core; left alone, Spark starts one per partition folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    option = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return session_options(spark, {option: cores})
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """What a commit records about a table.
@@ -104,7 +96,7 @@ class TableFiles:
         reader = self.spark.read.schema(schema)
         if not self.table.partition_by:
             return reader.parquet(*paths)
-        with few_listing_tasks(self.spark):
+        with plain_listing(self.spark):
             rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
         return rows.select(*schema.names)
 

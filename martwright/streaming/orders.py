@@ -28,8 +28,8 @@ def append_orders(transaction: Transaction, staged: DataFrame) -> None:
     by_guests = transaction.append(FACT, facts.select(*FACT_COLUMNS, *_BUYER)).where("is_guest")
 
     known = transaction.read(DIMENSION, matching=_addresses(by_guests)).where("is_guest")
-    new_guests = customers.guest_emails(by_guests, known)
-    transaction.append(DIMENSION, customers.customer_dimension(known.where("false"), new_guests))
+    no_members, new_guests = known.where("false"), customers.guest_emails(by_guests, known)
+    transaction.append(DIMENSION, customers.customer_dimension(no_members, new_guests))
 
 
 @job

@@ -19,8 +19,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tables are tiny, so optimizing compilers and large buffers only cost time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            # The tables are tiny, so large buffers and detailed plan texts only cost time.
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
             "spark.sql.ui.explainMode": "simple",

@@ -79,4 +79,7 @@ def in_order(records: Iterable[tuple]) -> list[tuple]:
 
 
 def _write(table: str, records: Sequence[dict], file: Path) -> None:
-    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[table])), file)
+    # A running stream must not see the file before it is whole.
+    hidden = file.with_name(f".{file.name}")
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(SCHEMAS[table])), hidden)
+    hidden.rename(file)

@@ -45,6 +45,11 @@ def test_hot_keys_are_the_most_frequent_ones_and_their_number_is_bounded(
     assert hot_values() == [("a",)]
 
 
+def test_the_keys_of_a_small_input_are_not_counted(spark):
+    unreadable = spark.range(100).select(F.raise_error("was read").cast("string").alias("key"))
+    assert not skew.HotKeys.of(unreadable, "key")
+
+
 def test_scan_equals_a_walk_through_each_history(spark, any_plan):
     dice, values = Random(1), (None, None, -2, 5)
     records = [

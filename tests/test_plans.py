@@ -66,6 +66,13 @@ def test_histories_without_hot_keys_take_one_shuffle(spark, awkward, name):
     assert plan_of(all_jobs()[name](spark, awkward)).count("Exchange") == 1
 
 
+def test_a_low_limit_turns_on_the_plans_for_hot_keys_on_small_files(spark, awkward, set_option):
+    set_option(HOT_KEY_ROWS_OPTION, "4")
+    star = open_star(spark, awkward)
+    assert "_piece" in plan_of(star.fct_orders)
+    assert "_place" in plan_of(number_events(star.stg_web_events))
+
+
 @pytest.mark.parametrize("transform", [number_events, stitch])
 def test_a_browser_with_a_third_of_all_events_is_spread(spark, like_a_large_table, transform):
     events = spark.range(30_000).selectExpr(

@@ -1,4 +1,4 @@
-"""The star schema on a small shop whose results were worked out by hand."""
+"""The star schema on a small shop, made up for the tests, with results worked out by hand."""
 
 from datetime import date
 

@@ -1,5 +1,7 @@
-"""Streaming jobs under stops, restarts, redeliveries and late events."""
+"""Streaming jobs under stops, restarts, redeliveries and late events, all made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -104,6 +106,30 @@ def test_a_session_is_appended_once_it_has_closed_and_then_stays_as_it_is(run_on
     assert run(too_late, event("E6", "b", at(days=6))) == [("a", 30, 2), ("b", 0, 1)]
 
 
+def test_with_a_trigger_interval_a_stream_keeps_watching(
+    spark, tmp_path, warehouse_dir, run_on, set_option
+):
+    set_option("spark.martwright.triggerInterval", "1 second")
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 300
+        while Warehouse(spark, warehouse_dir).progress.get("identity_map", -1) < number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run_on, "stream_identity_map", event("E1", "a", at()))
+        try:
+            wait_for_batch(0)
+            deliver(tmp_path / "source", raw_web_events=[event("E2", "b", at())])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(running.result(), "anonymous_id") == [("a",), ("b",)]
+
+
 def test_a_wrong_clock_adds_one_day_to_a_look_up_and_not_all_since():
     assert Days.covering([]).spans == ()
     assert Days.covering([0, 20_000, 20_001]).spans == ((0, 0), (20_000, 20_001))
