@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.definitions import definition
 from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming import ingest, orders
 from martwright.streaming.history import MAX_SPANS, Days
 from martwright.streaming.runner import follow
-from tests.expected import assert_as_defined
+from tests.expected import assert_as_defined, assert_same_table, query
 from tests.shop import at, deliver, event, order, rows
 from tests.stops import stopped_at_batch
 
@@ -106,6 +107,15 @@ def test_a_session_is_appended_once_it_has_closed_and_then_stays_as_it_is(run_on
     assert run(too_late, event("E6", "b", at(days=6))) == [("a", 30, 2), ("b", 0, 1)]
 
 
+def test_without_overdue_events_the_closed_sessions_are_those_of_a_batch(spark, samples):
+    source = str(samples / "sf0.01")
+    behind_the_watermark = f"""
+        SELECT * FROM ({definition("stream_web_sessions")})
+        QUALIFY session_end + INTERVAL 30 MINUTE <= max(session_end) OVER () - INTERVAL 3 DAY"""
+    closed = all_jobs()["stream_closed_sessions"](spark, source)
+    assert_same_table(closed.toArrow(), query(source, behind_the_watermark))
+
+
 def test_with_a_trigger_interval_a_stream_keeps_watching(
     spark, tmp_path, warehouse_dir, run_on, set_option
 ):
