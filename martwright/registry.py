@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import martwright
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = "plans quality incremental streaming web identity reports learning".split()
+
 _JOBS: dict[str, Job] = {}
 
 
@@ -24,7 +24,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Return every job of the library by name."""
-    for module in pkgutil.walk_packages(martwright.__path__, "martwright."):
-        importlib.import_module(module.name)
+    """Return every job of the warehouse by name."""
+    for name in _PACKAGES:
+        package = importlib.import_module(f"martwright.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(_JOBS)

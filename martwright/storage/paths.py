@@ -63,12 +63,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make a small file appear with all its content at once. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self)
