@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.storage.scratch import materialize
+from martwright.operators.skew import look_up
+from martwright.storage.scratch import Materializer, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Materializer = materialize) -> DataFrame:
     """Return ``node`` and ``component`` for every node that has an edge to another.
 
     ``edges`` has the columns ``a`` and ``b``. A component is named after one of its nodes.
@@ -14,19 +15,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node joins the group of the nearby node with the lowest hash, and the next
     step works on the graph of these groups. The graph shrinks by a constant factor whatever its
     shape, so a chain of n nodes takes about log n steps. Neighbours are only ever aggregated, never
-    listed, so a hub needs no more memory than any other node.
+    listed, and the edges of a hub are spread over many tasks. ``store`` keeps each step's result.
     """
-    edges = materialize(_simplify(edges))
+    edges = store(_simplify(edges))
     steps = []
     while not edges.isEmpty():
-        groups = materialize(_choose_groups(edges, step=len(steps)))
-        edges = materialize(_simplify(_rename(_rename(edges, "a", groups), "b", groups)))
+        groups = store(_choose_groups(edges, step=len(steps)))
+        edges = store(_simplify(_rename(_rename(edges, "a", groups), "b", groups)))
         steps.append(groups)
 
     # Going from the last step to the first keeps all joins but the last small.
     components = steps.pop() if steps else _choose_groups(edges, step=0)
     for groups in reversed(steps):
-        components = _rename(groups, "component", components)
+        components = store(_rename(groups, "component", components))
     return components
 
 
@@ -52,5 +53,5 @@ def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
 def _rename(rows: DataFrame, column: str, groups: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their group, where they have one."""
     names = groups.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("_name", column))
-    return renamed.select(*rows.columns)
+    named = look_up(rows, names, column, spread_by=F.hash(*rows.columns))
+    return named.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

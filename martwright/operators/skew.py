@@ -10,37 +10,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on, unless the session sets another number.
+# No key with fewer rows than this is hot, unless the session sets another number.
 HOT_KEY_ROWS_OPTION = "spark.martwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Bounds the list of hot keys. A key beyond it holds less than 0.01% of the rows and takes the
-# ordinary plan, which is just as exact.
-MAX_HOT_KEYS = 10_000
+# Nor is a key with fewer rows than a task gets if the table is dealt evenly to this many, or to all
+# shuffle partitions if those are more. There cannot be more hot keys than tasks.
+FEWEST_TASKS = 1000
 
 # The number of pieces into which a join cuts a hot key.
 SALTS = 1024
 
-# Roughly what a row takes in compressed files. An input no larger than one hot key is a single
-# task's work in any case, as many batches of a stream are, so its keys are not counted.
-_BYTES_PER_ROW = 32
+# A look-up table is broadcast if it was measured and holds at most this many bytes.
+BROADCAST_BYTES_OPTION = "spark.martwright.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a column, null included, as hashes. It is false if there are none."""
 
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count the rows per key now. Only that column is read, and only counts are shuffled."""
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
-        if _estimated_bytes(rows) < limit * _BYTES_PER_ROW:
-            return cls(())
-        counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") >= limit)
-        hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(tuple(sorted(hashed for hashed, _ in hottest)))
+        options = rows.sparkSession.conf
+        fewest_rows = int(options.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))
+        tasks = max(FEWEST_TASKS, int(options.get("spark.sql.shuffle.partitions")))
+        # The roll-up's extra row has the total, and is sorted to the top.
+        counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+        large = counts.where(F.col("count") >= fewest_rows).orderBy(F.desc("count"), "hash")
+        (_, total), *keys = large.take(tasks + 1) or [(None, 0)]
+        return cls(tuple(sorted(hashed for hashed, count in keys if count * tasks >= total)))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -87,9 +89,30 @@ class HotKeys:
         return facts.join(table.withColumn("_piece", piece), condition, "left").drop("_piece")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Return the optimizer's estimate, which is the one by which Spark picks broadcasts."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Left-join rows to a stored table on a column of both, however many rows share a key.
+
+    The table is measured first. If it is small it is broadcast, and otherwise the hot keys of the
+    rows are spread by ``spread_by``, as in :meth:`HotKeys.left_join`.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    renamed = table.withColumnRenamed(key, "_wanted")
+    joined = HotKeys.of(rows, key).left_join(rows, renamed, (key, "_wanted"), spread_by)
+    return joined.drop("_wanted")
+
+
+def having_key(rows: DataFrame, keys: DataFrame, key: str, spread_by: Column) -> DataFrame:
+    """Keep the rows whose key is among some distinct stored keys, as :func:`look_up` finds them."""
+    marked = look_up(rows, keys.select(key, F.lit(True).alias("_listed")), key, spread_by)
+    return marked.where("_listed").select(*rows.columns)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table's rows, written out as text, against the limit for broadcasts."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns))
+    return (table.select(size).first()[0] or 0) <= limit
 
 
 def _salt(number: Column) -> Column:
