@@ -12,6 +12,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def readable(column: str) -> Column:
+    """Read a text column for Python: null is empty, and bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(or_empty(column))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -23,9 +28,10 @@ def row_key() -> Column:
 
 
 def spare_name(rows: DataFrame) -> str:
-    """Return a column name that the rows do not use."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for n in itertools.count() if (name := f"_step{n}") not in taken)
+    """Return a name with which no column of the rows begins."""
+    names = (f"_step{number}" for number in itertools.count())
+    taken = [column.lower() for column in rows.columns]
+    return next(name for name in names if not any(column.startswith(name) for column in taken))
 
 
 class Steps:

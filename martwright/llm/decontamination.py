@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from martwright.llm.columns import Steps, spare_name
+from martwright.llm.columns import Steps, readable, spare_name
 from martwright.llm.suffix_automaton import SuffixAutomaton
 from martwright.llm.tasks import portions, ship_library
 from martwright.storage.scratch import materialize
@@ -123,7 +123,7 @@ def _with_overlap(
             shared.destroy()
         shared = spark.sparkContext.broadcast(automaton)
         steps = Steps(docs)
-        docs = steps.finish(**{name: steps.once(_search_with(shared)("text", name))})
+        docs = steps.finish(**{name: steps.once(_search_with(shared)(readable("text"), name))})
     return docs
 
 
@@ -159,8 +159,8 @@ def _search_with(automaton: Broadcast) -> Callable[..., Column]:
     return search
 
 
-def _overlap(automaton: SuffixAutomaton, text: str | None, earlier: dict | None) -> dict:
-    words = _words(text or "")
+def _overlap(automaton: SuffixAutomaton, text: str, earlier: dict | None) -> dict:
+    words = _words(text)
     windows, names = automaton.search(words)
     if earlier:
         windows += [(span["start"], span["end"]) for span in earlier["hit_spans"]]

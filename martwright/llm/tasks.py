@@ -1,6 +1,8 @@
 """Running Python on Arrow data inside Spark's tasks, in portions of bounded size."""
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -10,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,22 +25,24 @@ from martwright.storage.scratch import temporary_folder
 PORTION_SIZE = 1 << 20
 
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
+_SUPPLY_LOCK = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, as ``--py-files`` would, once per application."""
-    if spark.sparkContext in _SUPPLIED:
-        return
     package = Path(__file__).resolve().parents[1]
-    if package.is_dir():
+    with _SUPPLY_LOCK:
+        # A package that is no folder came in an archive, which the executors have too.
+        if spark.sparkContext in _SUPPLIED or not package.is_dir():
+            return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = temporary_folder(spark, "code").absolute() / "martwright-tasks.zip"
+        target = temporary_folder(spark, "code").absolute() / f"martwright-{uuid.uuid4().hex}.zip"
         target.create(content.getvalue())
         spark.sparkContext.addPyFile(str(target))
-    _SUPPLIED.add(spark.sparkContext)
+        _SUPPLIED.add(spark.sparkContext)
 
 
 def portions(values: pa.Array, size: int = PORTION_SIZE) -> Iterator[pa.Array]:
@@ -52,7 +56,7 @@ def portions(values: pa.Array, size: int = PORTION_SIZE) -> Iterator[pa.Array]:
 
 def with_python_columns(
     rows: DataFrame,
-    source: str,
+    source: Column,
     compute: Callable[[pa.Array], Sequence],
     columns: str,
     portion_size: int = PORTION_SIZE,
@@ -61,7 +65,7 @@ def with_python_columns(
 
     Args:
         rows: the input.
-        source: the name of a column of texts or lists.
+        source: a column of texts or lists.
         compute: turns a portion of that column into one array or list per new column.
         columns: the names and types of the new columns, as in SQL.
         portion_size: see :func:`portions`.

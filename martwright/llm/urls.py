@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.columns import Steps, ascii_lower, or_empty
+from martwright.llm.columns import Steps, ascii_lower, or_empty, readable
 from martwright.llm.tasks import with_python_columns
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_TERMS = "strict_terms array<string>, soft_terms array<string>, n_term_hits long, soft_weight long"
 
 
 @dataclass(frozen=True)
@@ -90,16 +91,15 @@ def filter_urls(
         automaton.add_word(term, term)
     automaton.make_automaton()
 
-    def weigh(url: str | None) -> tuple[list[str], list[str], int, int]:
-        hits = _whole_terms(automaton, unquote(url or "").lower())
+    def weigh(url: str) -> tuple[list[str], list[str], int, int]:
+        hits = _whole_terms(automaton, unquote(url).lower())
         soft_hits = sorted(hits.keys() - strict)
         return sorted(hits.keys() & strict), soft_hits, hits.total(), sum(map(soft.get, soft_hits))
 
     def weigh_all(urls: pa.Array) -> list[tuple]:
         return list(zip(*map(weigh, urls.to_pylist())))
 
-    columns = "strict_terms array<string>, soft_terms array<string>, n_term_hits long"
-    steps = Steps(with_python_columns(pages, "url", weigh_all, f"{columns}, soft_weight long"))
+    steps = Steps(with_python_columns(pages, readable("url"), weigh_all, _TERMS))
     host = steps.once(ascii_lower(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 1)))
     path = steps.once(F.regexp_extract(or_empty("url"), _HOST_AND_PATH, 2))
     rule = steps.once(_longest_rule(host, path, rules))
