@@ -6,10 +6,16 @@ Texts and lists are reported as SHA-256 digests, so that two runs can be compare
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.bpe import Tokenizer, encode_and_decode
+from martwright.llm.columns import or_empty
+from martwright.llm.comparisons import Similarity
 from martwright.llm.credentials import find_secrets
 from martwright.llm.decontamination import find_contamination
 from martwright.llm.licenses import scan_licenses
+from martwright.llm.near_duplicates import group_near_duplicates
+from martwright.llm.pii import STRICT_KINDS, find_pii
 from martwright.llm.quality import assess_quality
+from martwright.llm.substrings import remove_repeated_passages
 from martwright.llm.tables import read_table, read_texts
 from martwright.llm.urls import SiteRule, filter_urls
 
@@ -21,6 +27,14 @@ SITE_RULES = (
 )
 
 
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Count the words that each document loses to earlier ones, and digest those that stay."""
+    kept_words = F.trim(F.regexp_replace(or_empty("text"), r"\s\s+|[\x09-\x0D]", " "))
+    return remove_repeated_passages(read_texts(spark, corpus_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 def stated_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Name the licences that each document states, and the sentences that show it."""
     return scan_licenses(read_texts(spark, corpus_dir)).select(
@@ -31,6 +45,11 @@ def stated_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs."""
+    return group_near_duplicates(read_texts(spark, corpus_dir), Similarity(shingle_words=2))
+
+
 def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Allow or block each page by its URL."""
     pages = read_table(spark, corpus_dir, "pages").select("page_id", "url")
@@ -53,6 +72,12 @@ def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Locate the personal data in each document, with a model fitted to the corpus."""
+    found = find_pii(read_texts(spark, corpus_dir))
+    return found.select("doc_id", *_span_summary(F.col("pii"), STRICT_KINDS))
+
+
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Measure each document and tell whether the quality rules keep it."""
     return assess_quality(read_texts(spark, corpus_dir)).select(
@@ -68,6 +93,20 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_summary(F.col("secrets"), ("assign", "access", "hex")))
 
 
+def token_round_trip(
+    spark: SparkSession, corpus_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Encode and decode each document, and digest both results."""
+    tokenizer = Tokenizer.load(spark, tokenizer_file)
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encode_and_decode(read_texts(spark, corpus_dir), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
 def _span_summary(spans: Column, base_kinds: tuple[str, ...]) -> list[Column]:
     """Count and digest the spans that fixed patterns define, and spell out all spans."""
 
