@@ -57,7 +57,7 @@ class PiiModel:
 
     def spans(self, text: str) -> list[Span]:
         """Return a text's spans in the order of :data:`SPAN_KINDS`, and then by start."""
-        found, doubtful = [], defaultdict(list)
+        found, added, doubtful = [], [], defaultdict(list)
         for start, end, example in _candidates(text):
             if example.certain:
                 found.append(Span(KINDS[example.kind].strict.name, start, end, 1.0))
@@ -67,8 +67,8 @@ class PiiModel:
             starts, ends, votes, features = zip(*candidates)
             scores = self.classifiers[kind].score(np.array(votes), np.array(features)).tolist()
             scored = (Span(KINDS[kind].loose.name, *span) for span in zip(starts, ends, scores))
-            found += _merged([span for span in scored if span.score > self.threshold])
-        return found
+            added += [span for span in scored if span.score > self.threshold]
+        return found + sorted(_merged(added), key=lambda span: SPAN_KINDS.index(span.kind))
 
     def masked(self, text: str) -> str | None:
         """Return the text with placeholders like ``[EMAIL]``, or None if it needs none."""
@@ -123,8 +123,8 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """Add ``pii``, the list of :meth:`PiiModel.spans`. Without a model, one is fitted first.
 
     Each row's whole text is searched, whatever its id and however often it is repeated. A null or
-    empty text has no spans. Spans of different kinds may overlap, but none that the classifier
-    adds overlaps one of :data:`STRICT_KINDS`.
+    empty text has no spans. Spans of different :data:`STRICT_KINDS` may overlap; those that the
+    classifier adds overlap no other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or fit_pii_model(docs))
     return with_python_columns(

@@ -153,7 +153,7 @@ _TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra
 _STREET_TYPES = "ave avenue blvd boulevard court drive lane place rd road st street terrace way"
 _STREET_PREFIXES = "avenida avenue boulevard calle chemin plaza rue"
 _MAIL_DOMAINS = "com de edu es fr gmail gmx hotmail net org outlook uk yahoo"
-_CARD_PREFIXES = "34 35 37 40 41 42 43 44 45 46 47 48 49 51 52 53 54 55 60 62 65"
+_CARD_ISSUERS = "amex diners discover girocard jcb maestro mastercard unionpay visa"
 _IBAN_COUNTRIES = "at be ch de dk es fi fr gb ie it lu nl no pl pt se"
 _SAMPLE_CUES = "dummy fake placeholder sample"
 _OTHER_NUMBERS = "article doi ean invoice isbn order part pi serial sku timestamp tracking version"
@@ -203,8 +203,8 @@ KINDS = (
         ),
         labelers={
             "shape": _regex(r"^(?:[0-9][ -]?){16}$", no=r"0{8}"),
-            "issuer": _listed(lambda span: [span.text[:2]] * (len(span.text) > 14), _CARD_PREFIXES),
-            **_context("account card carte compte cuenta karte konto tarjeta visa", _OTHER_NUMBERS),
+            "issuer": _listed(lambda span: span.before + span.after, _CARD_ISSUERS),
+            **_context("account card carte compte cuenta karte konto tarjeta", _OTHER_NUMBERS),
         },
     ),
     Kind(
@@ -274,7 +274,8 @@ KINDS = (
             "title": _regex(rf"^(?:{'|'.join(_TITLES.split())})\b"),
             "given_name": _listed(lambda span: span.words[:-1], _GIVEN_NAMES, _NOT_GIVEN_NAMES),
             "surname": _listed(lambda span: span.words[-1:], _SURNAMES, _NOT_SURNAMES),
-            **_context(f"{_TITLES.lower()} born dear name patient said says signed wrote", ""),
+            "before": _listed(lambda span: span.before[:1], f"{_TITLES.lower()} dear name patient"),
+            "after": _listed(lambda span: span.after[:1], "aged born said says", _NOT_SURNAMES),
         },
     ),
 )

@@ -12,11 +12,14 @@ FEATURE_SLOTS = 1 << 15
 
 # What is expected of a labeler before any data: the chances of no, abstention and yes, for a false
 # and for a true candidate. It fixes which of the two hidden classes means "true".
-_EXPECTED_VOTES = np.array([[0.30, 0.65, 0.05], [0.02, 0.43, 0.55]])
+_EXPECTED_VOTES = np.array([[0.30, 0.65, 0.05], [0.005, 0.445, 0.55]])
 
 # That expectation weighs as much as this share of the candidates, plus a few.
 _EXPECTATION_SHARE, _EXPECTATION_COUNT = 0.1, 20
 
+# Before training, how much lower the log odds are of a candidate for which nobody votes.
+_UNSUPPORTED_PENALTY = 6.0
+
 _MAX_STEPS = 200
 _TOLERANCE = 1e-5
 _PENALTY = 2.0
@@ -26,6 +29,9 @@ _PENALTY = 2.0
 class LabelModel:
     """Labelers that err independently, each in its own way (Dawid and Skene, 1979).
 
+    Unlike there, an abstention is not held against a candidate. A gazetteer knows only some names,
+    and names that it lacks would otherwise be learned as a class of their own, the false one.
+
     Attributes:
         prevalence: the share of true candidates among those that are not certain.
         reliabilities: the chance of each vote, by labeler, hidden class and vote + 1.
@@ -53,6 +59,7 @@ class LabelModel:
     def log_odds(self) -> tuple[float, np.ndarray]:
         """Return the log odds before any vote, and what each vote of each labeler adds."""
         ratios = self.reliabilities[:, 1] / self.reliabilities[:, 0]
+        ratios[:, 1] = 1
         return np.log(self.prevalence / (1 - self.prevalence)), np.log(ratios)
 
     def posterior(self, votes: np.ndarray, certain: np.ndarray) -> np.ndarray:
@@ -78,7 +85,8 @@ class SpanClassifier:
     ) -> "SpanClassifier":
         """Minimise the penalised cross-entropy, in steps that its curvature proves safe."""
         bias, evidence = teacher.log_odds()
-        start = np.concatenate((np.zeros(FEATURE_SLOTS), [bias, bias], evidence.ravel()))
+        biases = [bias - _UNSUPPORTED_PENALTY, bias, bias]
+        start = np.concatenate((np.zeros(FEATURE_SLOTS), biases, evidence.ravel()))
         targets, slots = teacher.posterior(votes, certain), _slots(votes, certain, features)
         active = slots.shape[1]
         curvature = np.bincount(slots.ravel(), minlength=len(start)) * active / 4 + _PENALTY
@@ -97,9 +105,13 @@ class SpanClassifier:
 
 
 def _slots(votes: np.ndarray, certain: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Return the numbers of the weights that apply. Certain spans have a bias of their own."""
-    vote_slots = FEATURE_SLOTS + 3 + 3 * np.arange(votes.shape[1]) + votes
-    return np.column_stack((features, FEATURE_SLOTS + certain, vote_slots))
+    """Return the numbers of the weights that apply.
+
+    Unsupported, supported and certain spans each have a bias of their own.
+    """
+    bias_slots = FEATURE_SLOTS + np.where(certain, 2, (votes > 0).any(axis=1))
+    vote_slots = FEATURE_SLOTS + 3 + 3 * np.arange(votes.shape[1]) + (votes + 1)
+    return np.column_stack((features, bias_slots, vote_slots))
 
 
 def _one_hot(votes: np.ndarray) -> np.ndarray:
