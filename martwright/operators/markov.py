@@ -1,99 +1,39 @@
 """The chance that a random walk over observed moves ends in a goal state."""
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.krylov import solve
+from martwright.operators.skew import HotKeys
 from martwright.storage.scratch import materialize
 
-MOVES_PER_BLOCK = 2_000_000
-
 
-def absorption_probabilities(
-    moves: DataFrame, goal: str, tolerance: float = 1e-12, moves_per_block: int = MOVES_PER_BLOCK
-) -> DataFrame:
-    """Return each ``state``'s ``probability`` of reaching the goal, at most ``tolerance`` too low.
+def absorption_probabilities(moves: DataFrame, goal: str, tolerance: float = 1e-12) -> DataFrame:
+    """Return each ``state``'s ``probability`` of reaching the goal.
 
-    ``moves`` has one row per ``state`` and ``target`` with the number of such moves as ``weight``.
-    A target is a state, the goal, or null for giving up, and every walk must be able to end.
+    ``moves`` is a stored table with one row per ``state`` and ``target``, and the number of such
+    moves as ``weight``. A target is a state, the goal, or null for giving up, and every walk must
+    be able to end. Each probability equals the mean of its targets' up to a relative residual of
+    ``tolerance``.
 
-    States are hashed into blocks of bounded size. Each pass lets a task solve every block, given
-    what the last pass found for the others (block Jacobi iteration). Beside the chance of having
-    reached the goal, it tracks the chance that the walk is still undecided, which bounds the error.
+    The equations are solved by a Krylov method whose step is a join and an aggregation. Unlike
+    plain iteration, it takes only a step or two more for a loop, however rarely walks leave that.
+    All its vectors are zero where the goal is out of reach, so those states get exactly 0.
     """
     proper = moves.where(~F.col("state").eqNullSafe(F.col("target")))
-    totals = proper.groupBy("state").agg(F.sum("weight").alias("total"))
-    block_count = max(1, math.ceil(proper.count() / moves_per_block))
-
-    def block_of(state: str) -> Column:
-        return F.pmod(F.xxhash64(state), F.lit(block_count))
-
-    stays = F.coalesce(
-        (F.col("target") != goal) & (block_of("state") == block_of("target")), F.lit(False)
+    wins = F.sum(F.when(F.col("target") == goal, F.col("weight")).otherwise(0))
+    equations = proper.groupBy("state").agg(
+        F.sum("weight").alias("moves"), (wins / F.sum("weight")).alias("b")
     )
-    inner = proper.where(stays).select(
-        block_of("state").alias("block"), F.col("state").alias("source"), "target", "weight"
-    )
-    outer = proper.where(~stays)
-
-    solved = None
-    while solved is None or not solved.where(F.col("undecided") > tolerance).isEmpty():
-        states = totals.join(_inflow(outer, solved, goal), "state", "left").select(
-            block_of("state").alias("block"),
-            F.col("state").alias("name"),
-            "total",
-            F.zeroifnull("reached").alias("reached"),
-            F.zeroifnull("undecided").alias("undecided"),
-        )
-        solved = materialize(
-            states.groupBy("block")
-            .cogroup(inner.groupBy("block"))
-            .applyInPandas(
-                _block_solver(tolerance / 2), "state string, probability double, undecided double"
-            )
-        )
-    return solved.select("state", "probability")
-
-
-def _inflow(outer: DataFrame, solved: DataFrame | None, goal: str) -> DataFrame:
-    """Weigh, per state, what is known about the targets of the moves that leave its block."""
-    target = F.col("target")
-    if solved is None:
-        known = outer.withColumns({"probability": F.lit(0.0), "undecided": F.lit(1.0)})
-    else:
-        known = outer.join(solved.withColumnRenamed("state", "target"), "target", "left")
-    reached = F.when(target == goal, 1.0).otherwise(F.col("probability"))
-    undecided = F.when(target != goal, F.col("undecided"))
-    return known.groupBy("state").agg(
-        F.sum(F.col("weight") * reached).alias("reached"),
-        F.sum(F.col("weight") * undecided).alias("undecided"),
-    )
-
-
-def _block_solver(tolerance: float):
-    """Return the task's function as a closure, so that executors need not import this package."""
-
-    def solve(states: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(states["name"])
-        total = states["total"].to_numpy(float)
-        source, target = index.get_indexer(moves["source"]), index.get_indexer(moves["target"])
-        chance = moves["weight"].to_numpy(float) / total[source]
-
-        def after_one_move(values: np.ndarray) -> np.ndarray:
-            return np.bincount(source, chance * values[target], minlength=len(index))
-
-        reached_outside = states["reached"].to_numpy() / total
-        undecided_outside = states["undecided"].to_numpy() / total
-        reached, undecided, inside = np.zeros(len(index)), np.zeros(len(index)), np.ones(len(index))
-        while inside.max() > tolerance**2:
-            reached = reached_outside + after_one_move(reached)
-            undecided = undecided_outside + after_one_move(undecided)
-            inside = after_one_move(inside)
-        return pd.DataFrame(
-            {"state": index, "probability": reached.clip(max=1), "undecided": undecided + inside}
-        )
-
-    return solve
+    inner = proper.where(F.col("target") != goal)
+    hubs = HotKeys.of(inner, "target")
+
+    def less_mean_of_targets(rows: DataFrame) -> DataFrame:
+        values = rows.selectExpr("state AS known", "vector AS value")
+        reached = hubs.left_join(inner, values, ("target", "known"), spread_by=F.hash("state"))
+        onward = reached.groupBy("state").agg(F.expr("sum(weight * value) AS onward"))
+        product = F.expr("vector - coalesce(onward / moves, 0)")
+        return rows.join(onward, "state", "left").withColumn("product", product).drop("onward")
+
+    solved = solve(materialize(equations), less_mean_of_targets, tolerance)
+    return solved.selectExpr("state", "least(greatest(x, 0D), 1D) AS probability")

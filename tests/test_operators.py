@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martwright.operators import skew
+from martwright.operators import krylov
 from martwright.operators.components import connected_components
 from martwright.operators.frames import missing_values
 from martwright.operators.markov import absorption_probabilities
@@ -182,8 +183,7 @@ def test_components_join_a_long_chain_and_a_hub_but_nothing_else(spark):
     ]
 
 
-@pytest.mark.parametrize("moves_per_block", [1000, 8], ids=["one_block", "several_blocks"])
-def test_absorption_probabilities_solve_the_linear_system(spark, moves_per_block):
+def test_absorption_probabilities_solve_the_linear_system(spark, any_plan):
     dice, states = Random(5), list("abcde")
     weights = {pair: dice.randint(0, 2) for pair in product(states, states)}
     weights |= {(state, end): dice.randint(20, 60) for state in states for end in ("goal", None)}
@@ -193,9 +193,19 @@ def test_absorption_probabilities_solve_the_linear_system(spark, moves_per_block
 
     moves = [(*pair, n) for pair, n in weights.items() if n] + [("z", "z", 3), ("z", None, 1)]
     frame = spark.createDataFrame(moves, "state string, target string, weight bigint")
-    found = dict(rows(absorption_probabilities(frame, "goal", 1e-6, moves_per_block)))
+    found = dict(rows(absorption_probabilities(frame, "goal")))
     assert found.pop("z") == 0
-    assert found == pytest.approx(dict(zip(states, expected)), abs=1e-6)
+    assert found == pytest.approx(dict(zip(states, expected)), abs=1e-10)
+
+
+def test_a_loop_that_walks_hardly_ever_leave_takes_few_steps(spark, monkeypatch):
+    steps, measure = [], krylov._inner_products
+    monkeypatch.setattr(krylov, "_inner_products", lambda rows: steps.append(1) or measure(rows))
+    moves = [("a", "b", 40_000), ("b", "a", 40_000), ("a", "goal", 1), ("b", None, 1)]
+    frame = spark.createDataFrame(moves, "state string, target string, weight bigint")
+    found = dict(rows(absorption_probabilities(frame, "goal")))
+    assert found == pytest.approx({"a": 40_001 / 80_001, "b": 40_000 / 80_001}, abs=1e-9)
+    assert len(steps) <= 4
 
 
 def test_texts_one_edit_apart_are_all_found_and_no_others(spark):
