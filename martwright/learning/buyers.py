@@ -18,9 +18,6 @@ from martwright.storage.warehouse import Warehouse
 CUTOFF = date(2026, 1, 31)
 HORIZON_DAYS = 90
 
-# Training looks back over a year of horizons, so that no single season sets the level.
-TRAINING_HORIZONS = 4
-
 # An order's weight in a buyer's pace halves in this many days.
 PACE_HALF_LIFE_DAYS = 180
 
@@ -30,12 +27,12 @@ REPURCHASE = LogisticModel(
 
 
 def buyer_examples(orders: DataFrame, cutoff: date) -> DataFrame:
-    """Describe each buyer at the cutoff and at whole horizons before it, with what followed.
+    """Describe each buyer at the cutoff and at every whole horizon before it, with what followed.
 
     Rows with ``horizons_back`` above 0 end by the cutoff and are for training. Those with 0 are for
     scoring, and only their last three columns, the outcome, know anything of later orders.
     """
-    looked_back = F.explode(F.lit(list(range(TRAINING_HORIZONS + 1))))
+    looked_back = F.explode(F.expr(f"sequence(0, greatest(ceil(age / {HORIZON_DAYS}), 0))"))
     days_to_cutoff = F.datediff(literal_date(cutoff), utc_date("order_timestamp"))
     age = F.col("age")
     past, count = age > 0, F.count_if(age > 0)
@@ -73,9 +70,8 @@ def learn_repurchase(
     examples = materialize(buyer_examples(open_star(spark, source_dir).stg_orders, cutoff))
     weights = REPURCHASE.fit(examples.where("horizons_back > 0"), F.col("bought_again"))
     stored = Warehouse(spark, warehouse_dir).replace("learned.repurchase", weights)
-    return examples.where("horizons_back = 0").select(
-        "customer_email", REPURCHASE.prediction(stored).alias("probability"), "bought_again"
-    )
+    scored = REPURCHASE.score(examples.where("horizons_back = 0"), stored)
+    return scored.select("customer_email", "probability", "bought_again")
 
 
 @job

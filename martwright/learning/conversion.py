@@ -16,9 +16,12 @@ from martwright.web.events import BY_BROWSER, SESSION_KEY, event_position, is_pu
 
 CUTOFF = date(2026, 1, 1)
 
+_SCHEME_AND_HOST = r"\A(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//[^/]*"
+
 CONVERSION = LogisticModel(
     numeric=("logged_in", "known_browser", "earlier_sessions", "earlier_conversion"),
-    categorical=("section", "event_type"),
+    categorical=("section", "folder", "path", "event_type"),
+    row_id=SESSION_KEY,
 )
 
 
@@ -28,11 +31,8 @@ def session_examples(staged: DataFrame) -> DataFrame:
     ``bought_at``, the time of its first purchase, is the only column that looks further.
     """
     logged_in = F.col("customer_email").isNotNull()
-    opening = F.struct(
-        F.substring_index(url_path("page_url"), "/", 2).alias("section"),
-        "event_type",
-        logged_in.alias("logged_in"),
-    )
+    page = url_path("page_url").alias("page")
+    opening = F.struct(page, "event_type", logged_in.alias("logged_in"))
     cells = BY_BROWSER.cells(
         staged,
         F.min_by(opening, event_position()).alias("opening"),
@@ -50,9 +50,15 @@ def session_examples(staged: DataFrame) -> DataFrame:
         .orderBy("session_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    path = F.regexp_replace("opening.page", _SCHEME_AND_HOST, "")
     return sessions.select(
         *SESSION_KEY,
-        "opening.*",
+        "opening.event_type",
+        "opening.logged_in",
+        # A rare page says little by itself, so its first segment and its folder count too.
+        F.substring_index(path, "/", 2).alias("section"),
+        F.regexp_extract(path, r"(?s)\A.*/", 0).alias("folder"),
+        path.alias("path"),
         (F.count_if("has_login").over(earlier) > 0).alias("known_browser"),
         F.log1p(F.log("session_no")).alias("earlier_sessions"),
         (F.count("bought_at").over(earlier) / F.col("session_no")).alias("earlier_conversion"),
@@ -71,8 +77,6 @@ def learn_session_conversion(
     bought_by_then = F.coalesce(F.col("bought_at") < limit, F.lit(False))
     weights = CONVERSION.fit(examples.where(in_the_past), bought_by_then)
     stored = Warehouse(spark, warehouse_dir).replace("learned.session_conversion", weights)
-    return examples.where(~in_the_past).select(
-        *SESSION_KEY,
-        CONVERSION.prediction(stored).alias("probability"),
-        F.col("bought_at").isNotNull().alias("converted"),
+    return CONVERSION.score(examples.where(~in_the_past), stored).select(
+        *SESSION_KEY, "probability", F.col("bought_at").isNotNull().alias("converted")
     )

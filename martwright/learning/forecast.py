@@ -15,8 +15,7 @@ from martwright.storage.scratch import materialize
 CUTOFF = date(2026, 4, 3)
 HORIZON_DAYS = 28
 
-# How many days before the cutoff go into the weekly pattern, a region's level and the baseline.
-PATTERN_DAYS = 728
+# How many days before the cutoff go into a region's level and into the baseline.
 LEVEL_DAYS = 56
 BASELINE_DAYS = 28
 
@@ -24,14 +23,15 @@ BASELINE_DAYS = 28
 def forecast_regions(series: DataFrame, cutoff: date) -> DataFrame:
     """Forecast gap-free regional series as the region's level times the weekday's weight.
 
-    The weekly pattern is shared, so small regions borrow it from large ones. The level is a median
-    of recent days, which a promotion or a single huge order does not move.
+    The weekly pattern comes from all past days of all regions, so small regions borrow it from
+    large ones. The level is a median of recent days, which a promotion or a single huge order does
+    not move.
     """
     days = series.withColumns(
         {"ahead": F.datediff("date_day", literal_date(cutoff)), "weekday": F.dayofweek("date_day")}
     )
     ahead = F.col("ahead")
-    past_revenue = F.when(ahead.between(-PATTERN_DAYS, -1), F.greatest("cents", F.lit(0)))
+    past_revenue = F.when(ahead < 0, F.greatest("cents", F.lit(0)))
     weekdays = days.groupBy("weekday").agg(F.avg(past_revenue).alias("weight"))
     coming = F.struct("date_day", "weight", "cents")
     regions = (

@@ -1,9 +1,7 @@
-"""Logistic regressions that are stored as a table of weights and scored as an expression."""
+"""Logistic regressions that are stored as a table of weights and scored from that table."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -11,59 +9,93 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import literal_frame, union_all
-
-# A category keeps its own weight only among this many most frequent ones; the rest share one.
-MAX_LEVELS = 16
+from martwright.operators.skew import look_up
+from martwright.storage.scratch import materialize
 
 _RIDGE = 1e-4
 _MAX_LINEAR_SCORE = 40.0
 
+# A level's rate is blended with this many examples at the overall rate.
+_PRIOR_EXAMPLES = 20
+_FOLDS = 5
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Predicts the chance of an outcome from numeric and categorical columns."""
+    """Predicts the chance of an outcome from numeric and categorical columns.
+
+    Every level of a category, however many there are, enters as the log odds of its own examples.
+    In training these come from other folds than the example's, which go by the ``row_id`` columns,
+    so that a rare level cannot give its own outcomes away.
+    """
 
     numeric: Sequence[str]
     categorical: Sequence[str] = ()
+    row_id: Sequence[str] = ()
 
     def fit(self, examples: DataFrame, label: Column) -> DataFrame:
         """Return one ``weight`` per ``feature`` and ``level``; the intercept has neither.
 
-        ``examples`` is read once per iteration, so it should be a stored table.
+        ``examples`` is read several times, so it should be a stored table.
         """
-        spark = examples.sparkSession
-        terms = [(name, None) for name in self.numeric] + self._levels(examples)
-        inputs = [f"x{number}" for number in range(len(terms))]
-        observed = examples.select(label.cast("double"), *[_term(*term) for term in terms])
+        spark, inputs = examples.sparkSession, [*self.numeric, *self.categorical]
+        observed, levels = examples.withColumn("label", label.cast("double")), None
+        if self.categorical:
+            observed, levels = self._encode(observed)
+        observed = observed.select("label", *[F.col(name).cast("double") for name in inputs])
         # One prior success and one prior failure keep the fit defined on empty or one-sided data.
         prior = literal_frame(spark, [(0.0,), (1.0,)], "label double")
-        training = union_all([observed.toDF("label", *inputs), prior]).fillna(0.0)
+        training = union_all([observed, prior]).fillna(0.0)
 
         # With so few features, this solver needs far fewer passes than ``LogisticRegression``'s.
         fitted = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3).fit(
             VectorAssembler(inputCols=inputs, outputCol="features").transform(training)
         )
-        weights = [(*term, float(weight)) for term, weight in zip(terms, fitted.coefficients)]
-        weights.append((None, None, fitted.intercept))
-        return literal_frame(spark, weights, "feature string, level string, weight double")
-
-    def prediction(self, weights: DataFrame) -> Column:
-        """Return the expression that scores a row with the weights that :meth:`fit` gave."""
-        products = [_term(row.feature, row.level) * row.weight for row in weights.collect()]
-        odds = F.exp(F.least(reduce(operator.add, products), F.lit(_MAX_LINEAR_SCORE)))
-        return odds / (1 + odds)
-
-    def _levels(self, examples: DataFrame) -> list[tuple[str, str]]:
-        if not self.categorical:
-            return []
-        values = examples.unpivot([], list(self.categorical), "feature", "level").dropna()
-        place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "level"))
-        ranked = values.groupBy("feature", "level").count().withColumn("place", place)
-        common = ranked.where(F.col("place") <= MAX_LEVELS).collect()
-        return sorted((row.feature, row.level) for row in common)
-
-
-def _term(feature: str | None, level: str | None) -> Column:
-    if feature is None:
-        return F.lit(1.0)
-    return (F.col(feature) if level is None else F.col(feature).eqNullSafe(level)).cast("double")
+        factors = dict(zip(inputs, map(float, fitted.coefficients)))
+        plain = [(None, None, fitted.intercept), *((x, None, factors[x]) for x in self.numeric)]
+        by_level = [
+            levels.where(F.col("feature") == name).withColumn("weight", levels.odds * factors[name])
+            for name in self.categorical
+        ]
+        columns = "feature string, level string, weight double"
+        return union_all([literal_frame(spark, plain, columns), *by_level]).drop("odds")
+
+    def score(self, rows: DataFrame, weights: DataFrame) -> DataFrame:
+        """Add the ``probability`` by the stored weights of :meth:`fit`. New levels weigh 0."""
+        terms = [
+            (F.col(row.feature).cast("double") if row.feature else F.lit(1.0)) * row.weight
+            for row in weights.where("level IS NULL").collect()
+        ]
+        scored = rows
+        for name in self.categorical:
+            own = weights.where(F.col("feature") == name).select("level", "weight")
+            scored = look_up(scored, own.toDF(name, f"_{name}"), name, F.hash(*self.row_id))
+            terms.append(F.zeroifnull(f"_{name}"))
+        odds = F.exp(F.least(sum(terms), F.lit(_MAX_LINEAR_SCORE)))
+        return scored.select(*rows.columns, (odds / (1 + odds)).alias("probability"))
+
+    def _encode(self, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the examples with numbers for their categories, and the ``odds`` of each level."""
+        (rate,) = examples.selectExpr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)").first()
+
+        def log_odds(hits: Column, count: Column) -> Column:
+            blended = (hits + _PRIOR_EXAMPLES * rate) / (count + _PRIOR_EXAMPLES)
+            return F.log(blended / (1 - blended) * (1 - rate) / rate)
+
+        examples = examples.withColumn("fold", F.pmod(F.xxhash64(*self.row_id), F.lit(_FOLDS)))
+        values = examples.unpivot(["fold", "label"], list(self.categorical), "feature", "level")
+        folds = values.dropna().groupBy("feature", "level", "fold")
+        all_folds = Window.partitionBy("feature", "level")
+        hits, count = F.sum("hits").over(all_folds), F.sum("n").over(all_folds)
+        encodings = materialize(
+            folds.agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
+            .withColumn("odds", log_odds(hits, count))
+            .withColumn("held_out", log_odds(hits - F.col("hits"), count - F.col("n")))
+        )
+        for name in self.categorical:
+            own = encodings.where(F.col("feature") == name)
+            own = own.select(F.struct("level", "fold").alias("_key"), "held_out")
+            keyed = examples.withColumn("_key", F.struct(F.col(name).alias("level"), "fold"))
+            encoded = look_up(keyed, own, "_key", F.hash(*self.row_id))
+            examples = encoded.withColumn(name, F.col("held_out")).drop("_key", "held_out")
+        return materialize(examples), encodings.select("feature", "level", "odds").distinct()

@@ -1,9 +1,11 @@
 """A buyer's coming revenue as their run rate times what like buyers went on to make of theirs.
 
 The run rate is the buyer's recent pace of orders times their typical order value. Buyers are banded
-by recency and frequency, and each band learns one factor. The prediction is thus proportional to
-what a buyer spends, which holds for a trade account as well as for a one-time guest, and fitting is
-a plain aggregation that cannot fail to converge.
+by recency and frequency, and each band learns from its number of later orders how much of the pace
+lasts. The amounts of these orders only set one level for all bands, so none needs to be clipped to
+keep a huge one from reordering the bands. The prediction is proportional to what a buyer spends,
+which holds for a trade account as well as for a one-time guest, and fitting is a plain aggregation
+that cannot fail to converge.
 """
 
 from itertools import chain
@@ -18,9 +20,6 @@ from martwright.operators.frames import literal_frame
 _PRIOR_ORDERS = 3
 _PRIOR_BUYERS = 10
 
-# In training, an order counts for at most this many typical ones; more is a mistyped amount.
-_MAX_ORDER_MULTIPLE = 20
-
 
 def fit_value_model(examples: DataFrame) -> DataFrame:
     """Return each ``band``'s ``factor``, with a null band for all others, and the ``usual_value``.
@@ -28,22 +27,25 @@ def fit_value_model(examples: DataFrame) -> DataFrame:
     Bands are logarithmic, so there are at most a few hundred of them.
     """
     (usual_value,) = examples.agg(F.zeroifnull(F.avg("order_value"))).first()
-    plausible = F.col("next_orders") * _typical_value(usual_value) * _MAX_ORDER_MULTIPLE
+    at_typical_value = F.col("next_orders") * _typical_value(usual_value)
     bands = (
         examples.groupBy(_band().alias("band"))
         .agg(
-            F.sum(F.greatest(F.least("actual_revenue", plausible), F.lit(0.0))).alias("revenue"),
+            F.sum("actual_revenue").alias("revenue"),
+            F.sum(at_typical_value).alias("ordered"),
             F.sum(_run_rate(usual_value)).alias("run_rate"),
             F.count("*").alias("buyers"),
         )
         .collect()
     )
     factors = {None: 0.0}
-    if run_rate := sum(band.run_rate for band in bands):
-        overall = factors[None] = sum(band.revenue for band in bands) / run_rate
+    run_rate, ordered = sum(band.run_rate for band in bands), sum(band.ordered for band in bands)
+    if run_rate and ordered:
+        level, overall = max(sum(band.revenue for band in bands), 0) / ordered, ordered / run_rate
+        factors[None] = level * overall
         prior = _PRIOR_BUYERS * run_rate / sum(band.buyers for band in bands)
         for band in bands:
-            factors[band.band] = (band.revenue + prior * overall) / (band.run_rate + prior)
+            factors[band.band] = level * (band.ordered + prior * overall) / (band.run_rate + prior)
     return literal_frame(
         examples.sparkSession,
         [(band, factor, usual_value) for band, factor in factors.items()],

@@ -13,7 +13,7 @@ from martwright.reports.customers import RFM_MEASURES
 from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.warehouse import Warehouse
 from tests.expected import defined, query
-from tests.shop import rows
+from tests.shop import at, event, rows, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +128,19 @@ def test_every_later_session_is_scored_and_its_outcome_is_exact(spark, awkward):
     scored = conversion.learn_session_conversion(spark, awkward)
     found = rows(scored.where("probability BETWEEN 0 AND 1"), "anonymous_id", "converted")
     assert found and found == sorted(zip(later.anonymous_id, later.converted))
+
+
+def test_every_landing_page_counts_however_rare_it_is_and_however_it_is_written(spark, tmp_path):
+    pages = {f"https://example.com/part{n}/usual": 8 for n in range(20)}
+    pages["https://example.com/part0/offer"] = pages["https://example.com/rarest/"] = 7
+    events = []
+    for page, visits in pages.items():
+        events.append(event(f"{page} later", page, at(days=400), url=f"{page}?from=mail"))
+        for visit in (f"{page} {n}" for n in range(visits)):
+            events.append(event(visit, visit, at(), url=page.removeprefix("https://example.com")))
+            if visits == 7:
+                events.append(event(f"{visit} buys", visit, at(minutes=1), "checkout_complete"))
+    source = write_sources(tmp_path, raw_web_events=events)
+    scored = conversion.learn_session_conversion(spark, source)
+    likely = rows(scored.where("probability > 0.5"), "anonymous_id")
+    assert likely == [(page,) for page in sorted(pages) if pages[page] == 7]
