@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.models.star import open_star
 from martwright.operators.components import connected_components
 from martwright.operators.frames import union_all
-from martwright.operators.skew import HotKeys
+from martwright.operators.skew import HotKeys, look_up
 from martwright.registry import job
 from martwright.storage.scratch import materialize
 
@@ -20,7 +20,8 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
     logins = materialize(staged.select("anonymous_id", "customer_email").dropna().distinct())
     smallest_address = F.min("customer_email").alias("node")
     browsers = materialize(logins.groupBy("anonymous_id").agg(smallest_address))
-    shared = logins.join(browsers, "anonymous_id").selectExpr("customer_email AS a", "node AS b")
+    folded = look_up(logins, browsers, "anonymous_id", spread_by=F.hash("customer_email"))
+    components = connected_components(folded.selectExpr("customer_email AS a", "node AS b"))
 
     identifiers = union_all(
         [
@@ -30,11 +31,8 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
             browsers.selectExpr("'anonymous_id' AS id_kind", "anonymous_id AS id_value", "node"),
         ]
     )
-    members = materialize(
-        identifiers.join(connected_components(shared), "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
+    placed = look_up(identifiers, components, "node", spread_by=F.hash("id_value"))
+    members = materialize(placed.withColumn("component", F.coalesce("component", "node")))
     is_email = F.col("id_kind") == "email"
     clusters = members.groupBy(F.col("component").alias("cluster")).agg(
         F.min("node").alias("cluster_id"),

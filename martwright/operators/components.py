@@ -37,16 +37,21 @@ def _simplify(edges: DataFrame) -> DataFrame:
 
 
 def _choose_groups(edges: DataFrame, step: int) -> DataFrame:
-    """Name each node's group after a neighbour or, in every second step, possibly after itself.
+    """Name each node's group after a neighbour, or in some steps possibly after itself.
 
-    The first kind of step gathers all spokes of a hub at once; the second closes single edges.
+    The first step goes by the smallest node, which settles stars that were drawn around it. Of the
+    later ones, every other gathers all spokes of a hub at once, and the rest close single edges.
     """
-    if step % 2 == 0:
+
+    def rank(node: str) -> str:
+        return f"xxhash64({node}, {step})" if step else node
+
+    if step and step % 2 == 0:
         offers = edges.selectExpr("stack(2, a, b, b, a) AS (node, candidate)")
     else:
-        lower_end = f"if(xxhash64(a, {step}) <= xxhash64(b, {step}), a, b)"
+        lower_end = f"if({rank('a')} <= {rank('b')}, a, b)"
         offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
-    lowest = F.min_by("candidate", F.xxhash64("candidate", F.lit(step)))
+    lowest = F.min_by("candidate", F.expr(rank("candidate")))
     return offers.groupBy("node").agg(lowest.alias("component"))
 
 

@@ -7,7 +7,7 @@ only how the work is spread, never what the result is.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # No key with fewer rows than this is hot, unless the session sets another number.
@@ -95,7 +95,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> D
     The table is measured first. If it is small it is broadcast, and otherwise the hot keys of the
     rows are spread by ``spread_by``, as in :meth:`HotKeys.left_join`.
     """
-    if fits_broadcast(table):
+    if table.select(measured_bytes(table)).first()[0] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, "left")
     renamed = table.withColumnRenamed(key, "_wanted")
     joined = HotKeys.of(rows, key).left_join(rows, renamed, (key, "_wanted"), spread_by)
@@ -108,11 +108,15 @@ def having_key(rows: DataFrame, keys: DataFrame, key: str, spread_by: Column) ->
     return marked.where("_listed").select(*rows.columns)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table's rows, written out as text, against the limit for broadcasts."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
-    size = F.sum(F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns))
-    return (table.select(size).first()[0] or 0) <= limit
+def measured_bytes(table: DataFrame) -> Column:
+    """Return the aggregate that gives the size of a table's rows, written out as text."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return the most :func:`measured_bytes` that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _salt(number: Column) -> Column:
