@@ -1,17 +1,21 @@
-"""The command line: list and run jobs, load CSV files, and query or compact a warehouse."""
+"""The command line: list and run jobs, and load, refresh, query or compact a warehouse."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.load import build_from_csv
+from martwright.incremental.scheduled import apply_changes, refresh_lifetime
+from martwright.operators.frames import count_rows, literal_frame
+from martwright.plans.load import build_from_csv, load_csv_folder
 from martwright.quality.suite import RESULTS_TABLE
 from martwright.registry import Job, all_jobs
 from martwright.session import create_session
+from martwright.sources.raw import load_parquet, raw_name
+from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.warehouse import Warehouse
 from martwright.streaming.ingest import follow_event_files
 
@@ -67,6 +71,35 @@ def _build_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return warehouse.read(RESULTS_TABLE)
 
 
+def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    with Warehouse(spark, arguments.warehouse).transaction() as transaction:
+        return load_csv_folder(transaction, arguments.source)
+
+
+def _load_parquet(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    with warehouse.transaction() as transaction:
+        load_parquet(transaction, arguments.source, RAW_SCHEMAS)
+    return _raw_counts(warehouse)
+
+
+def _apply_changes(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    apply_changes(warehouse, arguments.source, arguments.before)
+    return _raw_counts(warehouse)
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, arguments.warehouse)
+    return refresh_lifetime(warehouse, arguments.source, arguments.today)
+
+
+def _raw_counts(warehouse: Warehouse) -> DataFrame:
+    names = filter(warehouse.has, map(raw_name, RAW_SCHEMAS))
+    counts = count_rows({name: warehouse.read(name) for name in names})
+    return literal_frame(warehouse.spark, counts.items(), "table_name string, row_count bigint")
+
+
 def _watch_csv(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return follow_event_files(Warehouse(spark, arguments.warehouse), arguments.source)
 
@@ -106,15 +139,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", help="a parameter of the job", **pairs)
     run.set_defaults(action=_run)
 
-    build = commands.add_parser("build-csv", parents=[shared], help="build from CSV files")
-    build.add_argument("--source", required=True, help="folder of CSV files")
-    build.add_argument("--warehouse", required=True)
-    build.set_defaults(action=_build_csv)
-
-    watch = commands.add_parser("watch-csv", parents=[shared], help="load new clickstream files")
-    watch.add_argument("--source", required=True, help="folder in which the files land")
-    watch.add_argument("--warehouse", required=True)
-    watch.set_defaults(action=_watch_csv)
+    def into_warehouse(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[shared], help=purpose)
+        command.add_argument("--source", required=True, help="folder of the input")
+        command.add_argument("--warehouse", required=True)
+        command.set_defaults(action=action)
+        return command
+
+    into_warehouse("load-csv", _load_csv, "replace the raw tables from CSV files")
+    into_warehouse("load-parquet", _load_parquet, "replace the raw tables from Parquet tables")
+    into_warehouse("build-csv", _build_csv, "load CSV files and build on them")
+    into_warehouse("watch-csv", _watch_csv, "load the clickstream files that land in a folder")
+    apply = into_warehouse("apply-changes", _apply_changes, "apply the feeds to the raw tables")
+    apply.add_argument("--before", type=date.fromisoformat, help="leave changes from this day on")
+    refresh = into_warehouse("refresh", _refresh, "bring the marts to the start of a day")
+    refresh.add_argument("--today", type=date.fromisoformat, required=True)
 
     compact = commands.add_parser(
         "compact", parents=[shared], help="rewrite merged tables and list unused folders"

@@ -7,7 +7,8 @@ them. Besides the source tables, a definition may use:
 * other definitions, as tables of their name;
 * the shorthands below, applied to a column;
 * a comment ``-- with <table> from <definition>``, which makes it and all that it builds on read
-  that definition in place of the table.
+  that definition in place of the table;
+* a comment ``-- with <table> where <condition>``, which likewise makes them read only some rows.
 """
 
 import re
@@ -37,7 +38,7 @@ _SHORTHANDS = {
 
 _SHORTHAND = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
 _TABLE = re.compile(r"\b(FROM|JOIN) (\w+)")
-_STAND_IN = re.compile(r"^-- with (\w+) from (\w+)$", re.MULTILINE)
+_STAND_IN = re.compile(r"^-- with (\w+) (?:from (\w+)|where (.+))$", re.MULTILINE)
 
 
 def has_definition(name: str) -> bool:
@@ -55,8 +56,11 @@ def definition(name: str) -> str:
         step, text = scope + table, _texts()[table]
         if step not in steps:
             if declared := _STAND_IN.findall(text):
-                stand_ins = {old: include(new, stand_ins, scope) for old, new in declared}
+                for old, new, condition in declared:
+                    rows = include(new or old, stand_ins, scope)
+                    steps[f"{step}_{old}"] = f"SELECT * FROM {rows} WHERE {condition or 'true'}"
                 scope = f"{step}_"
+                stand_ins = {old: scope + old for old, _, _ in declared}
             steps[step] = _TABLE.sub(lambda m: f"{m[1]} {include(m[2], stand_ins, scope)}", text)
         return step
 

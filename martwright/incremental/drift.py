@@ -1,5 +1,7 @@
 """Checking that marts which are kept up from change feeds still equal a full rebuild."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,11 @@ def dq_mart_drift(
 ) -> DataFrame:
     """Apply all outstanding changes to every mart, and count its rows that differ from a rebuild.
 
-    This costs as much as a rebuild, so it is meant as a periodic audit of the cheap upkeep.
+    This costs as much as a rebuild, so it is meant as a periodic audit of the cheap upkeep. If
+    upkeep refuses the changes because the totals already disagree, they stay outstanding and the
+    tables are compared as they stand.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    Upkeep(warehouse, source_dir, [ORDERS, CUSTOMERS, TIERS], _MARTS).merge_feeds()
+    with suppress(checks.DataQualityError):
+        Upkeep(warehouse, source_dir, [ORDERS, CUSTOMERS, TIERS], _MARTS).merge_feeds()
     return warehouse.replace(DRIFT_TABLE, mart_drift(warehouse))

@@ -7,11 +7,15 @@ warehouse has, whichever job applies it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.incremental.marts import DAILY, DIMENSION, FACT, LIFETIME
 from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS
 from martwright.incremental.upkeep import Upkeep
+from martwright.models import staging
 from martwright.models.star import CORE_MARTS
+from martwright.operators.skew import look_up
+from martwright.plans.marts import DAILY, DIMENSION, FACT, LIFETIME
 from martwright.registry import job
+from martwright.storage.buckets import Wanted
+from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Snapshot, Warehouse
 
 # The incremental marts work off a backlog of changes in this many runs.
@@ -96,12 +100,17 @@ def late_dim_rekey(
     warehouse = Warehouse(spark, warehouse_dir)
     upkeep = Upkeep(warehouse, source_dir, [TIERS], CORE_MARTS)
     upkeep.merge_feeds()
-    crm_ids = warehouse.read(TIERS.log_name).select("crm_id").distinct()
+    crm_ids = Wanted.of(warehouse.read(TIERS.log_name), "crm_id")
+    records = staging.CUSTOMERS.apply(crm_ids.rows_in(warehouse, CUSTOMERS.stored_name, "crm_id"))
+    addresses = Wanted.of(materialize(records.select("email")), "email")
 
     def links(tables: Snapshot, when: str) -> DataFrame:
+        versions = crm_ids.narrow(addresses.rows_in(tables, DIMENSION, "email"), "crm_id")
+        versions = materialize(versions.select("customer_key", "crm_id", "tier"))
+        facts = addresses.rows_in(tables, FACT, "customer_email")
         return (
-            tables.read(FACT)
-            .join(tables.read(DIMENSION, crm_ids), "customer_key")
+            look_up(facts, versions, "customer_key", spread_by=F.hash("order_id"))
+            .where(F.col("crm_id").isNotNull())
             .select("order_id", "crm_id", F.struct("customer_key", "tier").alias(when))
         )
 

@@ -1,9 +1,8 @@
 """Bringing stored marts in line with one batch of source changes.
 
-The batch is first reduced to the customers that it touches, and their versions are built afresh.
-Each mart then feeds just the affected rows to the model functions of a full build and merges the
-outcome. What is computed and written therefore grows with the batch, and the tables end up as a
-rebuild would leave them.
+The batch is first reduced to the addresses that it touches. Each mart then feeds just their rows
+to the model functions of a full build and merges the outcome. Only the buckets of these addresses
+and of the changed keys are opened, and the tables end up as a rebuild would leave them.
 """
 
 from functools import partial
@@ -12,191 +11,217 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
+from martwright.functions.money import from_cents, to_cents
 from martwright.functions.times import utc_date
-from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, ChangingSource, surviving
+from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, Accepted, ChangingSource
 from martwright.models import aggregates, customers, staging
-from martwright.models.orders import key_orders, stored_fact
-from martwright.models.star import fresh_star, published_name
+from martwright.models.orders import is_sale, key_orders, stored_fact
 from martwright.operators.frames import union_all
-from martwright.quality import checks, suite
-from martwright.storage.scratch import Materializer, workspace
+from martwright.operators.skew import look_up
+from martwright.plans.marts import (
+    ADDRESS_BOOK,
+    DAILY,
+    DAILY_TALLIES,
+    DIMENSION,
+    FACT,
+    FACT_TOTALS,
+    LIFETIME,
+    LIFETIME_DAY,
+    mark_current,
+)
+from martwright.quality import checks
+from martwright.settings import Settings
+from martwright.storage.buckets import Wanted
+from martwright.storage.scratch import Materializer
+from martwright.storage.tables import bucket_of
 from martwright.storage.warehouse import Snapshot, Transaction
 
-DIMENSION = published_name("dim_customer")
-FACT = published_name("fct_orders")
-DAILY = published_name("agg_revenue_daily")
-LIFETIME = published_name("agg_customer_lifetime")
-DAILY_TALLIES = "state.daily_tallies"
-
 # A day number before all real ones, which also stands for the day of an order without a time.
 _BEGINNING = -(2**31)
 
-Changes = dict[ChangingSource, DataFrame]
+Changes = dict[ChangingSource, Accepted]
 
 
-def refresh_marts(before: Snapshot, after: Transaction, accepted: Changes) -> None:
+def refresh_marts(
+    before: Snapshot, after: Transaction, accepted: Changes, settings: Settings, keep: Materializer
+) -> None:
     """Carry changes that the raw tables of ``after`` have taken in through to all its marts."""
-    if after.has(DIMENSION) or after.has(FACT):
-        with workspace(after.spark) as keep:
-            _Refresh(before, after, accepted, keep).run()
+    _Refresh(before, after, accepted, settings, keep).run()
+    derived = (ADDRESS_BOOK, FACT, DIMENSION, LIFETIME, DAILY, DAILY_TALLIES)
+    mark_current(after, *filter(after.has, derived))
+
+
+def move_recency(transaction: Transaction, settings: Settings) -> None:
+    """Measure every stored customer's recency from today, if it was measured from another day."""
+    today = settings.today
+    if transaction.has(LIFETIME) and transaction.progress.get(LIFETIME_DAY) != today.toordinal():
+        transaction.replace(LIFETIME, aggregates.lifetime_on(transaction.read(LIFETIME), today))
+        transaction.progress[LIFETIME_DAY] = today.toordinal()
+
+
+def count_daily(transaction: Transaction) -> None:
+    """Build daily revenue from the whole fact, with the sums by which batches then correct it."""
+    fact, dimension = transaction.read(FACT), transaction.read(DIMENSION)
+    tallies = aggregates.stored_daily_tallies(fact, dimension)
+    _store_daily(transaction, tallies, _bucket_totals(transaction))
+    mark_current(transaction, DAILY, DAILY_TALLIES)
 
 
 class _Refresh:
     """One batch's effect on the marts."""
 
     def __init__(
-        self, before: Snapshot, after: Transaction, accepted: Changes, keep: Materializer
+        self,
+        before: Snapshot,
+        after: Transaction,
+        accepted: Changes,
+        settings: Settings,
+        keep: Materializer,
     ) -> None:
-        self._before, self._after, self._star = before, after, fresh_star(after)
-        self._keep = keep
-        self._order_changes = accepted.get(ORDERS)
-        self._record_changes = _record_changes(accepted)
-        self._touched = keep(self._find_touched())
-        self._addresses = self._touched.select("email")
-        self._crm_ids = self._touched.select("crm_id").dropna()
-        self._book = keep(self._build_address_book())
+        self._before, self._after, self._settings, self._keep = before, after, settings, keep
+        self._orders = accepted.get(ORDERS)
+        self._records = None
+        touched = []
+        if (record_changes := _record_changes(accepted)) is not None:
+            self._records = self._refresh_address_book(record_changes)
+            touched.append(self._records.select("email"))
+        if self._orders:
+            self._old_orders = staging.ORDERS.apply(self._orders.replaced(before))
+            self._new_orders = staging.ORDERS.apply(self._orders.surviving)
+            both = self._old_orders.union(self._new_orders)
+            touched.append(both.select(F.col("customer_email").alias("email")))
+        self._touched = keep(union_all(touched).distinct())
+        self._addresses = Wanted.of(self._touched, "email")
+        self._book = keep(self._addresses.rows_in(after, ADDRESS_BOOK, "email"))
 
     def run(self) -> None:
-        """Refresh the dimension and the fact, and then the aggregates that read them."""
-        spark, has = self._after.spark, self._after.has
-        versions, facts = in_parallel(
-            spark,
-            lambda: self._refresh_dimension() if has(DIMENSION) else None,
-            lambda: self._refresh_fact() if has(FACT) else None,
-        )
+        """Refresh the fact, and then the marts that read it."""
+        self._refresh_fact()
+        if not self._after.has(DIMENSION):
+            return
+        facts = self._keep(self._addresses.rows_in(self._after, FACT, "customer_email"))
+        guests = customers.guest_emails(facts, self._book)
         steps = {
-            LIFETIME: partial(self._refresh_lifetime, versions),
+            DIMENSION: partial(self._refresh_dimension, guests),
+            LIFETIME: partial(self._refresh_lifetime, guests, facts),
             DAILY: partial(self._refresh_daily, facts),
         }
-        in_parallel(spark, *[step for table, step in steps.items() if has(table)])
+        in_parallel(self._after.spark, *[steps[name] for name in steps if self._after.has(name)])
 
-    def _find_touched(self) -> DataFrame:
-        """Return the old and the new ``email`` of everything that changed.
+    def _refresh_address_book(self, changes: DataFrame) -> DataFrame:
+        """Version the changed records afresh.
 
-        Rows for records have their ``crm_id`` and, as ``rekey_from``, the first day whose orders
-        the change can affect. Rows for orders have their ``date_key``.
+        Returns the old and the new ``email`` of each ``crm_id`` with, as ``rekey_from``, the first
+        day whose orders the change can affect.
         """
-        found = []
-        if self._record_changes is not None:
-            found.append(self._touched_records().selectExpr("*", "bigint(NULL) AS date_key"))
-        if self._order_changes is not None:
-            no_record = ("string(NULL) AS crm_id", "int(NULL) AS rekey_from")
-            found.append(self._touched_order_days().selectExpr("*", *no_record))
-        return union_all(found)
-
-    def _touched_records(self) -> DataFrame:
-        crm_ids = self._record_changes.select("crm_id")
-        states = union_all(
-            staging.CUSTOMERS.apply(tables.read(CUSTOMERS.stored_name, crm_ids))
+        crm_ids = Wanted.of(changes, "crm_id")
+        old, new = (
+            staging.CUSTOMERS.apply(crm_ids.rows_in(tables, CUSTOMERS.stored_name, "crm_id"))
             for tables in (self._before, self._after)
         )
         # What a record says both before and after, as with a new name, moves none of its orders.
-        differs = F.col("count") == 1
-        rekey_from = F.when(differs, _BEGINNING).otherwise(F.col("first_tier_day"))
-        return (
-            states.groupBy("crm_id", "email", *aggregates.BUYER_GRAIN)
+        rekey_from = F.when(F.col("count") == 1, _BEGINNING).otherwise(F.col("first_tier_day"))
+        records = self._keep(
+            old.union(new)
+            .groupBy("crm_id", "email", *aggregates.BUYER_GRAIN)
             .count()
-            .join(self._record_changes, "crm_id")
+            .join(changes.groupBy("crm_id").agg(F.min("day").alias("first_tier_day")), "crm_id")
             .select("crm_id", "email", rekey_from.alias("rekey_from"))
         )
+        tier_log = crm_ids.rows_in(self._after, TIERS.stored_name, "crm_id")
+        entries = customers.tier_entries(staging.TIER_HISTORY.apply(tier_log))
+        versions = customers.member_versions(new, customers.tier_periods(entries))
+        self._after.merge(ADDRESS_BOOK, customers.address_book(new, versions), delete=records)
+        return records
 
-    def _touched_order_days(self) -> DataFrame:
-        old = self._before.read(ORDERS.stored_name, self._order_changes.select("order_id"))
-        date_key = self._star.calendar.key(utc_date("order_timestamp"))
-        return (
-            staging.ORDERS.apply(old.unionByName(surviving(self._order_changes)))
-            .select(F.col("customer_email").alias("email"), date_key.alias("date_key"))
+    def _refresh_fact(self) -> None:
+        """Key the changed orders, and again those that a changed record can affect."""
+        orders = [self._new_orders] if self._orders else []
+        if self._records is not None:
+            orders.append(self._keep(self._orders_to_rekey()))
+        facts = stored_fact(key_orders(union_all(orders), self._book, self._settings.calendar))
+        self._after.merge(FACT, facts, delete=self._old_orders if self._orders else None)
+
+    def _orders_to_rekey(self) -> DataFrame:
+        moved = self._records.dropna().groupBy(F.col("email").alias("customer_email"))
+        first_days = moved.agg(F.min("rekey_from").alias("rekey_from"))
+        facts = self._addresses.rows_in(self._before, FACT, "customer_email")
+        day = F.coalesce(F.unix_date(utc_date("order_timestamp")), F.lit(_BEGINNING))
+        affected = (
+            look_up(facts, first_days, "customer_email", spread_by=F.hash("order_id"))
+            .where(day >= F.col("rekey_from"))
+            .select(*ORDERS.columns)
             .distinct()
         )
+        if self._orders:
+            affected = affected.join(self._orders.changes, "order_id", "left_anti")
+        return affected
 
-    def _build_address_book(self) -> DataFrame:
-        """Version all records that have a touched address, changed or not."""
-        records = self._star.stg_customers.join(
-            self._addresses.toDF("touched"), F.expr("email <=> touched"), "left_semi"
-        )
-        tier_log = self._star.stg_tier_history.join(records, "crm_id", "left_semi")
-        periods = customers.tier_periods(customers.tier_entries(tier_log))
-        return customers.address_book(records, customers.member_versions(records, periods))
-
-    def _refresh_dimension(self) -> DataFrame:
+    def _refresh_dimension(self, guests: DataFrame) -> None:
         """Replace the versions of changed records, and settle which touched address is a guest."""
-        orders = self._star.stg_orders.join(
-            self._addresses, F.expr("customer_email = email"), "left_semi"
-        )
-        versions = customers.customer_dimension(
-            customers.members_of(self._book).join(self._crm_ids, "crm_id", "left_semi"),
-            customers.guest_emails(orders, self._book),
-        )
-        records = self._touched.where(F.col("crm_id").isNotNull())
-        outdated = union_all([records, self._addresses])
-        return self._after.merge(DIMENSION, ["crm_id", "email"], versions, delete=outdated)
-
-    def _refresh_fact(self) -> DataFrame:
-        """Key the changed orders, and again those that a changed record can affect."""
-        changes, orders = self._order_changes, []
-        if changes is not None:
-            orders.append(staging.ORDERS.apply(surviving(changes)))
-        if self._record_changes is not None:
-            day = F.coalesce(F.unix_date(utc_date("order_timestamp")), F.lit(_BEGINNING))
-            affected = self._star.stg_orders.join(
-                self._touched,
-                (F.col("customer_email") == F.col("email")) & (day >= F.col("rekey_from")),
-                "left_semi",
-            )
-            if changes is not None:
-                affected = affected.join(changes, "order_id", "left_anti")
-            orders.append(self._keep(affected))
-        facts = stored_fact(key_orders(union_all(orders), self._book, self._star.calendar))
-        return self._after.merge(FACT, ["order_id"], facts, delete=changes)
-
-    def _refresh_lifetime(self, new_versions: DataFrame) -> None:
+        members = customers.members_of(self._book)
+        changed = members.limit(0) if self._records is None else self._records
+        changed = changed.select("crm_id", "email")
+        members = members.join(changed, "crm_id", "left_semi")
+        versions = customers.customer_dimension(members, guests)
+        self._after.merge(DIMENSION, versions, delete=union_all([changed, self._touched]))
+
+    def _refresh_lifetime(self, guests: DataFrame, facts: DataFrame) -> None:
         """Total the touched addresses again, since a first or last order cannot be subtracted."""
-        rows = aggregates.customer_lifetime(
-            customers.members_of(self._book).unionByName(new_versions.where("is_guest")),
-            self._after.read(FACT, self._addresses.dropna().toDF("customer_email")),
-            self._star.settings.today,
-        )
-        outdated = self._addresses.select(customers.guest_key("email").alias("customer_key"))
-        if self._record_changes is not None:
-            members = self._before.read(LIFETIME, self._crm_ids)
-            outdated = outdated.union(members.select("customer_key"))
-        self._after.merge(LIFETIME, ["customer_key"], rows, delete=outdated)
+        versions = customers.customer_dimension(customers.members_of(self._book), guests)
+        rows = aggregates.customer_lifetime(versions, facts, self._settings.today)
+        outdated = self._addresses.rows_in(self._before, DIMENSION, "email").where("is_current")
+        self._after.merge(LIFETIME, rows, delete=outdated)
 
-    def _refresh_daily(self, new_facts: DataFrame) -> None:
-        """Take back what each touched address contributed on a day, and add what it does now.
+    def _refresh_daily(self, facts: DataFrame) -> None:
+        """Take back what the touched addresses contributed, and add what they do now.
 
         A customer key belongs to one address, so even the distinct customer count can be corrected
         in this way, and no day has to be counted again as a whole.
         """
-        before, after = self._before, self._after
-        cells = (
-            new_facts.select("customer_email", "date_key")
-            .union(self._touched.select("email", "date_key"))
-            .distinct()
-        )
+        before, addresses = self._before, self._addresses
         tallies = aggregates.correct_tallies(
             before.read(DAILY_TALLIES),
             minus=aggregates.stored_daily_tallies(
-                before.read(FACT, cells), before.read(DIMENSION, self._addresses)
+                addresses.rows_in(before, FACT, "customer_email"),
+                addresses.rows_in(before, DIMENSION, "email"),
             ),
-            plus=aggregates.stored_daily_tallies(after.read(FACT, cells), self._book),
-        )
-        daily = aggregates.present_daily(after.replace(DAILY_TALLIES, tallies))
-        in_parallel(
-            after.spark,
-            lambda: after.replace(DAILY, daily),
-            lambda: checks.require(**suite.daily_total_test(daily, after.read(FACT))),
+            plus=aggregates.stored_daily_tallies(facts, self._book),
         )
+        buckets = addresses.buckets(before.layout(FACT))
+        untouched = before.read(FACT_TOTALS).where(~F.col("bucket").isin(buckets))
+        _store_daily(self._after, tallies, untouched.union(_bucket_totals(self._after, buckets)))
 
 
 def _record_changes(accepted: Changes) -> DataFrame | None:
-    """Return each changed ``crm_id`` with the ``first_tier_day`` on which its tier log changed."""
+    """Return the ``crm_id`` of each change, with its ``day`` if it is one of the tier log."""
     days = {CUSTOMERS: "int(NULL)", TIERS: "unix_date(date(valid_from))"}
     changes = [
-        accepted[source].selectExpr("crm_id", f"{day} AS day")
+        accepted[source].changes.selectExpr("crm_id", f"{day} AS day")
         for source, day in days.items()
         if source in accepted
     ]
-    if not changes:
-        return None
-    return union_all(changes).groupBy("crm_id").agg(F.min("day").alias("first_tier_day"))
+    return union_all(changes) if changes else None
+
+
+def _bucket_totals(tables: Snapshot, buckets: list[int] | None = None) -> DataFrame:
+    bucket = bucket_of("customer_email", tables.layout(FACT).buckets).alias("bucket")
+    sales = tables.read(FACT, buckets).where(is_sale())
+    return sales.groupBy(bucket).agg(F.sum(to_cents("net_amount")).alias("cents"))
+
+
+def _store_daily(transaction: Transaction, tallies: DataFrame, totals: DataFrame) -> None:
+    """Store daily revenue, and raise unless it adds up to the totals of the fact's buckets."""
+    tallies, totals = in_parallel(
+        transaction.spark,
+        partial(transaction.replace, DAILY_TALLIES, tallies),
+        partial(transaction.replace, FACT_TOTALS, totals),
+    )
+    daily = aggregates.present_daily(tallies)
+    sold = totals.select(from_cents("cents").alias("net_amount"))
+    mismatch = checks.totals_match("agg_revenue_daily", daily.select("net_revenue"), sold)
+    in_parallel(
+        transaction.spark,
+        lambda: transaction.replace(DAILY, daily),
+        lambda: checks.require(daily_revenue_matches=mismatch),
+    )

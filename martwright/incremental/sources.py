@@ -11,9 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.concurrency import in_parallel
 from martwright.models import staging
 from martwright.models.customers import tier_entries
+from martwright.sources.raw import has_unchecked_keys, raw_name, sound_rows, unsound_rows
 from martwright.sources.schemas import RAW_SCHEMAS
+from martwright.storage.buckets import Wanted, bucketed
+from martwright.storage.scratch import Materializer
 from martwright.storage.warehouse import Snapshot, Transaction
 
 DELETE = "delete"
@@ -25,7 +29,7 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChangingSource:
-    """A raw table, its feed and its key.
+    """A raw table, its feed and its key, by whose first column the table is bucketed.
 
     Attributes:
         clean_snapshot: makes the key of the snapshot's rows comparable and unique.
@@ -38,14 +42,19 @@ class ChangingSource:
     clean_snapshot: Callable[[DataFrame], DataFrame] = _unchanged
     clean_changes: Callable[[DataFrame], DataFrame] = _unchanged
 
+    @property
+    def columns(self) -> list[str]:
+        """The declared columns of the table."""
+        return RAW_SCHEMAS[self.table].names
+
     @property
     def stored_name(self) -> str:
         """The table with the current rows, each with the ``last_change_id`` that made it."""
-        return f"raw.{self.table}"
+        return raw_name(self.table)
 
     @property
     def log_name(self) -> str:
-        """The table with every change that has been applied."""
+        """The table with the key and ``last_change_id`` of every change that was applied."""
         return f"state.{self.feed}"
 
     @property
@@ -56,30 +65,45 @@ class ChangingSource:
     def is_loaded(self, warehouse: Snapshot) -> bool:
         """Tell whether the raw table is ready for changes; a full refresh undoes that."""
         name = self.stored_name
-        return warehouse.has(name) and "last_change_id" in warehouse.read(name).columns
+        return warehouse.has(name) and "last_change_id" in warehouse.read(name, ()).columns
 
     def load(self, transaction: Transaction) -> None:
         """Take the raw table as it stands as the snapshot to which changes will be applied."""
-        snapshot = self.clean_snapshot(transaction.read(self.stored_name))
+        if has_unchecked_keys(transaction, self.table):
+            transaction.replace(f"quarantine.{self.table}", unsound_rows(transaction, self.table))
+        snapshot = self.clean_snapshot(sound_rows(transaction, self.table))
         rows = snapshot.withColumn("last_change_id", F.lit(None).cast("bigint"))
-        stored = transaction.replace(self.stored_name, rows)
-        transaction.clear(self.log_name, stored.withColumn("op", F.lit("")).schema)
+        layout = bucketed(transaction.spark, self.key[0], self.key)
+        transaction.replace(self.stored_name, rows, layout)
+        transaction.clear(self.log_name, rows.select(*self.key, "last_change_id").schema, layout)
 
-    def apply(self, transaction: Transaction, changes: DataFrame) -> DataFrame:
+    def apply(
+        self, transaction: Transaction, changes: DataFrame, keep: Materializer
+    ) -> "Accepted | None":
         """Merge each key's latest change unless a newer one is in, and return those merged."""
-        applied = transaction.read(self.log_name).alias("applied")
+        newer, first_key = self._latest(changes), self.key[0]
+        offered = Wanted.of(self.clean_changes(changes), first_key)
+        if not offered:
+            return None
+        applied = offered.rows_in(transaction, self.log_name, first_key).alias("applied")
         same_key = [f"latest.{column} = applied.{column}" for column in self.key]
         outdone = " AND ".join([*same_key, "latest.last_change_id <= applied.last_change_id"])
-        newer = self._latest(changes).alias("latest").join(applied, F.expr(outdone), "left_anti")
-
-        accepted = transaction.append(self.log_name, newer)
-        deleted = accepted.where(F.col("op") == DELETE)
-        transaction.merge(self.stored_name, self.key, surviving(accepted), delete=deleted)
+        newer = keep(newer.alias("latest").join(applied, F.expr(outdone), "left_anti"))
+        accepted = Accepted(self, newer, Wanted.of(newer, first_key))
+        if not accepted.keys:
+            return None
+
+        deleted = newer.where(F.col("op") == DELETE)
+        in_parallel(
+            transaction.spark,
+            lambda: transaction.append(self.log_name, newer),
+            lambda: transaction.merge(self.stored_name, accepted.surviving, delete=deleted),
+        )
         return accepted
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         """Reduce changes to one per key. Unlike a window, this begins before the shuffle."""
-        values = [name for name in RAW_SCHEMAS[self.table].names if name not in self.key]
+        values = [name for name in self.columns if name not in self.key]
         change = F.struct(*values, F.col("change_id").alias("last_change_id"), "op")
         return (
             self.clean_changes(changes)
@@ -89,9 +113,22 @@ class ChangingSource:
         )
 
 
-def surviving(accepted: DataFrame) -> DataFrame:
-    """Return the rows that accepted changes leave in their table."""
-    return accepted.where(F.col("op") != DELETE).drop("op")
+@dataclass(frozen=True)
+class Accepted:
+    """The changes of one batch that took effect in a source, and the first column of their keys."""
+
+    source: ChangingSource
+    changes: DataFrame
+    keys: Wanted
+
+    @property
+    def surviving(self) -> DataFrame:
+        """The rows that the changes leave in their table."""
+        return self.changes.where(F.col("op") != DELETE).drop("op")
+
+    def replaced(self, before: Snapshot) -> DataFrame:
+        """Return the rows that an earlier state of the table has under :attr:`keys`."""
+        return self.keys.rows_in(before, self.source.stored_name, self.source.key[0])
 
 
 def as_raw_tiers(entries: DataFrame) -> DataFrame:

@@ -1,19 +1,34 @@
 """Starting a warehouse from a snapshot and keeping it current from change feeds."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
-from martwright.incremental.marts import DAILY, DAILY_TALLIES, refresh_marts
-from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, ChangingSource, as_raw_tiers
-from martwright.models import aggregates, staging
-from martwright.models.star import AGGREGATES, CORE_MARTS, published_name, stored_star
-from martwright.plans.build import store_model
-from martwright.plans.publish import define_staging_view, link_sources
+from martwright.incremental.marts import count_daily, move_recency, refresh_marts
+from martwright.incremental.sources import CUSTOMERS, TIERS, ChangingSource, as_raw_tiers
+from martwright.models import customers, staging
+from martwright.models.star import AGGREGATES, CORE_MARTS, fresh_star, published_name
+from martwright.plans.marts import (
+    ADDRESS_BOOK,
+    CLEANED_TIER_LOG,
+    DAILY,
+    DAILY_TALLIES,
+    MART_SOURCES,
+    is_current,
+    mark_current,
+    store_model,
+    upkeep_layout,
+)
+from martwright.plans.publish import define_staging_view
+from martwright.settings import Settings
 from martwright.sources.feeds import BATCHES, interleave, open_feed, rows_of
 from martwright.sources.parquet import read_source
+from martwright.sources.raw import adopt_sources, raw_name
+from martwright.storage.scratch import workspace
 from martwright.storage.warehouse import Snapshot, Transaction, Warehouse
 from martwright.streaming.runner import follow
 
@@ -26,96 +41,144 @@ class Upkeep:
         warehouse: Warehouse,
         source_dir: str,
         sources: Sequence[ChangingSource],
-        marts: Sequence[str] = (),
+        marts: Sequence[str] | None = (),
+        settings: Settings | None = None,
     ) -> None:
-        """Name the ``marts`` that are to be built first if the warehouse lacks them."""
+        """Name the ``marts`` to be kept besides those that are there.
+
+        With None only the raw tables are changed, as is enough before a rebuild.
+        """
         self._warehouse, self._spark = warehouse, warehouse.spark
-        self._source_dir, self._sources, self._marts = source_dir, sources, marts
+        self._source_dir, self._sources = source_dir, sources
+        self._settings = settings or Settings.of(self._spark)
+        self._marts = [] if marts is None else _marts_to_keep(warehouse, marts)
         self._feeds = [source.feed for source in sources]
-        self._start_mark = "-".join(["start", *self._feeds, *marts])
+        self._start_mark = "-".join(["start", *self._feeds, *(marts or ())])
 
-    def follow_feeds(self, batches: int = BATCHES) -> None:
-        """Read the feeds as streams, going on from where an earlier call stopped."""
-        as_stream = partial(open_feed, self._warehouse, self._source_dir, batches=batches)
-        _, *streams = in_parallel(
-            self._spark, self._start, *[partial(as_stream, feed) for feed in self._feeds]
-        )
+    def start(self) -> None:
+        """Load the raw tables that are not ready for changes, and build the marts that are not."""
+        this_commit = self._warehouse.commit_no + 1
+        sources = set(self._sources)
+        if self._marts and sources & {CUSTOMERS, TIERS}:
+            sources |= {CUSTOMERS, TIERS}
+        with self._warehouse.transaction() as transaction:
+            needed = MART_SOURCES if self._marts else [source.table for source in sources]
+            missing = [table for table in needed if not transaction.has(raw_name(table))]
+            adopt_sources(transaction, self._source_dir, missing)
+            _adopt_cleaned_tier_log(transaction)
 
-        def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-            self.apply(transaction, [rows_of(batch, feed) for feed in self._feeds])
+            unloaded = [source for source in sources if not source.is_loaded(transaction)]
+            in_parallel(self._spark, *[partial(source.load, transaction) for source in unloaded])
+            transaction.progress |= {source.load_mark: this_commit for source in unloaded}
+            if self._marts:
+                self._build_outdated(transaction)
+            if transaction.changed or self._start_mark not in transaction.progress:
+                transaction.progress[self._start_mark] = this_commit
 
-        all_feeds = interleave(dict(zip(self._feeds, streams)))
-        follow(self._warehouse, self._stream_name(), all_feeds, apply_batch)
+    def follow_feeds(self, batches: int = BATCHES) -> None:
+        """Read the feeds as streams, going on from where an earlier call stopped."""
+        feeds = self._open_feeds(batches)
+        with self._warehouse.transaction() as transaction:
+            self.apply(transaction, [])
+        follow(self._warehouse, self.name(), feeds, self._apply_interleaved)
 
     def merge_feeds(self) -> None:
         """Apply the whole feeds in one transaction. Changes that are already in are skipped."""
-        self._start()
+        self.start()
         feeds = [read_source(self._spark, self._source_dir, feed) for feed in self._feeds]
         with self._warehouse.transaction() as transaction:
             self.apply(transaction, feeds)
 
+    def apply_due(self, before: date | None) -> None:
+        """Apply, in one transaction, all outstanding changes or those made before a day in UTC.
+
+        Each delivery is read once. Its changes wait in a queue until they are due.
+        """
+        feeds = self._open_feeds(batches=1)
+        queue = "_".join(["state.waiting", *self._feeds])
+
+        def enqueue(transaction: Transaction, batch: DataFrame) -> None:
+            transaction.append(queue, batch)
+
+        follow(self._warehouse, f"queue-{self.name()}", feeds, enqueue, may_watch=False)
+        made_at = F.coalesce(*[f"{feed}.changed_at" for feed in self._feeds])
+        is_due = made_at < F.lit(str(before)).cast("timestamp_ntz") if before else F.lit(True)
+        with self._warehouse.transaction() as transaction:
+            waiting = transaction.read(queue)
+            if waiting.where(is_due).isEmpty():
+                self.apply(transaction, [])
+            else:
+                self._apply_interleaved(transaction, waiting.where(is_due))
+                transaction.replace(queue, waiting.where(~is_due))
+
     def apply(self, transaction: Transaction, changes: Sequence[DataFrame]) -> None:
-        """Apply one batch of changes per source."""
-        steps = [
-            partial(source.apply, transaction, batch)
-            for source, batch in zip(self._sources, changes)
-        ]
-        accepted = dict(zip(self._sources, in_parallel(self._spark, *steps)))
-        refresh_marts(self._warehouse, transaction, accepted)
+        """Apply one batch of changes per source, if any, and move recency to today."""
+        with workspace(self._spark) as keep:
+            steps = [
+                partial(source.apply, transaction, batch, keep)
+                for source, batch in zip(self._sources, changes)
+            ]
+            accepted = {found.source: found for found in in_parallel(self._spark, *steps) if found}
+            if self._marts and accepted:
+                refresh_marts(self._warehouse, transaction, accepted, self._settings, keep)
+        if self._marts:
+            move_recency(transaction, self._settings)
 
     def initial_tables(self) -> Snapshot:
         """Return the tables as they stood before this upkeep first applied changes."""
         return self._warehouse.as_of(self._warehouse.progress[self._start_mark])
 
-    def _stream_name(self) -> str:
-        """Name the stream after its snapshots, so that a full refresh replays the feeds."""
+    def name(self) -> str:
+        """Name the upkeep after its snapshots, so that a reload starts the feeds afresh."""
         progress = self._warehouse.progress
         return "-".join(f"{source.feed}.{progress[source.load_mark]}" for source in self._sources)
 
-    def _start(self) -> None:
-        """Store whatever is missing of the raw tables and the marts."""
-        this_commit = self._warehouse.commit_no + 1
-        with self._warehouse.transaction() as transaction:
-            marts = self._marts_to_keep(transaction)
-            needed = (CUSTOMERS, TIERS, ORDERS) if marts else self._sources
-            missing = [source.table for source in needed if not transaction.has(source.stored_name)]
-            link_sources(transaction, self._source_dir, missing)
-            _adopt_cleaned_tier_log(transaction)
+    def _open_feeds(self, batches: int) -> DataFrame:
+        as_stream = partial(open_feed, self._warehouse, self._source_dir, batches=batches)
+        _, *streams = in_parallel(
+            self._spark, self.start, *[partial(as_stream, feed) for feed in self._feeds]
+        )
+        return interleave(dict(zip(self._feeds, streams)))
+
+    def _apply_interleaved(self, transaction: Transaction, batch: DataFrame) -> None:
+        self.apply(transaction, [rows_of(batch, feed) for feed in self._feeds])
+
+    def _build_outdated(self, transaction: Transaction) -> None:
+        star = fresh_star(transaction)
+        star.settings = self._settings
+        if not is_current(transaction, ADDRESS_BOOK):
+            layout = upkeep_layout(transaction, ADDRESS_BOOK)
+            transaction.replace(ADDRESS_BOOK, star.address_book, layout)
+            mark_current(transaction, ADDRESS_BOOK)
+
+        rebuilt = [
+            mart
+            for mart in self._marts
+            if published_name(mart) != DAILY and not is_current(transaction, published_name(mart))
+        ]
+        if rebuilt:
+            star.use_stored("address_book", transaction.read(ADDRESS_BOOK))
+            star.use_stored("members", customers.members_of(star.address_book))
+        for mart in rebuilt:
+            store_model(transaction, star, mart)
+        counted = is_current(transaction, DAILY) and is_current(transaction, DAILY_TALLIES)
+        if "agg_revenue_daily" in self._marts and not counted:
+            count_daily(transaction)
 
-            unloaded = [source for source in self._sources if not source.is_loaded(transaction)]
-            in_parallel(
-                self._spark,
-                partial(_build_missing, transaction, marts, recount=bool(unloaded)),
-                *[partial(source.load, transaction) for source in unloaded],
-            )
-            transaction.progress |= {source.load_mark: this_commit for source in unloaded}
-            if transaction.changed or self._start_mark not in self._warehouse.progress:
-                transaction.progress[self._start_mark] = this_commit
 
-    def _marts_to_keep(self, tables: Snapshot) -> list[str]:
-        """Return the wanted and the stored marts along with those they read, in build order."""
-        every_mart = (*CORE_MARTS, *AGGREGATES)
-        marts = {*self._marts, *[mart for mart in every_mart if tables.has(published_name(mart))]}
-        if marts & set(AGGREGATES):
-            marts |= set(CORE_MARTS)
-        return [mart for mart in every_mart if mart in marts]
+def _marts_to_keep(tables: Snapshot, wanted: Sequence[str]) -> list[str]:
+    """Return the wanted and the stored marts along with those they read, in build order."""
+    every_mart = (*CORE_MARTS, *AGGREGATES)
+    marts = {*wanted, *[mart for mart in every_mart if tables.has(published_name(mart))]}
+    if marts - {"fct_orders"}:
+        marts |= set(CORE_MARTS)
+    return [mart for mart in every_mart if mart in marts]
 
 
 def _adopt_cleaned_tier_log(transaction: Transaction) -> None:
     """After a build that quarantined tier rows, go on from the log that its marts stand on."""
     cleaned = published_name("stg_tier_history")
     if transaction.has(cleaned):
-        transaction.replace(TIERS.stored_name, as_raw_tiers(transaction.read(cleaned)))
+        if transaction.progress.get(CLEANED_TIER_LOG) == transaction.version(TIERS.stored_name):
+            transaction.replace(TIERS.stored_name, as_raw_tiers(transaction.read(cleaned)))
         define_staging_view(transaction, staging.TIER_HISTORY)
-
-
-def _build_missing(transaction: Transaction, marts: Sequence[str], recount: bool) -> None:
-    """Build the marts that are not there. Daily revenue also needs its tallies to be current."""
-    star = stored_star(transaction)
-    for mart in marts:
-        if mart != "agg_revenue_daily" and not transaction.has(published_name(mart)):
-            store_model(transaction, star, mart)
-    if "agg_revenue_daily" in marts and (recount or not transaction.has(DAILY_TALLIES)):
-        tallies = aggregates.stored_daily_tallies(star.fct_orders, star.dim_customer)
-        tallies = transaction.replace(DAILY_TALLIES, tallies)
-        transaction.replace(DAILY, aggregates.present_daily(tallies))

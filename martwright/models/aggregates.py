@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import from_cents, to_cents, total_cents
@@ -65,7 +65,6 @@ def customer_lifetime(dimension: DataFrame, fact: DataFrame, today: date) -> Dat
             from_cents(F.sum(to_cents("net_amount"))).alias("revenue"),
         )
     )
-    days_idle = F.datediff(literal_date(today), utc_date("last_at")).cast("bigint")
     return (
         dimension.where("is_current")
         .join(sales, "email", "left")
@@ -78,7 +77,7 @@ def customer_lifetime(dimension: DataFrame, fact: DataFrame, today: date) -> Dat
             "acquisition_channel",
             utc_date("first_at").alias("first_order_date"),
             utc_date("last_at").alias("most_recent_order_date"),
-            days_idle.alias("days_since_last_order"),
+            _days_idle(utc_date("last_at"), today).alias("days_since_last_order"),
             F.zeroifnull("orders").alias("lifetime_order_count"),
             F.zeroifnull("revenue").alias("lifetime_net_revenue"),
             (F.col("revenue") / F.col("orders")).alias("average_order_value"),
@@ -86,6 +85,16 @@ def customer_lifetime(dimension: DataFrame, fact: DataFrame, today: date) -> Dat
     )
 
 
+def lifetime_on(lifetime: DataFrame, today: date) -> DataFrame:
+    """Move the rows of :func:`customer_lifetime` to another day, without looking at any order."""
+    days_idle = _days_idle(F.col("most_recent_order_date"), today)
+    return lifetime.withColumn("days_since_last_order", days_idle)
+
+
+def _days_idle(last_order_date: Column, today: date) -> Column:
+    return F.datediff(literal_date(today), last_order_date).cast("bigint")
+
+
 def _tallies_per_buyer(fact: DataFrame, *grain: str) -> DataFrame:
     return (
         fact.where(is_sale())

@@ -73,11 +73,11 @@ def customer_dimension(members: DataFrame, guests: DataFrame) -> DataFrame:
 
 
 def address_book(customers: DataFrame, members: DataFrame) -> DataFrame:
-    """Return all that is needed to key orders: the member versions, and a row per CRM address.
+    """Return all that is needed to key orders: the member versions, and a row per CRM record.
 
     An order whose address is not in the book is a guest's, so guests need not be listed first.
     """
-    addresses = customers.select("email").distinct()
+    addresses = customers.select("crm_id", "email")
     return union_all([members.withColumn("is_version", F.lit(True)), addresses])
 
 
@@ -88,4 +88,4 @@ def members_of(book: DataFrame) -> DataFrame:
 
 def addresses_of(book: DataFrame) -> DataFrame:
     """Return each ``email`` of an :func:`address_book` once, also those that have no version."""
-    return book.where("is_version IS NULL").select("email")
+    return book.where("is_version IS NULL").select("email").distinct()

@@ -9,6 +9,7 @@ from martwright.models import aggregates, customers, orders, staging
 from martwright.models.calendar import date_dimension
 from martwright.settings import Settings
 from martwright.sources.parquet import read_source
+from martwright.sources.raw import raw_name, sound_rows
 from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Snapshot, Warehouse
 
@@ -154,7 +155,21 @@ def open_star(spark: SparkSession, source_dir: str) -> Star:
 
 def fresh_star(warehouse: Snapshot) -> Star:
     """Return the models as they follow from a warehouse's raw tables, ignoring its marts."""
-    return Star(warehouse.spark, lambda table: warehouse.read(f"raw.{table}"))
+    return Star(warehouse.spark, partial(sound_rows, warehouse))
+
+
+def star_to_build(warehouse: Snapshot, source_dir: str) -> Star:
+    """Return the models that a job should store in a warehouse, none taken from a stored mart.
+
+    Raw tables that the warehouse has loaded, or keeps from change feeds, go before the source's.
+    """
+    source = open_star(warehouse.spark, source_dir)
+
+    def raw(table: str) -> DataFrame:
+        is_own = warehouse.owns(raw_name(table))
+        return sound_rows(warehouse, table) if is_own else source.raw(table)
+
+    return Star(warehouse.spark, raw)
 
 
 def stored_star(warehouse: Snapshot) -> Star:

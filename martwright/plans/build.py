@@ -1,9 +1,11 @@
 """Whole-warehouse builds: plain, gated by tests, and resumed after a gate stopped them.
 
-Each build is one transaction, so a stop at any point leaves the earlier tables as they were.
+Each build is one transaction, so a stop at any point leaves the earlier tables as they were. A
+build never changes raw tables that the warehouse has loaded or keeps from feeds: it builds on them,
+and takes only the others from the source, which may also be the warehouse itself.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +14,25 @@ from pyspark.sql import functions as F
 from martwright.concurrency import in_parallel
 from martwright.functions.money import from_cents, to_cents
 from martwright.models.domains import TIERS
-from martwright.models.orders import stored_fact
 from martwright.models.staging import STAGING_MODELS
-from martwright.models.star import AGGREGATES, CORE_MARTS, LAYERS, Star, fresh_star, published_name
+from martwright.models.star import (
+    AGGREGATES,
+    CORE_MARTS,
+    LAYERS,
+    Star,
+    fresh_star,
+    published_name,
+    stored_star,
+)
 from martwright.operators.frames import count_rows, literal_frame, union_all
-from martwright.plans.publish import define_staging_view, link_sources
+from martwright.plans.marts import CLEANED_TIER_LOG, store_model
+from martwright.plans.publish import define_staging_view
 from martwright.quality import suite
 from martwright.registry import job
+from martwright.sources.raw import adopt_sources, has_unchecked_keys, raw_name, unsound_rows
 from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.scratch import materialize
-from martwright.storage.warehouse import Transaction, Warehouse
+from martwright.storage.warehouse import Snapshot, Transaction, Warehouse
 
 STATUS_TABLE = "audit.build_status"
 
@@ -44,9 +55,9 @@ def build_warehouse(
 ) -> DataFrame:
     """Rebuild, test and publish all nine models, and report each one's rows and net total."""
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        link_sources(transaction, source_dir, list(RAW_SCHEMAS))
+        adopt_sources(transaction, source_dir, RAW_SCHEMAS)
         rebuild(transaction)
-    return _describe_published(spark)
+    return _describe(lambda model: spark.table(published_name(model)))
 
 
 @job
@@ -88,6 +99,7 @@ def build_warehouse_resume(
             lambda: transaction.replace("quarantine.tier_history", offending),
         )
         star.use_stored("stg_tier_history", tier_log)
+        transaction.progress[CLEANED_TIER_LOG] = transaction.version(raw_name("raw_tier_history"))
         staging_failures, mart_failures = in_parallel(
             spark,
             lambda: suite.run_tests(transaction, suite.staging_tests(star)),
@@ -98,7 +110,7 @@ def build_warehouse_resume(
 
 def rebuild(transaction: Transaction) -> Star:
     """Build every model from the warehouse's raw tables, and store the results of all tests."""
-    star = fresh_star(transaction)
+    star = _staged(transaction)
     staging_failures, mart_failures = in_parallel(
         transaction.spark,
         lambda: _build_ungated(transaction, star),
@@ -123,10 +135,9 @@ def build_marts(transaction: Transaction, star: Star) -> dict[str, int]:
     return daily | lifetime
 
 
-def store_model(transaction: Transaction, star: Star, model: str) -> None:
-    """Replace a model's table, and let later models read that table."""
-    rows = stored_fact(star.fct_orders) if model == "fct_orders" else getattr(star, model)
-    star.use_stored(model, transaction.replace(published_name(model), rows))
+def describe_stored(tables: Snapshot) -> DataFrame:
+    """Return the layer, kind, rows and net total of every model as one commit left it."""
+    return _describe(partial(getattr, stored_star(tables)))
 
 
 def split_tier_log(tier_log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,6 +160,19 @@ def split_tier_log(tier_log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.drop("row_no"), offending.drop("row_no")
 
 
+def _staged(transaction: Transaction) -> Star:
+    """Return the models to be built, after quarantining loaded rows whose key is unsound."""
+    star = fresh_star(transaction)
+    steps = []
+    for model in STAGING_MODELS:
+        if has_unchecked_keys(transaction, model.source):
+            unsound = unsound_rows(transaction, model.source)
+            steps.append(partial(transaction.replace, f"quarantine.{model.source}", unsound))
+            steps.append(partial(star.keep, model.name))
+    in_parallel(transaction.spark, *steps)
+    return star
+
+
 def _build_ungated(transaction: Transaction, star: Star) -> dict[str, int]:
     """Publish the staging views and the calendar, and return the staging tests' failures."""
     for model in STAGING_MODELS:
@@ -163,8 +187,8 @@ def _build_ungated(transaction: Transaction, star: Star) -> dict[str, int]:
 
 def _build_gated(warehouse: Warehouse, source_dir: str) -> DataFrame:
     with warehouse.transaction() as transaction:
-        link_sources(transaction, source_dir, list(RAW_SCHEMAS))
-        star = fresh_star(transaction)
+        adopt_sources(transaction, source_dir, RAW_SCHEMAS)
+        star = _staged(transaction)
         failures = _build_ungated(transaction, star)
         if any(failures.values()):
             statuses = _built(star, [model for model in LAYERS if model not in GATED_MARTS])
@@ -196,10 +220,10 @@ def _record(
     return stored
 
 
-def _describe_published(spark: SparkSession) -> DataFrame:
+def _describe(read: Callable[[str], DataFrame]) -> DataFrame:
     def describe(model: str, layer: str) -> DataFrame:
         net = F.col(_NET_COLUMNS[model]) if model in _NET_COLUMNS else F.lit(None).cast("double")
-        return spark.table(published_name(model)).select(
+        return read(model).select(
             F.lit(model).alias("model"),
             F.lit(layer).alias("layer"),
             F.lit("view" if layer == "staging" else "table").alias("materialization"),

@@ -1,7 +1,8 @@
 """Loading CSV exports into the raw tables as a full refresh.
 
 The jobs take exports as the line table ``csv_export_lines``. For a folder of CSV files, call
-:func:`load_csv_folder` or :func:`build_from_csv`.
+:func:`load_csv_folder` or :func:`build_from_csv`. Fields go to columns by position, so files whose
+header names other columns are loaded too, but are listed in ``audit.csv_headers``.
 """
 
 from functools import partial
@@ -10,21 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
-from martwright.functions.csv_lines import BAD_SHAPE
 from martwright.models.star import Star
 from martwright.operators.frames import literal_frame, union_all
-from martwright.plans.build import rebuild
+from martwright.plans.build import build_warehouse, describe_stored, rebuild
+from martwright.plans.marts import FACT
 from martwright.registry import job
-from martwright.sources import csv_files
+from martwright.sources import csv_files, raw
 from martwright.sources.csv_detection import detect_columns
+from martwright.sources.csv_files import JudgedLines
 from martwright.sources.parquet import read_source
-from martwright.sources.schemas import RAW_SCHEMAS
-from martwright.storage.scratch import temporary_folder
+from martwright.sources.schemas import PRIMARY_KEYS, RAW_SCHEMAS
+from martwright.storage.scratch import materialize, temporary_folder, workspace
 from martwright.storage.warehouse import Transaction, Warehouse
 
 REJECTED_LINES = "quarantine.csv_lines"
-
-_PRIMARY_KEYS = {"raw_customers": "crm_id", "raw_orders": "order_id"}
+UNEXPECTED_HEADERS = "audit.csv_headers"
 
 
 @job
@@ -34,7 +35,7 @@ def load_raw_csv(
     """Replace the four raw tables from CSV exports, and count files, loaded and rejected rows."""
     export_lines = read_source(spark, source_dir, "csv_export_lines")
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        counts = load_csv_folder(transaction, _unpack(export_lines))
+        counts = load_csv_folder(transaction, _unpack(export_lines), unpacked=True)
     files = export_lines.groupBy("source_table").agg(F.count_distinct("file_name").alias("files"))
     return counts.join(files, "source_table", "left").select(
         "source_table", F.zeroifnull("files").alias("file_count"), "loaded_rows", "rejected_rows"
@@ -47,23 +48,22 @@ def load_orders_csv(
 ) -> DataFrame:
     """Replace the raw orders from their exports, and show what became of every line."""
     table = "raw_orders"
-    records = csv_files.export_records(read_source(spark, source_dir, "csv_export_lines"))
-    parsed = csv_files.parse_lines(records.where(F.col("source_table") == table), table)
-    accepted = csv_files.accepted_rows(parsed, table)
-    rejected = csv_files.rejected_lines(parsed, table)
+    exports = read_source(spark, source_dir, "csv_export_lines")
+    lines = JudgedLines.of(table, exports.where(F.col("source_table") == table), materialize)
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         in_parallel(
             spark,
-            lambda: transaction.replace(f"raw.{table}", accepted),
-            lambda: transaction.replace("quarantine.order_lines", rejected),
+            lambda: raw.load_unchecked(transaction, table, lines.accepted()),
+            lambda: transaction.replace("quarantine.order_lines", lines.rejected()),
+            lambda: transaction.replace("audit.order_headers", lines.unexpected_headers()),
         )
-    return parsed.drop("source_table", "line_text")
+    return lines.records()
 
 
 @job
 def detect_csv_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the columns and types that the CSV exports really have, before declaring a schema."""
-    return detect_columns(read_source(spark, source_dir, "csv_export_lines"))
+    return detect_columns(read_source(spark, source_dir, "csv_export_lines")).drop("position")
 
 
 @job
@@ -72,50 +72,82 @@ def csv_to_revenue_daily(
 ) -> DataFrame:
     """Go from CSV exports to a built and tested warehouse, and return its daily revenue."""
     csv_dir = _unpack(read_source(spark, source_dir, "csv_export_lines"))
-    return build_from_csv(Warehouse(spark, warehouse_dir), csv_dir).agg_revenue_daily
+    return build_from_csv(Warehouse(spark, warehouse_dir), csv_dir, unpacked=True).agg_revenue_daily
+
+
+@job
+def load_then_build(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Refresh a warehouse in two runs, a load from CSV and a rebuild, and describe its tables.
+
+    A warehouse that does not stand yet is first built from the source's raw tables.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.has(FACT):
+        with warehouse.transaction() as transaction:
+            raw.load_missing(transaction, source_dir)
+            rebuild(transaction)
+
+    root = str(warehouse.root)
+    load_raw_csv(spark, source_dir, root)
+    build_warehouse(spark, root, root)
+
+    tables = Warehouse(spark, root)
+    loaded = [
+        tables.read(raw.raw_name(table)).selectExpr(
+            f"'{table}' AS model", "'raw' AS layer", "count(*) AS row_count"
+        )
+        for table in RAW_SCHEMAS
+    ]
+    described = union_all([*loaded, describe_stored(tables)])
+    return described.selectExpr("model AS table_name", "layer", "row_count", "net_total")
 
 
-def build_from_csv(warehouse: Warehouse, csv_dir: str) -> Star:
+def build_from_csv(warehouse: Warehouse, csv_dir: str, unpacked: bool = False) -> Star:
     """Load a folder of exports with sound keys, then build, test and publish every model."""
     with warehouse.transaction() as transaction:
-        load_csv_folder(transaction, csv_dir, enforce_keys=True)
+        load_csv_folder(transaction, csv_dir, enforce_keys=True, unpacked=unpacked)
         return rebuild(transaction)
 
 
 def load_csv_folder(
-    transaction: Transaction, csv_dir: str, enforce_keys: bool = False
+    transaction: Transaction, csv_dir: str, enforce_keys: bool = False, unpacked: bool = False
 ) -> DataFrame:
     """Replace the raw tables and the quarantine of lines; return the row counts of both.
 
-    With ``enforce_keys``, identical rows load once, and customers and orders whose id is missing
-    or stands on differing rows go to ``quarantine.<table>``.
+    Args:
+        transaction: takes the tables. Changes that feeds have applied to them are discarded.
+        csv_dir: the folder of exports. Each file is read once.
+        enforce_keys: load identical rows once, and put customers and orders whose id is missing
+            or stands on differing rows into ``quarantine.<table>``. Otherwise a build does that.
+        unpacked: whether the files come from :func:`csv_files.unpack_exports`.
     """
     spark = transaction.spark
-    parsed = {
-        table: csv_files.parse_lines(csv_files.read_lines(spark, csv_dir, table), table)
-        for table in RAW_SCHEMAS
-    }
-
-    def load(table: str) -> DataFrame:
-        rows = csv_files.accepted_rows(parsed[table], table)
-        if enforce_keys and table in _PRIMARY_KEYS:
-            stored = _load_keyed(transaction, table, rows)
-        else:
-            stored = transaction.replace(f"raw.{table}", rows.distinct() if enforce_keys else rows)
+
+    def judge(table: str) -> JudgedLines:
+        lines = csv_files.read_lines(spark, csv_dir, table)
+        return JudgedLines.of(table, csv_files.with_origin(lines) if unpacked else lines, keep)
+
+    def load(lines: JudgedLines) -> DataFrame:
+        table, rows = lines.table, lines.accepted()
+        stored = raw.load_unchecked(transaction, table, rows.distinct() if enforce_keys else rows)
+        if enforce_keys and table in PRIMARY_KEYS:
+            transaction.replace(f"quarantine.{table}", raw.unsound_rows(transaction, table))
+            stored = transaction.replace(raw.raw_name(table), raw.sound_rows(transaction, table))
         return stored.select(F.lit(table).alias("source_table"), F.lit(True).alias("loaded"))
 
-    def quarantine() -> DataFrame:
-        rejected = [csv_files.rejected_lines(parsed[table], table) for table in parsed]
-        blank = [
-            csv_files.read_blank_lines(spark, csv_dir, table).withColumns(
-                {"reject_reason": F.lit(BAD_SHAPE), "source_table": F.lit(table)}
-            )
-            for table in parsed
-        ]
-        return transaction.replace(REJECTED_LINES, union_all(rejected + blank))
-
-    stored = in_parallel(spark, quarantine, *[partial(load, table) for table in parsed])
-    every_table = literal_frame(spark, [(table,) for table in parsed], "source_table string")
+    with workspace(spark) as keep:
+        judged = in_parallel(spark, *[partial(judge, table) for table in RAW_SCHEMAS])
+        headers = union_all(lines.unexpected_headers() for lines in judged)
+        rejected = union_all(lines.rejected() for lines in judged)
+        _, *stored = in_parallel(
+            spark,
+            partial(transaction.replace, UNEXPECTED_HEADERS, headers),
+            partial(transaction.replace, REJECTED_LINES, rejected),
+            *[partial(load, lines) for lines in judged],
+        )
+    every_table = literal_frame(spark, [(table,) for table in RAW_SCHEMAS], "source_table string")
     return (
         union_all([every_table, *stored])
         .groupBy("source_table")
@@ -125,23 +157,6 @@ def load_csv_folder(
     )
 
 
-def _load_keyed(transaction: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    """Store one row per id whose rows all agree, and quarantine the rows of other ids."""
-    key, whole_row = _PRIMARY_KEYS[table], F.struct(*rows.columns)
-    agreed = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(whole_row).alias("lowest"), F.max(whole_row).alias("highest"))
-        .where("lowest = highest")
-        .select("lowest.*")
-    )
-    stored = transaction.replace(f"raw.{table}", agreed)
-    reason = F.when(F.col(key).isNull(), "missing_key").otherwise("repeated_key")
-    others = rows.join(stored, key, "left_anti").distinct().withColumn("reject_reason", reason)
-    transaction.replace(f"quarantine.{table}", others)
-    return stored
-
-
 def _unpack(export_lines: DataFrame) -> str:
     """Lay the exports of a line table out as a folder of CSV files, and return its path."""
     spark = export_lines.sparkSession

@@ -1,7 +1,8 @@
-"""Jobs that build and publish one model each, straight from the raw tables."""
+"""Jobs that build and publish one model each, straight from the raw tables.
 
-from collections.abc import Sequence
-from functools import partial
+Those are the warehouse's own where it has loaded them or follows their feeds, and otherwise the
+source's.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,26 +10,19 @@ from martwright.concurrency import in_parallel
 from martwright.models import aggregates, staging
 from martwright.models.orders import stored_fact
 from martwright.models.staging import StagingModel
-from martwright.models.star import open_star, published_name
+from martwright.models.star import open_star, published_name, star_to_build
+from martwright.plans.marts import store_rows
 from martwright.quality import checks, suite
 from martwright.registry import job
-from martwright.sources.parquet import check_source, source_path
-from martwright.sources.schemas import SCHEMAS
-from martwright.storage.scratch import materialize
+from martwright.sources.raw import adopt_sources, sound_relation
+from martwright.storage.scratch import workspace
 from martwright.storage.warehouse import Transaction, Warehouse
 
 
-def link_sources(transaction: Transaction, source_dir: str, tables: Sequence[str]) -> None:
-    """Check Parquet sources against their schemas and make them tables of namespace ``raw``."""
-    spark = transaction.spark
-    in_parallel(spark, *[partial(check_source, spark, source_dir, table) for table in tables])
-    for table in tables:
-        transaction.link(f"raw.{table}", SCHEMAS[table], source_path(spark, source_dir, table))
-
-
 def define_staging_view(transaction: Transaction, model: StagingModel) -> None:
     """Publish a staging model as a view over its raw table."""
-    transaction.define_view(published_name(model.name), model.sql(f"raw.{model.source}"))
+    query = model.sql(sound_relation(transaction, model.source))
+    transaction.define_view(published_name(model.name), query)
 
 
 @job
@@ -72,15 +66,17 @@ def dim_customer(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish the customer dimension: a row per member and tier period, and a row per guest."""
-    dimension = open_star(spark, source_dir).dim_customer
-    return Warehouse(spark, warehouse_dir).replace(published_name("dim_customer"), dimension)
+    with Warehouse(spark, warehouse_dir).transaction() as transaction:
+        dimension = star_to_build(transaction, source_dir).dim_customer
+        return store_rows(transaction, "dim_customer", dimension)
 
 
 @job
 def fct_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the order fact, keyed to the calendar and to the customer version of each day."""
-    fact = stored_fact(open_star(spark, source_dir).fct_orders)
-    return Warehouse(spark, warehouse_dir).replace(published_name("fct_orders"), fact)
+    with Warehouse(spark, warehouse_dir).transaction() as transaction:
+        fact = stored_fact(star_to_build(transaction, source_dir).fct_orders)
+        return store_rows(transaction, "fct_orders", fact)
 
 
 @job
@@ -89,10 +85,9 @@ def agg_revenue_daily(
 ) -> DataFrame:
     """Publish revenue by day, acquisition channel and region, if it adds up to the fact's."""
     columns = (*aggregates.DAILY_GRAIN, "customer_key", "net_amount", "status")
-    sales = materialize(open_star(spark, source_dir).wide_sales.select(*columns))
-    with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        daily = aggregates.daily_revenue(sales)
-        daily = transaction.replace(published_name("agg_revenue_daily"), daily)
+    with workspace(spark) as keep, Warehouse(spark, warehouse_dir).transaction() as transaction:
+        sales = keep(star_to_build(transaction, source_dir).wide_sales.select(*columns))
+        daily = store_rows(transaction, "agg_revenue_daily", aggregates.daily_revenue(sales))
         checks.require(**suite.daily_total_test(daily, sales))
     return daily
 
@@ -107,13 +102,13 @@ def agg_customer_lifetime(
     fact's. That is a finding about the sources, so it goes to ``audit.lifetime_total`` and does not
     hold the table back.
     """
-    star = open_star(spark, source_dir)
-    star.keep("members")
     columns = ("customer_email", "order_timestamp", "net_amount", "status")
-    sales = materialize(star.sales.select(*columns))
-    with Warehouse(spark, warehouse_dir).transaction() as transaction:
+    with workspace(spark) as keep, Warehouse(spark, warehouse_dir).transaction() as transaction:
+        star = star_to_build(transaction, source_dir)
+        star.keep("members")
+        sales = keep(star.sales.select(*columns))
         lifetime = aggregates.customer_lifetime(star.dim_customer, sales, star.settings.today)
-        lifetime = transaction.replace(published_name("agg_customer_lifetime"), lifetime)
+        lifetime = store_rows(transaction, "agg_customer_lifetime", lifetime)
         totals = {"agg_customer_lifetime": lifetime.select("lifetime_net_revenue")}
         comparison = checks.compare_totals(totals, sales)
         in_parallel(
@@ -126,6 +121,6 @@ def agg_customer_lifetime(
 
 def _publish_staging(warehouse: Warehouse, source_dir: str, model: StagingModel) -> DataFrame:
     with warehouse.transaction() as transaction:
-        link_sources(transaction, source_dir, [model.source])
+        adopt_sources(transaction, source_dir, [model.source])
         define_staging_view(transaction, model)
     return warehouse.spark.table(published_name(model.name))

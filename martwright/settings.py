@@ -20,13 +20,13 @@ class Settings:
             a rebuild gives the same tables.
         trigger_interval: how often streaming jobs look for new input, such as ``"1 minute"``.
             Without it they work through what has arrived and stop.
-        max_files_per_batch: the most files that a stream takes from one source in one batch.
+        files_per_batch: how many waiting files a stream takes from each source in one batch.
     """
 
     calendar: Calendar = Calendar(date(2024, 1, 1), date(2026, 12, 31))
     today: date = date(2026, 6, 1)
     trigger_interval: str | None = None
-    max_files_per_batch: int = 10_000
+    files_per_batch: int = 8
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":
@@ -44,5 +44,5 @@ class Settings:
             ),
             today=day("today", cls.today),
             trigger_interval=text("triggerInterval"),
-            max_files_per_batch=int(text("maxFilesPerBatch") or cls.max_files_per_batch),
+            files_per_batch=int(text("filesPerBatch") or cls.files_per_batch),
         )

@@ -10,9 +10,15 @@ from martwright.sources.csv_files import export_records
 # A type is chosen if at least this share of the values fit it, so a few typos do not spoil it.
 MIN_FIT_PERCENT = 90
 
+_NUMBERS = {"bigint": r"-?\d{1,18}", "double": csv_lines.DECIMAL_NUMBER}
+_PARSERS = {"date": parse_date, "timestamp": parse_timestamp}
+
 
 def detect_columns(export_lines: DataFrame) -> DataFrame:
-    """Return each source's columns with the narrowest type that fits, and the misfits' count."""
+    """Return each source's columns with the narrowest type that fits, and the misfits' count.
+
+    A column's ``position`` is the lowest that it has in any header.
+    """
     fits = _type_tests("value")
     header_lines = export_lines.where(F.col("line_no") == 1).withColumn(
         "line_text", F.regexp_replace("line_text", r"\A\x{FEFF}", "")
@@ -32,7 +38,10 @@ def detect_columns(export_lines: DataFrame) -> DataFrame:
     totals = (
         columns.join(tallies, place, "left")
         .groupBy("source_table", F.col("value").alias("column_name"))
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("value_count", *fits)])
+        .agg(
+            F.min("position").alias("position"),
+            *[F.zeroifnull(F.sum(name)).alias(name) for name in ("value_count", *fits)],
+        )
     )
 
     values = F.col("value_count")
@@ -49,16 +58,22 @@ def detect_columns(export_lines: DataFrame) -> DataFrame:
         F.coalesce("type.name", F.lit("string")).alias("detected_type"),
         "value_count",
         F.zeroifnull("type.misfits").alias("misfit_count"),
+        "position",
     )
 
 
+def typed(text: str, type_name: str) -> Column:
+    """Read a column of texts as a detected type; a text that does not fit gives null."""
+    if type_name in _NUMBERS:
+        return F.when(_type_tests(text)[type_name], F.col(text).try_cast(type_name))
+    return F.expr(_PARSERS[type_name](text)) if type_name in _PARSERS else F.col(text)
+
+
 def _type_tests(value: str) -> dict[str, Column]:
     """Return, narrowest type first, the condition under which a value fits it."""
     return {
-        "bigint": F.col(value).rlike(r"\A-?\d{1,18}\z"),
-        "double": F.col(value).rlike(rf"\A{csv_lines.DECIMAL_NUMBER}\z"),
-        "date": F.expr(parse_date(value)).isNotNull(),
-        "timestamp": F.expr(parse_timestamp(value)).isNotNull(),
+        **{name: F.col(value).rlike(rf"\A{shape}\z") for name, shape in _NUMBERS.items()},
+        **{name: F.expr(parse(value)).isNotNull() for name, parse in _PARSERS.items()},
     }
 
 

@@ -5,118 +5,130 @@ the table's name: ``raw_orders.csv``, ``raw_orders_00017.csv`` or ``raw_orders/m
 file starts with a header line, and no record spans lines, so many tasks can share one large file.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from martwright.functions import csv_lines
-from martwright.operators.frames import compute_once, empty_frame
+from martwright.operators.frames import empty_frame
+from martwright.operators.skew import look_up
 from martwright.session import plain_listing
 from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.paths import SharedPath
-
-_LINE = StructType([StructField("line_text", StringType())])
-_LINE_OF_FILE = StructType([StructField("file_name", StringType()), *_LINE])
-
-# These make the CSV reader skip each file's header and hand over the other lines unsplit, since
-# that separator never occurs.
-_WHOLE_LINES = {
-    "header": True,
-    "sep": "\x1f\x1e\x1d\x1c",
-    "quote": "",
-    "lineSep": "\n",
-    "recursiveFileLookup": True,
-}
-
-# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
-_ROW_IN_TASK = 2**33 - 1
+from martwright.storage.scratch import Materializer
+
+_ORIGIN = ("file_name", "line_no", "line_text")
+
+
+@dataclass(frozen=True)
+class JudgedLines:
+    """A table's lines, read once and stored with their origin and any ``reject_reason``."""
+
+    table: str
+    lines: DataFrame
+
+    @classmethod
+    def of(cls, table: str, lines: DataFrame, keep: Materializer) -> "JudgedLines":
+        """Judge the lines of :func:`file_lines`, or lines that already have their ``line_no``."""
+        reason = csv_lines.reject_reason(F.col("line_text"), RAW_SCHEMAS[table])
+        judged = lines.withColumn("reject_reason", reason)
+        return cls(table, keep(judged) if "line_no" in lines.columns else _number(judged, keep))
+
+    def records(self) -> DataFrame:
+        """Return each record with the table's columns, which are null if it is rejected."""
+        fields = F.when(F.col("reject_reason").isNull(), csv_lines.split_fields(F.col("line_text")))
+        values = [
+            csv_lines.field_value(F.get("fields", position)).cast(field.dataType).alias(field.name)
+            for position, field in enumerate(RAW_SCHEMAS[self.table])
+        ]
+        split = export_records(self.lines).withColumn("fields", fields)
+        return split.select("file_name", "line_no", *values, "reject_reason")
+
+    def accepted(self) -> DataFrame:
+        """Return the sound records, as rows of the raw table."""
+        return self.records().where("reject_reason IS NULL").select(*RAW_SCHEMAS[self.table].names)
+
+    def rejected(self) -> DataFrame:
+        """Return the other records, with their origin, their text and the reason."""
+        rejected = export_records(self.lines).where("reject_reason IS NOT NULL")
+        return rejected.select(self._source(), *_ORIGIN, "reject_reason")
+
+    def unexpected_headers(self) -> DataFrame:
+        """Return the headers that do not name the table's columns in their order."""
+        names = header_names(F.col("line_text"))
+        differing = self.lines.where(
+            (F.col("line_no") == 1) & ~names.eqNullSafe(F.lit(RAW_SCHEMAS[self.table].names))
+        )
+        return differing.select(self._source(), "file_name", F.col("line_text").alias("header"))
+
+    def _source(self) -> Column:
+        return F.lit(self.table).alias("source_table")
+
+
+def file_lines(reader: DataFrameReader | DataStreamReader, files: str) -> DataFrame:
+    """Return ``file_name`` and ``line_text`` of all lines, and where their task's piece starts."""
+    line = F.col("value")
+    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return reader.text(files, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("piece_start"),
+        without_line_end.alias("line_text"),
+    )
 
 
 def read_lines(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
-    """Return ``file_name`` and ``line_text`` of the lines after the header in a table's files."""
-    if not (files := _files_of(spark, csv_dir, table)):
-        return empty_frame(spark, _LINE_OF_FILE)
-    with plain_listing(spark):
-        return _with_file_name(spark.read.schema(_LINE).options(**_WHOLE_LINES).csv(files))
-
-
-def read_blank_lines(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
-    """Return the lines of nothing but blanks, which :func:`read_lines` skips as if empty."""
-    if not (files := _files_of(spark, csv_dir, table)):
-        return empty_frame(spark, _LINE_OF_FILE)
+    """Return the :func:`file_lines` of a table's files in a folder of exports."""
+    folder, pattern = SharedPath(spark, csv_dir), f"*{table}*"
+    if not folder.count(pattern):
+        columns = "file_name string, piece_start bigint, line_text string"
+        return empty_frame(spark, StructType.fromDDL(columns))
     with plain_listing(spark):
-        lines = spark.read.schema(_LINE).text(files, lineSep="\n", recursiveFileLookup=True)
-    return _with_file_name(lines.where(r"line_text < '!' AND line_text RLIKE r'\A[\x00- ]+\z'"))
+        return file_lines(spark.read, str(folder / pattern))
 
 
-def stream_lines(reader: DataStreamReader, watched_dir: str) -> DataFrame:
-    """Like :func:`read_lines`, for the files of one table as they land in a folder.
-
-    Deliveries are small, so each file is read whole by one task, which also keeps blank lines.
-    """
-    return _with_file_name(
-        reader.schema(_LINE).options(**_WHOLE_LINES, multiLine=True).csv(watched_dir)
-    )
-
-
-def parse_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Add a table's declared columns and a ``reject_reason``; a rejected line has only nulls."""
-    schema, line = RAW_SCHEMAS[table], F.col("line_text")
-    accepted = F.col("reject_reason").isNull()
-    values = [
-        csv_lines.field_value(F.get("fields", position)).cast(field.dataType).alias(field.name)
-        for position, field in enumerate(schema)
-    ]
-    judged = lines.withColumn("reject_reason", csv_lines.reject_reason(line, schema))
-    return (
-        compute_once(judged, "reject_reason")
-        .withColumn("fields", F.when(accepted, csv_lines.split_fields(line)))
-        .select(*lines.columns, *values, "reject_reason")
-    )
-
-
-def accepted_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """Return the records among parsed lines, as rows of the raw table."""
-    return parsed.where(F.col("reject_reason").isNull()).select(*RAW_SCHEMAS[table].names)
-
-
-def rejected_lines(parsed: DataFrame, table: str) -> DataFrame:
-    """Return the other lines, with their origin, their text and the reason."""
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).drop(*RAW_SCHEMAS[table].names)
-    return rejected.withColumn("source_table", F.lit(table))
+def header_names(line: Column) -> Column:
+    """Return the names in a header line, or null if its quoting is unsound."""
+    text = F.regexp_replace(line, r"\A\x{FEFF}", "")
+    names = F.transform(csv_lines.split_fields(text), csv_lines.field_value)
+    return F.when((text != "") & csv_lines.has_sound_quoting(text), names)
 
 
 def export_records(export_lines: DataFrame) -> DataFrame:
-    """Return the lines of a line table that are neither headers nor empty."""
+    """Return the numbered lines that are neither headers nor empty."""
     return export_lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
 
 def unpack_exports(export_lines: DataFrame, table: str, folder: SharedPath) -> None:
-    """Write one table's records from a line table as CSV files into a new folder.
+    """Write one table's lines from a line table as CSV files into a new folder.
 
-    Neither the order of records nor their grouping into files affects a load. Each task therefore
-    writes the lines that it has under a header of its own, and nothing is shuffled.
+    Each line gets two leading fields, the export and the line number that it came from. So every
+    task can write the lines that it has, nothing is shuffled, and a record can still be traced.
     """
-    header = ",".join(RAW_SCHEMAS[table].names) + "\n"
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
-    (
-        export_records(export_lines)
-        .where(F.col("source_table") == table)
-        .select(F.concat(F.when(opens_file, header).otherwise(""), "line_text"))
-        .write.option("maxRecordsPerFile", 0)
-        .text(str(folder))
-    )
+    lines = export_lines.where((F.col("source_table") == table) & F.col("line_text").isNotNull())
+    traced = F.concat_ws(",", F.url_encode("file_name"), "line_no", "line_text")
+    lines.select(traced).write.text(str(folder))
 
 
-def _files_of(spark: SparkSession, csv_dir: str, table: str) -> str | None:
-    folder, pattern = SharedPath(spark, csv_dir), f"*{table}*"
-    return str(folder / pattern) if folder.count(pattern) else None
+def with_origin(unpacked_lines: DataFrame) -> DataFrame:
+    """Give the :func:`file_lines` of :func:`unpack_exports` back their export and line number."""
+    fields = F.split("line_text", ",", 3)
+    return unpacked_lines.select(F.url_decode(fields[0]), fields[1].cast("bigint"), fields[2]).toDF(
+        *_ORIGIN
+    )
 
 
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    line = F.col("line_text")
-    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"), without_line_end.alias("line_text")
-    ).where(line != "")
+def _number(lines: DataFrame, keep: Materializer) -> DataFrame:
+    """Store lines and add their ``line_no``: a task counts its own, and the pieces are added up."""
+    piece = F.struct("file_name", "piece_start").alias("piece")
+    counted = keep(lines.select("*", piece, F.monotonically_increasing_id().alias("row_no")))
+    in_file = Window.partitionBy("piece.file_name").orderBy("piece.piece_start")
+    shifts = keep(
+        counted.groupBy("piece")
+        .agg(F.count("*").alias("lines"), F.max("row_no").alias("last_row_no"))
+        .select("piece", (F.sum("lines").over(in_file) - F.col("last_row_no")).alias("shift"))
+    )
+    shifted = look_up(counted, shifts, "piece", spread_by=F.col("row_no"))
+    return shifted.withColumn("line_no", F.col("row_no") + F.col("shift"))

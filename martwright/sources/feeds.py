@@ -1,9 +1,8 @@
 """Source tables read as streams."""
 
-import math
-import time
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +15,10 @@ from martwright.sources.schemas import SCHEMAS
 from martwright.storage.paths import SharedPath
 from martwright.storage.warehouse import Warehouse
 
-# A backlog is worked off in about this many batches, unless a job asks for another number, so
-# that a stop costs only part of the work.
+# A source that is one file is worked off in this many batches, unless a job asks for another
+# number, so that a stop costs only part of the work.
 BATCHES = 3
 
-# A batch of a replayed file is cut into a piece per core, as far as each gets this many rows.
-_MIN_PIECE_ROWS = 20_000
-
 
 class LandingZone:
     """A folder of the warehouse that a stream watches, and in which deliveries appear whole."""
@@ -44,31 +40,24 @@ def open_feed(
 ) -> DataFrame:
     """Return a source table as a stream with its declared schema.
 
-    A table that is a folder is watched where it lies, and files added later are picked up. A table
-    that is one file is replayed: it is first cut into pieces, in the order of its rows, since a
-    file cannot be spread over batches.
+    A table that is a folder is watched where it lies, and files added later are picked up. Spark
+    cannot spread a single file over batches, so such a table is first cut into equal runs of its
+    rows, each of as many files as a batch takes.
     """
     spark = warehouse.spark
-    watched, rows = source_path(spark, source_dir, table), read_source(spark, source_dir, table)
+    watched = source_path(spark, source_dir, table)
     if watched.is_file():
-        zone, delivery = LandingZone(warehouse, table), watched.fingerprint()
-        zone.deliver(delivery, lambda folder: _cut(rows, folder, batches))
-        watched, files = zone.folder, (zone.folder / delivery).count("*.parquet")
-    else:
-        files = len(rows.inputFiles())
-    return file_stream(spark, files, batches).schema(SCHEMAS[table]).parquet(str(watched))
-
-
-def file_stream(spark: SparkSession, backlog: int, batches: int = BATCHES) -> DataStreamReader:
-    """Return a reader for the files below a folder, of which ``backlog`` are there already."""
-    settings = Settings.of(spark)
-    limit = settings.max_files_per_batch
-    if not settings.trigger_interval:
-        limit = min(limit, max(1, math.ceil(backlog / batches)))
+        zone, rows = LandingZone(warehouse, table), read_source(spark, source_dir, table)
+        zone.deliver(watched.fingerprint(), partial(_cut, rows, batches))
+        watched = zone.folder
+    return file_stream(spark).schema(SCHEMAS[table]).parquet(str(watched))
+
+
+def file_stream(spark: SparkSession, in_batches: bool = True) -> DataStreamReader:
+    """Return a reader for the files below a folder, oldest first."""
+    limit = {"maxFilesPerTrigger": Settings.of(spark).files_per_batch} if in_batches else {}
     # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(
-        recursiveFileLookup=True, maxFilesPerTrigger=limit, maxFileAge="36500d"
-    )
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
 
 
 def interleave(streams: dict[str, DataFrame]) -> DataFrame:
@@ -81,10 +70,8 @@ def rows_of(batch: DataFrame, stream: str) -> DataFrame:
     return batch.where(F.col(stream).isNotNull()).select(f"{stream}.*")
 
 
-def _cut(rows: DataFrame, folder: SharedPath, batches: int) -> None:
-    batch_rows, cores = rows.count() / batches, rows.sparkSession.sparkContext.defaultParallelism
-    pieces = max(1, min(cores, batch_rows // _MIN_PIECE_ROWS))
-    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(str(folder))
-    files = folder.glob("*.parquet")
-    for second, file in enumerate(files, start=int(time.time()) - len(files)):
-        file.set_modified(second * 1000)
+def _cut(rows: DataFrame, batches: int, folder: SharedPath) -> None:
+    batch_of_row = F.expr(f"_metadata.row_index * {batches} DIV {max(rows.count(), 1)}")
+    files = Settings.of(rows.sparkSession).files_per_batch
+    for batch in range(batches):
+        rows.where(batch_of_row == batch).repartition(files).write.parquet(str(folder / str(batch)))

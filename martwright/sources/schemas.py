@@ -67,8 +67,14 @@ SCHEMAS = {
     "csv_export_lines": _schema(
         file_name=_TEXT, line_no=LongType(), source_table=_TEXT, line_text=_TEXT
     ),
+    "web_event_deliveries": _schema(
+        delivery_id=LongType(), event_id=_TEXT, arrived_at=TimestampNTZType()
+    ),
 }
 
+# The column that must be filled and unique, in the raw tables that have one.
+PRIMARY_KEYS = {"raw_customers": "crm_id", "raw_orders": "order_id"}
+
 
 def check_schema(table: str, found: StructType) -> None:
     """Raise unless ``found`` has every declared column of the table. Further columns are fine."""

@@ -51,13 +51,17 @@ def publish(
 
 
 def _publish_rows(spark: SparkSession, name: str, files: TableFiles) -> None:
-    """Publish a table; one with change sets becomes a view of its current rows."""
+    """Publish a table.
+
+    One that has a key is a view of its current rows, whether or not it has change sets just now.
+    So a merge or a compaction only repoints the table below it, and the name never vanishes.
+    """
     table = files.table
-    if not table.change_sets:
-        _publish_table(spark, name, table.schema, files.pattern())
+    if not table.layout.key:
+        _publish_table(spark, name, table.schema, files)
         return
     log = f"{name}_with_changes"
-    _publish_table(spark, log, table.change_schema, files.pattern())
+    _publish_table(spark, log, table.change_schema, files)
     _publish_view(
         spark,
         name,
@@ -66,20 +70,18 @@ def _publish_rows(spark: SparkSession, name: str, files: TableFiles) -> None:
     )
 
 
-def _publish_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
+def _publish_table(spark: SparkSession, name: str, schema: StructType, files: TableFiles) -> None:
     """Point a table name at Parquet files, in one step if its columns stay the same."""
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    note = f"{_OWNER_NOTE}, layout {hashlib.sha256(columns.encode()).hexdigest()[:12]}"
+    definition = f"({columns}) USING parquet OPTIONS ({files.table.read_option} true)"
+    note, location = _note(definition), _quoted(files.pattern())
     entry = _own_entry(spark, name)
     if entry and entry.description == note:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         return
     if entry:
         spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (ignoreInvalidPartitionPaths true)"
-        f" COMMENT '{note}' LOCATION {_quoted(location)}"
-    )
+    spark.sql(f"CREATE TABLE {name} {definition} COMMENT '{note}' LOCATION {location}")
 
 
 def _publish_view(spark: SparkSession, name: str, query: str) -> None:
@@ -89,6 +91,10 @@ def _publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_OWNER_NOTE}' AS {query}")
 
 
+def _note(definition: str) -> str:
+    return f"{_OWNER_NOTE}, layout {hashlib.sha256(definition.encode()).hexdigest()[:12]}"
+
+
 def _own_entry(spark: SparkSession, name: str) -> Table | None:
     if not spark.catalog.tableExists(name):
         return None

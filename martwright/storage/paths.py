@@ -95,15 +95,11 @@ class SharedPath:
             raise FileExistsError(str(target))
 
     def fingerprint(self) -> str:
-        """Return a short text that changes when another file takes this one's place."""
+        """Return a short text that changes when a file is replaced or a folder gets other files."""
         status = self._files.getFileStatus(self._path)
-        identity = f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+        identity = f"{status.getPath().toString()} {self.size()} {status.getModificationTime()}"
         return hashlib.sha256(identity.encode()).hexdigest()[:16]
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, by which a file stream orders its input."""
-        self._files.setTimes(self._path, epoch_millis, -1)
-
     @cached_property
     def _path(self):
         return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)

@@ -5,18 +5,65 @@ and the deleted keys, numbered in ``_change_no``. A row is current unless a late
 its key, so a merge costs what it changes and not what the table holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from martwright.operators.frames import empty_frame, join_null_safe, union_all
+from martwright.operators.frames import empty_frame, union_all
 from martwright.session import plain_listing
+from martwright.storage.paths import SharedPath
 
+# What Spark calls the partition of rows that have no value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_BUCKET = "bucket"
 _CHANGE_FIELDS = [StructField("_change_no", IntegerType()), StructField("_deleted", BooleanType())]
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """Return the hash bucket of a column's value, null included."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets))
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are identified and arranged.
+
+    Attributes:
+        key: the columns by which a merge replaces rows.
+        partition_by: the column that decides in which subfolder a row lies, if any.
+        buckets: the number of subfolders into which that column is hashed, or 0 for one per value.
+        order_by: the columns by which each file of a partition is sorted.
+    """
+
+    key: Sequence[str] = ()
+    partition_by: str | None = None
+    buckets: int = 0
+    order_by: Sequence[str] = ()
+
+    @property
+    def folder_column(self) -> str | None:
+        """The name that the subfolders carry. A bucket is no column of the table."""
+        return _BUCKET if self.buckets else self.partition_by
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """Arrange rows so that a task writes few partitions, yet a large one has many tasks."""
+        if not self.partition_by:
+            return rows.write
+        if self.buckets:
+            bucket = bucket_of(self.partition_by, self.buckets)
+            rows = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        else:
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(tasks, self.partition_by, F.hash(*rows.columns))
+        in_order = rows.sortWithinPartitions(self.folder_column, *self.order_by)
+        return in_order.write.partitionBy(self.folder_column)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -24,27 +71,25 @@ class StoredTable:
 
     Attributes:
         columns: the table's schema as JSON.
+        layout: its key and partitions.
         folders: the names of the folders with loaded and appended rows.
         change_sets: the names of the folders with merged changes.
-        merges: the number of the last merge.
-        key: the columns by which changes replace rows.
-        partition_by: the column that has a subfolder per value, if any.
+        version: a number that grows whenever the rows may have changed.
         linked_dir: where the folders lie, if that is outside the warehouse.
     """
 
     columns: dict
+    layout: Layout = Layout()
     folders: Sequence[str] = ()
     change_sets: Sequence[str] = ()
-    merges: int = 0
-    key: Sequence[str] = ()
-    partition_by: str | None = None
+    version: int = 0
     linked_dir: str | None = None
 
     @classmethod
-    def of(cls, schema: StructType, **layout) -> "StoredTable":
+    def of(cls, schema: StructType, layout: Layout, **contents) -> "StoredTable":
         """Describe a table with the schema's names and types, all columns being nullable."""
         fields = [StructField(field.name, field.dataType) for field in schema]
-        return cls(StructType(fields).jsonValue(), **layout)
+        return cls(StructType(fields).jsonValue(), layout, **contents)
 
     @property
     def schema(self) -> StructType:
@@ -59,9 +104,14 @@ class StoredTable:
     @property
     def superseded(self) -> str:
         """The SQL condition under which the change ``later`` replaces the stored ``row``."""
-        same_key = [f"row.{column} <=> later.{column}" for column in self.key]
+        same_key = [f"row.{column} <=> later.{column}" for column in self.layout.key]
         return " AND ".join([*same_key, "later._change_no > coalesce(row._change_no, 0)"])
 
+    @property
+    def read_option(self) -> str:
+        """The option with which Spark ignores buckets, or finds partitions in several folders."""
+        return "recursiveFileLookup" if self.layout.buckets else "ignoreInvalidPartitionPaths"
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -71,42 +121,50 @@ class TableFiles:
     location: str
     table: StoredTable
 
-    def current_rows(self, matching: DataFrame | None = None) -> DataFrame:
-        """Return the rows, or only those that equal a row of ``matching`` in its columns.
+    def current_rows(
+        self, partitions: Collection | None = None, narrow: Narrowing | None = None
+    ) -> DataFrame:
+        """Return the rows, or those of some partitions that ``narrow`` leaves.
 
-        The match comes before superseded rows are dropped, so that step sees only the matches.
+        Narrowing comes before superseded rows are dropped, so that step sees only the rest.
         """
-        table = self.table
-        rows = self.read(table.folders, table.schema)
+        table, narrow = self.table, narrow or (lambda rows: rows)
+        rows = self.read(table.folders, table.schema, partitions)
         if not table.change_sets:
-            return _restrict(rows, matching)
-        changes = self.read(table.change_sets, table.change_schema)
-        candidates = _restrict(union_all([rows, changes.where("NOT _deleted")]), matching)
+            return narrow(rows)
+        changes = self.read(table.change_sets, table.change_schema, partitions)
         return (
-            candidates.alias("row")
+            narrow(union_all([rows, changes.where("NOT _deleted")]))
+            .alias("row")
             .join(changes.alias("later"), F.expr(table.superseded), "left_anti")
             .drop("_change_no", "_deleted")
         )
 
-    def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """Return what the named folders hold."""
-        if not folders:
+    def read(
+        self, folders: Sequence[str], schema: StructType, partitions: Collection | None = None
+    ) -> DataFrame:
+        """Return what the named folders hold. Other partitions' files are not even listed."""
+        layout, paths = self.table.layout, list(folders)
+        if layout.partition_by and partitions is not None:
+            pattern = f"{_any_of(folders)}/{layout.folder_column}={_any_of(partitions)}"
+            found = folders and partitions and SharedPath(self.spark, self.location).count(pattern)
+            paths = [pattern] if found else []
+        if not paths:
             return empty_frame(self.spark, schema)
-        paths = [f"{self.location}/{folder}" for folder in folders]
+
+        paths = [f"{self.location}/{path}" for path in paths]
         reader = self.spark.read.schema(schema)
-        if not self.table.partition_by:
+        if not layout.partition_by:
             return reader.parquet(*paths)
         with plain_listing(self.spark):
-            rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
-        return rows.select(*schema.names)
+            reader = reader.option(self.table.read_option, True).option("basePath", self.location)
+            return reader.parquet(*paths).select(*schema.names)
 
     def pattern(self) -> str:
         """Return one path pattern that covers all folders and change sets."""
         folders = [*self.table.folders, *self.table.change_sets]
-        return f"{self.location}/" + (f"{{{','.join(folders)}}}" if folders[1:] else folders[0])
+        return f"{self.location}/{_any_of(folders) if folders[1:] else folders[0]}"
 
 
-def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    if matching is None:
-        return rows
-    return join_null_safe(rows, matching, matching.columns, "left_semi")
+def _any_of(names: Collection) -> str:
+    return f"{{{','.join(map(str, names))}}}"

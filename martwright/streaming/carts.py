@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
-from martwright.functions.times import HOUR, shift, time_bucket, utc_date
+from martwright.functions.times import HOUR, shift, time_bucket
 from martwright.models import staging
 from martwright.models.domains import ADD_TO_CART
 from martwright.operators.frames import union_all
 from martwright.operators.ordered import Following, Previous, scan
+from martwright.operators.skew import look_up
 from martwright.registry import job
 from martwright.sources.feeds import open_feed
-from martwright.storage.scratch import workspace
+from martwright.storage.buckets import Wanted, bucketed
+from martwright.storage.scratch import Materializer, workspace
 from martwright.storage.warehouse import Transaction, Warehouse
-from martwright.streaming.history import Days, History
+from martwright.streaming.history import History, Hours
 from martwright.streaming.runner import follow
 from martwright.web.events import EVENT_ORDER, is_purchase, login, tracked_events
 
 ABANDONED_CARTS = "live.abandoned_carts"
 PATIENCE = timedelta(minutes=60)
 
-_EVENTS = History("state.cart_events")
+CART_EVENTS = History("state.cart_events")
 _DAILY_LOGINS = "state.cart_daily_logins"
 
 
@@ -36,50 +38,34 @@ def cart_events(staged: DataFrame) -> DataFrame:
     ).where("is_cart OR is_purchase OR customer_email IS NOT NULL")
 
 
-def abandoned_carts(events: DataFrame) -> DataFrame:
-    """Return those cart additions among distinct :func:`cart_events` that nothing follows in time.
-
-    The customer is the last one known to have logged in on the browser by then.
-    """
-    carries_on = F.when(F.col("is_cart") | F.col("is_purchase"), F.col("event_timestamp"))
-    history = scan(
-        events.withColumn("carries_on_at", carries_on),
-        key="anonymous_id",
-        order=EVENT_ORDER,
-        slice_by=time_bucket("event_timestamp", HOUR),
-        measures={
-            "carried_on_at": Following("carries_on_at"),
-            "known_email": Previous("customer_email"),
-        },
-    )
-    too_late = F.col("carried_on_at") > shift("event_timestamp", PATIENCE)
-    return history.where(F.col("is_cart") & F.coalesce(too_late, F.lit(True))).select(
-        "event_id",
-        "anonymous_id",
-        F.col("event_timestamp").alias("carted_at"),
-        F.coalesce("customer_email", "known_email").alias("customer_email"),
-    )
-
-
 def update_flags(transaction: Transaction, events: DataFrame) -> None:
-    """Store new :func:`cart_events`, and judge again the carts that they can affect."""
-    days = Days.of(events, "event_timestamp")
-    new = _EVENTS.add(transaction, events, days)
-    daily_logins = (
-        new.where(F.col("customer_email").isNotNull())
-        .groupBy("anonymous_id", "event_date")
-        .agg(F.max(login()).alias("login"))
-    )
-    transaction.declare(_DAILY_LOGINS, daily_logins.schema)
-    affected = _affected_history(transaction, new, days)
+    """Store new :func:`cart_events`, flag the new carts, and withdraw or readdress stored flags.
 
-    def judge() -> None:
-        with workspace(transaction.spark) as keep:
-            history = keep(affected)
-            flags = abandoned_carts(history)
-            transaction.merge(ABANDONED_CARTS, ["event_id"], flags, delete=history.where("is_cart"))
-
-    in_parallel(transaction.spark, judge, lambda: transaction.append(_DAILY_LOGINS, daily_logins))
+    A cart that was carried on stays so, and is never looked at again. Of the stored events, only
+    those on the days around the new ones are read. For all other days each browser's last login is
+    enough, which a much smaller table supplies.
+    """
+    spark, hours = transaction.spark, Hours.of(events, "event_timestamp")
+    with workspace(spark) as keep:
+        new = keep(CART_EVENTS.add(transaction, events, hours))
+        daily_logins = (
+            new.where(F.col("customer_email").isNotNull())
+            .groupBy("anonymous_id", "event_date")
+            .agg(F.max(login()).alias("login"))
+        )
+        transaction.declare(_DAILY_LOGINS, daily_logins.schema, bucketed(spark, "anonymous_id", ()))
+        by_browser = bucketed(spark, "anonymous_id", ("event_id",), "carted_at")
+        like_flags = _as_flags(new.withColumn("login", login()))
+        transaction.declare(ABANDONED_CARTS, like_flags.schema, by_browser)
+
+        carts = keep(_judge(keep(_histories(transaction, new, hours, keep))))
+        raised = _as_flags(carts.where("abandoned AND (is_new OR readdressed)"))
+        withdrawn = carts.where("NOT abandoned AND NOT is_new")
+        in_parallel(
+            spark,
+            lambda: transaction.merge(ABANDONED_CARTS, raised, delete=withdrawn),
+            lambda: transaction.append(_DAILY_LOGINS, daily_logins),
+        )
 
 
 @job
@@ -90,29 +76,58 @@ def stream_abandoned_carts(
     warehouse = Warehouse(spark, warehouse_dir)
     events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
     follow(warehouse, "abandoned_carts", cart_events(events), update_flags)
-    return warehouse.read(ABANDONED_CARTS)
-
+    return warehouse.read(ABANDONED_CARTS).drop("login")
+
+
+def _histories(tables: Transaction, new: DataFrame, hours: Hours, keep: Materializer) -> DataFrame:
+    """Return the carts to be judged, with ``is_new`` set, and the events that bear on them."""
+    since = shift(F.min("event_timestamp"), -PATIENCE).alias("since")
+    touched = keep(new.groupBy("anonymous_id").agg(since))
+    browsers = Wanted.of(touched, "anonymous_id")
+
+    flags = browsers.rows_in(tables, ABANDONED_CARTS, "anonymous_id")
+    flags = look_up(flags, touched, "anonymous_id", F.hash("event_id")).where("carted_at >= since")
+    reach = -(-PATIENCE // HOUR)
+    nearby = tables.read(CART_EVENTS.table, hours.widened(reach, reach).days())
+    logins = browsers.rows_in(tables, _DAILY_LOGINS, "anonymous_id")
+    sightings = [
+        new.where("is_cart").withColumn("is_new", F.lit(True)),
+        flags.withColumns({"event_timestamp": F.col("carted_at"), "is_new": F.lit(False)}),
+        browsers.narrow(nearby, "anonymous_id").withColumn("login", login()),
+        logins.select("anonymous_id", "login", "login.*"),
+    ]
+    carries_on = F.when(F.col("is_cart") | F.col("is_purchase"), F.col("event_timestamp"))
+    return (
+        union_all(sightings)
+        .groupBy("anonymous_id", *EVENT_ORDER)
+        .agg(
+            F.max("is_new").alias("is_new"),
+            F.max("login").alias("login"),
+            F.max(carries_on).alias("carries_on_at"),
+        )
+    )
 
-def _affected_history(tables: Transaction, new: DataFrame, days: Days) -> DataFrame:
-    """Return each touched browser's events from the first day that its new ones can affect.
 
-    All that matters of earlier days is the last login, which a much smaller table supplies.
-    """
-    first_day = utc_date(shift(F.min("event_timestamp"), -PATIENCE))
-    browsers = new.groupBy("anonymous_id").agg(first_day.alias("since"))
-    recent = (
-        tables.read(_EVENTS.table)
-        .where(days.with_neighbours().begin_by("event_date"))
-        .join(browsers, "anonymous_id")
-        .where("event_date >= since")
-        .drop("event_date", "since")
+def _judge(histories: DataFrame) -> DataFrame:
+    """Tell for each cart whether nothing follows it in time, and who had last logged in by then."""
+    own_login = F.when(F.col("login.event_id") == F.col("event_id"), F.col("login"))
+    scanned = scan(
+        histories.withColumn("own_login", own_login),
+        key="anonymous_id",
+        order=EVENT_ORDER,
+        slice_by=time_bucket("event_timestamp", HOUR),
+        measures={"carried_on_at": Following("carries_on_at"), "earlier": Previous("own_login")},
     )
-    earlier_login = (
-        tables.read(_DAILY_LOGINS)
-        .join(browsers, "anonymous_id")
-        .where("event_date < since")
-        .groupBy("anonymous_id")
-        .agg(F.max("login").alias("login"))
-        .select("anonymous_id", "login.*")
+    too_late = F.col("carried_on_at") > shift("event_timestamp", PATIENCE)
+    latest = F.greatest("login", "earlier")
+    return scanned.where("is_new IS NOT NULL").select(
+        *("anonymous_id", *EVENT_ORDER, "is_new"),
+        F.coalesce(too_late, F.lit(True)).alias("abandoned"),
+        (~latest.eqNullSafe(F.col("login"))).alias("readdressed"),
+        latest.alias("login"),
     )
-    return union_all([recent, earlier_login])
+
+
+def _as_flags(carts: DataFrame) -> DataFrame:
+    carted_at = F.col("event_timestamp").alias("carted_at")
+    return carts.select("event_id", "anonymous_id", carted_at, "login.customer_email", "login")

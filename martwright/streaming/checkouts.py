@@ -12,8 +12,9 @@ from martwright.models import staging
 from martwright.registry import job
 from martwright.sources.feeds import interleave, open_feed, rows_of
 from martwright.storage.scratch import workspace
+from martwright.storage.tables import Layout
 from martwright.storage.warehouse import Transaction, Warehouse
-from martwright.streaming.history import Days, History
+from martwright.streaming.history import History, Hours
 from martwright.streaming.runner import follow
 from martwright.web.events import is_purchase
 
@@ -24,7 +25,7 @@ ORDER_EARLIEST = timedelta(minutes=-2)
 ORDER_LATEST = timedelta(minutes=10)
 
 _CHECKOUTS = History("state.match_checkouts")
-_ORDERS = History("state.match_orders", id="order_id", time="order_timestamp", day="order_date")
+_ORDERS = History("state.match_orders", ("order_id",), "order_timestamp", "order_date")
 
 
 def match_checkouts(checkouts: DataFrame, orders: DataFrame, how: str) -> DataFrame:
@@ -55,21 +56,22 @@ def match_checkouts(checkouts: DataFrame, orders: DataFrame, how: str) -> DataFr
 def update_matches(transaction: Transaction, checkouts: DataFrame, orders: DataFrame) -> None:
     """Match new checkouts with all orders, and new orders with the checkouts that were waiting."""
     times = checkouts.select("event_timestamp").union(orders.select("order_timestamp"))
-    days = Days.of(times, "event_timestamp")
-    nearby = days.with_neighbours()
+    hours = Hours.of(times, "event_timestamp")
+    nearby = hours.widened(1, 1)
 
-    waiting = _CHECKOUTS.stored(transaction, checkouts).where(nearby.hold(_CHECKOUTS.day))
+    _CHECKOUTS.declare(transaction, checkouts)
+    waiting = _CHECKOUTS.during(transaction, nearby)
     new_checkouts, new_orders = in_parallel(
         transaction.spark,
-        lambda: _CHECKOUTS.add(transaction, checkouts, days),
-        lambda: _ORDERS.add(transaction, orders, days),
+        lambda: _CHECKOUTS.add(transaction, checkouts, hours),
+        lambda: _ORDERS.add(transaction, orders, hours),
     )
-    all_orders = transaction.read(_ORDERS.table).where(nearby.hold(_ORDERS.day))
     late_matches = match_checkouts(waiting, new_orders, "inner")
+    matches = match_checkouts(new_checkouts, _ORDERS.during(transaction, nearby), "left")
+    transaction.declare(MATCHES, matches.schema, Layout(key=("event_id", "order_id")))
     transaction.merge(
         MATCHES,
-        ["event_id", "order_id"],
-        match_checkouts(new_checkouts, all_orders, "left").unionByName(late_matches),
+        matches.unionByName(late_matches),
         delete=late_matches.withColumn("order_id", F.lit(None).cast("string")).distinct(),
     )
 

@@ -1,93 +1,98 @@
-"""What a stream has seen so far, kept in a table and looked up by day.
+"""What a stream has seen so far, kept in a table with a folder per day.
 
 A watermark bounds a stream's state by discarding late rows. The jobs that must count a row however
-late it comes keep their history here instead. A batch reads only the days that it touches: rows are
-stored in order of their day, so Parquet's statistics let Spark skip the rest.
+late it comes keep their history here instead. A batch opens only the days that it touches. Their
+files are in order of time, so Parquet's statistics also let Spark skip the other hours.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.times import utc_date
-from martwright.storage.warehouse import Transaction
+from martwright.functions.times import HOUR, time_bucket, utc_date
+from martwright.operators.frames import join_null_safe
+from martwright.storage.tables import Layout
+from martwright.storage.warehouse import Snapshot, Transaction
 
-# Keeps a filter on days short enough to be pushed into the Parquet reader as it is.
+# Keeps a filter on hours short enough to be pushed into the Parquet reader as it is.
 MAX_SPANS = 16
 
 
 @dataclass(frozen=True)
-class Days:
-    """A few spans of days, each given by its first and last day as distances from 1970-01-01."""
+class Hours:
+    """Some hours in ascending order, each given by its distance from the start of 1970 in UTC."""
 
-    spans: tuple[tuple[int, int], ...]
+    numbers: Sequence[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, time: str) -> "Days":
-        """Return spans that cover the UTC days of the rows. Only the distinct days are fetched."""
-        days = rows.select(F.unix_date(utc_date(time))).distinct().collect()
-        return cls.covering(sorted(number for (number,) in days if number is not None))
-
-    @classmethod
-    def covering(cls, days: list[int]) -> "Days":
-        """Return spans that cover days in ascending order and leave out the widest gaps."""
-        gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    def of(cls, rows: DataFrame, time: str) -> "Hours":
+        """Return the hours in which the rows lie. Only the distinct hours are fetched."""
+        return cls(sorted(rows.select(F.collect_set(time_bucket(time, HOUR))).first()[0]))
+
+    def widened(self, before: int, after: int) -> "Hours":
+        """Add so many hours before and after each."""
+        return Hours(sorted({n + step for n in self.numbers for step in range(-before, after + 1)}))
+
+    def days(self) -> list[str]:
+        """Return the days of the hours, as Spark names their folders."""
+        days = (str(np.datetime64(day, "D")) for day in sorted({n // 24 for n in self.numbers}))
+        return [day if len(day) == len("YYYY-MM-DD") else f"+{day}" for day in days]
+
+    def spans(self) -> list[tuple[int, int]]:
+        """Return first and last hours of a few spans that cover all and omit the widest gaps."""
+        hours = list(self.numbers)
+        gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
         widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1])
-        firsts = days[:1] + [after for _, after in widest]
-        lasts = [before for before, _ in widest] + days[-1:]
-        return cls(tuple(zip(firsts, lasts)))
-
-    def with_neighbours(self) -> "Days":
-        """Add the day before and the day after each span."""
-        return Days(tuple((first - 1, last + 1) for first, last in self.spans))
+        firsts = hours[:1] + [after for _, after in widest]
+        lasts = [before for before, _ in widest] + hours[-1:]
+        return list(zip(firsts, lasts))
 
-    def hold(self, day: str) -> Column:
-        """Tell whether a date column lies in one of the spans."""
-        return self.meet(day, day)
-
-    def meet(self, first_day: str, last_day: str) -> Column:
-        """Tell whether the days from one date column to another overlap one of the spans."""
+    def meet(self, start: str, end: str) -> Column:
+        """Tell whether the time from one column to another overlaps one of the spans."""
         overlaps = [
-            f"{last_day} >= {_date(first)} AND {first_day} <= {_date(last)}"
-            for first, last in self.spans
+            f"{end} >= {_instant(first)} AND {start} < {_instant(last + 1)}"
+            for first, last in self.spans()
         ]
         return F.expr(" OR ".join(overlaps) or "false")
 
-    def begin_by(self, day: str) -> Column:
-        """Tell whether a date column is the first of the days or later."""
-        return F.expr(f"{day} >= {_date(self.spans[0][0])}" if self.spans else "false")
-
 
 @dataclass(frozen=True)
 class History:
     """An append-only table that holds each id once, with the UTC day of its time as ``day``."""
 
     table: str
-    id: str = "event_id"
+    id: tuple[str, ...] = ("event_id",)
     time: str = "event_timestamp"
     day: str = "event_date"
-    folder_per_day: bool = False
 
-    def stored(self, transaction: Transaction, like: DataFrame) -> DataFrame:
-        """Return the table as it stands, creating it for rows like the given ones if need be."""
-        partition_by = self.day if self.folder_per_day else None
-        transaction.declare(self.table, self._dated(like).schema, partition_by)
-        return transaction.read(self.table)
+    def declare(self, transaction: Transaction, like: DataFrame) -> None:
+        """Create the table for rows like the given ones, unless it exists."""
+        layout = Layout(partition_by=self.day, order_by=(self.time,))
+        transaction.declare(self.table, self._dated(like).schema, layout)
+
+    def during(self, tables: Snapshot, hours: Hours) -> DataFrame:
+        """Return the rows of some hours, and perhaps others of the same days."""
+        return tables.read(self.table, hours.days()).where(hours.meet(self.time, self.time))
 
-    def add(self, transaction: Transaction, rows: DataFrame, days: Days) -> DataFrame:
-        """Append and return those of the rows, which fall on ``days``, that were not seen before.
+    def add(self, transaction: Transaction, rows: DataFrame, hours: Hours) -> DataFrame:
+        """Append and return those of the rows, which lie in ``hours``, that were not seen before.
 
-        Rows with equal ids must be copies, so an earlier delivery can only lie on the same day.
+        Rows with equal ids must be copies, so an earlier delivery can only lie in the same hour.
+        Stored rows are first cut down to the batch's ids, which for a small batch takes no shuffle.
         """
-        seen = self.stored(transaction, rows).where(days.hold(self.day))
-        new = self._dated(rows.dropDuplicates([self.id])).join(seen, self.id, "left_anti")
-        return transaction.append(self.table, new.sortWithinPartitions(self.day))
+        self.declare(transaction, rows)
+        ids = rows.select(*self.id)
+        seen = join_null_safe(self.during(transaction, hours), ids, self.id, "left_semi")
+        new = join_null_safe(rows.distinct(), seen.select(*self.id), self.id, "left_anti")
+        return transaction.append(self.table, self._dated(new))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.day, utc_date(self.time))
 
 
-def _date(number: int) -> str:
-    return f"date_from_unix_date({number})"
+def _instant(hour: int) -> str:
+    return f"timestamp_seconds({hour * 3600})"

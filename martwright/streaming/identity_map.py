@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from martwright.models import staging
 from martwright.registry import job
 from martwright.sources.feeds import open_feed
+from martwright.storage.buckets import Wanted, bucketed
+from martwright.storage.scratch import workspace
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.runner import follow
 from martwright.web.events import login, tracked_events
@@ -14,23 +16,27 @@ IDENTITY_MAP = "live.identity_map"
 
 
 def browser_identities(staged: DataFrame) -> DataFrame:
-    """Aggregate a table or a stream of events to each browser's first and last sighting and login.
+    """Aggregate events to each browser's first and last sighting and login."""
+    seen_at = F.col("event_timestamp")
+    return _combine(
+        tracked_events(staged, "customer_email")
+        .withColumns({"first_seen_at": seen_at, "last_seen_at": seen_at})
+        .withColumns({"first_login": login(), "last_login": login()})
+    )
+
+
+def update_identities(transaction: Transaction, staged: DataFrame) -> None:
+    """Combine a batch's browsers with their stored rows.
 
     Minima and maxima care about neither order nor repeats, so this needs no watermark and no
-    de-duplication, and its state is the lookup itself: one row per browser.
+    de-duplication, and the lookup itself is all the state that there is.
     """
-    first_login, last_login = F.min(login()), F.max(login())
-    return (
-        tracked_events(staged, "customer_email")
-        .groupBy("anonymous_id")
-        .agg(
-            F.min("event_timestamp").alias("first_seen_at"),
-            F.max("event_timestamp").alias("last_seen_at"),
-            first_login["event_timestamp"].alias("identified_at"),
-            first_login["customer_email"].alias("first_email"),
-            last_login["customer_email"].alias("latest_email"),
-        )
-    )
+    with workspace(transaction.spark) as keep:
+        seen = keep(browser_identities(staged))
+        layout = bucketed(transaction.spark, "anonymous_id", ("anonymous_id",))
+        transaction.declare(IDENTITY_MAP, seen.schema, layout)
+        stored = Wanted.of(seen, "anonymous_id").rows_in(transaction, IDENTITY_MAP, "anonymous_id")
+        transaction.merge(IDENTITY_MAP, _combine(seen.unionByName(stored)))
 
 
 @job
@@ -40,9 +46,18 @@ def stream_identity_map(
     """Keep, for every browser, when it was seen and who first and last logged in on it."""
     warehouse = Warehouse(spark, warehouse_dir)
     events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
-    follow(warehouse, "identity_map", browser_identities(events), _upsert, output_mode="update")
-    return warehouse.read(IDENTITY_MAP)
-
-
-def _upsert(transaction: Transaction, browsers: DataFrame) -> None:
-    transaction.merge(IDENTITY_MAP, ["anonymous_id"], browsers)
+    follow(warehouse, "identity_map", events, update_identities)
+    return warehouse.read(IDENTITY_MAP).drop("first_login", "last_login")
+
+
+def _combine(sightings: DataFrame) -> DataFrame:
+    first_login, last_login = F.min("first_login"), F.max("last_login")
+    return sightings.groupBy("anonymous_id").agg(
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        first_login["event_timestamp"].alias("identified_at"),
+        first_login["customer_email"].alias("first_email"),
+        last_login["customer_email"].alias("latest_email"),
+        first_login.alias("first_login"),
+        last_login.alias("last_login"),
+    )

@@ -8,36 +8,44 @@ from pyspark.sql import functions as F
 from martwright.concurrency import in_parallel
 from martwright.models import staging
 from martwright.registry import job
+from martwright.settings import Settings
 from martwright.sources import csv_files
 from martwright.sources.feeds import BATCHES, LandingZone, file_stream, open_feed
 from martwright.sources.parquet import read_source, source_path
+from martwright.storage.buckets import Wanted, bucketed
+from martwright.storage.scratch import workspace
 from martwright.storage.warehouse import Transaction, Warehouse
-from martwright.streaming.history import Days, History
+from martwright.streaming.history import History, Hours
 from martwright.streaming.runner import follow
 
 RAW_EVENTS = "live.raw_web_events"
 REJECTED_LINES = "quarantine.event_lines"
+UNEXPECTED_HEADERS = "audit.event_headers"
 UNTIMED_EVENTS = "quarantine.web_events"
-STAGED_EVENTS = History("live.web_events", folder_per_day=True)
+STAGED_EVENTS = History("live.web_events")
 
 _SOURCE = "raw_web_events"
 
 
 def load_event_lines(transaction: Transaction, lines: DataFrame) -> None:
     """Append the records among CSV lines to the raw events, and quarantine the other lines."""
-    parsed = csv_files.parse_lines(lines, _SOURCE)
-    in_parallel(
-        transaction.spark,
-        lambda: transaction.append(RAW_EVENTS, csv_files.accepted_rows(parsed, _SOURCE)),
-        lambda: transaction.append(REJECTED_LINES, csv_files.rejected_lines(parsed, _SOURCE)),
-    )
+    with workspace(transaction.spark) as keep:
+        judged = csv_files.JudgedLines.of(_SOURCE, lines, keep)
+        in_parallel(
+            transaction.spark,
+            lambda: transaction.append(RAW_EVENTS, judged.accepted()),
+            lambda: transaction.append(REJECTED_LINES, judged.rejected()),
+            lambda: transaction.append(UNEXPECTED_HEADERS, judged.unexpected_headers()),
+        )
+
 
+def follow_event_files(warehouse: Warehouse, watched_dir: str, unpacked: bool = False) -> DataFrame:
+    """Load the CSV files below a folder that are not loaded yet, and return all raw events.
 
-def follow_event_files(warehouse: Warehouse, watched_dir: str) -> DataFrame:
-    """Load the CSV files below a folder that are not loaded yet, and return all raw events."""
-    spark = warehouse.spark
-    backlog = len(spark.read.text(watched_dir, recursiveFileLookup=True).inputFiles())
-    lines = csv_files.stream_lines(file_stream(spark, backlog), watched_dir)
+    ``unpacked`` says that they come from :func:`csv_files.unpack_exports`.
+    """
+    lines = csv_files.file_lines(file_stream(warehouse.spark), watched_dir)
+    lines = csv_files.with_origin(lines) if unpacked else lines
     follow(warehouse, "csv_events", lines, load_event_lines)
     return warehouse.read(RAW_EVENTS)
 
@@ -47,12 +55,16 @@ def ingest_events(transaction: Transaction, raw: DataFrame) -> None:
     staged = staging.WEB_EVENTS.apply(raw, "event_timestamp AS timestamp_text")
     timed = staged.where(F.col("event_timestamp").isNotNull()).drop("timestamp_text")
     untimed = staged.where(F.col("event_timestamp").isNull()).drop("event_timestamp").distinct()
-    transaction.declare(UNTIMED_EVENTS, untimed.schema)
-    untimed = untimed.join(transaction.read(UNTIMED_EVENTS), "event_id", "left_anti")
+    transaction.declare(UNTIMED_EVENTS, untimed.schema, bucketed(transaction.spark, "event_id", ()))
+
+    def quarantine() -> None:
+        known = Wanted.of(untimed, "event_id").rows_in(transaction, UNTIMED_EVENTS, "event_id")
+        transaction.append(UNTIMED_EVENTS, untimed.join(known, "event_id", "left_anti"))
+
     in_parallel(
         transaction.spark,
-        lambda: STAGED_EVENTS.add(transaction, timed, Days.of(staged, "event_timestamp")),
-        lambda: transaction.append(UNTIMED_EVENTS, untimed),
+        lambda: STAGED_EVENTS.add(transaction, timed, Hours.of(staged, "event_timestamp")),
+        quarantine,
     )
 
 
@@ -66,7 +78,8 @@ def stream_csv_events(
     :func:`follow_event_files`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    return follow_event_files(warehouse, str(_land_exports(warehouse, source_dir).folder))
+    watched_dir = str(_land_exports(warehouse, source_dir).folder)
+    return follow_event_files(warehouse, watched_dir, unpacked=True)
 
 
 @job
@@ -85,9 +98,10 @@ def _land_exports(warehouse: Warehouse, source_dir: str) -> LandingZone:
     origin = source_path(spark, source_dir, "csv_export_lines").fingerprint()
     lines = read_source(spark, source_dir, "csv_export_lines")
     delivery_of_line = F.pmod(F.xxhash64("file_name", F.shiftright("line_no", 6)), F.lit(BATCHES))
+    files = Settings.of(spark).files_per_batch
 
     def deliver(number: int) -> None:
-        share = lines.where(delivery_of_line == number)
+        share = lines.where(delivery_of_line == number).repartition(files)
         zone.deliver(f"{origin}-{number}", partial(csv_files.unpack_exports, share, _SOURCE))
 
     in_parallel(spark, *[partial(deliver, number) for number in range(BATCHES)])

@@ -1,15 +1,19 @@
 """The order fact, fed by live orders."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.concurrency import in_parallel
 from martwright.models import customers, staging
 from martwright.models.orders import FACT_COLUMNS, key_orders
-from martwright.models.star import Star, open_star
+from martwright.models.star import open_star
+from martwright.operators.frames import union_all
 from martwright.registry import job
 from martwright.settings import Settings
 from martwright.sources.feeds import open_feed
+from martwright.sources.parquet import source_path
+from martwright.sources.schemas import RAW_SCHEMAS
+from martwright.storage.buckets import Wanted, bucketed
+from martwright.storage.scratch import workspace
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.runner import follow
 
@@ -22,26 +26,63 @@ _BUYER = ("is_guest", "tier", "region")
 
 def append_orders(transaction: Transaction, staged: DataFrame) -> None:
     """Append orders to the fact, and to the dimension the guests who order for the first time."""
-    calendar = Settings.of(transaction.spark).calendar
-    book = transaction.read(_ADDRESS_BOOK, matching=_addresses(staged))
-    facts = key_orders(staged, book, calendar)
-    by_guests = transaction.append(FACT, facts.select(*FACT_COLUMNS, *_BUYER)).where("is_guest")
+    buyers = Wanted.of(staged, "customer_email")
+    facts = _keyed(staged, buyers.rows_in(transaction, _ADDRESS_BOOK, "email"))
+    layout = bucketed(transaction.spark, "customer_email", ("order_id",), "date_key")
+    transaction.declare(FACT, facts.schema, layout)
+    by_guests = transaction.append(FACT, facts).where("is_guest")
 
-    known = transaction.read(DIMENSION, matching=_addresses(by_guests)).where("is_guest")
-    no_members, new_guests = known.where("false"), customers.guest_emails(by_guests, known)
-    transaction.append(DIMENSION, customers.customer_dimension(no_members, new_guests))
+    known = buyers.rows_in(transaction, DIMENSION, "email").where("is_guest")
+    new_guests = customers.guest_emails(by_guests, known)
+    transaction.merge(DIMENSION, customers.customer_dimension(known.limit(0), new_guests))
+
+
+def refresh_members(warehouse: Warehouse, source_dir: str) -> None:
+    """Take in the CRM and the tier log if their files have changed since the last time.
+
+    Stored orders of the addresses that this affects are keyed again.
+    """
+    spark = warehouse.spark
+    files = {
+        f"live-{table}": int(source_path(spark, source_dir, table).fingerprint(), 16)
+        for table in ("raw_customers", "raw_tier_history")
+    }
+    if files.items() <= warehouse.progress.items():
+        return
+    layout = bucketed(spark, "email", ("email",))
+    with workspace(spark) as keep, warehouse.transaction() as transaction:
+        transaction.progress |= files
+        book = transaction.replace(_ADDRESS_BOOK, open_star(spark, source_dir).address_book, layout)
+        if not warehouse.has(FACT):
+            transaction.replace(DIMENSION, customers.members_of(book), layout)
+            return
+
+        both_books = union_all([book, warehouse.read(_ADDRESS_BOOK)])
+        differing = both_books.groupBy(*book.columns).count().where("count = 1")
+        changed = keep(differing.select("email").distinct())
+        addresses = Wanted.of(changed, "email")
+        entries = keep(addresses.rows_in(transaction, _ADDRESS_BOOK, "email"))
+        stored = addresses.rows_in(warehouse, FACT, "customer_email")
+        orders = keep(stored.select(*RAW_SCHEMAS["raw_orders"].names).distinct())
+        guests = customers.guest_emails(orders, entries)
+        versions = customers.customer_dimension(customers.members_of(entries), guests)
+        transaction.merge(FACT, _keyed(orders, entries))
+        transaction.merge(DIMENSION, versions, delete=changed)
 
 
 @job
 def stream_fct_orders(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Append orders to the fact as they arrive, each with the version valid on its own day."""
+    """Append orders to the fact as they arrive, each with the version valid on its own day.
+
+    Every start takes in what has changed in the CRM and the tier log.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     raw_orders, _ = in_parallel(
         spark,
         lambda: open_feed(warehouse, source_dir, "raw_orders"),
-        lambda: _store_members(warehouse, open_star(spark, source_dir)),
+        lambda: refresh_members(warehouse, source_dir),
     )
     follow(warehouse, "fct_orders", staging.ORDERS.apply(raw_orders), append_orders)
     return warehouse.read(FACT).select(
@@ -49,12 +90,6 @@ def stream_fct_orders(
     )
 
 
-def _store_members(warehouse: Warehouse, star: Star) -> None:
-    if not warehouse.has(DIMENSION):
-        with warehouse.transaction() as transaction:
-            star.use_stored("members", transaction.replace(DIMENSION, star.members))
-            transaction.replace(_ADDRESS_BOOK, star.address_book)
-
-
-def _addresses(orders: DataFrame) -> DataFrame:
-    return orders.select(F.col("customer_email").alias("email")).distinct()
+def _keyed(orders: DataFrame, book: DataFrame) -> DataFrame:
+    calendar = Settings.of(book.sparkSession).calendar
+    return key_orders(orders, book, calendar).select(*FACT_COLUMNS, *_BUYER)

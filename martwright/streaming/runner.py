@@ -15,8 +15,8 @@ def follow(
     name: str,
     stream: DataFrame,
     apply_batch: Callable[[Transaction, DataFrame], object],
-    output_mode: str = "append",
     options: Mapping[str, str] | None = None,
+    may_watch: bool = True,
 ) -> None:
     """Apply each batch of a stream in a transaction of its own.
 
@@ -29,8 +29,8 @@ def follow(
         name: identifies the stream across restarts.
         stream: a streaming DataFrame.
         apply_batch: writes one batch's effect.
-        output_mode: the mode of a stream that aggregates.
         options: Spark options that apply to this stream alone.
+        may_watch: whether a trigger interval applies.
     """
     spark, checkpoint = warehouse.spark, warehouse.root / "checkpoints" / name
     if name in warehouse.progress and not checkpoint.exists():
@@ -48,10 +48,9 @@ def follow(
             # The stop may have come between the batch's commit and its entry in the catalog.
             warehouse.attach()
 
-    interval = Settings.of(spark).trigger_interval
+    interval = may_watch and Settings.of(spark).trigger_interval
     writer = (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", str(checkpoint))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )

@@ -1,15 +1,25 @@
 """Web sessions from the live clickstream: always complete, or final and with bounded state."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.times import shift, utc_date
+from martwright.concurrency import in_parallel
+from martwright.functions.times import HOUR, shift, utc_date
 from martwright.models import staging
-from martwright.operators.frames import union_all
+from martwright.operators.frames import empty_frame, union_all
 from martwright.registry import job
-from martwright.sources.feeds import open_feed
+from martwright.settings import Settings
+from martwright.sources.feeds import LandingZone, file_stream, open_feed
+from martwright.sources.parquet import read_source, source_path
+from martwright.sources.schemas import SCHEMAS
+from martwright.storage.scratch import workspace
+from martwright.storage.tables import NULL_PARTITION, Layout
 from martwright.storage.warehouse import Transaction, Warehouse
-from martwright.streaming.history import Days, History
+from martwright.streaming.clocks import timely_events
+from martwright.streaming.history import History, Hours
 from martwright.streaming.runner import follow
 from martwright.web.events import (
     BY_BROWSER,
@@ -25,6 +35,13 @@ CLOSED_SESSIONS = "live.closed_sessions"
 
 _EVENTS = History("state.session_events")
 
+# A session lies in the folder of its first day, so it is found from any day that it reaches. The
+# few that are longer than this lie in a folder without a day, which every batch opens.
+_LONG_SESSION = timedelta(hours=12)
+_BY_DAY = Layout(key=SESSION_KEY, partition_by="day", order_by=("session_start",))
+
+_DELIVERIES = "web_event_deliveries"
+
 # Lets every task merge its events into sessions before the shuffle, so that a browser id sent by
 # a third of all visitors reaches its state as a few rows.
 _MERGE_BEFORE_SHUFFLE = {
@@ -43,45 +60,37 @@ def update_sessions(transaction: Transaction, events: DataFrame) -> None:
 
     Stored sessions take part as single rows, so their events are never read again.
     """
-    days = Days.of(events, "event_timestamp")
-    new = BY_BROWSER.spans(_EVENTS.add(transaction, events, days), *_measures())
-    spans, reopened = [new], None
-    if transaction.has(SESSIONS):
+    hours = Hours.of(events, "event_timestamp")
+    new = BY_BROWSER.spans(_EVENTS.add(transaction, events, hours), *_measures())
+    with workspace(transaction.spark) as keep:
+        new = keep(new)
+        if not transaction.has(SESSIONS):
+            transaction.replace(SESSIONS, _linked(new), _BY_DAY)
+            return
         reach = new.groupBy("anonymous_id").agg(
             shift(F.min("first_at"), -SESSION_GAP).alias("since"),
             shift(F.max("last_at"), SESSION_GAP).alias("until"),
         )
-        reopened = (
-            transaction.read(SESSIONS)
-            .where(days.with_neighbours().meet("start_date", "end_date"))
-            .join(reach, "anonymous_id")
-            .where("session_end >= since AND session_start <= until")
-        )
-        as_span = {"session_start": "first_at", "session_end": "last_at"}
-        spans.append(reopened.withColumnsRenamed(as_span))
+        nearby = hours.widened(1, 1)
+        folders = [*nearby.widened(_LONG_SESSION // HOUR, 0).days(), NULL_PARTITION]
 
-    sessions = (
-        BY_BROWSER.link(union_all(spans))
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("event_count").alias("event_count"),
-            F.max("converted").alias("converted"),
-            F.max("last_login")["customer_email"].alias("customer_email"),
-            F.max("last_login").alias("last_login"),
-            utc_date("session_start").alias("start_date"),
-            utc_date(F.max("last_at")).alias("end_date"),
-        )
-    )
-    in_day_order = sessions.sortWithinPartitions("end_date")
-    transaction.merge(SESSIONS, SESSION_KEY, in_day_order, delete=reopened)
+        def in_reach(sessions: DataFrame) -> DataFrame:
+            return (
+                sessions.where(nearby.meet("session_start", "session_end"))
+                .join(reach, "anonymous_id")
+                .where("session_end >= since AND session_start <= until")
+            )
+
+        reopened = keep(transaction.read(SESSIONS, folders, in_reach))
+        spans = reopened.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"})
+        transaction.merge(SESSIONS, _linked(union_all([new, spans])), delete=reopened)
 
 
-def closed_sessions(events: DataFrame, lateness: str) -> DataFrame:
+def closed_sessions(events: DataFrame, lateness: timedelta) -> DataFrame:
     """Turn a stream of :func:`session_events` into sessions that no timely event can change."""
     window = F.session_window("event_timestamp", f"{SESSION_GAP.total_seconds():.0f} seconds")
     return (
-        events.withWatermark("event_timestamp", lateness)
+        events.withWatermark("event_timestamp", f"{lateness.total_seconds():.0f} seconds")
         # Unlike ``dropDuplicates``, an aggregation drops a task's copies before it shuffles them.
         .groupBy(*events.columns)
         .count()
@@ -106,30 +115,71 @@ def stream_web_sessions(
     warehouse = Warehouse(spark, warehouse_dir)
     events = session_events(open_feed(warehouse, source_dir, "raw_web_events"))
     follow(warehouse, "web_sessions", events, update_sessions)
-    return warehouse.read(SESSIONS).drop("last_login", "start_date", "end_date")
+    return warehouse.read(SESSIONS).drop("last_login", "day")
 
 
 @job
 def stream_closed_sessions(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, lateness: str = "3 days"
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, late_hours: float = 72
 ) -> DataFrame:
     """Append each session once, when it has closed, so that the stream's state stays small.
 
-    Events that arrive more than ``lateness`` behind the newest one may be discarded. Sessions that
-    are still open when the input ends wait in the checkpoint for the next run.
+    Events that arrive more than ``late_hours`` behind the newest one may be discarded. A first
+    stream sets these and the events from wrong clocks aside, and a second one sessionizes the rest.
+    Sessions that are still open when the input ends wait in the checkpoint for the next run.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, lateness = Warehouse(spark, warehouse_dir), timedelta(hours=late_hours)
     events = session_events(open_feed(warehouse, source_dir, "raw_web_events"))
-    follow(
-        warehouse,
-        "closed_sessions",
-        closed_sessions(events, lateness),
-        lambda transaction, sessions: transaction.append(CLOSED_SESSIONS, sessions),
-        options=_MERGE_BEFORE_SHUFFLE,
-    )
+    zone = LandingZone(warehouse, "timely_events")
+
+    def pass_on(name: str, rows: DataFrame) -> None:
+        zone.deliver(name, lambda folder: rows.write.parquet(str(folder)))
+
+    def screen(transaction: Transaction, batch: DataFrame) -> None:
+        delivery = transaction.progress.get("screened-batches", 0)
+        with workspace(spark) as keep:
+            log = _delivery_log(spark, source_dir)
+            pass_on(str(delivery), timely_events(transaction, batch, log, lateness, keep))
+        transaction.progress["screened-batches"] = delivery + 1
+
+    def append(transaction: Transaction, sessions: DataFrame) -> None:
+        transaction.append(CLOSED_SESSIONS, sessions)
+
+    pass_on("start", empty_frame(spark, events.schema))
+    timely = file_stream(spark, in_batches=False).schema(events.schema).parquet(str(zone.folder))
+    closed = closed_sessions(timely, lateness)
+    screening = partial(follow, warehouse, "timely_events", events, screen)
+    closing = partial(follow, warehouse, "closed_sessions", closed, append, _MERGE_BEFORE_SHUFFLE)
+    if Settings.of(spark).trigger_interval:
+        in_parallel(spark, screening, closing)
+    else:
+        screening()
+        closing()
     return warehouse.read(CLOSED_SESSIONS)
 
 
+def _delivery_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    if source_path(spark, source_dir, _DELIVERIES).exists():
+        return read_source(spark, source_dir, _DELIVERIES)
+    return empty_frame(spark, SCHEMAS[_DELIVERIES])
+
+
+def _linked(spans: DataFrame) -> DataFrame:
+    is_short = F.col("session_end") <= shift("session_start", _LONG_SESSION)
+    return (
+        BY_BROWSER.link(spans)
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.max("last_at").alias("session_end"),
+            F.sum("event_count").alias("event_count"),
+            F.max("converted").alias("converted"),
+            F.max("last_login")["customer_email"].alias("customer_email"),
+            F.max("last_login").alias("last_login"),
+        )
+        .withColumn("day", F.when(is_short, utc_date("session_start")))
+    )
+
+
 def _measures() -> list[Column]:
     return [
         F.count("*").alias("event_count"),

@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import in_parallel
 from martwright.functions.times import utc_hour
 from martwright.models import staging
-from martwright.operators.frames import compute_once
+from martwright.operators.frames import compute_once, union_all
 from martwright.registry import job
 from martwright.sources.feeds import open_feed
+from martwright.storage.tables import Layout
 from martwright.storage.warehouse import Transaction, Warehouse
-from martwright.streaming.history import Days, History
+from martwright.streaming.history import History, Hours
 from martwright.streaming.runner import follow
 from martwright.web.events import narrow_events
 
 HOURLY_TRAFFIC = "live.traffic_hourly"
 
+_GRAIN = ("hour_start", "event_type")
+_COUNTS = ("event_count", "identified_count", "visitor_count")
+
 _EVENTS = History("state.traffic_events")
+_VISITORS = History("state.traffic_visitors", id=(*_GRAIN, "anonymous_id"), time="hour_start")
 
 
 def traffic_events(staged: DataFrame) -> DataFrame:
@@ -26,21 +32,25 @@ def traffic_events(staged: DataFrame) -> DataFrame:
     return compute_once(events, "event_timestamp").where(F.col("event_timestamp").isNotNull())
 
 
-def hourly_traffic(events: DataFrame) -> DataFrame:
-    """Count distinct :func:`traffic_events`, identified ones and browsers per hour and type."""
-    return events.groupBy(utc_hour("event_timestamp").alias("hour_start"), "event_type").agg(
-        F.count("*").alias("event_count"),
-        F.count_if("identified").alias("identified_count"),
-        F.count_distinct("anonymous_id").alias("visitor_count"),
-    )
-
-
 def update_traffic(transaction: Transaction, events: DataFrame) -> None:
-    """Count the days that a batch touches again, since distinct browsers cannot be added up."""
-    days = Days.of(events, "event_timestamp")
-    _EVENTS.add(transaction, events, days)
-    touched = transaction.read(_EVENTS.table).where(days.hold(_EVENTS.day))
-    transaction.merge(HOURLY_TRAFFIC, ["hour_start", "event_type"], hourly_traffic(touched))
+    """Add a batch's new :func:`traffic_events`, and the browsers new to an hour, to the counts."""
+    hours = Hours.of(events, "event_timestamp")
+    grain = utc_hour("event_timestamp").alias("hour_start"), "event_type"
+    visitors = events.where(F.col("anonymous_id").isNotNull()).select(*grain, "anonymous_id")
+    new_events, new_visitors = in_parallel(
+        transaction.spark,
+        lambda: _EVENTS.add(transaction, events, hours),
+        lambda: _VISITORS.add(transaction, visitors.distinct(), hours),
+    )
+    per_event = "1 AS event_count", "int(identified) AS identified_count"
+    added = _add_up(
+        new_events.select(*grain, *map(F.expr, per_event)),
+        new_visitors.selectExpr(*_GRAIN, "1 AS visitor_count"),
+    )
+    transaction.declare(HOURLY_TRAFFIC, added.schema, Layout(key=_GRAIN))
+    touched = hours.meet("hour_start", "hour_start")
+    stored = transaction.read(HOURLY_TRAFFIC, narrow=lambda rows: rows.where(touched))
+    transaction.merge(HOURLY_TRAFFIC, _add_up(stored, added))
 
 
 @job
@@ -52,3 +62,8 @@ def stream_traffic_hourly(
     events = staging.WEB_EVENTS.apply(open_feed(warehouse, source_dir, "raw_web_events"))
     follow(warehouse, "traffic_hourly", traffic_events(events), update_traffic)
     return warehouse.read(HOURLY_TRAFFIC)
+
+
+def _add_up(*counts: DataFrame) -> DataFrame:
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
+    return union_all(counts).groupBy(*_GRAIN).agg(*totals)

@@ -26,6 +26,8 @@ def spark(tmp_path_factory):
             "spark.sql.ui.explainMode": "simple",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
+            "spark.martwright.buckets": "2",
+            "spark.martwright.filesPerBatch": "2",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",

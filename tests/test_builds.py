@@ -7,14 +7,15 @@ import pytest
 from martwright.incremental.jobs import fct_orders_incremental
 from martwright.models import aggregates
 from martwright.models.star import LAYERS, published_name
-from martwright.plans import build, publish
+from martwright.plans import build, erasure, publish
 from martwright.quality import suite
 from martwright.quality.checks import DataQualityError
 from martwright.registry import all_jobs
 from martwright.sources.schemas import SchemaMismatchError
 from martwright.storage.warehouse import Warehouse
 from tests.expected import assert_as_defined
-from tests.shop import change, customer, order, rows, tier, write_sources
+from tests.shop import at, change, customer, event, order, rows, tier, write_sources
+from tests.stops import stopped_at_change_of
 
 SOUND = {
     "raw_customers": [customer("C1", "ann@example.com")],
@@ -118,3 +119,46 @@ def test_daily_revenue_that_misses_the_fact_total_is_not_published(
     with pytest.raises(DataQualityError, match="daily_revenue_matches"):
         publish.agg_revenue_daily(spark, write_sources(tmp_path / "source", **SOUND), warehouse_dir)
     assert not Warehouse.exists(spark, warehouse_dir)
+
+
+def test_a_shared_address_shows_in_the_audit_of_the_lifetime_total(spark, tmp_path):
+    twins = {
+        "raw_customers": [customer("C1", "ann@example.com"), customer("C2", " ANN@example.com")],
+        "raw_tier_history": [tier(crm_id, "Bronze", "2025-01-01") for crm_id in ("C1", "C2")],
+    }
+    publish.agg_customer_lifetime(spark, write_sources(tmp_path, **SOUND | twins))
+    audit = rows(spark.table("audit.lifetime_total"))
+    assert audit == [("agg_customer_lifetime", 20.0, 10.0, 10.0, False)]
+
+
+def test_an_erasure_spares_shared_addresses_and_restored_records_and_can_be_repeated(
+    spark, tmp_path, warehouse_dir
+):
+    emails = {"gone": "Gone@x.org", "twin": "both@x.org", "kept": "both@x.org", "back": "back@x.org"}
+    source = write_sources(
+        tmp_path / "source",
+        raw_customers=[customer(*record) for record in emails.items()],
+        raw_tier_history=[tier(f" {crm_id}", "Gold", "2025-01-01") for crm_id in emails],
+        raw_orders=[*map(order, emails, emails.values()), order("trial", "NEW@x.org", status="test")],
+        raw_web_events=[event("E1", "b", at(), email=" gone@x.org")] * 2,
+        cdc_customers=[
+            change(1, "update", customer("gone", "new@x.org")),
+            *[change(2 + n, "delete", {"crm_id": c}) for n, c in enumerate(("gone", "twin", "back"))],
+            change(9, "insert", customer("back", "back@x.org")),
+        ],
+    )
+    with stopped_at_change_of("raw.raw_orders"):
+        erasure.erase_customers(spark, source, warehouse_dir)
+    report = erasure.erase_customers(spark, source, warehouse_dir)
+    assert rows(report.where("table_name LIKE 'raw%'")) == [
+        ("raw_customers", 4, 2, 2),
+        ("raw_orders", 5, 5, 2),
+        ("raw_tier_history", 4, 2, 2),
+        ("raw_web_events", 2, 2, 2),
+    ]
+    unnamed = spark.table("raw.raw_orders").where("customer_email IS NULL")
+    assert rows(unnamed, "order_id") == [("gone",), ("trial",)]
+
+    commits = Warehouse(spark, warehouse_dir).commit_no
+    erasure.erase_customers(spark, source, warehouse_dir)
+    assert Warehouse(spark, warehouse_dir).commit_no == commits

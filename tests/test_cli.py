@@ -4,7 +4,7 @@ import pytest
 
 from martwright import cli
 from martwright.registry import all_jobs
-from tests.shop import rows
+from tests.shop import change, order, rows, write_sources
 
 
 @pytest.fixture
@@ -61,3 +61,16 @@ def test_a_watched_folder_has_each_file_loaded_once(spark, run, tmp_path, wareho
         run("watch-csv", "--source", watched, "--warehouse", warehouse_dir)
     assert rows(spark.table("live.raw_web_events"), "event_id") == [("E1",), ("E2",)]
     assert rows(spark.table("quarantine.event_lines"), "line_text") == [("cut,short",)] * 2
+
+
+def test_loading_applying_changes_and_building_are_separate_commands(run, tmp_path, warehouse_dir):
+    source = write_sources(
+        tmp_path / "source",
+        raw_orders=[order("O1", "ann@example.com")],
+        cdc_orders=[change(n, "insert", order(f"O{n}", "ann@example.com")) for n in (2, 900)],
+    )
+    places = "--source", source, "--warehouse", warehouse_dir
+    run("load-parquet", *places)
+    run("apply-changes", *places, "--before", "2026-05-02")
+    built = run("run", "fct_orders", "--source", warehouse_dir, "--warehouse", warehouse_dir)
+    assert "O2" in built and "O900" not in built

@@ -4,7 +4,9 @@ import csv
 from pathlib import Path
 from random import Random
 
-from martwright.plans import load
+from pyspark.sql import functions as F
+
+from martwright.plans import autoload, load
 from martwright.sources import csv_files
 from tests.shop import export, in_order, rows, write_sources
 
@@ -88,3 +90,53 @@ def test_only_line_one_is_a_header_and_a_second_load_replaces_the_first(
     assert rows(counts.where("file_count > 0")) == [("raw_tier_history", 2, 4, 0)]
     loaded = rows(spark.table("raw.raw_tier_history"), "crm_id")
     assert loaded == [("C1",), ("C1",), ("C2",), ("crm_id",)]
+
+
+def test_rejected_lines_keep_their_file_and_number_when_many_tasks_share_it(
+    warehouse, tmp_path, set_option
+):
+    set_option("spark.sql.files.maxPartitionBytes", "4k")
+    lines = ["tier,crm_id,valid_from", *["C1,Gold,2025-01-01", ""] * 1000]
+    damaged = (2, 777, 2001)
+    for number in damaged:
+        lines[number - 1] = "cut,short"
+    other = f"\ufeff{TIER_HEADER}\r\n"
+    files = {"raw_tier_history": "\r\n".join(lines), "raw_tier_history_2": other}
+    load_files(warehouse, tmp_path / "exports", **files)
+
+    name = F.substring_index("file_name", "/", -1)
+    found = rows(warehouse.read(load.REJECTED_LINES), name, "line_no")
+    assert found == [("raw_tier_history.csv", number) for number in damaged]
+    headers = rows(warehouse.read(load.UNEXPECTED_HEADERS), name, "header")
+    assert headers == [("raw_tier_history.csv", lines[0])]
+
+
+def test_rejected_lines_of_a_line_table_name_their_export(spark, tmp_path, warehouse_dir):
+    lines = export("may, week 1%.csv", "raw_orders", "id", "O1,,,,,,,", None, "O2,,,n/a,,,,")
+    source = write_sources(tmp_path / "source", csv_export_lines=lines)
+    load.load_raw_csv(spark, source, warehouse_dir)
+    load.load_orders_csv(spark, source, warehouse_dir)
+    expected = [("raw_orders", "may, week 1%.csv", 4, "O2,,,n/a,,,,", "bad_amount")]
+    assert rows(spark.table(load.REJECTED_LINES)) == expected
+    assert rows(spark.table("quarantine.order_lines")) == expected
+    assert rows(spark.table(load.UNEXPECTED_HEADERS)) == [("raw_orders", "may, week 1%.csv", "id")]
+
+
+def test_a_detected_load_goes_by_each_files_own_header(spark, tmp_path, warehouse_dir):
+    lines = [
+        *export("a.csv", "stock list", "\ufeffn,N,n", *["01,a,x"] * 60, "x,a,1", "1,a"),
+        *export("b.csv", "stock list", ",n", *["2025-01-31,1"] * 600, ",-0"),
+        *export("c.csv", "stock list", None, "5"),
+        *export("d.csv", "raw_tier_history", "tier"),
+    ]
+    source = write_sources(tmp_path / "source", csv_export_lines=lines)
+    assert rows(autoload.load_csv_autodetect(spark, source, warehouse_dir)) == [
+        ("raw_tier_history", "tier", "string", 0, 0, 0, 0),
+        ("stock list", "N", "string", 661, 2, 601, 1),
+        ("stock list", "n", "bigint", 661, 2, 0, 2),
+        ("stock list", None, "date", 661, 2, 61, 1),
+    ]
+    assert spark.table("detected.stock_list").columns == ["unnamed", "n", "N_3"]
+    rejected = rows(spark.table(autoload.REJECTED_LINES), "line_no", "line_text", "reject_reason")
+    assert rejected == [(62, "x,a,1", "bad_type"), (63, "1,a", "bad_shape")]
+    assert rows(spark.table(autoload.UNEXPECTED_HEADERS), "file_name") == [("d.csv",)]

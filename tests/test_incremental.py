@@ -1,25 +1,47 @@
 """Change feeds over several runs: the stored tables must end up as a rebuild would leave them."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.incremental import jobs
-from martwright.incremental.drift import mart_drift
-from martwright.incremental.marts import FACT
+from martwright.incremental import jobs, scheduled
+from martwright.incremental.drift import dq_mart_drift, mart_drift
 from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS
 from martwright.incremental.upkeep import Upkeep
 from martwright.models.star import AGGREGATES
-from martwright.plans.publish import stg_orders
+from martwright.operators.skew import BROADCAST_BYTES_OPTION, HOT_KEY_ROWS_OPTION
+from martwright.plans.build import build_warehouse
+from martwright.plans.load import load_raw_csv
+from martwright.plans.marts import DAILY, FACT, LIFETIME
+from martwright.plans.publish import fct_orders, stg_orders
+from martwright.quality import checks, suite
+from martwright.sources.raw import load_parquet
+from martwright.storage.buckets import BUCKETS_OPTION
 from martwright.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.expected import assert_as_defined
+from tests.reads import partitions_opened
 from tests.shop import change, customer, deliver, order, rows, tier
-from tests.stops import stopped_at_batch
+from tests.stops import stopped_at_batch, stopped_at_change_of
 
 SOURCES = [ORDERS, CUSTOMERS, TIERS]
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_all_marts_equal_a_rebuild_after_every_run(spark, tmp_path, warehouse, seed):
+def small_shop(folder, buyers: int) -> str:
+    return deliver(
+        folder,
+        raw_customers=[customer(f"C{n}", f"{n}@example.com") for n in range(buyers)],
+        raw_tier_history=[tier(f"C{n}", "Bronze", "2024-01-01") for n in range(buyers)],
+        raw_orders=[order(f"O{n}", f"{n}@example.com") for n in range(buyers)],
+    )
+
+
+@pytest.mark.parametrize(("seed", "is_large"), [(3, False), (4, True)], ids=["broadcast", "salted"])
+def test_all_marts_equal_a_rebuild_after_every_run(tmp_path, warehouse, set_option, seed, is_large):
+    if is_large:
+        set_option(BROADCAST_BYTES_OPTION, "0")
+        set_option(HOT_KEY_ROWS_OPTION, "10")
     tables = awkward_tables(seed)
     feeds = {source.feed: tables.pop(source.feed) for source in SOURCES}
     source = deliver(tmp_path / "source", **tables)
@@ -61,7 +83,8 @@ def test_a_stopped_feed_goes_on_without_losing_or_doubling_changes(spark, awkwar
 
 def test_the_feed_is_applied_again_after_a_full_refresh(spark, awkward, warehouse_dir):
     jobs.cdc_apply_orders(spark, awkward, warehouse_dir)
-    stg_orders(spark, awkward, warehouse_dir)
+    with Warehouse(spark, warehouse_dir).transaction() as transaction:
+        load_parquet(transaction, awkward, ["raw_orders"])
     table = jobs.cdc_apply_orders(spark, awkward, warehouse_dir)
     assert_as_defined(table, "cdc_apply_orders", awkward)
 
@@ -91,3 +114,98 @@ def test_only_affected_facts_are_written_and_damage_to_others_shows_as_drift(
 
     warehouse.replace(FACT, warehouse.read(FACT).replace("bob_2024", "damaged"))
     assert rows(mart_drift(warehouse)) == [("fct_orders", 6, 1, 1, False)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("cdc_apply_orders", ORDERS.stored_name),
+        ("cdc_apply_customers", CUSTOMERS.stored_name),
+        ("cdc_apply_tier_history", TIERS.stored_name),
+        ("agg_customer_lifetime_incremental", LIFETIME),
+        ("dim_customer_incremental", CUSTOMERS.stored_name),
+        ("late_dim_rekey", FACT),
+        ("stream_cdc_revenue_daily", DAILY),
+        ("lifetime_daily_refresh", LIFETIME),
+        ("rebuild_after_cdc", ORDERS.stored_name),
+    ],
+)
+def test_every_feed_job_ends_alike_after_a_stop(spark, tmp_path, warehouse_dir, name, table):
+    small_shop(tmp_path / "source", buyers=3)
+    source = deliver(
+        tmp_path / "source",
+        cdc_orders=[change(1, "update", order("O0", "1@example.com", net=1.0))],
+        cdc_customers=[change(900, "update", customer("C1", "2@example.com"))],
+        cdc_tier_history=[change(1, "insert", tier("C2", "Gold", "2025-01-01"))],
+    )
+    job = getattr(jobs, name, None) or getattr(scheduled, name)
+    with stopped_at_change_of(table):
+        job(spark, source, warehouse_dir)
+    assert_as_defined(job(spark, source, warehouse_dir), name, source)
+
+
+def test_loads_builds_and_feeds_share_a_warehouse_and_only_a_load_discards_changes(
+    spark, awkward, warehouse_dir
+):
+    def assert_sound() -> list[tuple]:
+        warehouse = Warehouse(spark, warehouse_dir)
+        assert rows(mart_drift(warehouse), "passed") == [(True,)] * 4
+        checks.require(**suite.daily_total_test(warehouse.read(DAILY), warehouse.read(FACT)))
+        return rows(spark.table(ORDERS.stored_name))
+
+    def follow_feeds() -> list[tuple]:
+        Upkeep(Warehouse(spark, warehouse_dir), awkward, SOURCES).follow_feeds(batches=1)
+        return assert_sound()
+
+    load_raw_csv(spark, awkward, warehouse_dir)
+    build_warehouse(spark, warehouse_dir, warehouse_dir)
+    loaded, changed = assert_sound(), follow_feeds()
+    assert len(changed) != len(loaded)
+
+    stg_orders(spark, awkward, warehouse_dir)
+    build_warehouse(spark, awkward, warehouse_dir)
+    commits = Warehouse(spark, warehouse_dir).commit_no
+    assert assert_sound() == changed == follow_feeds()
+    assert Warehouse(spark, warehouse_dir).commit_no <= commits + 1
+
+    load_raw_csv(spark, awkward, warehouse_dir)
+    assert rows(spark.table(ORDERS.stored_name)) == loaded
+    staged = rows(stg_orders(spark, awkward, warehouse_dir), "order_id")
+    assert sorted(set(rows(fct_orders(spark, warehouse_dir), "order_id"))) == staged
+    assert follow_feeds() == changed
+
+
+def test_a_change_of_one_order_opens_one_bucket_of_each_table(tmp_path, warehouse, set_option):
+    set_option(BUCKETS_OPTION, "8")
+    upkeep = Upkeep(warehouse, small_shop(tmp_path / "source", buyers=60), SOURCES, AGGREGATES)
+    upkeep.start()
+    repriced = order("O1", "1@example.com", net=1.0)
+    deliver(tmp_path / "source", cdc_orders=[change(1, "update", repriced)])
+    with partitions_opened() as opened:
+        upkeep.merge_feeds()
+    assert {"raw_orders", "fct_orders", "dim_customer"} <= opened.keys()
+    assert not {"raw_customers", "raw_tier_history"} & opened.keys()
+    assert all(len(buckets) == 1 for buckets in opened.values())
+    assert rows(warehouse.read(DAILY), "net_revenue") == [(591.0,)]
+
+
+def test_recency_moves_with_the_day_without_a_look_at_any_order(tmp_path, warehouse, set_option):
+    source = small_shop(tmp_path / "source", buyers=2)
+    scheduled.refresh_lifetime(warehouse, source, date(2025, 3, 9))
+    with partitions_opened() as opened:
+        lifetime = scheduled.refresh_lifetime(warehouse, source, date(2025, 3, 18))
+    assert rows(lifetime, "days_since_last_order") == [(10,), (10,)] and not opened
+
+    set_option("spark.martwright.today", "2025-03-28")
+    Upkeep(warehouse, source, SOURCES).follow_feeds()
+    assert rows(warehouse.read(LIFETIME), "days_since_last_order") == [(20,), (20,)]
+    assert rows(mart_drift(warehouse), "passed") == [(True,)] * 3
+
+
+def test_a_damaged_amount_is_reported_although_upkeep_refuses_to_go_on(spark, tmp_path, warehouse):
+    source = small_shop(tmp_path / "source", buyers=1)
+    Upkeep(warehouse, source, SOURCES, AGGREGATES).start()
+    warehouse.replace(FACT, warehouse.read(FACT).withColumn("net_amount", F.lit(99.0)))
+    deliver(tmp_path / "source", cdc_orders=[change(1, "insert", order("O1", "0@example.com"))])
+    drift = dq_mart_drift(spark, source, str(warehouse.root))
+    assert rows(drift.where("NOT passed")) == [("fct_orders", 1, 1, 1, False)]

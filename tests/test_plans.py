@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.identity import graph
 from martwright.models.customers import VERSIONS
 from martwright.models.star import open_star
-from martwright.operators.skew import HOT_KEY_ROWS_OPTION
+from martwright.operators import components
+from martwright.operators.skew import BROADCAST_BYTES_OPTION, HOT_KEY_ROWS_OPTION, HotKeys, look_up
 from martwright.registry import all_jobs
+from martwright.storage.buckets import Wanted
 from martwright.web.sessions import number_events
 from martwright.web.stitching import stitch
 
@@ -36,6 +39,7 @@ def like_a_large_table(set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_option("spark.sql.shuffle.partitions", str(TASKS))
     set_option(HOT_KEY_ROWS_OPTION, "1000")
+    set_option(BROADCAST_BYTES_OPTION, "0")
 
 
 def test_status_filters_and_column_choice_reach_the_scan_of_orders(spark, awkward):
@@ -96,3 +100,36 @@ def test_a_buyer_with_a_third_of_all_orders_is_spread(spark, like_a_large_table,
     )
     keyed = VERSIONS.look_up(orders, VERSIONS.close(starts), "buyer", "day")
     assert largest_task_share(keyed) < 2 / TASKS
+
+
+def test_a_key_is_hot_by_its_share_of_the_table(spark, set_option):
+    set_option(HOT_KEY_ROWS_OPTION, "10")
+    keys = spark.range(100_000).selectExpr("if(id < 100, -1, id DIV 99) AS key")
+    assert keys.where(HotKeys.of(keys, "key").include("key")).distinct().collect() == [(-1,)]
+
+
+@pytest.mark.parametrize("hot", ["'0'", "NULL"], ids=["one_value", "no_value"])
+def test_the_stored_rows_of_a_touched_hot_key_are_spread(spark, like_a_large_table, hot):
+    stored = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot}, string(id % 2000)) AS key")
+    found = Wanted.of(stored.where("id < 1500"), "key").narrow(stored, "key")
+    assert largest_task_share(found) < 2 / TASKS
+
+
+def test_a_browser_of_a_third_of_all_people_and_its_hub_are_spread(
+    spark, like_a_large_table, monkeypatch
+):
+    shares = []
+
+    def measured(*arguments, **options) -> DataFrame:
+        joined = look_up(*arguments, **options)
+        if arguments[0].count() > 2000:
+            shares.append(largest_task_share(joined))
+        return joined
+
+    monkeypatch.setattr(graph, "look_up", measured)
+    monkeypatch.setattr(components, "look_up", measured)
+    logins = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS anonymous_id", "string(id) AS customer_email"
+    )
+    graph.identity_clusters(logins)
+    assert len(shares) >= 4 and max(shares) < 2 / TASKS

@@ -5,14 +5,18 @@ from random import Random
 
 import pytest
 
+from martwright.operators.skew import BROADCAST_BYTES_OPTION
 from martwright.storage import warehouse as warehouse_module
+from martwright.storage.buckets import BUCKETS_OPTION, Wanted, bucketed
 from martwright.storage.catalog import NameTakenError
 from martwright.storage.paths import SharedPath
 from martwright.storage.scratch import materialize, workspace
+from martwright.storage.tables import Layout
 from martwright.storage.warehouse import Warehouse
 from tests.shop import rows
 
 TABLE = "trial.items"
+BY_KEY = Layout(key=["key"])
 
 
 @pytest.fixture
@@ -45,9 +49,11 @@ def test_a_failed_transaction_changes_no_table(spark, warehouse, warehouse_dir,
 
 
 def test_a_merge_replaces_all_rows_of_a_key_and_writes_only_those(spark, warehouse, items):
-    before = warehouse.replace(TABLE, items((1, 1), (1, 2), (2, 1), (3, 1), (None, 1)))
     with warehouse.transaction() as transaction:
-        written = transaction.merge(TABLE, ["key"], items((1, 9), (None, 9)), delete=items((2, 0)))
+        loaded = items((1, 1), (1, 2), (2, 1), (3, 1), (None, 1))
+        before = transaction.replace(TABLE, loaded, BY_KEY)
+    with warehouse.transaction() as transaction:
+        written = transaction.merge(TABLE, items((1, 9), (None, 9)), delete=items((2, 0)))
 
     expected = [(1, 9), (3, 1), (None, 9)]
     assert rows(warehouse.read(TABLE)) == rows(spark.table(TABLE)) == expected
@@ -55,7 +61,7 @@ def test_a_merge_replaces_all_rows_of_a_key_and_writes_only_those(spark, warehou
     assert folders_read(before) < folders_read(warehouse.read(TABLE))
     assert rows(warehouse.as_of(1).read(TABLE)) == rows(before)
     # A superseded row must not come back when only it matches.
-    assert rows(warehouse.read(TABLE, matching=items((0, 1)).select("value"))) == [(3, 1)]
+    assert rows(warehouse.read(TABLE, narrow=lambda some: some.where("value = 1"))) == [(3, 1)]
 
     assert warehouse.compact() == [TABLE]
     assert rows(warehouse.read(TABLE)) == rows(spark.table(TABLE)) == expected
@@ -69,12 +75,12 @@ def test_many_merges_keep_few_folders_and_the_right_rows(warehouse, items, monke
     monkeypatch.setattr(warehouse_module, "COMPACTION_SHARE", share)
     dice, expected = Random(1), dict.fromkeys(range(8), 0)
     with warehouse.transaction() as transaction:
-        loaded = transaction.replace(TABLE, items(*expected.items()))
+        loaded = transaction.replace(TABLE, items(*expected.items()), BY_KEY)
         for number in range(1, 10):
             kept, dropped = dice.sample(range(8), 2)
             expected[kept] = number
             expected.pop(dropped, None)
-            transaction.merge(TABLE, ["key"], items((kept, number)), delete=items((dropped, 0)))
+            transaction.merge(TABLE, items((kept, number)), delete=items((dropped, 0)))
 
     stored = warehouse.read(TABLE)
     assert rows(stored) == sorted(expected.items())
@@ -98,11 +104,46 @@ def test_many_appends_are_combined_and_a_large_one_is_left(spark, warehouse, ite
 
 def test_a_partitioned_table_has_a_folder_per_value(spark, warehouse, items):
     with warehouse.transaction() as transaction:
-        transaction.replace(TABLE, items((1, 1), (2, 2)), partition_by="key")
+        transaction.replace(TABLE, items((1, 1), (2, 2)), Layout(partition_by="key"))
         transaction.append(TABLE, items((2, 3)))
     assert {folder.name for folder in folders_read(warehouse.read(TABLE))} == {"key=1", "key=2"}
     expected = [(1, 1), (2, 2), (2, 3)]
     assert rows(warehouse.read(TABLE)) == rows(spark.table(TABLE), "key", "value") == expected
+    assert rows(warehouse.read(TABLE, [2, 7])) == [(2, 2), (2, 3)]
+    assert rows(warehouse.read(TABLE, [7])) == rows(warehouse.read(TABLE, [])) == []
+
+
+@pytest.mark.parametrize("limit", ["0", "1000"], ids=["shuffled", "broadcast"])
+def test_a_look_up_opens_only_the_buckets_of_its_values(spark, warehouse, items, set_option, limit):
+    set_option(BUCKETS_OPTION, "16")
+    set_option(BROADCAST_BYTES_OPTION, limit)
+    with warehouse.transaction() as transaction:
+        loaded = items(*zip(range(40), [None, *range(1, 40)]))
+        transaction.replace(TABLE, loaded, bucketed(spark, "value", ("key",)))
+        transaction.merge(TABLE, items((1, 30), (2, 1)), delete=items((1, 1), (2, 2)))
+
+    found = Wanted.of(items((0, 1), (0, None)), "value").rows_in(warehouse, TABLE, "value")
+    assert rows(found) == [(0, None), (2, 1)]
+    assert len({folder.name for folder in folders_read(found)}) <= 2
+    assert rows(spark.table(TABLE).where("key < 3")) == [(0, None), (1, 30), (2, 1)]
+
+
+def test_a_name_stays_readable_through_the_first_merge_and_a_compaction(
+    spark, warehouse, items, monkeypatch
+):
+    with warehouse.transaction() as transaction:
+        transaction.replace(TABLE, items((1, 1), (2, 1)), BY_KEY)
+    changed, deleted, run, seen = items((1, 2)), items((2, 0)), spark.sql, []
+
+    def run_and_read(statement: str) -> None:
+        run(statement)
+        seen.append(rows(spark.table(TABLE)))
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    with warehouse.transaction() as transaction:
+        transaction.merge(TABLE, changed, delete=deleted)
+    warehouse.compact()
+    assert seen and all(found == [(1, 2)] for found in seen)
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, warehouse, warehouse_dir, items):

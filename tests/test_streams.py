@@ -12,11 +12,12 @@ from martwright.definitions import definition
 from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
 from martwright.storage.warehouse import Warehouse
-from martwright.streaming import ingest, orders
-from martwright.streaming.history import MAX_SPANS, Days
+from martwright.streaming import clocks, ingest, orders
+from martwright.streaming.history import MAX_SPANS, Hours
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined, assert_same_table, query
-from tests.shop import at, deliver, event, order, rows
+from tests.reads import partitions_opened
+from tests.shop import NOON, at, customer, deliver, event, order, rows, tier
 from tests.stops import stopped_at_batch
 
 EXACT_STREAMS = (
@@ -107,13 +108,65 @@ def test_a_session_is_appended_once_it_has_closed_and_then_stays_as_it_is(run_on
     assert run(too_late, event("E6", "b", at(days=6))) == [("a", 30, 2), ("b", 0, 1)]
 
 
-def test_without_overdue_events_the_closed_sessions_are_those_of_a_batch(spark, samples):
-    source = str(samples / "sf0.01")
+def test_without_overdue_events_the_closed_sessions_are_those_of_a_batch(spark, samples, tmp_path):
+    (tmp_path / "raw_web_events.parquet").symlink_to(samples / "sf0.01/raw_web_events.parquet")
     behind_the_watermark = f"""
         SELECT * FROM ({definition("stream_web_sessions")})
         QUALIFY session_end + INTERVAL 30 MINUTE <= max(session_end) OVER () - INTERVAL 3 DAY"""
-    closed = all_jobs()["stream_closed_sessions"](spark, source)
-    assert_same_table(closed.toArrow(), query(source, behind_the_watermark))
+    closed = all_jobs()["stream_closed_sessions"](spark, str(tmp_path))
+    assert_same_table(closed.toArrow(), query(tmp_path, behind_the_watermark))
+
+
+def test_clocks_that_run_ahead_cost_no_timely_session(spark, run_on):
+    logged = [dict(delivery_id=1, event_id="days_ahead", arrived_at=NOON)]
+    wrong = event("days_ahead", "x", at(days=3)), event("years_ahead", "y", at(days=600))
+    run_on("stream_closed_sessions", event("E0", "a", at()), *wrong, web_event_deliveries=logged)
+    later = [event(f"E{day}", "a", at(days=day)) for day in (-4, -1, *range(1, 21))]
+    assert run_on("stream_closed_sessions", *later).count() == len(range(-1, 17))
+    quarantined = rows(spark.table(clocks.MISDATED_EVENTS), "event_id")
+    assert quarantined == [("days_ahead",), ("years_ahead",)]
+    assert rows(spark.table(clocks.DISCARDED_COUNTS)) == [("misdated", 2), ("overdue", 1)]
+
+    after_an_outage = [event(browser, browser, at(days=90)) for browser in "bcd"]
+    assert run_on("stream_closed_sessions", *after_an_outage).count() == len(range(-1, 21))
+
+
+def test_a_restart_takes_in_new_members_and_tiers(spark, tmp_path, run_on):
+    def buys(number: int) -> list[dict]:
+        return [order(f"{name}{number}", f"{name}@example.com") for name in ("ann", "bob")]
+
+    ann, bob = (customer(name, f"{name}@example.com") for name in ("ann", "bob"))
+    tiers = [tier("ann", "Bronze", "2024-01-01")]
+    run_on("stream_fct_orders", raw_customers=[ann], raw_tier_history=tiers, raw_orders=buys(1))
+    tiers = [tier("ann", "Gold", "2025-01-01"), tier("bob", "Silver", "2025-01-01")]
+    fact = run_on(
+        "stream_fct_orders", raw_customers=[bob], raw_tier_history=tiers, raw_orders=buys(2)
+    )
+    assert rows(fact, "tier") == [("Gold",), ("Gold",), ("Silver",), ("Silver",)]
+    assert_as_defined(fact, "stream_fct_orders", tmp_path / "source")
+    assert_as_defined(spark.table(orders.DIMENSION), "dim_customer", tmp_path / "source")
+
+
+@pytest.mark.parametrize(
+    ("name", "kind"),
+    [
+        ("stream_web_sessions", "page_view"),
+        ("stream_web_events_ingest", "page_view"),
+        ("stream_traffic_hourly", "page_view"),
+        ("stream_abandoned_carts", "add_to_cart"),
+        ("stream_checkout_order_match", "checkout_complete"),
+    ],
+)
+def test_a_new_event_and_one_from_1970_open_only_the_days_around_them(tmp_path, run_on, name, kind):
+    def on(time: str) -> dict:
+        return event(time, "b", time, kind, f"{time}@example.com")
+
+    run_on(name, on("1970-01-01T00:10:00"), *[on(at(days=-day)) for day in range(12)])
+    with partitions_opened() as opened:
+        result = run_on(name, on("1970-01-01T00:00:00"), on(at(minutes=5)))
+    days = {value for values in opened.values() for value in values if "-" in value}
+    assert days == {"1970-01-01", "2025-03-08"} | (days & {"2025-03-07"})
+    assert_as_defined(result, name, tmp_path / "source")
 
 
 def test_with_a_trigger_interval_a_stream_keeps_watching(
@@ -140,14 +193,14 @@ def test_with_a_trigger_interval_a_stream_keeps_watching(
     assert rows(running.result(), "anonymous_id") == [("a",), ("b",)]
 
 
-def test_a_wrong_clock_adds_one_day_to_a_look_up_and_not_all_since():
-    assert Days.covering([]).spans == ()
-    assert Days.covering([0, 20_000, 20_001]).spans == ((0, 0), (20_000, 20_001))
+def test_a_wrong_clock_adds_one_hour_to_a_look_up_and_not_all_since():
+    assert Hours([]).spans() == []
+    assert Hours([0, 20_000, 20_001]).spans() == [(0, 0), (20_000, 20_001)]
 
     scattered = [0, *range(20_000, 20_100, 2)]
-    spans = Days.covering(scattered).spans
+    spans = Hours(scattered).spans()
     assert len(spans) == MAX_SPANS and spans[0] == (0, 0)
-    assert all(any(first <= day <= last for first, last in spans) for day in scattered)
+    assert all(any(first <= hour <= last for first, last in spans) for hour in scattered)
 
 
 def test_a_stream_whose_checkpoint_is_lost_refuses_to_start(awkward, warehouse):
