@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import from_cents, to_cents, total_cents
 from martwright.functions.times import day_of_key, literal_date, utc_date
+from martwright.models.customers import guest_key
 from martwright.models.orders import is_sale
 from martwright.operators.frames import union_all
 
@@ -55,34 +56,38 @@ def customer_lifetime(dimension: DataFrame, fact: DataFrame, today: date) -> Dat
     Sales are credited by address. The customer key names one tier period only, so crediting by
     key would lose the orders of earlier periods and those placed before the first.
     """
-    sales = (
-        fact.where(is_sale())
-        .groupBy(F.col("customer_email").alias("email"))
-        .agg(
-            F.min("order_timestamp").alias("first_at"),
-            F.max("order_timestamp").alias("last_at"),
-            F.count("*").alias("orders"),
-            from_cents(F.sum(to_cents("net_amount"))).alias("revenue"),
-        )
+    current = dimension.where("is_current")
+    return _present_lifetime(current.join(sales_by_address(fact), "email", "left"), today)
+
+
+def sales_by_address(fact: DataFrame, *aggregates: Column) -> DataFrame:
+    """Total the sales of each ``email`` that has any order, be it only a refund."""
+    sold_at = F.when(is_sale(), F.col("order_timestamp"))
+    return fact.groupBy(F.col("customer_email").alias("email")).agg(
+        F.min(sold_at).alias("first_at"),
+        F.max(sold_at).alias("last_at"),
+        F.count_if(is_sale()).alias("orders"),
+        from_cents(F.sum(F.when(is_sale(), to_cents("net_amount")))).alias("revenue"),
+        *aggregates,
     )
-    return (
-        dimension.where("is_current")
-        .join(sales, "email", "left")
-        .select(
-            "customer_key",
-            "crm_id",
-            "is_guest",
-            F.col("tier").alias("current_tier"),
-            "region",
-            "acquisition_channel",
-            utc_date("first_at").alias("first_order_date"),
-            utc_date("last_at").alias("most_recent_order_date"),
-            _days_idle(utc_date("last_at"), today).alias("days_since_last_order"),
-            F.zeroifnull("orders").alias("lifetime_order_count"),
-            F.zeroifnull("revenue").alias("lifetime_net_revenue"),
-            (F.col("revenue") / F.col("orders")).alias("average_order_value"),
-        )
+
+
+def buyer_totals(wide_fact: DataFrame) -> DataFrame:
+    """Return :func:`sales_by_address`, and whether each address is a guest's."""
+    return sales_by_address(wide_fact, F.max("is_guest").alias("by_guest"))
+
+
+def lifetime_of_buyers(members: DataFrame, totals: DataFrame, today: date) -> DataFrame:
+    """Return :func:`customer_lifetime` without a second pass over the orders to find the guests."""
+    is_member = F.col("customer_key").isNotNull()
+    customers = (
+        members.where("is_current")
+        .join(totals, "email", "full")
+        .where(is_member | F.col("by_guest"))
+        .withColumn("is_guest", ~is_member)
+        .withColumn("customer_key", F.coalesce("customer_key", guest_key("email")))
     )
+    return _present_lifetime(customers, today)
 
 
 def lifetime_on(lifetime: DataFrame, today: date) -> DataFrame:
@@ -91,6 +96,23 @@ def lifetime_on(lifetime: DataFrame, today: date) -> DataFrame:
     return lifetime.withColumn("days_since_last_order", days_idle)
 
 
+def _present_lifetime(customers: DataFrame, today: date) -> DataFrame:
+    return customers.select(
+        "customer_key",
+        "crm_id",
+        "is_guest",
+        F.col("tier").alias("current_tier"),
+        "region",
+        "acquisition_channel",
+        utc_date("first_at").alias("first_order_date"),
+        utc_date("last_at").alias("most_recent_order_date"),
+        _days_idle(utc_date("last_at"), today).alias("days_since_last_order"),
+        F.zeroifnull("orders").alias("lifetime_order_count"),
+        F.zeroifnull("revenue").alias("lifetime_net_revenue"),
+        F.try_divide("revenue", "orders").alias("average_order_value"),
+    )
+
+
 def _days_idle(last_order_date: Column, today: date) -> Column:
     return F.datediff(literal_date(today), last_order_date).cast("bigint")
 

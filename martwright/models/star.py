@@ -123,7 +123,11 @@ class Star:
 
     @cached_property
     def agg_customer_lifetime(self) -> DataFrame:
-        return aggregates.customer_lifetime(self.dim_customer, self.fct_orders, self.settings.today)
+        today = self.settings.today
+        if self._stored & set(CORE_MARTS):
+            return aggregates.customer_lifetime(self.dim_customer, self.fct_orders, today)
+        totals = aggregates.buyer_totals(self.wide_fact)
+        return aggregates.lifetime_of_buyers(self.members, totals, today)
 
     def use_stored(self, model: str, rows: DataFrame) -> None:
         """Take a model from its stored rows; models that are asked for later build on them."""

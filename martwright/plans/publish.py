@@ -102,15 +102,14 @@ def agg_customer_lifetime(
     fact's. That is a finding about the sources, so it goes to ``audit.lifetime_total`` and does not
     hold the table back.
     """
-    columns = ("customer_email", "order_timestamp", "net_amount", "status")
     with workspace(spark) as keep, Warehouse(spark, warehouse_dir).transaction() as transaction:
         star = star_to_build(transaction, source_dir)
         star.keep("members")
-        sales = keep(star.sales.select(*columns))
-        lifetime = aggregates.customer_lifetime(star.dim_customer, sales, star.settings.today)
+        buyers = keep(aggregates.buyer_totals(star.wide_fact))
+        lifetime = aggregates.lifetime_of_buyers(star.members, buyers, star.settings.today)
         lifetime = store_rows(transaction, "agg_customer_lifetime", lifetime)
         totals = {"agg_customer_lifetime": lifetime.select("lifetime_net_revenue")}
-        comparison = checks.compare_totals(totals, sales)
+        comparison = checks.compare_totals(totals, buyers.selectExpr("revenue AS net_amount"))
         in_parallel(
             spark,
             lambda: checks.require(**suite.lifetime_key_tests(lifetime)),

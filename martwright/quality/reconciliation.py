@@ -69,6 +69,7 @@ def recon_lifetime_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     address misses neither, but credits a sale twice where records share it.
     """
     star = open_star(spark, source_dir)
+    star.keep("members")
     keys = {
         "surrogate_key": F.col("customer_key"),
         "natural_key": F.coalesce("crm_id", "customer_key"),
@@ -76,18 +77,20 @@ def recon_lifetime_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     under_each_key = F.explode(F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values())))
     sales = star.wide_sales.withColumnRenamed("customer_email", "email").select(
-        under_each_key.alias("method", "key"), "net_amount"
+        under_each_key.alias("method", "key"), "net_amount", "is_guest"
     )
-    customers = star.dim_customer.where("is_current").select(
-        under_each_key.alias("method", "key"), F.lit(True).alias("is_customer")
+    members = star.members.where("is_current").select(
+        under_each_key.alias("method", "key"), F.lit(True).alias("is_member")
     )
+    # A guest's own orders show that there is one customer with their key.
+    guests = F.least(F.count_if("is_guest"), F.lit(1))
     every_method = literal_frame(spark, [(method,) for method in keys], "method string")
     totals = (
-        union_all([sales, customers, every_method])
+        union_all([sales, members, every_method])
         .groupBy("method", "key")
         .agg(
             total_cents("net_amount").alias("cents"),
-            F.count_if(F.col("is_customer") & F.col("key").isNotNull()).alias("customers"),
+            (F.count_if(F.col("is_member") & F.col("key").isNotNull()) + guests).alias("customers"),
         )
         .groupBy("method")
         .agg(

@@ -32,15 +32,13 @@ def dash_revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 @job
 def dash_tier_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report customers, buyers and lifetime revenue per current tier, with guests apart."""
-    tiers = (
-        open_star(spark, source_dir)
-        .agg_customer_lifetime.groupBy("is_guest", "current_tier")
-        .agg(
-            F.count("*").alias("customer_count"),
-            F.count_if(F.col("lifetime_order_count") > 0).alias("buyer_count"),
-            F.sum("lifetime_order_count").alias("order_count"),
-            total_amount("lifetime_net_revenue").alias("net_revenue"),
-        )
+    star = open_star(spark, source_dir)
+    star.keep("members")
+    tiers = star.agg_customer_lifetime.groupBy("is_guest", "current_tier").agg(
+        F.count("*").alias("customer_count"),
+        F.count_if(F.col("lifetime_order_count") > 0).alias("buyer_count"),
+        F.sum("lifetime_order_count").alias("order_count"),
+        total_amount("lifetime_net_revenue").alias("net_revenue"),
     )
     # This window holds one row per tier.
     all_customers = F.sum("customer_count").over(Window.partitionBy())

@@ -127,8 +127,9 @@ def test_a_shared_address_shows_in_the_audit_of_the_lifetime_total(spark, tmp_pa
         "raw_tier_history": [tier(crm_id, "Bronze", "2025-01-01") for crm_id in ("C1", "C2")],
     }
     publish.agg_customer_lifetime(spark, write_sources(tmp_path, **SOUND | twins))
+    # The fact has the order once per record, and each record is credited with both rows.
     audit = rows(spark.table("audit.lifetime_total"))
-    assert audit == [("agg_customer_lifetime", 20.0, 10.0, 10.0, False)]
+    assert audit == [("agg_customer_lifetime", 40.0, 20.0, 20.0, False)]
 
 
 def test_an_erasure_spares_shared_addresses_and_restored_records_and_can_be_repeated(
