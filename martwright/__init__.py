@@ -4,4 +4,4 @@ Orders, CRM records and a clickstream go in; a star schema, its aggregates, its
 reports on top of it come out, by full rebuild, from change feeds or from live streams.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
