@@ -62,11 +62,12 @@ class Comparer:
         """Return labels ``a`` and ``b`` that connect all similar members of each group.
 
         A member has a ``group``, a ``node``, its ``n_shingles`` and a ``label``. Two are compared
-        if one of them ``asks``, their labels differ, and they share none of the first
-        ``earlier_bands`` bands, whose groups are responsible for them.
+        if one of them ``asks`` and their labels differ. If members also list ``bands``, the first
+        band that two share must be among these; otherwise another group is responsible for them.
+        ``members`` is read twice, so it should be a stored table.
         """
         screened = (
-            self._tiles(self.store(members))
+            self._tiles(members)
             .join(self.sketches.select("node", "sketch"), "node")
             .groupBy("tile")
             .applyInArrow(
@@ -100,7 +101,7 @@ class Comparer:
                 "xxhash64(group, least(chunk, partner), greatest(chunk, partner)) AS tile",
                 "asks AND chunk <= partner AS on_left",
                 "chunk >= partner AS on_right",
-                *("node", "label", "n_shingles", "earlier_bands"),
+                *members.drop("group", "asks").columns,
             )
         )
 
@@ -112,8 +113,8 @@ def _for_tile(function, similarity: Similarity):
 def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Return the members that may have a near copy; those on the left name their partners."""
     registers = registers_of(tile["sketch"].chunk(0))
-    columns = ("node", "label", "n_shingles", "earlier_bands", "on_left", "on_right")
-    nodes, labels, sizes, earlier_bands, on_left, on_right = (tile[c].to_numpy() for c in columns)
+    columns = ("node", "label", "n_shingles", "on_left", "on_right")
+    nodes, labels, sizes, on_left, on_right = (tile[name].to_numpy() for name in columns)
     left, right = np.flatnonzero(on_left), np.flatnonzero(on_right)
 
     likely = [np.empty((2, 0), np.intp)]
@@ -126,10 +127,9 @@ def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
         likely.append(pairs[:, may_be_similar(registers, sizes, *pairs, similarity.percent / 100)])
     one, other = np.concatenate(likely, axis=1)
 
-    if len(one) and earlier_bands.any():
-        for band in similarity.bands(registers).T[: earlier_bands.min()]:
-            apart = band[one] != band[other]
-            one, other = one[apart], other[apart]
+    if len(one) and "bands" in tile.column_names:
+        ours = _first_meet_in(tile["bands"].chunk(0), similarity.bands(registers), one, other)
+        one, other = one[ours], other[ours]
 
     needed = np.union1d(one, other)
     offsets = np.append(np.searchsorted(one, needed), len(one)).astype(np.int32)
@@ -137,6 +137,18 @@ def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return tile.select(["tile", "node", "label"]).take(needed).append_column("partners", partners)
 
 
+def _first_meet_in(
+    bands: pa.ListArray, keys: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """Mark the pairs of rows whose first equal key is in one of the bands that they list."""
+    listed = np.zeros(keys.shape, bool)
+    listed[bands.value_parent_indices().to_numpy(), bands.flatten().to_numpy()] = True
+    verdicts = np.zeros(len(one), bool)
+    for band in reversed(range(keys.shape[1])):
+        verdicts = np.where(keys[one, band] == keys[other, band], listed[one, band], verdicts)
+    return verdicts
+
+
 def _confirm(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Check partners on their full sets, except those that the links so far already connect."""
     sets = ShingleSets.of(tile["text"].chunk(0), similarity.shingle_words)

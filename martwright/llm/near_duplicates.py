@@ -3,18 +3,18 @@
 1. One scan sketches every document. Those with equal shingle sets go on as a single node.
 2. Nodes that agree in a band of registers share a bucket. All others are done, and their texts
    are not needed again.
-3. Each node is compared with the first node of each of its buckets. That is linear work, and
-   connects a family of near copies however large it is.
-4. Where a bucket still holds several components, the nodes outside its largest are compared with
-   all the others, so that no link is lost. Only this remainder can be quadratic; it is spread
-   over tiles, and no bucket is ever capped.
+3. The buckets that have the same first node make a star, and each member is compared with that
+   centre. This is linear work, and connects a family of near copies however large it is.
+4. Where a star still holds several components, the nodes outside its largest are compared with all
+   that share a bucket with them, so that no link is lost. Only this remainder can be quadratic; it
+   is spread over tiles, and no bucket is ever capped.
 
 Each step's result is a table in the checkpoint folder, so a lost executor costs only its tasks.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.columns import row_key, spare_name
@@ -97,19 +97,16 @@ def _connect(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Materializer
 ) -> DataFrame:
     """Return the ``label`` of its component for every ``node`` that has a near copy."""
-    members = store(_bucket_members(sets, similarity, store))
-    candidates = store(members.select("node").distinct())
+    stars = store(_stars(_bucket_members(sets, similarity, store)))
+    candidates = store(stars.select("node").distinct())
     sketches = store(having_key(sets.select("node", "doc", "sketch"), candidates, "node", F.lit(0)))
     wanted = look_up(texts, sketches.select("doc", "node"), "doc", F.lit(0))
     candidate_texts = store(wanted.where("node IS NOT NULL").select("node", "text"))
     comparer = Comparer(sketches, candidate_texts, similarity, store)
 
-    stars = members.selectExpr(
-        *("first AS group", "node", "n_shingles", "node AS label"),
-        *("node = first AS asks", "0L AS earlier_bands"),
-    )
-    labels = connected_components(comparer.links(stars.distinct()), store).toDF("node", "label")
-    remainder = comparer.links(_unsettled(members, labels, store))
+    spokes = stars.drop("bands").selectExpr("*", "node AS label", "node = group AS asks")
+    labels = connected_components(comparer.links(spokes), store).toDF("node", "label")
+    remainder = comparer.links(store(_unsettled(stars, labels, store)))
     merged = connected_components(remainder, store).toDF("label", "merged")
     relabelled = look_up(labels, merged, "label", spread_by=F.hash("node"))
     newly_linked = merged.toDF("node", "label").join(labels, "node", "left_anti")
@@ -118,38 +115,57 @@ def _connect(
 
 
 def _bucket_members(sets: DataFrame, similarity: Similarity, store: Materializer) -> DataFrame:
-    """Return the nodes of each ``bucket`` that has several, with its ``size`` and ``first``."""
+    """Return the nodes of each ``bucket`` that has several, with its ``size`` and ``first``.
+
+    Almost all buckets have one node, and a single shuffle weeds them out. Nodes that already meet
+    within a portion of a task send just one of their number to it, so no bucket is large there.
+    """
 
     def band(sketches: pa.Array) -> list:
         keys = similarity.bands(registers_of(sketches))
+        _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+        stands_for = np.zeros(keys.size, np.int32)
+        stands_for[firsts] = counts
+        places = pa.StructArray.from_arrays([stands_for, keys.ravel()], ["stands_for", "bucket"])
         offsets = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
-        return [pa.ListArray.from_arrays(offsets, keys.ravel())]
+        return [pa.ListArray.from_arrays(offsets, places)]
+
+    column = "places array<struct<stands_for:int,bucket:long>>"
+    delegates = Window.partitionBy("bucket", F.expr("if(stands_for = 0, node, NULL)"))
+    shared = store(
+        with_python_columns(sets, F.col("sketch"), band, column)
+        .select("n_shingles", "node", F.inline_outer("places"))
+        .withColumn("nodes", F.sum("stands_for").over(delegates))
+        .where("stands_for = 0 OR nodes > 1")
+        .select("bucket", "node", "n_shingles")
+    )
+    buckets = shared.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
+    return look_up(shared, store(buckets), "bucket", spread_by=F.hash("node"))
 
-    banded = with_python_columns(sets, F.col("sketch"), band, "buckets array<long>")
-    placed = banded.select("n_shingles", "node", F.explode_outer("buckets").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    shared = store(buckets.where("size > 1"))
-    return look_up(placed, shared, "bucket", spread_by=F.hash("node")).where("size IS NOT NULL")
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Return each node once per centre, with the ``bands`` in which it meets a third node there."""
+    band_with_others = F.expr("if(size > 2 AND node != first, int(bucket & 255), NULL)")
+    return members.groupBy(F.col("first").alias("group"), "node", "n_shingles").agg(
+        F.collect_list(band_with_others).alias("bands")
+    )
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, store: Materializer) -> DataFrame:
-    """Return the buckets that hold several components besides their first node, as groups."""
-    uncompared = members.where("size > 2 AND node != first").select("bucket", "node", "n_shingles")
-    labelled = look_up(uncompared, labels, "node", spread_by=F.hash("bucket"))
-    labelled = store(labelled.withColumn("label", F.coalesce("label", "node")))
+def _unsettled(stars: DataFrame, labels: DataFrame, store: Materializer) -> DataFrame:
+    """Return the members that meet each other, of the stars where they are not all connected."""
+    labelled = look_up(stars.where("size(bands) > 0"), labels, "node", spread_by=F.hash("group"))
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     mixed = store(
-        labelled.groupBy("bucket", "label")
+        labelled.groupBy("group", "label")
         .count()
-        .groupBy("bucket")
+        .groupBy("group")
         .agg(F.count("*").alias("components"), F.max_by("label", "count").alias("largest"))
         .where("components > 1")
         .drop("components")
     )
     return (
-        look_up(labelled, mixed, "bucket", spread_by=F.hash("node"))
+        look_up(labelled, mixed, "group", spread_by=F.hash("node"))
         .where("largest IS NOT NULL")
-        .selectExpr(
-            *("bucket AS group", "node", "n_shingles", "label"),
-            *("label != largest AS asks", "bucket & 255 AS earlier_bands"),
-        )
+        .withColumn("asks", F.col("label") != F.col("largest"))
+        .drop("largest")
     )
