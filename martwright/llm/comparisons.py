@@ -5,6 +5,7 @@ the remaining members follow, once each, and links are confirmed on their full s
 exist only inside a task, and no more links leave it than it takes to connect its members.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,7 +76,7 @@ class Comparer:
                 "tile long, node long, label long, partners array<long>",
             )
         )
-        with_texts = screened.join(self.texts, "node").groupBy("tile")
+        with_texts = screened.join(self.texts.dropDuplicates(["node"]), "node").groupBy("tile")
         return with_texts.applyInArrow(_for_tile(_confirm, self.similarity), "a long, b long")
 
     def _tiles(self, members: DataFrame) -> DataFrame:
@@ -106,8 +107,13 @@ class Comparer:
         )
 
 
-def _for_tile(function, similarity: Similarity):
-    return lambda tile: function(tile.combine_chunks(), similarity)
+def _for_tile(step: Callable[[pa.Table, Similarity], pa.Table], similarity: Similarity) -> Callable:
+    """Hand a step its rows in a fixed order.
+
+    Which of several equivalent links it reports depends on that order. A task that is repeated
+    after the loss of an executor must report the same, since others may have half of its output.
+    """
+    return lambda tile: step(tile.sort_by("node").combine_chunks(), similarity)
 
 
 def _screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
