@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from martwright.llm.arrays import changes, mix, offsets_of, ranges
+from martwright.llm.arrays import changes, offsets_of, ranges
 from martwright.llm.columns import spare_name
 from martwright.llm.count_min import CountMin
 from martwright.llm.tasks import ship_library
@@ -62,7 +62,8 @@ def remove_repeated_passages(
 
     key = spare_name(docs)
     docs = docs.drop("n_words", "n_removed").withColumn("text", F.col("text").cast("string"))
-    blocks = docs.withColumn(key, F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).groupBy(key)
+    block_of_row = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    blocks = docs.withColumn(key, block_of_row).groupBy(key)
 
     def sketch(rows: pa.Table) -> pa.Table:
         cells, counts = count_min.sketch(_Block(rows, window).distinct_minimizers())
@@ -135,7 +136,7 @@ class _Block:
         leads = holders == holders[first][group]
         sizes = np.append(np.bincount(group[leads]), np.count_nonzero(~leads))
         in_order = np.concatenate((starts[leads], np.sort(starts[~leads]))).astype(np.int32)
-        anywhere = mix(ids[:1].view(np.uint64))
+        anywhere = self._hashes.sum(keepdims=True) + ids[:1].view(np.uint64)
         return {
             "holder": pa.concat_arrays([pa.array(holders[first]), pa.nulls(1, pa.int64())]),
             "starts": pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), in_order),
