@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.concurrency import in_parallel
 from martwright.models import staging
 from martwright.models.customers import tier_entries
-from martwright.sources.raw import has_unchecked_keys, raw_name, sound_rows, unsound_rows
+from martwright.sources.raw import has_unchecked_keys, quarantine_keys, raw_name, sound_rows
 from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.buckets import Wanted, bucketed
 from martwright.storage.scratch import Materializer
@@ -70,7 +70,7 @@ class ChangingSource:
     def load(self, transaction: Transaction) -> None:
         """Take the raw table as it stands as the snapshot to which changes will be applied."""
         if has_unchecked_keys(transaction, self.table):
-            transaction.replace(f"quarantine.{self.table}", unsound_rows(transaction, self.table))
+            quarantine_keys(transaction, self.table, transaction.read(self.stored_name))
         snapshot = self.clean_snapshot(sound_rows(transaction, self.table))
         rows = snapshot.withColumn("last_change_id", F.lit(None).cast("bigint"))
         layout = bucketed(transaction.spark, self.key[0], self.key)

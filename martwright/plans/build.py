@@ -29,7 +29,7 @@ from martwright.plans.marts import CLEANED_TIER_LOG, store_model
 from martwright.plans.publish import define_staging_view
 from martwright.quality import suite
 from martwright.registry import job
-from martwright.sources.raw import adopt_sources, has_unchecked_keys, raw_name, unsound_rows
+from martwright.sources.raw import adopt_sources, has_unchecked_keys, quarantine_keys, raw_name
 from martwright.sources.schemas import RAW_SCHEMAS
 from martwright.storage.scratch import materialize
 from martwright.storage.warehouse import Snapshot, Transaction, Warehouse
@@ -166,8 +166,8 @@ def _staged(transaction: Transaction) -> Star:
     steps = []
     for model in STAGING_MODELS:
         if has_unchecked_keys(transaction, model.source):
-            unsound = unsound_rows(transaction, model.source)
-            steps.append(partial(transaction.replace, f"quarantine.{model.source}", unsound))
+            loaded = transaction.read(raw_name(model.source))
+            steps.append(partial(quarantine_keys, transaction, model.source, loaded))
             steps.append(partial(star.keep, model.name))
     in_parallel(transaction.spark, *steps)
     return star

@@ -131,10 +131,13 @@ def load_csv_folder(
 
     def load(lines: JudgedLines) -> DataFrame:
         table, rows = lines.table, lines.accepted()
-        stored = raw.load_unchecked(transaction, table, rows.distinct() if enforce_keys else rows)
-        if enforce_keys and table in PRIMARY_KEYS:
-            transaction.replace(f"quarantine.{table}", raw.unsound_rows(transaction, table))
-            stored = transaction.replace(raw.raw_name(table), raw.sound_rows(transaction, table))
+        if not enforce_keys:
+            stored = raw.load_unchecked(transaction, table, rows)
+        elif table in PRIMARY_KEYS:
+            raw.quarantine_keys(transaction, table, rows)
+            stored = transaction.replace(raw.raw_name(table), raw.agreeing_rows(rows, table))
+        else:
+            stored = transaction.replace(raw.raw_name(table), rows.distinct())
         return stored.select(F.lit(table).alias("source_table"), F.lit(True).alias("loaded"))
 
     with workspace(spark) as keep:

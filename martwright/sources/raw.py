@@ -73,33 +73,33 @@ def has_unchecked_keys(tables: Snapshot, table: str) -> bool:
 
 
 def sound_rows(tables: Snapshot, table: str) -> DataFrame:
-    """Return the rows of a raw table that staging takes.
-
-    Of one with unchecked keys, identical rows count once, and a key whose rows differ not at all.
-    """
+    """Return a raw table's rows as staging takes them: with unchecked keys, the agreeing ones."""
     rows = tables.read(raw_name(table))
-    if not has_unchecked_keys(tables, table):
-        return rows
-    return tables.spark.sql(_agreeing_rows(table, "{rows}"), rows=rows)
+    return agreeing_rows(rows, table) if has_unchecked_keys(tables, table) else rows
 
 
 def sound_relation(tables: Snapshot, table: str) -> str:
     """Return :func:`sound_rows` as what a catalog view selects from."""
     name = raw_name(table)
-    return f"({_agreeing_rows(table, name)})" if has_unchecked_keys(tables, table) else name
+    return f"({_agreeing_query(table, name)})" if has_unchecked_keys(tables, table) else name
+
 
+def agreeing_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Return one row per key whose rows are all identical."""
+    return rows.sparkSession.sql(_agreeing_query(table, "{rows}"), rows=rows)
 
-def unsound_rows(tables: Snapshot, table: str) -> DataFrame:
-    """Return each row whose key :func:`sound_rows` leaves out once, with a ``reject_reason``."""
+
+def quarantine_keys(transaction: Transaction, table: str, rows: DataFrame) -> None:
+    """Store each row whose key :func:`agreeing_rows` leaves out once, with a ``reject_reason``."""
     key = PRIMARY_KEYS[table]
     reason = F.when(F.col(key).isNull(), "missing_key").otherwise("repeated_key")
-    rows = tables.read(raw_name(table))
     missing = rows.where(F.col(key).isNull())
-    repeated = rows.dropna(subset=key).join(sound_rows(tables, table), key, "left_anti")
-    return missing.unionByName(repeated).distinct().withColumn("reject_reason", reason)
+    repeated = rows.dropna(subset=key).join(agreeing_rows(rows, table), key, "left_anti")
+    unsound = missing.unionByName(repeated).distinct().withColumn("reject_reason", reason)
+    transaction.replace(f"quarantine.{table}", unsound)
 
 
-def _agreeing_rows(table: str, relation: str) -> str:
+def _agreeing_query(table: str, relation: str) -> str:
     key, row = PRIMARY_KEYS[table], f"struct({', '.join(RAW_SCHEMAS[table].names)})"
     return (
         f"SELECT lowest.* FROM (SELECT min({row}) AS lowest, max({row}) AS highest"
