@@ -47,7 +47,7 @@ class Steps:
         self._names: list[str] = []
 
     def once(self, value: Column) -> Column:
-        """Compute a value and return a cheap reference to it."""
+        """Compute a value and return the column that holds it."""
         name = spare_name(self._rows)
         self._rows = self._rows.withColumn(name, F.explode(F.array(value)))
         self._names.append(name)

@@ -62,8 +62,9 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
 ), item_windows AS (
-    SELECT item_id::VARCHAR AS item, least(len(words), 10) AS size, unnest(
-        [array_to_string(words[n:n + 9], ' ') FOR n IN range(1, greatest(len(words) - 8, 2))]) AS run
+    SELECT item_id::VARCHAR AS item, least(len(words), 10) AS size,
+           unnest([array_to_string(words[n:n + 9], ' ')
+                   FOR n IN range(1, greatest(len(words) - 8, 2))]) AS run
     FROM texts
     WHERE doc_id IS NULL AND len(words) > 0
 ), words AS (

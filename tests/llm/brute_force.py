@@ -35,7 +35,8 @@ def kept_words(documents: list[Document], size: int) -> list[tuple[int | None, l
             first[window] = min(first.get(window, math.inf), rank(doc_id))
     results = []
     for doc_id, text in documents:
-        starts = [n for n, run in enumerate(windows(words(text), size)) if first[run] < rank(doc_id)]
+        runs = enumerate(windows(words(text), size))
+        starts = [start for start, run in runs if first[run] < rank(doc_id)]
         gone = {start + step for start in starts for step in range(size)}
         results.append((doc_id, [word for n, word in enumerate(words(text)) if n not in gone]))
     return results

@@ -57,7 +57,7 @@ def test_hits_are_those_of_brute_force(spark, limits):
 def test_quotes_are_cut_out_copies_dropped_and_nothing_new_forms_at_a_cut(spark):
     item, clean = prose(1, sentences=2), prose(2)
     benchmark = frame(spark, [(1, item), (2, "left right")], "item_id")
-    texts = [f"{clean} left ({item.upper().replace('É', 'é').replace('Ü', 'ü')}) right", item, clean]
+    texts = [f"{clean} left ({item.encode().upper().decode()}) right", item, clean]
     cleaned = decontaminate(numbered(spark, [*texts, None]), benchmark)
     assert rows(cleaned) == [(0, f"{clean} left (….) right"), (2, clean), (3, None)]
     assert find_contamination(cleaned, benchmark).where("n_hit > 0").isEmpty()

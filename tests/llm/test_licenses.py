@@ -18,14 +18,14 @@ GRANT = "Redistribution and use in source and binary forms, with or without modi
 SOURCE = "1. Redistributions of source code must retain the above copyright notice."
 BINARY = "2. Redistributions in binary form must reproduce the above copyright notice."
 NAMES = "3. No name may be used to endorse or promote products derived from this software."
-AS_IS = "THIS SOFTWARE IS PROVIDED BY THE AUTHORS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTY GOES."
+AS_IS = "THIS SOFTWARE IS PROVIDED BY EXAMPLE ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTY GOES."
 
 NOTICES = {
     "Released under the MIT License.": (["MIT"], "permissive"),
     "junk***\nLICENCED  UNDER THE APACHE LICENCE, VERSION 2.0": (["Apache-2.0"], "permissive"),
     "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "noncommercial"),
-    "Available under a Creative Commons Attribution-ShareAlike licence.": (["CC-BY-SA"], "copyleft"),
-    "It is licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
+    "Available under Creative Commons Attribution-ShareAlike.": (["CC-BY-SA"], "copyleft"),
+    "Licensed under the GNU General Public License, version 3.": (["GPL-3.0-only"], "copyleft"),
     "Share it under the terms of the GNU Lesser General Public License as published by the Free\n"
     "Software Foundation; either version 2.1 of the License, or any later version.": (
         ["LGPL-2.1-or-later"],

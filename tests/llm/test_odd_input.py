@@ -73,7 +73,8 @@ def test_odd_rows_and_clashing_columns_give_defined_results(spark, name):
 
 @pytest.mark.parametrize("name", ["licenses", "quality", "secrets"])
 def test_scans_of_built_in_expressions_start_no_python(spark, name):
-    assert not re.search("Python|Arrow|Pandas", plan_of(OPERATORS[name](frame(spark, ODD_ROWS[:3]))))
+    result = OPERATORS[name](frame(spark, ODD_ROWS[:3]))
+    assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
 @pytest.mark.parametrize("name", ["licenses", "quality", "urls", "contamination", "pii", "bpe"])

@@ -69,7 +69,8 @@ def test_strict_spans_are_those_of_brute_force(spark, model):
 
 
 def test_masking_leaves_no_strict_span_and_spares_clean_texts(spark, model):
-    texts = ["é ann@example.com, Mr. Tom Smith", "order 1.2.3.5 4111 1111 1111 1111", prose(1), None]
+    texts = ["é ann@example.com, Mr. Tom Smith", "order 1.2.3.5 4111 1111 1111 1111"]
+    texts += [prose(1), None]
     masked = column(mask_pii(numbered(spark, texts), model), "text")
     assert masked[0] == "é [EMAIL], [PERSON_NAME]" and masked[2:] == texts[2:]
     assert not any(sign.isdigit() for sign in masked[1])
