@@ -87,7 +87,8 @@ class History:
         self.declare(transaction, rows)
         ids = rows.select(*self.id)
         seen = join_null_safe(self.during(transaction, hours), ids, self.id, "left_semi")
-        new = join_null_safe(rows.distinct(), seen.select(*self.id), self.id, "left_anti")
+        once = rows.dropDuplicates(list(self.id))
+        new = join_null_safe(once, seen.select(*self.id), self.id, "left_anti")
         return transaction.append(self.table, self._dated(new))
 
     def _dated(self, rows: DataFrame) -> DataFrame:

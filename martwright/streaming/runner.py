@@ -17,6 +17,7 @@ def follow(
     apply_batch: Callable[[Transaction, DataFrame], object],
     options: Mapping[str, str] | None = None,
     may_watch: bool = True,
+    then: Callable[[], None] | None = None,
 ) -> None:
     """Apply each batch of a stream in a transaction of its own.
 
@@ -31,8 +32,11 @@ def follow(
         apply_batch: writes one batch's effect.
         options: Spark options that apply to this stream alone.
         may_watch: whether a trigger interval applies.
+        then: takes up what the batches wrote. It is called at the end, and while the stream keeps
+            watching also after each batch.
     """
     spark, checkpoint = warehouse.spark, warehouse.root / "checkpoints" / name
+    interval = may_watch and Settings.of(spark).trigger_interval
     if name in warehouse.progress and not checkpoint.exists():
         # Spark would number its batches from 0 again, and they would all be skipped.
         raise FileNotFoundError(f"stream {name} has run before, but {checkpoint} is gone")
@@ -47,8 +51,9 @@ def follow(
             batch.write.format("noop").mode("append").save()
             # The stop may have come between the batch's commit and its entry in the catalog.
             warehouse.attach()
+        if then and interval:
+            then()
 
-    interval = may_watch and Settings.of(spark).trigger_interval
     writer = (
         stream.writeStream.foreachBatch(apply_once)
         .option("checkpointLocation", str(checkpoint))
@@ -66,3 +71,5 @@ def follow(
         # Nothing has arrived yet, but readers should find empty tables and not missing ones.
         with warehouse.transaction() as transaction:
             apply_batch(transaction, empty_frame(spark, stream.schema))
+    if then:
+        then()

@@ -1,17 +1,14 @@
 """Web sessions from the live clickstream: always complete, or final and with bounded state."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.concurrency import in_parallel
 from martwright.functions.times import HOUR, shift, utc_date
 from martwright.models import staging
 from martwright.operators.frames import empty_frame, union_all
 from martwright.registry import job
-from martwright.settings import Settings
 from martwright.sources.feeds import LandingZone, file_stream, open_feed
 from martwright.sources.parquet import read_source, source_path
 from martwright.sources.schemas import SCHEMAS
@@ -132,33 +129,26 @@ def stream_closed_sessions(
     events = session_events(open_feed(warehouse, source_dir, "raw_web_events"))
     zone = LandingZone(warehouse, "timely_events")
 
-    def pass_on(name: str, rows: DataFrame) -> None:
-        zone.deliver(name, lambda folder: rows.write.parquet(str(folder)))
-
     def screen(transaction: Transaction, batch: DataFrame) -> None:
         delivery = transaction.progress.get("screened-batches", 0)
         with workspace(spark) as keep:
-            log = _delivery_log(spark, source_dir)
-            pass_on(str(delivery), timely_events(transaction, batch, log, lateness, keep))
+            timely = timely_events(transaction, batch, _arrivals(spark, source_dir), lateness, keep)
+            zone.deliver(str(delivery), lambda folder: timely.write.parquet(str(folder)))
         transaction.progress["screened-batches"] = delivery + 1
 
     def append(transaction: Transaction, sessions: DataFrame) -> None:
         transaction.append(CLOSED_SESSIONS, sessions)
 
-    pass_on("start", empty_frame(spark, events.schema))
-    timely = file_stream(spark, in_batches=False).schema(events.schema).parquet(str(zone.folder))
-    closed = closed_sessions(timely, lateness)
-    screening = partial(follow, warehouse, "timely_events", events, screen)
-    closing = partial(follow, warehouse, "closed_sessions", closed, append, _MERGE_BEFORE_SHUFFLE)
-    if Settings.of(spark).trigger_interval:
-        in_parallel(spark, screening, closing)
-    else:
-        screening()
-        closing()
+    def close() -> None:
+        timely = file_stream(spark, in_batches=False).schema(events.schema)
+        closed = closed_sessions(timely.parquet(str(zone.folder)), lateness)
+        follow(warehouse, "closed_sessions", closed, append, _MERGE_BEFORE_SHUFFLE, may_watch=False)
+
+    follow(warehouse, "timely_events", events, screen, then=close)
     return warehouse.read(CLOSED_SESSIONS)
 
 
-def _delivery_log(spark: SparkSession, source_dir: str) -> DataFrame:
+def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     if source_path(spark, source_dir, _DELIVERIES).exists():
         return read_source(spark, source_dir, _DELIVERIES)
     return empty_frame(spark, SCHEMAS[_DELIVERIES])

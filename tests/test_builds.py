@@ -135,17 +135,21 @@ def test_a_shared_address_shows_in_the_audit_of_the_lifetime_total(spark, tmp_pa
 def test_an_erasure_spares_shared_addresses_and_restored_records_and_can_be_repeated(
     spark, tmp_path, warehouse_dir
 ):
-    emails = {"gone": "Gone@x.org", "twin": "both@x.org", "kept": "both@x.org", "back": "back@x.org"}
+    names = {"gone": "Gone", "twin": "both", "kept": "both", "back": "back"}
+    emails = {crm_id: f"{name}@example.com" for crm_id, name in names.items()}
+    trial = order("trial", "NEW@example.com", status="test")
     source = write_sources(
         tmp_path / "source",
         raw_customers=[customer(*record) for record in emails.items()],
         raw_tier_history=[tier(f" {crm_id}", "Gold", "2025-01-01") for crm_id in emails],
-        raw_orders=[*map(order, emails, emails.values()), order("trial", "NEW@x.org", status="test")],
-        raw_web_events=[event("E1", "b", at(), email=" gone@x.org")] * 2,
+        raw_orders=[*map(order, emails, emails.values()), trial],
+        raw_web_events=[event("E1", "b", at(), email=" gone@example.com")] * 2,
         cdc_customers=[
-            change(1, "update", customer("gone", "new@x.org")),
-            *[change(2 + n, "delete", {"crm_id": c}) for n, c in enumerate(("gone", "twin", "back"))],
-            change(9, "insert", customer("back", "back@x.org")),
+            change(1, "update", customer("gone", "new@example.com")),
+            change(2, "delete", {"crm_id": "gone"}),
+            change(3, "delete", {"crm_id": "twin"}),
+            change(4, "delete", {"crm_id": "back"}),
+            change(9, "insert", customer("back", "back@example.com")),
         ],
     )
     with stopped_at_change_of("raw.raw_orders"):

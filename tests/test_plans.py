@@ -110,7 +110,8 @@ def test_a_key_is_hot_by_its_share_of_the_table(spark, set_option):
 
 @pytest.mark.parametrize("hot", ["'0'", "NULL"], ids=["one_value", "no_value"])
 def test_the_stored_rows_of_a_touched_hot_key_are_spread(spark, like_a_large_table, hot):
-    stored = spark.range(30_000).selectExpr("id", f"if(id % 3 = 0, {hot}, string(id % 2000)) AS key")
+    key = f"if(id % 3 = 0, {hot}, string(id % 2000)) AS key"
+    stored = spark.range(30_000).selectExpr("id", key)
     found = Wanted.of(stored.where("id < 1500"), "key").narrow(stored, "key")
     assert largest_task_share(found) < 2 / TASKS
 

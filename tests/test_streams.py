@@ -48,11 +48,12 @@ def test_stops_before_and_after_a_commit_change_nothing(spark, awkward, warehous
     assert_as_defined(job(spark, awkward, warehouse_dir), name, awkward)
 
 
-def test_a_late_event_joins_two_sessions_into_one(run_on):
+def test_a_late_event_joins_two_sessions_into_one(spark, run_on):
     first = event("E1", "b", at(), email="ann@example.com")
     assert run_on("stream_web_sessions", first, event("E3", "b", at(minutes=60))).count() == 2
     sessions = run_on("stream_web_sessions", event("E2", "b", at(minutes=30)), first)
     assert rows(sessions, "event_count", "customer_email") == [(3, "ann@example.com")]
+    assert rows(spark.table("live.web_sessions"), "event_count", "day") == [(3, NOON.date())]
 
 
 def test_late_events_withdraw_a_flag_and_name_the_customer_of_another(run_on):
@@ -169,28 +170,35 @@ def test_a_new_event_and_one_from_1970_open_only_the_days_around_them(tmp_path,
     assert_as_defined(result, name, tmp_path / "source")
 
 
+@pytest.mark.parametrize(
+    ("name", "stream", "browsers"),
+    [
+        ("stream_identity_map", "identity_map", [("a",), ("b",)]),
+        ("stream_closed_sessions", "timely_events", [("a",)]),
+    ],
+)
 def test_with_a_trigger_interval_a_stream_keeps_watching(
-    spark, tmp_path, warehouse_dir, run_on, set_option
+    spark, tmp_path, warehouse_dir, run_on, set_option, name, stream, browsers
 ):
     set_option("spark.martwright.triggerInterval", "1 second")
 
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 300
-        while Warehouse(spark, warehouse_dir).progress.get("identity_map", -1) < number:
+        while Warehouse(spark, warehouse_dir).progress.get(stream, -1) < number:
             assert not running.done() and time.monotonic() < deadline
             time.sleep(0.2)
 
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(run_on, "stream_identity_map", event("E1", "a", at()))
+        running = pool.submit(run_on, name, event("E1", "a", at()))
         try:
             wait_for_batch(0)
-            deliver(tmp_path / "source", raw_web_events=[event("E2", "b", at())])
+            deliver(tmp_path / "source", raw_web_events=[event("E2", "b", at(days=4))])
             wait_for_batch(1)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()
                 query.stop()
-    assert rows(running.result(), "anonymous_id") == [("a",), ("b",)]
+    assert rows(running.result(), "anonymous_id") == browsers
 
 
 def test_a_wrong_clock_adds_one_hour_to_a_look_up_and_not_all_since():

@@ -184,7 +184,11 @@ EXPECTED = {
     "recon_revenue_bridge": (
         "true",
         "*",
-        [(january(1), 1711, 1000, -4, 100, 815), (FEBRUARY, 30, 0, 0, 0, 30), (None, 0, 0, 0, 0, 0)],
+        [
+            (january(1), 1711, 1000, -4, 100, 815),
+            (FEBRUARY, 30, 0, 0, 0, 30),
+            (None, 0, 0, 0, 0, 0),
+        ],
     ),
     "dq_fact_grain": ("true", "*", [("shared", BOB, 2, "B1,B2", 100.0)]),
     "dq_version_overlaps": (
