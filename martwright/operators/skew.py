@@ -89,20 +89,25 @@ class HotKeys:
         return facts.join(table.withColumn("_piece", piece), condition, "left").drop("_piece")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Column | None = None
+) -> DataFrame:
     """Left-join rows to a stored table on a column of both, however many rows share a key.
 
     The table is measured first. If it is small it is broadcast, and otherwise the hot keys of the
-    rows are spread by ``spread_by``, as in :meth:`HotKeys.left_join`.
+    rows are spread by ``spread_by``, as in :meth:`HotKeys.left_join`. Leave that out for rows whose
+    keys are unique, which then need not be counted.
     """
     if table.select(measured_bytes(table)).first()[0] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, "left")
+    hot = HotKeys() if spread_by is None else HotKeys.of(rows, key)
     renamed = table.withColumnRenamed(key, "_wanted")
-    joined = HotKeys.of(rows, key).left_join(rows, renamed, (key, "_wanted"), spread_by)
-    return joined.drop("_wanted")
+    return hot.left_join(rows, renamed, (key, "_wanted"), spread_by).drop("_wanted")
 
 
-def having_key(rows: DataFrame, keys: DataFrame, key: str, spread_by: Column) -> DataFrame:
+def having_key(
+    rows: DataFrame, keys: DataFrame, key: str, spread_by: Column | None = None
+) -> DataFrame:
     """Keep the rows whose key is among some distinct stored keys, as :func:`look_up` finds them."""
     marked = look_up(rows, keys.select(key, F.lit(True).alias("_listed")), key, spread_by)
     return marked.where("_listed").select(*rows.columns)
