@@ -48,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     special = materialize(
         verdicts.where("NOT kept OR count > 1").select(key, F.col("kept").alias(kept))
     )
-    judged = look_up(docs.withColumn(key, row_key()), special, key, spread_by=F.lit(0))
+    judged = look_up(docs.withColumn(key, row_key()), special, key)
     result = judged.where(F.col(kept).isNull())
     if not special.where(kept).isEmpty():
         result = result.union(judged.where(kept).dropDuplicates([key]))
@@ -68,7 +68,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         labels = _connect(sets, texts, similarity, store)
         grouped = store(
-            look_up(sets.select("fingerprint", "node", "n", "id"), labels, "node", F.lit(0))
+            look_up(sets.select("fingerprint", "node", "n", "id"), labels, "node")
             .where("n > 1 OR label IS NOT NULL")
             .selectExpr("fingerprint", "coalesce(label, node) AS label", "id")
         )
@@ -99,8 +99,8 @@ def _connect(
     """Return the ``label`` of its component for every ``node`` that has a near copy."""
     stars = store(_stars(_bucket_members(sets, similarity, store)))
     candidates = store(stars.select("node").distinct())
-    sketches = store(having_key(sets.select("node", "doc", "sketch"), candidates, "node", F.lit(0)))
-    wanted = look_up(texts, sketches.select("doc", "node"), "doc", F.lit(0))
+    sketches = store(having_key(sets.select("node", "doc", "sketch"), candidates, "node"))
+    wanted = look_up(texts, sketches.select("doc", "node"), "doc")
     candidate_texts = store(wanted.where("node IS NOT NULL").select("node", "text"))
     comparer = Comparer(sketches, candidate_texts, similarity, store)
 
