@@ -139,12 +139,17 @@ def may_be_similar(
 
 
 def _densified(registers: np.ndarray) -> np.ndarray:
-    """Fill empty buckets (Shrivastava, 2017), or all short texts would share their empty bands."""
-    filled = registers.copy()
+    """Fill empty buckets (Shrivastava, 2017), or all short texts would share their empty bands.
+
+    A borrowed value is tagged with its lender, since a very short text has little else to tell it
+    from others.
+    """
+    filled = registers.astype(np.uint32)
     rows, buckets = np.nonzero(registers == 0)
     for lenders in _LENDERS.T:
         if not len(rows):
             break
-        filled[rows, buckets] = borrowed = registers[rows, lenders[buckets]]
+        borrowed = registers[rows, lenders[buckets]]
+        filled[rows, buckets] = (lenders[buckets] + 1) << 16 | borrowed
         rows, buckets = rows[borrowed == 0], buckets[borrowed == 0]
     return filled
