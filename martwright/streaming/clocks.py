@@ -26,7 +26,10 @@ CLOCK_TOLERANCE = timedelta(minutes=5)
 MIN_WITNESSES = 3
 MIN_WITNESS_SHARE = 0.01
 
+# Entries of a warehouse's progress: the time of the newest event that was let through, and of the
+# newest that the watermark has seen.
 _NEWEST = "newest-timely-event"
+_RELEASED = "newest-released-event"
 
 
 def timely_events(
@@ -38,14 +41,15 @@ def timely_events(
 ) -> DataFrame:
     """Return a batch's events once each, but for the misdated and the overdue ones.
 
-    Misdated events are quarantined. Overdue ones lie more than ``lateness`` behind the newest
-    event of earlier batches. Each batch adds the numbers of both to :data:`DISCARDED_COUNTS`.
+    Misdated events are quarantined. Overdue ones arrived more than ``lateness`` after their time by
+    the log, or lie that far behind the last :func:`release`. So where a backlog is cut into batches
+    does not matter. Each batch adds the numbers of both to :data:`DISCARDED_COUNTS`.
     """
-    newest = transaction.progress.get(_NEWEST)
-    time, is_overdue = F.unix_micros("event_timestamp"), F.lit(False)
-    if newest is not None:
-        is_overdue = time < newest - micros(lateness)
-        since = datetime(1970, 1, 1) + timedelta(microseconds=max(newest - micros(lateness), 0))
+    newest, released = map(transaction.progress.get, (_NEWEST, _RELEASED))
+    time = F.unix_micros("event_timestamp")
+    is_overdue = time < F.greatest("arrival", F.lit(released).cast("bigint")) - micros(lateness)
+    if released is not None:
+        since = datetime(1970, 1, 1) + timedelta(microseconds=max(released - micros(lateness), 0))
         deliveries = deliveries.where(f"arrived_at >= TIMESTAMP_NTZ '{since}'")
     arrival = F.unix_micros(utc_instant(F.min("arrived_at"))).alias("arrival")
     arrivals = deliveries.join(events, "event_id", "left_semi").groupBy("event_id").agg(arrival)
@@ -69,6 +73,12 @@ def timely_events(
     return timely
 
 
+def release(transaction: Transaction) -> None:
+    """Record that the watermark is about to see all events that were let through so far."""
+    if transaction.progress.get(_NEWEST) != transaction.progress.get(_RELEASED):
+        transaction.progress[_RELEASED] = transaction.progress[_NEWEST]
+
+
 def _last_credible_day(browsers: Mapping[int, int], known_day: int | None, silence: int) -> int:
     """Walk on from the known day, or else from the batch's median, to an unwitnessed jump."""
     total = later = sum(browsers.values())

@@ -15,7 +15,7 @@ from martwright.sources.schemas import SCHEMAS
 from martwright.storage.scratch import workspace
 from martwright.storage.tables import NULL_PARTITION, Layout
 from martwright.storage.warehouse import Transaction, Warehouse
-from martwright.streaming.clocks import timely_events
+from martwright.streaming.clocks import release, timely_events
 from martwright.streaming.history import History, Hours
 from martwright.streaming.runner import follow
 from martwright.web.events import (
@@ -140,6 +140,8 @@ def stream_closed_sessions(
         transaction.append(CLOSED_SESSIONS, sessions)
 
     def close() -> None:
+        with warehouse.transaction() as transaction:
+            release(transaction)
         timely = file_stream(spark, in_batches=False).schema(events.schema)
         closed = closed_sessions(timely.parquet(str(zone.folder)), lateness)
         follow(warehouse, "closed_sessions", closed, append, _MERGE_BEFORE_SHUFFLE, may_watch=False)

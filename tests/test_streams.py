@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,8 +110,9 @@ def test_a_session_is_appended_once_it_has_closed_and_then_stays_as_it_is(run_on
     assert run(too_late, event("E6", "b", at(days=6))) == [("a", 30, 2), ("b", 0, 1)]
 
 
-def test_without_overdue_events_the_closed_sessions_are_those_of_a_batch(spark, samples, tmp_path):
-    (tmp_path / "raw_web_events.parquet").symlink_to(samples / "sf0.01/raw_web_events.parquet")
+def test_a_backlog_in_any_order_closes_the_sessions_of_a_batch_job(spark, samples, tmp_path):
+    events = pq.read_table(samples / "sf0.01/raw_web_events.parquet")
+    pq.write_table(events.sort_by("anonymous_id"), tmp_path / "raw_web_events.parquet")
     behind_the_watermark = f"""
         SELECT * FROM ({definition("stream_web_sessions")})
         QUALIFY session_end + INTERVAL 30 MINUTE <= max(session_end) OVER () - INTERVAL 3 DAY"""
