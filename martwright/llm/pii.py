@@ -102,15 +102,15 @@ def fit_pii_model(docs: DataFrame, max_training_spans: int = 20_000) -> PiiModel
     label_models, classifiers = [], []
     with workspace(docs.sparkSession) as store:
         examples = store(described.select(F.inline("found")).groupBy(*_Example._fields).count())
-        counts = examples.groupBy("kind", "certain", "votes").agg(F.sum("count").alias("n"))
-        patterns = sorted(counts.collect())
+        counts = F.sum("count").alias("n"), F.count("*").alias("n_distinct")
+        patterns = sorted(examples.groupBy("kind", "certain", "votes").agg(*counts).collect())
         for number, kind in enumerate(KINDS):
             own = [pattern for pattern in patterns if pattern.kind == number]
             teacher = LabelModel.fit(
                 *_votes(own, len(kind.labelers)), np.array([pattern.n for pattern in own], float)
             )
-            chosen = examples.where(F.col("kind") == number).orderBy(F.xxhash64(*_Example._fields))
-            sample = chosen.take(max_training_spans) if own else []
+            available = sum(pattern.n_distinct for pattern in own)
+            sample = _sample(examples.where(F.col("kind") == number), available, max_training_spans)
             features = np.array([row.features for row in sample], int).reshape(-1, _N_FEATURES)
             label_models.append(teacher)
             classifiers.append(
@@ -168,6 +168,14 @@ def _candidates(text: str) -> Iterator[tuple[int, int, _Example]]:
                 yield start, end, _Example(number, certain, kind.votes(span), span.features())
 
 
+def _sample(examples: DataFrame, available: int, most: int) -> list[Row]:
+    """Fetch examples by hash. Tasks thin them out first, so together they send about ``most``."""
+    if not available:
+        return []
+    lot = F.xxhash64(*_Example._fields)
+    return examples.where(F.pmod(lot, F.lit(available)) < most).orderBy(lot).take(most)
+
+
 def _votes(rows: list[Row], n_labelers: int) -> tuple[np.ndarray, np.ndarray]:
     votes = np.array([row.votes for row in rows], int).reshape(-1, n_labelers)
     return votes, np.array([row.certain for row in rows], bool)
