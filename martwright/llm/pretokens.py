@@ -21,11 +21,13 @@ def character_classes() -> np.ndarray:
     """Return the class of every code point, by the Unicode version of the tokenizers library."""
     from tokenizers import Regex, normalizers
 
-    everything = "".join(map(chr, (*range(0xD800), *range(0xE000, sys.maxunicode + 1))))
     classes = np.zeros(sys.maxunicode + 1, np.uint8)
     for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        members = normalizers.Replace(Regex(others), "").normalize_str(everything)
-        classes[_code_points(members)] = kind
+        sieve = normalizers.Replace(Regex(others), "")
+        # The library needs far more memory than its input takes, so it gets one plane at a time.
+        for plane in np.arange(len(classes), dtype="<u4").reshape(-1, 1 << 16):
+            characters = plane.tobytes().decode("utf-32-le", errors="ignore")
+            classes[_code_points(sieve.normalize_str(characters))] = kind
     return classes
 
 
