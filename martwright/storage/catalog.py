@@ -62,12 +62,13 @@ def _publish_rows(spark: SparkSession, name: str, files: TableFiles) -> None:
         return
     log = f"{name}_with_changes"
     _publish_table(spark, log, table.change_schema, files)
-    _publish_view(
-        spark,
-        name,
+    query = (
         f"SELECT {', '.join(table.schema.names)} FROM {log} AS row"
-        f" ANTI JOIN {log} AS later ON {table.superseded} WHERE row._deleted IS NOT TRUE",
+        f" ANTI JOIN {log} AS later ON {table.superseded} WHERE row._deleted IS NOT TRUE"
     )
+    note, entry = _note(query + table.schema.simpleString()), _own_entry(spark, name)
+    if not entry or entry.description != note:
+        _publish_view(spark, name, query, note)
 
 
 def _publish_table(spark: SparkSession, name: str, schema: StructType, files: TableFiles) -> None:
@@ -84,11 +85,11 @@ def _publish_table(spark: SparkSession, name: str, schema: StructType, files: Ta
     spark.sql(f"CREATE TABLE {name} {definition} COMMENT '{note}' LOCATION {location}")
 
 
-def _publish_view(spark: SparkSession, name: str, query: str) -> None:
+def _publish_view(spark: SparkSession, name: str, query: str, note: str = _OWNER_NOTE) -> None:
     entry = _own_entry(spark, name)
     if entry and entry.tableType != "VIEW":
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{_OWNER_NOTE}' AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT '{note}' AS {query}")
 
 
 def _note(definition: str) -> str:
