@@ -42,13 +42,14 @@ def test_hot_keys_are_the_most_frequent_ones_and_their_number_is_bounded(
     assert hot_values() == []
     set_option(skew.HOT_KEY_ROWS_OPTION, "5")
     assert hot_values() == [("a",), ("b",), (None,)]
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(skew, "FEWEST_TASKS", 3)
     assert hot_values() == [("a",)]
 
 
-def test_the_keys_of_a_small_input_are_not_counted(spark):
-    unreadable = spark.range(100).select(F.raise_error("was read").cast("string").alias("key"))
-    assert not skew.HotKeys.of(unreadable, "key")
+def test_keys_that_are_known_to_be_unique_are_not_counted(spark, set_option):
+    set_option(skew.BROADCAST_BYTES_OPTION, "0")
+    unreadable = spark.range(100).select(F.raise_error("was read").cast("bigint").alias("id"))
+    assert skew.look_up(unreadable, spark.range(5), "id").columns == ["id"]
 
 
 def test_scan_equals_a_walk_through_each_history(spark, any_plan):
