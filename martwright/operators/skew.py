@@ -101,8 +101,9 @@ def look_up(
     if table.select(measured_bytes(table)).first()[0] <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), key, "left")
     hot = HotKeys() if spread_by is None else HotKeys.of(rows, key)
-    renamed = table.withColumnRenamed(key, "_wanted")
-    return hot.left_join(rows, renamed, (key, "_wanted"), spread_by).drop("_wanted")
+    wanted = f"{key}_wanted"
+    renamed = table.withColumnRenamed(key, wanted)
+    return hot.left_join(rows, renamed, (key, wanted), spread_by).drop(wanted)
 
 
 def having_key(
