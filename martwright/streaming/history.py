@@ -78,18 +78,21 @@ class History:
         """Return the rows of some hours, and perhaps others of the same days."""
         return tables.read(self.table, hours.days()).where(hours.meet(self.time, self.time))
 
-    def add(self, transaction: Transaction, rows: DataFrame, hours: Hours) -> DataFrame:
-        """Append and return those of the rows, which lie in ``hours``, that were not seen before.
+    def unseen(self, tables: Snapshot, rows: DataFrame, hours: Hours) -> DataFrame:
+        """Return, once each and with their day, the rows of ``hours`` that the table lacks.
 
         Rows with equal ids must be copies, so an earlier delivery can only lie in the same hour.
         Stored rows are first cut down to the batch's ids, which for a small batch takes no shuffle.
         """
-        self.declare(transaction, rows)
         ids = rows.select(*self.id)
-        seen = join_null_safe(self.during(transaction, hours), ids, self.id, "left_semi")
+        seen = join_null_safe(self.during(tables, hours), ids, self.id, "left_semi")
         once = rows.dropDuplicates(list(self.id))
-        new = join_null_safe(once, seen.select(*self.id), self.id, "left_anti")
-        return transaction.append(self.table, self._dated(new))
+        return self._dated(join_null_safe(once, seen.select(*self.id), self.id, "left_anti"))
+
+    def add(self, transaction: Transaction, rows: DataFrame, hours: Hours) -> DataFrame:
+        """Append the rows that are :meth:`unseen`, and return their stored copy."""
+        self.declare(transaction, rows)
+        return transaction.append(self.table, self.unseen(transaction, rows, hours))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.day, utc_date(self.time))

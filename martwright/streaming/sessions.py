@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.concurrency import in_parallel
 from martwright.functions.times import HOUR, shift, utc_date
 from martwright.models import staging
 from martwright.operators.frames import empty_frame, union_all
@@ -12,9 +13,9 @@ from martwright.registry import job
 from martwright.sources.feeds import LandingZone, file_stream, open_feed
 from martwright.sources.parquet import read_source, source_path
 from martwright.sources.schemas import SCHEMAS
-from martwright.storage.scratch import workspace
+from martwright.storage.scratch import Materializer, workspace
 from martwright.storage.tables import NULL_PARTITION, Layout
-from martwright.storage.warehouse import Transaction, Warehouse
+from martwright.storage.warehouse import Snapshot, Transaction, Warehouse
 from martwright.streaming.clocks import release, timely_events
 from martwright.streaming.history import History, Hours
 from martwright.streaming.runner import follow
@@ -55,32 +56,18 @@ def session_events(raw: DataFrame) -> DataFrame:
 def update_sessions(transaction: Transaction, events: DataFrame) -> None:
     """Link new :func:`session_events` with the stored sessions that they extend, fill or join up.
 
-    Stored sessions take part as single rows, so their events are never read again.
+    Stored sessions take part as single rows, so their events are never read again. Only the id and
+    time of an event are remembered, by which a second delivery is recognized.
     """
     hours = Hours.of(events, "event_timestamp")
-    new = BY_BROWSER.spans(_EVENTS.add(transaction, events, hours), *_measures())
+    _EVENTS.declare(transaction, events.select(*_EVENTS.id, _EVENTS.time))
     with workspace(transaction.spark) as keep:
-        new = keep(new)
-        if not transaction.has(SESSIONS):
-            transaction.replace(SESSIONS, _linked(new), _BY_DAY)
-            return
-        reach = new.groupBy("anonymous_id").agg(
-            shift(F.min("first_at"), -SESSION_GAP).alias("since"),
-            shift(F.max("last_at"), SESSION_GAP).alias("until"),
+        new = keep(_EVENTS.unseen(transaction, events, hours))
+        in_parallel(
+            transaction.spark,
+            lambda: transaction.append(_EVENTS.table, new),
+            lambda: _extend_sessions(transaction, new, hours, keep),
         )
-        nearby = hours.widened(1, 1)
-        folders = [*nearby.widened(_LONG_SESSION // HOUR, 0).days(), NULL_PARTITION]
-
-        def in_reach(sessions: DataFrame) -> DataFrame:
-            return (
-                sessions.where(nearby.meet("session_start", "session_end"))
-                .join(reach, "anonymous_id")
-                .where("session_end >= since AND session_start <= until")
-            )
-
-        reopened = keep(transaction.read(SESSIONS, folders, in_reach))
-        spans = reopened.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"})
-        transaction.merge(SESSIONS, _linked(union_all([new, spans])), delete=reopened)
 
 
 def closed_sessions(events: DataFrame, lateness: timedelta) -> DataFrame:
@@ -156,6 +143,38 @@ def _arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return empty_frame(spark, SCHEMAS[_DELIVERIES])
 
 
+def _extend_sessions(
+    transaction: Transaction, events: DataFrame, hours: Hours, keep: Materializer
+) -> None:
+    new = BY_BROWSER.spans(events, *_measures())
+    if not transaction.has(SESSIONS):
+        transaction.replace(SESSIONS, _linked(keep(new)), _BY_DAY)
+        return
+    reached = _sessions_in_reach(transaction, events, hours)
+    new, reopened = in_parallel(transaction.spark, lambda: keep(new), lambda: keep(reached))
+    spans = reopened.withColumnsRenamed({"session_start": "first_at", "session_end": "last_at"})
+    transaction.merge(SESSIONS, _linked(union_all([new, spans])), delete=reopened)
+
+
+def _sessions_in_reach(tables: Snapshot, events: DataFrame, hours: Hours) -> DataFrame:
+    """Return the stored sessions that may lie within a gap of their browser's new events."""
+    reach = events.groupBy("anonymous_id").agg(
+        shift(F.min("event_timestamp"), -SESSION_GAP).alias("since"),
+        shift(F.max("event_timestamp"), SESSION_GAP).alias("until"),
+    )
+    nearby = hours.widened(1, 1)
+    folders = [*nearby.widened(_LONG_SESSION // HOUR, 0).days(), NULL_PARTITION]
+
+    def in_reach(sessions: DataFrame) -> DataFrame:
+        return (
+            sessions.where(nearby.meet("session_start", "session_end"))
+            .join(reach, "anonymous_id")
+            .where("session_end >= since AND session_start <= until")
+        )
+
+    return tables.read(SESSIONS, folders, in_reach)
+
+
 def _linked(spans: DataFrame) -> DataFrame:
     is_short = F.col("session_end") <= shift("session_start", _LONG_SESSION)
     return (

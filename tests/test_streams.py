@@ -57,6 +57,13 @@ def test_a_late_event_joins_two_sessions_into_one(spark, run_on):
     assert rows(spark.table("live.web_sessions"), "event_count", "day") == [(3, NOON.date())]
 
 
+def test_sessions_remember_only_the_id_and_time_of_an_event(spark, warehouse_dir, run_on):
+    run_on("stream_web_sessions", *[event("E1", "b", at(), email="ann@example.com")] * 2)
+    remembered = Warehouse(spark, warehouse_dir).read("state.session_events")
+    assert remembered.columns == ["event_id", "event_timestamp", "event_date"]
+    assert rows(remembered, "event_id") == [("E1",)]
+
+
 def test_late_events_withdraw_a_flag_and_name_the_customer_of_another(run_on):
     carts = [event(f"cart_{browser}", browser, at(), "add_to_cart") for browser in "ab"]
     assert run_on("stream_abandoned_carts", *carts).count() == 2
