@@ -1,8 +1,9 @@
 """Benchmark decontamination: finding and cutting out passages of test items.
 
 The items are compiled into a suffix automaton, and each task streams its documents through it, so
-the corpus is never shuffled. The automaton is broadcast, and its size is bounded: a benchmark too
-large for one is dealt into shards, and the corpus is read once for each.
+the search needs no shuffle. The automaton is broadcast, and its size is bounded: a benchmark too
+large for one is dealt into shards. The corpus is then read once for each, and joined once with the
+positions that the earlier shards hit.
 """
 
 import math
@@ -17,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from martwright.llm.columns import Steps, readable, spare_name
+from martwright.llm.columns import Steps, readable, row_key, spare_name
 from martwright.llm.suffix_automaton import SuffixAutomaton
 from martwright.llm.tasks import portions, ship_library
+from martwright.operators.frames import union_all
+from martwright.operators.skew import look_up
 from martwright.storage.scratch import materialize
 
 # Stands where a passage was cut. It counts as a word, so the words around it form no new window.
@@ -111,20 +114,42 @@ def decontaminate(
 def _with_overlap(
     docs: DataFrame, name: str, benchmark: DataFrame, limits: OverlapLimits
 ) -> DataFrame:
-    """Add a column to which the search of every shard adds its findings."""
+    """Add a column with the findings of all shards, which the search of the last one merges."""
     spark = docs.sparkSession
     ship_library(spark)
-    docs = docs.withColumn(name, F.lit(None).cast(from_arrow_type(_OVERLAP)))
-    shared = None
+    shared, hits = None, []
     for automaton in _automata(benchmark, limits):
         if shared is not None:
             # With the last search written out, workers can let go of its automaton.
-            docs = materialize(docs)
+            hits.append(materialize(_hits(docs, shared)))
             shared.destroy()
         shared = spark.sparkContext.broadcast(automaton)
-        steps = Steps(docs)
-        docs = steps.finish(**{name: steps.once(_search_with(shared)(readable("text"), name))})
-    return docs
+    steps = Steps(_with_hits(docs, name, hits))
+    return steps.finish(**{name: steps.once(_search_with(shared)(readable("text"), name))})
+
+
+def _hits(docs: DataFrame, automaton: Broadcast) -> DataFrame:
+    """Return the spans and items of the documents that one shard hits, without their texts."""
+    steps = Steps(docs.select("doc_id", "text"))
+    return (
+        steps.finish(found=steps.once(_search_with(automaton)(readable("text"), _no_overlap())))
+        .where("found.n_hit > 0")
+        .select(row_key().alias("doc"), "found.hit_spans", "found.item_ids")
+    )
+
+
+def _with_hits(docs: DataFrame, name: str, hits: list[DataFrame]) -> DataFrame:
+    """Add a column with each document's :func:`_hits` of several shards, or null without any."""
+    if not hits:
+        return docs.withColumn(name, _no_overlap())
+    key = f"{name}_doc"
+    lists = [F.flatten(F.collect_set(field)).alias(field) for field in ("hit_spans", "item_ids")]
+    merged = union_all(hits).groupBy(F.col("doc").alias(key)).agg(F.struct(*lists).alias(name))
+    return look_up(docs.withColumn(key, row_key()), materialize(merged), key).drop(key)
+
+
+def _no_overlap() -> Column:
+    return F.lit(None).cast(from_arrow_type(_OVERLAP))
 
 
 def _automata(benchmark: DataFrame, limits: OverlapLimits) -> Iterator[SuffixAutomaton]:

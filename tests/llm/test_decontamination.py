@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from martwright.llm.decontamination import OverlapLimits, decontaminate, find_contamination
 from martwright.llm.suffix_automaton import SuffixAutomaton
+from martwright.operators.skew import BROADCAST_BYTES_OPTION
 from tests.llm import brute_force
 from tests.llm.corpus import frame, numbered, prose
 from tests.shop import rows
@@ -66,3 +67,22 @@ def test_quotes_are_cut_out_copies_dropped_and_nothing_new_forms_at_a_cut(spark)
 def test_an_empty_benchmark_hits_nothing(spark):
     result = find_contamination(numbered(spark, ["a b"]), frame(spark, [], "item_id"))
     assert rows(result, "n_words", "n_hit", "item_ids") == [(2, 0, [])]
+
+
+@pytest.mark.parametrize("limit", ["0", "100000"], ids=["shuffled", "broadcast"])
+def test_shards_store_their_hits_and_not_the_corpus(spark, set_option, limit):
+    set_option(BROADCAST_BYTES_OPTION, limit)
+    items = [("1", "a b c"), ("2", "c d e"), ("3", "f g h"), ("4", "i j k")]
+    leaky = "x a b c d e x f g h x i j k"
+    documents = [(1, leaky), (1, leaky), (1, "clean"), (None, leaky), (2, None)]
+    result = find_contamination(
+        frame(spark, documents).selectExpr("*", "7 AS _wanted"),
+        spark.createDataFrame(items, "item_id string, text string"),
+        OverlapLimits(shard_bytes=8),
+    )
+
+    found = [(row.text, row.n_hit, row.item_ids, row["_wanted"]) for row in result.collect()]
+    assert found.count((leaky, 11, ["1", "2", "3", "4"], 7)) == 3
+    assert len(found) == 5 and ("clean", 0, [], 7) in found and (None, 0, [], 7) in found
+    stored = spark.read.parquet(*result.inputFiles())
+    assert stored.count() == 2 and "text" not in stored.columns
