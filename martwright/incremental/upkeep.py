@@ -12,6 +12,7 @@ from martwright.incremental.marts import count_daily, move_recency, refresh_mart
 from martwright.incremental.sources import CUSTOMERS, TIERS, ChangingSource, as_raw_tiers
 from martwright.models import customers, staging
 from martwright.models.star import AGGREGATES, CORE_MARTS, fresh_star, published_name
+from martwright.operators.broadcasts import sparing_broadcasts
 from martwright.plans.marts import (
     ADDRESS_BOOK,
     CLEANED_TIER_LOG,
@@ -61,7 +62,7 @@ class Upkeep:
         sources = set(self._sources)
         if self._marts and sources & {CUSTOMERS, TIERS}:
             sources |= {CUSTOMERS, TIERS}
-        with self._warehouse.transaction() as transaction:
+        with sparing_broadcasts(self._spark), self._warehouse.transaction() as transaction:
             needed = MART_SOURCES if self._marts else [source.table for source in sources]
             missing = [table for table in needed if not transaction.has(raw_name(table))]
             adopt_sources(transaction, self._source_dir, missing)

@@ -39,18 +39,25 @@ def create_session(
     return builder.getOrCreate()
 
 
+def set_options(spark: SparkSession, options: Mapping[str, str | None]) -> None:
+    """Set options of Spark, and unset those that are given as None."""
+    for option, value in options.items():
+        if value is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, value)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set options of Spark for the length of a block, and then put back the caller's values."""
     with _OPTIONS_LOCK:
-        before = {option: spark.conf.get(option) for option in options}
+        before = {option: spark.conf.get(option, None) for option in options}
         try:
-            for option, value in options.items():
-                spark.conf.set(option, value)
+            set_options(spark, options)
             yield
         finally:
-            for option, value in before.items():
-                spark.conf.set(option, value)
+            set_options(spark, before)
 
 
 def plain_listing(spark: SparkSession) -> AbstractContextManager[None]:

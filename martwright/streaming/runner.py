@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.broadcasts import sparing_broadcasts
 from martwright.operators.frames import empty_frame
 from martwright.session import session_options
 from martwright.settings import Settings
@@ -43,7 +44,7 @@ def follow(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > warehouse.progress.get(name, -1):
-            with warehouse.transaction() as transaction:
+            with sparing_broadcasts(spark), warehouse.transaction() as transaction:
                 apply_batch(transaction, batch)
                 transaction.progress[name] = batch_no
         else:
@@ -60,7 +61,7 @@ def follow(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     # A stream keeps a copy of the options that are in force when it starts.
-    with session_options(spark, options or {}):
+    with sparing_broadcasts(spark), session_options(spark, options or {}):
         query = writer.start()
     try:
         query.awaitTermination()
