@@ -21,12 +21,15 @@ class Settings:
         trigger_interval: how often streaming jobs look for new input, such as ``"1 minute"``.
             Without it they work through what has arrived and stop.
         files_per_batch: how many waiting files a stream takes from each source in one batch.
+        batches_grow: whether batches take more files than that from a source that has many. They
+            do unless the number is set.
     """
 
     calendar: Calendar = Calendar(date(2024, 1, 1), date(2026, 12, 31))
     today: date = date(2026, 6, 1)
     trigger_interval: str | None = None
     files_per_batch: int = 8
+    batches_grow: bool = True
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Settings":
@@ -45,4 +48,5 @@ class Settings:
             today=day("today", cls.today),
             trigger_interval=text("triggerInterval"),
             files_per_batch=int(text("filesPerBatch") or cls.files_per_batch),
+            batches_grow=not text("filesPerBatch"),
         )

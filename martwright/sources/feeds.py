@@ -1,5 +1,6 @@
 """Source tables read as streams."""
 
+import math
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -15,8 +16,8 @@ from martwright.sources.schemas import SCHEMAS
 from martwright.storage.paths import SharedPath
 from martwright.storage.warehouse import Warehouse
 
-# A source that is one file is worked off in this many batches, unless a job asks for another
-# number, so that a stop costs only part of the work.
+# A source that is one file or a long backlog is worked off in this many batches, unless a job asks
+# for another number, so that a stop costs only part of the work.
 BATCHES = 3
 
 
@@ -43,14 +44,21 @@ def open_feed(
     A table that is a folder is watched where it lies, and files added later are picked up. Spark
     cannot spread a single file over batches, so such a table is first cut into equal runs of its
     rows, each of as many files as a batch takes.
+
+    A batch with many keys costs a pass over all that is stored. With a fixed number of files each,
+    a backlog would cost the square of its length, so a batch takes a share of the folder's files.
     """
     spark = warehouse.spark
-    watched = source_path(spark, source_dir, table)
+    watched = source = source_path(spark, source_dir, table)
     if watched.is_file():
         zone, rows = LandingZone(warehouse, table), read_source(spark, source_dir, table)
         zone.deliver(watched.fingerprint(), partial(_cut, rows, batches))
         watched = zone.folder
-    return file_stream(spark).schema(SCHEMAS[table]).parquet(str(watched))
+    stream, settings = file_stream(spark), Settings.of(spark)
+    if settings.batches_grow and watched is source:
+        share = math.ceil(source.file_count() / batches)
+        stream = stream.option("maxFilesPerTrigger", max(share, settings.files_per_batch))
+    return stream.schema(SCHEMAS[table]).parquet(str(watched))
 
 
 def file_stream(spark: SparkSession, in_batches: bool = True) -> DataStreamReader:

@@ -55,6 +55,10 @@ class SharedPath:
         """Return the number of bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """Return the number of files below the folder, at any depth."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def read_text(self) -> str:
         """Return the content of a small file."""
         stream = self._files.open(self._path)

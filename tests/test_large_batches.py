@@ -6,11 +6,15 @@ from pyspark.sql import DataFrameWriter
 from martwright.operators.broadcasts import sparing_broadcasts
 from martwright.operators.skew import BROADCAST_BYTES_OPTION, broadcast_limit
 from martwright.registry import all_jobs
+from martwright.sources.feeds import open_feed
+from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
+from tests.shop import at, deliver, event
 from tests.test_plans import plan_of
 
 BATCHED_JOBS = [
     "stream_cdc_revenue_daily",
+    "stream_abandoned_carts",
 ]
 
 
@@ -44,3 +48,18 @@ def test_overlapping_batches_share_the_limit_once_and_put_the_options_back(spark
         assert broadcast_limit(spark) == 100
         assert "Broadcast" not in plan_of(spark.range(9).join(spark.range(3), "id"))
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    ("files", "setting", "expected"),
+    [(10, "", [8, 2]), (50, "", [17, 17, 16]), (30, "8", [8, 8, 8, 6])],
+)
+def test_a_longer_backlog_takes_larger_batches_unless_their_size_is_set(
+    tmp_path, warehouse, set_option, files, setting, expected
+):
+    set_option("spark.martwright.filesPerBatch", setting)
+    for number in range(files):
+        source = deliver(tmp_path / "source", raw_web_events=[event(f"E{number}", "b", at())])
+    sizes, feed = [], open_feed(warehouse, source, "raw_web_events")
+    follow(warehouse, "sizes", feed, lambda _, batch: sizes.append(batch.count()))
+    assert sizes == expected
