@@ -89,7 +89,8 @@ def dim_customer_incremental(
         .when(F.col("old") == row, "unchanged")
         .otherwise("updated")
     )
-    return now.join(at_start, "customer_key", "left").withColumn("merge_action", action).drop("old")
+    compared = now.join(at_start.hint("merge"), "customer_key", "left")
+    return compared.withColumn("merge_action", action).drop("old")
 
 
 @job

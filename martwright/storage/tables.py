@@ -7,12 +7,14 @@ its key, so a merge costs what it changes and not what the table holds.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from martwright.operators.frames import empty_frame, union_all
+from martwright.operators.skew import broadcast_limit
 from martwright.session import plain_listing
 from martwright.storage.paths import SharedPath
 
@@ -133,10 +135,11 @@ class TableFiles:
         if not table.change_sets:
             return narrow(rows)
         changes = self.read(table.change_sets, table.change_schema, partitions)
+        later = changes.alias("later").hint("broadcast" if self._has_few_changes() else "merge")
         return (
             narrow(union_all([rows, changes.where("NOT _deleted")]))
             .alias("row")
-            .join(changes.alias("later"), F.expr(table.superseded), "left_anti")
+            .join(later, F.expr(table.superseded), "left_anti")
             .drop("_change_no", "_deleted")
         )
 
@@ -165,6 +168,13 @@ class TableFiles:
         folders = [*self.table.folders, *self.table.change_sets]
         return f"{self.location}/{_any_of(folders) if folders[1:] else folders[0]}"
 
+    def _has_few_changes(self) -> bool:
+        """Tell whether the change sets may be broadcast, which every read would do again."""
+        location = SharedPath(self.spark, self.location)
+        sizes = ((location / folder).size() for folder in self.table.change_sets)
+        limit = broadcast_limit(self.spark)
+        return all(total <= limit for total in accumulate(sizes))
+
 
 def _any_of(names: Collection) -> str:
     return f"{{{','.join(map(str, names))}}}"

@@ -7,6 +7,7 @@ from martwright.operators.broadcasts import sparing_broadcasts
 from martwright.operators.skew import BROADCAST_BYTES_OPTION, broadcast_limit
 from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
+from martwright.storage.tables import Layout
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
 from tests.shop import at, deliver, event
@@ -15,6 +16,7 @@ from tests.test_plans import plan_of
 BATCHED_JOBS = [
     "stream_cdc_revenue_daily",
     "stream_abandoned_carts",
+    "dim_customer_incremental",
 ]
 
 
@@ -63,3 +65,16 @@ def test_a_longer_backlog_takes_larger_batches_unless_their_size_is_set(
     sizes, feed = [], open_feed(warehouse, source, "raw_web_events")
     follow(warehouse, "sizes", feed, lambda _, batch: sizes.append(batch.count()))
     assert sizes == expected
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("100", False), ("1000000", True)])
+def test_a_read_broadcasts_only_small_change_sets(
+    spark, warehouse, set_option, limit, is_broadcast
+):
+    set_option(BROADCAST_BYTES_OPTION, limit)
+    with warehouse.transaction() as transaction:
+        transaction.replace("trial.ids", spark.range(20), Layout(key=["id"]))
+        transaction.merge("trial.ids", spark.range(10, 30))
+    current = warehouse.read("trial.ids")
+    assert ("BroadcastExchange" in plan_of(current)) == is_broadcast
+    assert sorted(row.id for row in current.collect()) == list(range(30))
