@@ -9,9 +9,11 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.operators.skew import BROADCAST_BYTES_OPTION, broadcast_limit
+from martwright.operators.frames import join_null_safe
+from martwright.operators.skew import BROADCAST_BYTES_OPTION, broadcast_limit, measured_bytes
 from martwright.session import set_options
 
 # About so many look-ups of one batch share the bytes that a single table may otherwise have.
@@ -46,3 +48,15 @@ def sparing_broadcasts(spark: SparkSession) -> Iterator[None]:
             if not _OPEN_BLOCKS[spark]:
                 del _OPEN_BLOCKS[spark]
                 set_options(spark, _CALLERS_OPTIONS.pop(spark))
+
+
+def thinned(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a later join the rows that have none of the keys, if these are few enough to broadcast.
+
+    Otherwise all rows stay. Measuring stops once there are more keys than can fit.
+    """
+    limit = broadcast_limit(keys.sparkSession)
+    (size,) = keys.limit(max(limit, 0) // 8 + 1).select(measured_bytes(keys)).first()
+    if size > limit:
+        return rows
+    return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_semi")

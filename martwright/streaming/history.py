@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import HOUR, time_bucket, utc_date
-from martwright.operators.frames import join_null_safe
+from martwright.operators.broadcasts import thinned
+from martwright.operators.frames import union_all
 from martwright.storage.tables import Layout
 from martwright.storage.warehouse import Snapshot, Transaction
 
@@ -82,12 +83,14 @@ class History:
         """Return, once each and with their day, the rows of ``hours`` that the table lacks.
 
         Rows with equal ids must be copies, so an earlier delivery can only lie in the same hour.
-        Stored rows are first cut down to the batch's ids, which for a small batch takes no shuffle.
+        One aggregation drops both the copies within the batch and those of stored rows.
         """
-        ids = rows.select(*self.id)
-        seen = join_null_safe(self.during(tables, hours), ids, self.id, "left_semi")
-        once = rows.dropDuplicates(list(self.id))
-        return self._dated(join_null_safe(once, seen.select(*self.id), self.id, "left_anti"))
+        stored = thinned(self.during(tables, hours), rows.select(*self.id))
+        seen = stored.select(*self.id, F.lit(True).alias("_seen"))
+        values = [F.first(name).alias(name) for name in rows.columns if name not in self.id]
+        by_id = union_all([rows, seen]).groupBy(*self.id)
+        once = by_id.agg(F.count("_seen").alias("_seen"), *values)
+        return self._dated(once.where("_seen = 0").select(*rows.columns))
 
     def add(self, transaction: Transaction, rows: DataFrame, hours: Hours) -> DataFrame:
         """Append the rows that are :meth:`unseen`, and return their stored copy."""

@@ -17,6 +17,7 @@ BATCHED_JOBS = [
     "stream_cdc_revenue_daily",
     "stream_abandoned_carts",
     "dim_customer_incremental",
+    "stream_web_events_ingest",
 ]
 
 
