@@ -58,11 +58,8 @@ class Layout:
         if not self.partition_by:
             return rows.write
         if self.buckets:
-            bucket = bucket_of(self.partition_by, self.buckets)
-            rows = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-        else:
-            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, self.partition_by, F.hash(*rows.columns))
+            rows = rows.withColumn(_BUCKET, bucket_of(self.partition_by, self.buckets))
+        rows = rows.hint("rebalance", self.folder_column)
         in_order = rows.sortWithinPartitions(self.folder_column, *self.order_by)
         return in_order.write.partitionBy(self.folder_column)
 

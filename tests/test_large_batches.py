@@ -18,6 +18,7 @@ BATCHED_JOBS = [
     "stream_abandoned_carts",
     "dim_customer_incremental",
     "stream_web_events_ingest",
+    "stream_web_sessions",
 ]
 
 
@@ -79,3 +80,14 @@ def test_a_read_broadcasts_only_small_change_sets(
     current = warehouse.read("trial.ids")
     assert ("BroadcastExchange" in plan_of(current)) == is_broadcast
     assert sorted(row.id for row in current.collect()) == list(range(30))
+
+
+def test_a_large_day_is_written_by_several_tasks_without_sampling_it(
+    spark, tmp_path, set_option, written_plans
+):
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    set_option("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    one_day = spark.range(0, 40_000, numPartitions=4).selectExpr("id", "id DIV 40000 AS day")
+    Layout(partition_by="day").writer(one_day).parquet(str(tmp_path / "days"))
+    assert "rangepartitioning" not in written_plans[0]
+    assert len(list(tmp_path.glob("days/day=0/*.parquet"))) == 4
