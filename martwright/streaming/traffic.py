@@ -40,7 +40,7 @@ def update_traffic(transaction: Transaction, events: DataFrame) -> None:
     new_events, new_visitors = in_parallel(
         transaction.spark,
         lambda: _EVENTS.add(transaction, events, hours),
-        lambda: _VISITORS.add(transaction, visitors.distinct(), hours),
+        lambda: _VISITORS.add(transaction, visitors, hours),
     )
     per_event = "1 AS event_count", "int(identified) AS identified_count"
     added = _add_up(

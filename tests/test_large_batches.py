@@ -19,6 +19,7 @@ BATCHED_JOBS = [
     "dim_customer_incremental",
     "stream_web_events_ingest",
     "stream_web_sessions",
+    "stream_traffic_hourly",
 ]
 
 
