@@ -5,7 +5,7 @@ to the model functions of a full build and merges the outcome. Only the buckets
 and of the changed keys are opened, and the tables end up as a rebuild would leave them.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from martwright.functions.times import utc_date
 from martwright.incremental.sources import CUSTOMERS, ORDERS, TIERS, Accepted, ChangingSource
 from martwright.models import aggregates, customers, staging
 from martwright.models.orders import is_sale, key_orders, stored_fact
-from martwright.operators.frames import union_all
+from martwright.operators.frames import join_null_safe, union_all
 from martwright.operators.skew import look_up
 from martwright.plans.marts import (
     ADDRESS_BOOK,
@@ -39,6 +39,9 @@ from martwright.storage.warehouse import Snapshot, Transaction
 # A day number before all real ones, which also stands for the day of an order without a time.
 _BEGINNING = -(2**31)
 
+# What it takes to find an order in the stored fact: its key, and the address that gives its bucket.
+_FACT_PLACE = ("order_id", "customer_email")
+
 Changes = dict[ChangingSource, Accepted]
 
 
@@ -86,9 +89,11 @@ class _Refresh:
             self._records = self._refresh_address_book(record_changes)
             touched.append(self._records.select("email"))
         if self._orders:
-            self._old_orders = staging.ORDERS.apply(self._orders.replaced(before))
+            self._old_orders = keep(
+                staging.ORDERS.apply(self._orders.replaced(before)).select(*_FACT_PLACE)
+            )
             self._new_orders = staging.ORDERS.apply(self._orders.surviving)
-            both = self._old_orders.union(self._new_orders)
+            both = self._old_orders.union(self._new_orders.select(*_FACT_PLACE))
             touched.append(both.select(F.col("customer_email").alias("email")))
         self._touched = keep(union_all(touched).distinct())
         self._addresses = Wanted.of(self._touched, "email")
@@ -96,10 +101,10 @@ class _Refresh:
 
     def run(self) -> None:
         """Refresh the fact, and then the marts that read it."""
-        self._refresh_fact()
+        merged = self._refresh_fact()
         if not self._after.has(DIMENSION):
             return
-        facts = self._keep(self._addresses.rows_in(self._after, FACT, "customer_email"))
+        facts = self._keep(self._facts_after(merged))
         guests = customers.guest_emails(facts, self._book)
         steps = {
             DIMENSION: partial(self._refresh_dimension, guests),
@@ -108,6 +113,18 @@ class _Refresh:
         }
         in_parallel(self._after.spark, *[steps[name] for name in steps if self._after.has(name)])
 
+    @cached_property
+    def _facts_before(self) -> DataFrame:
+        """The touched addresses' earlier facts, for which the stored fact is searched just once."""
+        return self._keep(self._addresses.rows_in(self._before, FACT, "customer_email"))
+
+    def _facts_after(self, merged: DataFrame) -> DataFrame:
+        """Return the touched addresses' facts as the merge of some rows has left them."""
+        outdated = [merged, self._old_orders] if self._orders else [merged]
+        order_ids = union_all(rows.select("order_id") for rows in outdated)
+        staying = join_null_safe(self._facts_before, order_ids, ["order_id"], "left_anti")
+        return staying.unionByName(merged)
+
     def _refresh_address_book(self, changes: DataFrame) -> DataFrame:
         """Version the changed records afresh.
 
@@ -134,21 +151,20 @@ class _Refresh:
         self._after.merge(ADDRESS_BOOK, customers.address_book(new, versions), delete=records)
         return records
 
-    def _refresh_fact(self) -> None:
-        """Key the changed orders, and again those that a changed record can affect."""
+    def _refresh_fact(self) -> DataFrame:
+        """Key and return the changed orders, and those that a changed record can affect."""
         orders = [self._new_orders] if self._orders else []
         if self._records is not None:
             orders.append(self._keep(self._orders_to_rekey()))
         facts = stored_fact(key_orders(union_all(orders), self._book, self._settings.calendar))
-        self._after.merge(FACT, facts, delete=self._old_orders if self._orders else None)
+        return self._after.merge(FACT, facts, delete=self._old_orders if self._orders else None)
 
     def _orders_to_rekey(self) -> DataFrame:
         moved = self._records.dropna().groupBy(F.col("email").alias("customer_email"))
         first_days = moved.agg(F.min("rekey_from").alias("rekey_from"))
-        facts = self._addresses.rows_in(self._before, FACT, "customer_email")
         day = F.coalesce(F.unix_date(utc_date("order_timestamp")), F.lit(_BEGINNING))
         affected = (
-            look_up(facts, first_days, "customer_email", spread_by=F.hash("order_id"))
+            look_up(self._facts_before, first_days, "customer_email", spread_by=F.hash("order_id"))
             .where(day >= F.col("rekey_from"))
             .select(*ORDERS.columns)
             .distinct()
@@ -183,8 +199,7 @@ class _Refresh:
         tallies = aggregates.correct_tallies(
             before.read(DAILY_TALLIES),
             minus=aggregates.stored_daily_tallies(
-                addresses.rows_in(before, FACT, "customer_email"),
-                addresses.rows_in(before, DIMENSION, "email"),
+                self._facts_before, addresses.rows_in(before, DIMENSION, "email")
             ),
             plus=aggregates.stored_daily_tallies(facts, self._book),
         )

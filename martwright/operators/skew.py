@@ -88,6 +88,21 @@ class HotKeys:
         condition.append(_salt(F.when(self.include(fact_key), spread_by)) == _salt(F.col("_piece")))
         return facts.join(table.withColumn("_piece", piece), condition, "left").drop("_piece")
 
+    def keep_listed(self, rows: DataFrame, key: str, values: DataFrame) -> DataFrame:
+        """Keep the rows whose key, null included, is in the only column of ``values``.
+
+        Hot keys are spread by a number that is worked out before the shuffle, so columns that no
+        later step reads do not cross it.
+        """
+        listed = values.toDF("_listed").distinct()
+        condition = F.col(key).eqNullSafe(F.col("_listed"))
+        if self:
+            pieces = F.when(self.include("_listed"), F.sequence(F.lit(1), F.lit(SALTS)))
+            listed = listed.withColumn("_piece", F.explode_outer(pieces))
+            rows = rows.withColumn("_salt", _salt(F.when(self.include(key), F.hash(*rows.columns))))
+            condition &= F.col("_salt") == _salt(F.col("_piece"))
+        return rows.join(listed, condition).drop("_listed", "_piece", "_salt")
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | None = None

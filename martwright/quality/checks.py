@@ -70,12 +70,18 @@ def totals_match(model: str, amounts: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def compare_rows(actual: DataFrame, expected: DataFrame) -> DataFrame:
-    """Return one row with the ``row_count`` of a table and its missing and surplus rows."""
+    """Return one row with the ``row_count`` of a table and its missing and surplus rows.
+
+    Rows are compared by a 128-bit fingerprint of all their columns, so that only this is shuffled.
+    """
+    # Hashing skips nulls, so without the flags a value could move to a neighbouring column unseen.
+    cells = [cell for name in actual.columns for cell in (F.isnull(name), F.col(name))]
+    fingerprint = [F.xxhash64(F.lit(half), *cells).alias(f"_half_{half}") for half in (1, 2)]
     excess = F.col("_actual") - F.col("_expected")
     sides = [actual.selectExpr("*", "1 AS _actual"), expected.selectExpr("*", "1 AS _expected")]
     return (
         union_all(sides)
-        .groupBy(*actual.columns)
+        .groupBy(*fingerprint)
         .agg(F.count("_actual").alias("_actual"), F.count("_expected").alias("_expected"))
         .agg(
             F.sum("_actual").alias("row_count"),

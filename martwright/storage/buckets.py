@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.skew import broadcast_limit, having_key, measured_bytes
+from martwright.operators.skew import HotKeys, broadcast_limit, measured_bytes
 from martwright.storage.tables import Layout, bucket_of
 from martwright.storage.warehouse import Snapshot
 
@@ -58,6 +58,4 @@ class Wanted:
         if self.is_small:
             matches = F.col(column).eqNullSafe(F.col("_value"))
             return rows.join(F.broadcast(self.values), matches, "left_semi")
-        keys = self.values.select(F.struct("_value").alias("_key")).distinct()
-        keyed = rows.withColumn("_key", F.struct(F.col(column).alias("_value")))
-        return having_key(keyed, keys, "_key", spread_by=F.hash(*rows.columns)).drop("_key")
+        return HotKeys.of(rows, column).keep_listed(rows, column, self.values)

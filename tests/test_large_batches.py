@@ -4,9 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from martwright.operators.broadcasts import sparing_broadcasts
-from martwright.operators.skew import BROADCAST_BYTES_OPTION, broadcast_limit
+from martwright.operators.skew import BROADCAST_BYTES_OPTION, HOT_KEY_ROWS_OPTION, broadcast_limit
+from martwright.plans.marts import FACT
+from martwright.quality import checks
 from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
+from martwright.storage.buckets import Wanted
+from martwright.storage.scratch import materialize
 from martwright.storage.tables import Layout
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
@@ -92,3 +96,33 @@ def test_a_large_day_is_written_by_several_tasks_without_sampling_it(
     Layout(partition_by="day").writer(one_day).parquet(str(tmp_path / "days"))
     assert "rangepartitioning" not in written_plans[0]
     assert len(list(tmp_path.glob("days/day=0/*.parquet"))) == 4
+
+
+def test_compared_rows_differ_by_their_copies_and_by_where_their_nulls_stand(spark):
+    actual = spark.sql("VALUES ('a', NULL), ('b', 'b'), ('b', 'b'), ('c', ''), (NULL, NULL)")
+    expected = spark.sql("VALUES (NULL, 'a'), ('b', 'b'), ('c', NULL), (NULL, NULL)")
+    assert checks.compare_rows(actual, expected).collect() == [(5, 2, 3, False)]
+
+
+def test_a_batch_of_changes_searches_the_stored_fact_once(spark, awkward, monkeypatch):
+    searched, rows_in = [], Wanted.rows_in
+
+    def recorded(wanted, tables, name, *arguments, **options):
+        searched.append(name)
+        return rows_in(wanted, tables, name, *arguments, **options)
+
+    monkeypatch.setattr(Wanted, "rows_in", recorded)
+    assert_as_defined(all_jobs()["dq_mart_drift"](spark, awkward), "dq_mart_drift", awkward)
+    assert searched.count(FACT) == 1
+
+
+def test_spreading_a_hot_key_shuffles_no_unread_column(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_option(BROADCAST_BYTES_OPTION, "0")
+    set_option(HOT_KEY_ROWS_OPTION, "10")
+    stored = materialize(spark.range(90).selectExpr("nullif(id % 3, 0) AS key", "id AS unread"))
+    found = Wanted.of(stored.select("key").where("key IS DISTINCT FROM 2"), "key")
+    keys = found.narrow(stored, "key").select("key")
+    shuffles = [line for line in plan_of(keys).splitlines() if "Exchange" in line]
+    assert shuffles and not [line for line in shuffles if "unread" in line]
+    assert dict(keys.groupBy("key").count().collect()) == {None: 30, 1: 30}
