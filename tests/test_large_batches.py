@@ -24,6 +24,7 @@ BATCHED_JOBS = [
     "stream_web_events_ingest",
     "stream_web_sessions",
     "stream_traffic_hourly",
+    "agg_customer_lifetime_incremental",
 ]
 
 
