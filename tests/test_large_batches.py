@@ -25,6 +25,7 @@ BATCHED_JOBS = [
     "stream_web_sessions",
     "stream_traffic_hourly",
     "agg_customer_lifetime_incremental",
+    "stream_checkout_order_match",
 ]
 
 
