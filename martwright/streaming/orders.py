@@ -6,6 +6,7 @@ from martwright.concurrency import in_parallel
 from martwright.models import customers, staging
 from martwright.models.orders import FACT_COLUMNS, key_orders
 from martwright.models.star import open_star
+from martwright.operators.broadcasts import sparing_broadcasts
 from martwright.operators.frames import union_all
 from martwright.registry import job
 from martwright.settings import Settings
@@ -50,7 +51,11 @@ def refresh_members(warehouse: Warehouse, source_dir: str) -> None:
     if files.items() <= warehouse.progress.items():
         return
     layout = bucketed(spark, "email", ("email",))
-    with workspace(spark) as keep, warehouse.transaction() as transaction:
+    with (
+        sparing_broadcasts(spark),
+        workspace(spark) as keep,
+        warehouse.transaction() as transaction,
+    ):
         transaction.progress |= files
         book = transaction.replace(_ADDRESS_BOOK, open_star(spark, source_dir).address_book, layout)
         if not warehouse.has(FACT):

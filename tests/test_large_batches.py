@@ -26,6 +26,7 @@ BATCHED_JOBS = [
     "stream_traffic_hourly",
     "agg_customer_lifetime_incremental",
     "stream_checkout_order_match",
+    "stream_fct_orders",
 ]
 
 
