@@ -14,7 +14,7 @@ from martwright.concurrency import in_parallel
 from martwright.functions.cleaning import normalize_email, trim_white_space
 from martwright.models.staging import STAGING_MODELS
 from martwright.models.star import AGGREGATES, CORE_MARTS, Star, published_name
-from martwright.operators.frames import count_rows, missing_values, union_all
+from martwright.operators.frames import compute_once, count_rows, missing_values, union_all
 from martwright.operators.skew import look_up
 from martwright.plans.build import rebuild
 from martwright.quality import checks
@@ -63,7 +63,7 @@ def erase(warehouse: Warehouse, changes: DataFrame) -> None:
             steps = [partial(_rewrite, transaction, table, marked[table]) for table in affected]
             in_parallel(warehouse.spark, *steps)
             traces = _personal_values(transaction, rebuild(transaction)).join(erased, "_value")
-            checks.require(nothing_erased_is_left=traces)
+            checks.require(nothing_erased_is_left=traces.distinct())
 
 
 @job
@@ -85,10 +85,22 @@ def erase_customers(
     before = warehouse.as_of(warehouse.commit_no)
     erase(warehouse, read_source(spark, source_dir, "cdc_customers"))
     return union_all(
-        _effect(table, before.read(name), warehouse.read(name)) for table, name in names.items()
+        _effect(table, _telling(table, before.read(name)), _telling(table, warehouse.read(name)))
+        for table, name in names.items()
     )
 
 
+def _telling(table: str, rows: DataFrame) -> DataFrame:
+    """Keep the columns that tell whether a row still has an equal after an erasure.
+
+    In a raw table one column decides: all rows with an erased value lose it or go, and no other row
+    changes. So a row has an equal afterwards exactly if its value is still found there.
+    """
+    if table not in RAW_SCHEMAS:
+        return rows
+    return rows.select("customer_email" if "customer_email" in rows.columns else "crm_id")
+
+
 def _effect(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
     """Count the rows before and after, and the earlier ones that no longer have an equal."""
     sides = union_all([before.selectExpr("*", "1 AS _old"), after.selectExpr("*", "1 AS _new")])
@@ -136,12 +148,16 @@ def _rewrite(transaction: Transaction, table: str, marked: DataFrame) -> None:
 
 
 def _personal_values(transaction: Transaction, star: Star) -> DataFrame:
-    """Return every id and address that a raw table, a staging model or a mart holds."""
+    """Return every id and address that a raw table, a staging model or a mart holds.
+
+    Each spelling is normalized once, however many rows have it, and gives one row.
+    """
     models = [*(model.name for model in STAGING_MODELS), *_MARTS]
     tables = [transaction.read(raw_name(table)) for table in RAW_SCHEMAS]
-    return union_all(
-        rows.selectExpr(f"{_PERSONAL[column]} AS _value")
-        for rows in (*tables, *(getattr(star, model) for model in models))
-        for column in rows.columns
-        if column in _PERSONAL
-    ).distinct()
+    tables += [getattr(star, model) for model in models]
+
+    def values_of(column: str) -> DataFrame:
+        texts = union_all(rows.select(column) for rows in tables if column in rows.columns)
+        return compute_once(texts.distinct(), column).selectExpr(f"{_PERSONAL[column]} AS _value")
+
+    return union_all(map(values_of, _PERSONAL))

@@ -129,3 +129,9 @@ def test_spreading_a_hot_key_shuffles_no_unread_column(spark, set_option):
     shuffles = [line for line in plan_of(keys).splitlines() if "Exchange" in line]
     assert shuffles and not [line for line in shuffles if "unread" in line]
     assert dict(keys.groupBy("key").count().collect()) == {None: 30, 1: 30}
+
+
+def test_the_report_of_an_erasure_reads_only_the_address_of_an_event(spark, awkward):
+    report = all_jobs()["erase_customers"](spark, awkward)
+    assert "event_id" not in plan_of(report)
+    assert_as_defined(report, "erase_customers", awkward)
