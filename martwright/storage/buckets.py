@@ -47,15 +47,19 @@ class Wanted:
         """Return the buckets in which a table can have the values, or None if it has no buckets."""
         return sorted({n % layout.buckets for n in self.hashes}) if layout.buckets else None
 
-    def rows_in(self, tables: Snapshot, name: str, column: str) -> DataFrame:
-        """Return a table's rows that have one of the values in a column."""
+    def rows_in(self, tables: Snapshot, name: str, column: str, unique: bool = False) -> DataFrame:
+        """Return a table's rows that have one of the values in a column, as :meth:`narrow` does."""
         layout = tables.layout(name)
         buckets = self.buckets(layout) if layout.partition_by == column else None
-        return tables.read(name, buckets, lambda rows: self.narrow(rows, column))
+        return tables.read(name, buckets, lambda rows: self.narrow(rows, column, unique))
 
-    def narrow(self, rows: DataFrame, column: str) -> DataFrame:
-        """Keep the rows with one of the values, by a broadcast or else with hot keys spread."""
+    def narrow(self, rows: DataFrame, column: str, unique: bool = False) -> DataFrame:
+        """Keep the rows with one of the values, by a broadcast or else with hot keys spread.
+
+        A ``unique`` column has no hot keys, so its rows are not counted first.
+        """
         if self.is_small:
             matches = F.col(column).eqNullSafe(F.col("_value"))
             return rows.join(F.broadcast(self.values), matches, "left_semi")
-        return HotKeys.of(rows, column).keep_listed(rows, column, self.values)
+        hot = HotKeys() if unique else HotKeys.of(rows, column)
+        return hot.keep_listed(rows, column, self.values)

@@ -35,7 +35,8 @@ def update_identities(transaction: Transaction, staged: DataFrame) -> None:
         seen = keep(browser_identities(staged))
         layout = bucketed(transaction.spark, "anonymous_id", ("anonymous_id",))
         transaction.declare(IDENTITY_MAP, seen.schema, layout)
-        stored = Wanted.of(seen, "anonymous_id").rows_in(transaction, IDENTITY_MAP, "anonymous_id")
+        browsers = Wanted.of(seen, "anonymous_id")
+        stored = browsers.rows_in(transaction, IDENTITY_MAP, "anonymous_id", unique=True)
         transaction.merge(IDENTITY_MAP, _combine(seen.unionByName(stored)))
 
 

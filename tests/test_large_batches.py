@@ -135,3 +135,10 @@ def test_the_report_of_an_erasure_reads_only_the_address_of_an_event(spark, awkw
     report = all_jobs()["erase_customers"](spark, awkward)
     assert "event_id" not in plan_of(report)
     assert_as_defined(report, "erase_customers", awkward)
+
+
+def test_the_identity_map_is_not_searched_for_hot_browsers(spark, awkward, set_option, monkeypatch):
+    set_option(BROADCAST_BYTES_OPTION, "0")
+    monkeypatch.delattr("martwright.operators.skew.HotKeys.of")
+    name = "stream_identity_map"
+    assert_as_defined(all_jobs()[name](spark, awkward), name, awkward)
