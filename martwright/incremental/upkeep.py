@@ -114,7 +114,7 @@ class Upkeep:
 
     def apply(self, transaction: Transaction, changes: Sequence[DataFrame]) -> None:
         """Apply one batch of changes per source, if any, and move recency to today."""
-        with workspace(self._spark) as keep:
+        with sparing_broadcasts(self._spark), workspace(self._spark) as keep:
             steps = [
                 partial(source.apply, transaction, batch, keep)
                 for source, batch in zip(self._sources, changes)
@@ -122,8 +122,8 @@ class Upkeep:
             accepted = {found.source: found for found in in_parallel(self._spark, *steps) if found}
             if self._marts and accepted:
                 refresh_marts(self._warehouse, transaction, accepted, self._settings, keep)
-        if self._marts:
-            move_recency(transaction, self._settings)
+            if self._marts:
+                move_recency(transaction, self._settings)
 
     def initial_tables(self) -> Snapshot:
         """Return the tables as they stood before this upkeep first applied changes."""

@@ -27,6 +27,7 @@ BATCHED_JOBS = [
     "agg_customer_lifetime_incremental",
     "stream_checkout_order_match",
     "stream_fct_orders",
+    "lifetime_daily_refresh",
 ]
 
 
