@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from martwright.functions.cleaning import trim_white_space
 from martwright.models.star import open_star
-from martwright.operators.frames import literal_frame, union_all
+from martwright.operators.frames import count_rows, literal_frame, union_all
 from martwright.registry import job
+from martwright.session import session_options
 from martwright.sources.schemas import RAW_SCHEMAS
+from martwright.storage.scratch import materialize
+
+# A task holds each distinct value that it counts in memory, so it is given about this many cells.
+CELLS_PER_TASK = 1_000_000
 
 
 def profile_text_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -45,6 +50,8 @@ def profile_text_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> D
             F.max(F.length(value)).cast("bigint").alias("max_length"),
         )
     )
+    with session_options(spark, _task_options(spark, tables, columns)):
+        profiles = materialize(profiles)
     return (
         literal_frame(spark, columns, "column_no int, source_table string, column_name string")
         .join(profiles, "column_no", "left")
@@ -58,3 +65,17 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile the raw text columns: nulls, blanks, padding, distinct values and length."""
     raw = open_star(spark, source_dir).raw
     return profile_text_columns(spark, {table: raw(table) for table in RAW_SCHEMAS})
+
+
+def _task_options(
+    spark: SparkSession, tables: dict[str, DataFrame], columns: list[tuple[int, str, str]]
+) -> dict[str, str]:
+    """Return the options by which larger tables get more tasks and not larger ones."""
+    row_counts = count_rows(tables)
+    cells = sum(row_counts[table] for _, table, _ in columns)
+    tasks = str(max(spark.sparkContext.defaultParallelism, -(-cells // CELLS_PER_TASK)))
+    return {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }

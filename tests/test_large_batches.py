@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from martwright.operators.broadcasts import sparing_broadcasts
 from martwright.operators.skew import BROADCAST_BYTES_OPTION, HOT_KEY_ROWS_OPTION, broadcast_limit
 from martwright.plans.marts import FACT
-from martwright.quality import checks
+from martwright.quality import checks, profile
 from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
 from martwright.storage.buckets import Wanted
@@ -143,3 +143,16 @@ def test_the_identity_map_is_not_searched_for_hot_browsers(spark, awkward, set_o
     monkeypatch.delattr("martwright.operators.skew.HotKeys.of")
     name = "stream_identity_map"
     assert_as_defined(all_jobs()[name](spark, awkward), name, awkward)
+
+
+def test_a_profile_of_more_cells_gets_more_tasks(spark, set_option, monkeypatch):
+    set_option("spark.sql.files.openCostInBytes", "1")
+    monkeypatch.setattr(profile, "CELLS_PER_TASK", 100, raising=False)
+    texts = materialize(spark.range(1000).selectExpr("string(id) AS a", "string(id % 7) AS b"))
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    found = profile.profile_text_columns(spark, {"texts": texts}).collect()
+    assert {row.column_name: row.distinct_count for row in found} == {"a": 1000, "b": 7}
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert len([stage for stage in stages if stage and stage.numTasks >= 20]) >= 2
