@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.times import DAY, micros, time_bucket, utc_instant
+from martwright.operators.broadcasts import thinned
 from martwright.storage.scratch import Materializer
 from martwright.storage.warehouse import Transaction
 
@@ -52,8 +53,10 @@ def timely_events(
         since = datetime(1970, 1, 1) + timedelta(microseconds=max(released - micros(lateness), 0))
         deliveries = deliveries.where(f"arrived_at >= TIMESTAMP_NTZ '{since}'")
     arrival = F.unix_micros(utc_instant(F.min("arrived_at"))).alias("arrival")
-    arrivals = deliveries.join(events, "event_id", "left_semi").groupBy("event_id").agg(arrival)
-    arrived = keep(events.distinct().join(arrivals, "event_id", "left"))
+    # Each side is shuffled once, by id, which serves both to drop its copies and to join it.
+    logged = thinned(deliveries, events.select("event_id")).repartition("event_id")
+    arrivals = logged.groupBy("event_id").agg(arrival)
+    arrived = keep(events.repartition("event_id").distinct().join(arrivals, "event_id", "left"))
 
     by_day = arrived.groupBy(time_bucket("event_timestamp", DAY))
     browsers = dict(by_day.agg(F.count_distinct("anonymous_id")).collect())

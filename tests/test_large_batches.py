@@ -14,7 +14,7 @@ from martwright.storage.scratch import materialize
 from martwright.storage.tables import Layout
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
-from tests.shop import at, deliver, event
+from tests.shop import NOON, at, deliver, event
 from tests.test_plans import plan_of
 
 BATCHED_JOBS = [
@@ -156,3 +156,19 @@ def test_a_profile_of_more_cells_gets_more_tasks(spark, set_option, monkeypatch)
     jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
     stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     assert len([stage for stage in stages if stage and stage.numTasks >= 20]) >= 2
+
+
+def test_screening_a_large_batch_shuffles_it_and_the_delivery_log_once(
+    spark, tmp_path, set_option, written_plans
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_option(BROADCAST_BYTES_OPTION, "0")
+    source = deliver(
+        tmp_path / "source",
+        raw_web_events=[*[event("E1", "a", at())] * 2, event("E2", "b", at(days=4))],
+        web_event_deliveries=[dict(delivery_id=1, event_id="E1", arrived_at=NOON)],
+    )
+    closed = all_jobs()["stream_closed_sessions"](spark, source)
+    assert closed.select("anonymous_id", "event_count").collect() == [("a", 1)]
+    (screening,) = [plan for plan in written_plans if "arrived_at" in plan]
+    assert screening.count("Exchange") == 2
