@@ -2,7 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.skew import HotKeys, broadcast_limit, measured_bytes
@@ -15,6 +16,9 @@ DEFAULT_BUCKETS = 8
 # Every number of buckets divides this one, so one list of a batch's hashes serves all tables.
 MOST_BUCKETS = 1 << 16
 
+# The number of bits in one of Spark's bitmaps.
+_BITMAP_BITS = 1 << 15
+
 
 def bucketed(spark: SparkSession, column: str, key: tuple[str, ...], *order_by: str) -> Layout:
     """Return the layout of a table that is looked up by one column and merged into by a key."""
@@ -36,9 +40,10 @@ class Wanted:
     def of(cls, rows: DataFrame, column: str) -> "Wanted":
         """Measure a column of rows that are cheap to read again, and fetch its buckets."""
         values = rows.select(F.col(column).alias("_value"))
-        hashes = F.collect_set(bucket_of("_value", MOST_BUCKETS))
-        hashes, size = values.select(hashes, measured_bytes(values)).first()
-        return cls(values, frozenset(hashes), size <= broadcast_limit(rows.sparkSession))
+        bitmap, size = values.select(_bucket_bitmap("_value"), measured_bytes(values)).first()
+        bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little")
+        hashes = frozenset(np.flatnonzero(bits).tolist())
+        return cls(values, hashes, size <= broadcast_limit(rows.sparkSession))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -63,3 +68,13 @@ class Wanted:
             return rows.join(F.broadcast(self.values), matches, "left_semi")
         hot = HotKeys() if unique else HotKeys.of(rows, column)
         return hot.keep_listed(rows, column, self.values)
+
+
+def _bucket_bitmap(column: str) -> Column:
+    """Return the aggregate that sets a bit per bucket in use: 8 KB for any number of values."""
+    bucket = bucket_of(column, MOST_BUCKETS)
+    positions = [
+        F.when(bucket.between(first, first + _BITMAP_BITS - 1), bucket - first)
+        for first in range(0, MOST_BUCKETS, _BITMAP_BITS)
+    ]
+    return F.concat(*map(F.bitmap_construct_agg, positions))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from martwright.operators.frames import empty_frame, union_all
-from martwright.operators.skew import broadcast_limit
+from martwright.operators.skew import broadcast_limit, measured_bytes
 from martwright.session import plain_listing
 from martwright.storage.paths import SharedPath
 
@@ -132,7 +132,8 @@ class TableFiles:
         if not table.change_sets:
             return narrow(rows)
         changes = self.read(table.change_sets, table.change_schema, partitions)
-        later = changes.alias("later").hint("broadcast" if self._has_few_changes() else "merge")
+        keys = changes.select(*table.layout.key, "_change_no")
+        later = keys.alias("later").hint("broadcast" if self._has_few_changes(keys) else "merge")
         return (
             narrow(union_all([rows, changes.where("NOT _deleted")]))
             .alias("row")
@@ -165,12 +166,18 @@ class TableFiles:
         folders = [*self.table.folders, *self.table.change_sets]
         return f"{self.location}/{_any_of(folders) if folders[1:] else folders[0]}"
 
-    def _has_few_changes(self) -> bool:
-        """Tell whether the change sets may be broadcast, which every read would do again."""
+    def _has_few_changes(self, keys: DataFrame) -> bool:
+        """Tell whether the changed keys may be broadcast, which every read would do again.
+
+        Small files can unpack to many times their size, so their keys are measured too. These count
+        twice, since Spark collects them once for the folders and once for the change sets.
+        """
         location = SharedPath(self.spark, self.location)
         sizes = ((location / folder).size() for folder in self.table.change_sets)
         limit = broadcast_limit(self.spark)
-        return all(total <= limit for total in accumulate(sizes))
+        if any(total > limit for total in accumulate(sizes)):
+            return False
+        return 2 * keys.select(measured_bytes(keys)).first()[0] <= limit
 
 
 def _any_of(names: Collection) -> str:

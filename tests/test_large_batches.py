@@ -1,5 +1,7 @@
 """Batches and backlogs too large to broadcast. All rows are made up for the tests."""
 
+import pickle
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -9,9 +11,9 @@ from martwright.plans.marts import FACT
 from martwright.quality import checks, profile
 from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
-from martwright.storage.buckets import Wanted
+from martwright.storage.buckets import MOST_BUCKETS, Wanted
 from martwright.storage.scratch import materialize
-from martwright.storage.tables import Layout
+from martwright.storage.tables import Layout, bucket_of
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
 from tests.shop import NOON, at, deliver, event
@@ -91,6 +93,37 @@ def test_a_read_broadcasts_only_small_change_sets(
     assert sorted(row.id for row in current.collect()) == list(range(30))
 
 
+@pytest.mark.parametrize("changed", [70, 500], ids=["fit_only_once", "fit_only_compressed"])
+def test_a_read_does_not_broadcast_large_keys_from_small_files(
+    spark, warehouse, set_option, changed
+):
+    set_option(BROADCAST_BYTES_OPTION, "100000")
+    stored = spark.range(600).selectExpr("lpad(id, 1000, '0') AS key", "id AS value")
+    with warehouse.transaction() as transaction:
+        transaction.replace("trial.long_keys", stored, Layout(key=["key"]))
+        updates = stored.where(f"value < {changed}").withColumn("value", stored.value + 600)
+        transaction.merge("trial.long_keys", updates)
+    assert (warehouse.root / "trial" / "long_keys").size() < 100_000
+    current = warehouse.read("trial.long_keys")
+    assert "BroadcastExchange" not in plan_of(current)
+    assert sorted(row.value for row in current.collect()) == list(range(changed, changed + 600))
+
+
+@pytest.mark.parametrize("count", [0, 3, 1_000_000])
+def test_the_buckets_of_any_number_of_values_are_fetched_in_a_few_bytes(spark, monkeypatch, count):
+    values = spark.range(count).selectExpr("nullif(id, 0) AS key")
+    buckets = {n for (n,) in values.select(bucket_of("key", MOST_BUCKETS)).distinct().collect()}
+    fetched, collect = [], type(values).collect
+
+    def recorded(frame):
+        fetched.append(collect(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(values), "collect", recorded)
+    assert Wanted.of(values, "key").hashes == buckets
+    assert fetched and len(pickle.dumps(fetched)) < 10_000
+
+
 def test_a_large_day_is_written_by_several_tasks_without_sampling_it(
     spark, tmp_path, set_option, written_plans
 ):
