@@ -11,7 +11,7 @@ from martwright.functions.times import shift, time_bucket
 from martwright.models import staging
 from martwright.registry import job
 from martwright.sources.feeds import interleave, open_feed, rows_of
-from martwright.storage.scratch import workspace
+from martwright.storage.scratch import Materializer, workspace
 from martwright.storage.tables import Layout
 from martwright.storage.warehouse import Transaction, Warehouse
 from martwright.streaming.history import History, Hours
@@ -53,21 +53,28 @@ def match_checkouts(checkouts: DataFrame, orders: DataFrame, how: str) -> DataFr
     )
 
 
-def update_matches(transaction: Transaction, checkouts: DataFrame, orders: DataFrame) -> None:
-    """Match new checkouts with all orders, and new orders with the checkouts that were waiting."""
+def update_matches(
+    transaction: Transaction, checkouts: DataFrame, orders: DataFrame, keep: Materializer
+) -> None:
+    """Match new checkouts with all orders, and new orders with the checkouts that were waiting.
+
+    A backlog writes a file for each of its days, so only those of earlier batches are listed.
+    """
     times = checkouts.select("event_timestamp").union(orders.select("order_timestamp"))
     hours = Hours.of(times, "event_timestamp")
     nearby = hours.widened(1, 1)
 
     _CHECKOUTS.declare(transaction, checkouts)
+    _ORDERS.declare(transaction, orders)
     waiting = _CHECKOUTS.during(transaction, nearby)
+    earlier_orders = _ORDERS.during(transaction, nearby)
     new_checkouts, new_orders = in_parallel(
         transaction.spark,
-        lambda: _CHECKOUTS.add(transaction, checkouts, hours),
-        lambda: _ORDERS.add(transaction, orders, hours),
+        lambda: _CHECKOUTS.add(transaction, checkouts, hours, keep),
+        lambda: _ORDERS.add(transaction, orders, hours, keep),
     )
     late_matches = match_checkouts(waiting, new_orders, "inner")
-    matches = match_checkouts(new_checkouts, _ORDERS.during(transaction, nearby), "left")
+    matches = match_checkouts(new_checkouts, earlier_orders.unionByName(new_orders), "left")
     transaction.declare(MATCHES, matches.schema, Layout(key=("event_id", "order_id")))
     transaction.merge(
         MATCHES,
@@ -106,4 +113,4 @@ def _apply_batch(transaction: Transaction, batch: DataFrame) -> None:
     # Checkouts are a small part of the clickstream, which should be read only once to find them.
     with workspace(transaction.spark) as keep:
         batch = keep(batch)
-        update_matches(transaction, rows_of(batch, "checkouts"), rows_of(batch, "orders"))
+        update_matches(transaction, rows_of(batch, "checkouts"), rows_of(batch, "orders"), keep)

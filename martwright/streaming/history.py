@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martwright.functions.times import HOUR, time_bucket, utc_date
 from martwright.operators.broadcasts import thinned
 from martwright.operators.frames import union_all
+from martwright.storage.scratch import Materializer
 from martwright.storage.tables import Layout
 from martwright.storage.warehouse import Snapshot, Transaction
 
@@ -92,10 +93,24 @@ class History:
         once = by_id.agg(F.count("_seen").alias("_seen"), *values)
         return self._dated(once.where("_seen = 0").select(*rows.columns))
 
-    def add(self, transaction: Transaction, rows: DataFrame, hours: Hours) -> DataFrame:
-        """Append the rows that are :meth:`unseen`, and return their stored copy."""
+    def add(
+        self,
+        transaction: Transaction,
+        rows: DataFrame,
+        hours: Hours,
+        keep: Materializer | None = None,
+    ) -> DataFrame:
+        """Append the rows that are :meth:`unseen`, and return their stored copy.
+
+        With ``keep`` that copy is written apart from the table, so no day folder is listed for it.
+        """
         self.declare(transaction, rows)
-        return transaction.append(self.table, self.unseen(transaction, rows, hours))
+        unseen = self.unseen(transaction, rows, hours)
+        if keep is None:
+            return transaction.append(self.table, unseen)
+        unseen = keep(unseen)
+        transaction.extend(self.table, unseen)
+        return unseen
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.day, utc_date(self.time))

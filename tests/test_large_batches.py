@@ -16,7 +16,8 @@ from martwright.storage.scratch import materialize
 from martwright.storage.tables import Layout, bucket_of
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
-from tests.shop import NOON, at, deliver, event
+from tests.reads import partitions_opened
+from tests.shop import NOON, at, deliver, event, order, rows
 from tests.test_plans import plan_of
 
 BATCHED_JOBS = [
@@ -205,3 +206,25 @@ def test_screening_a_large_batch_shuffles_it_and_the_delivery_log_once(
     assert closed.select("anonymous_id", "event_count").collect() == [("a", 1)]
     (screening,) = [plan for plan in written_plans if "arrived_at" in plan]
     assert screening.count("Exchange") == 2
+
+
+def test_matching_checkouts_lists_no_day_folder_that_the_batch_itself_wrote(
+    spark, tmp_path, warehouse_dir
+):
+    def run(checkout_days, order_days):
+        source = deliver(
+            tmp_path / "source",
+            raw_web_events=[
+                event(f"E{day}", "b", at(days=day), "checkout_complete", "ann@shop.test")
+                for day in checkout_days
+            ],
+            raw_orders=[order(f"O{day}", "ann@shop.test", at(days=day)) for day in order_days],
+        )
+        with partitions_opened() as opened:
+            matches = all_jobs()["stream_checkout_order_match"](spark, source, warehouse_dir)
+        return rows(matches, "event_id", "order_id"), opened
+
+    assert run([0, 1], [0, 2]) == ([("E0", "O0"), ("E1", None)], {})
+    matches, opened = run([2, 3, 4], [1, 3])
+    assert matches == [("E0", "O0"), ("E1", "O1"), ("E2", "O2"), ("E3", "O3"), ("E4", None)]
+    assert opened == {"match_checkouts": {"2025-03-09"}, "match_orders": {"2025-03-10"}}
