@@ -64,14 +64,10 @@ def update_matches(
     hours = Hours.of(times, "event_timestamp")
     nearby = hours.widened(1, 1)
 
-    _CHECKOUTS.declare(transaction, checkouts)
-    _ORDERS.declare(transaction, orders)
-    waiting = _CHECKOUTS.during(transaction, nearby)
-    earlier_orders = _ORDERS.during(transaction, nearby)
-    new_checkouts, new_orders = in_parallel(
+    (waiting, new_checkouts), (earlier_orders, new_orders) = in_parallel(
         transaction.spark,
-        lambda: _CHECKOUTS.add(transaction, checkouts, hours, keep),
-        lambda: _ORDERS.add(transaction, orders, hours, keep),
+        lambda: _CHECKOUTS.add_among(transaction, checkouts, hours, nearby, keep),
+        lambda: _ORDERS.add_among(transaction, orders, hours, nearby, keep),
     )
     late_matches = match_checkouts(waiting, new_orders, "inner")
     matches = match_checkouts(new_checkouts, earlier_orders.unionByName(new_orders), "left")

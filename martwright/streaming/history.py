@@ -84,33 +84,40 @@ class History:
         """Return, once each and with their day, the rows of ``hours`` that the table lacks.
 
         Rows with equal ids must be copies, so an earlier delivery can only lie in the same hour.
-        One aggregation drops both the copies within the batch and those of stored rows.
         """
-        stored = thinned(self.during(tables, hours), rows.select(*self.id))
-        seen = stored.select(*self.id, F.lit(True).alias("_seen"))
-        values = [F.first(name).alias(name) for name in rows.columns if name not in self.id]
-        by_id = union_all([rows, seen]).groupBy(*self.id)
-        once = by_id.agg(F.count("_seen").alias("_seen"), *values)
-        return self._dated(once.where("_seen = 0").select(*rows.columns))
+        return self._missing_from(self.during(tables, hours), rows)
+
+    def add(self, transaction: Transaction, rows: DataFrame, hours: Hours) -> DataFrame:
+        """Append the rows that are :meth:`unseen`, and return their stored copy."""
+        self.declare(transaction, rows)
+        return transaction.append(self.table, self.unseen(transaction, rows, hours))
 
-    def add(
+    def add_among(
         self,
         transaction: Transaction,
         rows: DataFrame,
         hours: Hours,
-        keep: Materializer | None = None,
-    ) -> DataFrame:
-        """Append the rows that are :meth:`unseen`, and return their stored copy.
+        nearby: Hours,
+        keep: Materializer,
+    ) -> tuple[DataFrame, DataFrame]:
+        """Append as :meth:`add` does, and return the earlier rows of ``nearby`` and the new ones.
 
-        With ``keep`` that copy is written apart from the table, so no day folder is listed for it.
+        ``nearby`` must include ``hours``. Each listing of day folders passes through one process,
+        so a single one serves both, and the new rows are read from a copy outside the table.
         """
         self.declare(transaction, rows)
-        unseen = self.unseen(transaction, rows, hours)
-        if keep is None:
-            return transaction.append(self.table, unseen)
-        unseen = keep(unseen)
-        transaction.extend(self.table, unseen)
-        return unseen
+        earlier = self.during(transaction, nearby)
+        new = keep(self._missing_from(earlier.where(hours.meet(self.time, self.time)), rows))
+        transaction.extend(self.table, new)
+        return earlier, new
+
+    def _missing_from(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Drop, in one aggregation, both the copies within a batch and those of stored rows."""
+        seen = thinned(stored, rows.select(*self.id)).select(*self.id, F.lit(True).alias("_seen"))
+        values = [F.first(name).alias(name) for name in rows.columns if name not in self.id]
+        by_id = union_all([rows, seen]).groupBy(*self.id)
+        once = by_id.agg(F.count("_seen").alias("_seen"), *values)
+        return self._dated(once.where("_seen = 0").select(*rows.columns))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.day, utc_date(self.time))

@@ -13,7 +13,7 @@ from martwright.registry import all_jobs
 from martwright.sources.feeds import open_feed
 from martwright.storage.buckets import MOST_BUCKETS, Wanted
 from martwright.storage.scratch import materialize
-from martwright.storage.tables import Layout, bucket_of
+from martwright.storage.tables import Layout, TableFiles, bucket_of
 from martwright.streaming.runner import follow
 from tests.expected import assert_as_defined
 from tests.reads import partitions_opened
@@ -228,3 +228,25 @@ def test_matching_checkouts_lists_no_day_folder_that_the_batch_itself_wrote(
     matches, opened = run([2, 3, 4], [1, 3])
     assert matches == [("E0", "O0"), ("E1", "O1"), ("E2", "O2"), ("E3", "O3"), ("E4", None)]
     assert opened == {"match_checkouts": {"2025-03-09"}, "match_orders": {"2025-03-10"}}
+
+
+def test_matching_checkouts_lists_each_history_once_per_batch(
+    spark, tmp_path, warehouse_dir, monkeypatch
+):
+    job, listed, read = all_jobs()["stream_checkout_order_match"], [], TableFiles.read
+    checkouts = [
+        event(f"E{day}", "b", at(days=day), "checkout_complete", "ann@shop.test") for day in (0, 1)
+    ]
+    orders = [order(f"O{day}", "ann@shop.test", at(days=day, minutes=-1)) for day in (0, 1)]
+    source = deliver(tmp_path / "source", raw_web_events=checkouts[:1], raw_orders=orders[1:])
+    assert rows(job(spark, source, warehouse_dir), "event_id", "order_id") == [("E0", None)]
+
+    def recorded(files: TableFiles, *arguments):
+        listed.append(files.location.rpartition("/")[2])
+        return read(files, *arguments)
+
+    monkeypatch.setattr(TableFiles, "read", recorded)
+    deliver(tmp_path / "source", raw_web_events=checkouts, raw_orders=orders)
+    matches = job(spark, source, warehouse_dir)
+    assert rows(matches, "event_id", "order_id") == [("E0", "O0"), ("E1", "O1")]
+    assert (listed.count("match_checkouts"), listed.count("match_orders")) == (1, 1)
